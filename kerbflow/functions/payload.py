@@ -13,6 +13,8 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Field of a parsed payload that is non-null if the payload, or any value in it, could not be read.
 FAULT = "_kerbflow_fault"
+# No JSON value but a tagged string starts with this letter.
+TAG = "s"
 
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 _WRITE_OPTIONS = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
@@ -42,30 +44,34 @@ def parse_time(text: Column) -> Column:
     return F.coalesce(zoned(text), zoned(with_seconds)).try_cast("timestamp")
 
 
-def number_fits(variant: Column, data_type: DataType) -> Column:
-    """Whether a JSON value, held as a variant, is a number that a field of this type takes."""
-    kind = F.substring_index(F.schema_of_variant(variant), "(", 1)
-    if isinstance(data_type, IntegerType):
-        return (kind == "BIGINT") & variant.try_cast("int").isNotNull()
-    return kind.isin("BIGINT", "DECIMAL", "DOUBLE") | variant.try_cast("string").isin("NaN", "Infinity", "-Infinity")
+def _tagged(value: Column) -> Column:
+    """Payload text with TAG put at the start of every string, names too.
+
+    Reading a value as text never fails, but loses the difference between 12 and "12". The tag keeps it.
+    """
+    return F.regexp_replace(value.cast("string"), _JSON_STRING, f'"{TAG}$1"')
 
 
 def tagged_members(value: Column) -> Column:
-    """A payload's top-level members as a map from name to JSON text, repeated names included.
+    """A payload as a map from tagged name to tagged text, repeated names included; null if it's no object."""
+    return F.from_json(_tagged(value), "map<string,string>", {"allowSingleQuotes": "false"})
 
-    Reading values as text loses the difference between 12 and "12", so every string, names too, is
-    first given a leading "s". `json_type` reads the tag. Null unless the payload is a JSON object.
-    """
-    tagged = F.regexp_replace(value.cast("string"), _JSON_STRING, '"s$1"')
-    return F.from_json(tagged, "map<string,string>", {"allowSingleQuotes": "false"})
+
+def tagged_fields(value: Column, names: Sequence[str]) -> Column:
+    """A payload as a struct of the tagged text of the named fields; of a repeated name, the last."""
+
+    def text_fields(prefix: str) -> StructType:
+        return StructType([StructField(prefix + name, StringType()) for name in names])
+
+    return F.from_json(_tagged(value), text_fields(TAG)).cast(text_fields(""))
 
 
 def json_type(tagged_value: Column) -> Column:
-    """Name of the JSON type of one value of `tagged_members`."""
+    """Name of the JSON type of a value, from its tagged text."""
     initial = F.substring(tagged_value, 1, 1)
     return (
         F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
+        .when(initial == TAG, "string")
         .when(initial == "[", "array")
         .when(initial == "{", "object")
         .when(initial.isin("t", "f"), "boolean")
@@ -73,6 +79,13 @@ def json_type(tagged_value: Column) -> Column:
     )
 
 
+def is_misfit(tagged_value: Column, data_type: NumericType) -> Column:
+    """Whether a value was sent that a numeric field of this type doesn't take."""
+    if isinstance(data_type, IntegerType):
+        return tagged_value.isNotNull() & tagged_value.try_cast("int").isNull()
+    return ~json_type(tagged_value).isin("number", "null")
+
+
 def _quoted_members(values: Sequence[Column]) -> Column:
     """The inside of the JSON object of the named values; null if all of them are null."""
     braced = F.to_json(F.struct(*values), _WRITE_OPTIONS)

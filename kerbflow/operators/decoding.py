@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
 from kerbflow.feeds import FEEDS, Feed, combined_schema
 from kerbflow.functions.expressions import evaluate_once
-from kerbflow.functions.payload import FAULT, number_fits, parse_fields, parse_time
+from kerbflow.functions.payload import FAULT, is_misfit, parse_fields, parse_time, tagged_fields
 
 
 def decode(
@@ -39,7 +39,7 @@ def decode_feeds(
 ) -> DataFrame:
     """Decode several feeds in one pass, adding `feed`. Fields that a record's feed lacks are null.
 
-    Messages of other topics are left out, or with `keep_strays` kept with a null `feed`.
+    Messages of other topics are left out, or with `keep_strays` kept as records of nulls.
     """
     feed_of_topic = F.create_map(*(F.lit(text) for feed in feeds for text in (feed.topic, feed.name)))
     own = messages if keep_strays else messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
@@ -50,7 +50,7 @@ def decode_feeds(
         {
             name: F.when(F.col("feed").isin(having), F.col(name))
             for name, having in owners.items()
-            if len(having) < len(feeds)
+            if keep_strays or len(having) < len(feeds)
         }
     )
 
@@ -68,14 +68,13 @@ def _decode_fields(messages: DataFrame, fields: Sequence[StructField], keep: Seq
 
     # Of a repeated name Spark keeps the last value that fits, not the last one. The few payloads with
     # a fault are therefore read again, to see what their numeric fields really end on.
-    last_values = parse_fields(F.col("value"), dict.fromkeys(numbers, VariantType()))
-    parsed = parsed.withColumn("_last", F.when(~flawless, last_values))
+    parsed = parsed.withColumn("_last", F.when(~flawless, tagged_fields(F.col("value"), list(numbers))))
 
     def typed(field: StructField) -> Column:
         if isinstance(field.dataType, TimestampType):
             return parse_time(record[field.name])
         if field.name in numbers:
-            return F.when(flawless | number_fits(F.col("_last")[field.name], field.dataType), record[field.name])
+            return F.when(flawless | ~is_misfit(F.col("_last")[field.name], field.dataType), record[field.name])
         return record[field.name]
 
     return parsed.select(*keep, *(typed(field).alias(field.name) for field in fields))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between
 from kerbflow.functions.expressions import any_of, evaluate_once
-from kerbflow.functions.payload import json_type, parse_fields, tagged_members
+from kerbflow.functions.payload import TAG, json_type, parse_fields, tagged_members
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.operators.sequences import with_running
 from kerbflow.sources.tables import read_messages
@@ -87,7 +87,8 @@ def profile_payloads(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
         .withColumn("members", evaluate_once(tagged_members(F.col("value"))))
         .select("topic", "broker_time", F.inline(_last_of_each_name(F.col("members"))))
     )
-    fields = members.groupBy("topic", F.substr("key", F.lit(2)).alias("field"), json_type(F.col("value")).alias("json_type"))
+    name = F.substr("key", F.lit(len(TAG) + 1))
+    fields = members.groupBy("topic", name.alias("field"), json_type(F.col("value")).alias("json_type"))
     declared = any_of((F.col("topic") == feed.topic) & F.col("field").isin(feed.columns) for feed in feeds)
     return fields.agg(
         F.count("*").alias("messages"),

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.feeds import FEEDS, Feed
 from kerbflow.sources.tables import MESSAGE_SCHEMA, stream_table, table_path
 
 
@@ -19,6 +20,13 @@ def _only(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
+def with_standard_topics(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Relabel messages of feeds that travel on other topics, for jobs that expect the standard names."""
+    standard = {feed.name: feed.topic for feed in FEEDS}
+    moved = {feed.topic: standard[feed.name] for feed in feeds if feed.topic != standard[feed.name]}
+    return messages.replace(moved, subset=["topic"]) if moved else messages
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rename and cast the columns of Spark's Kafka connector to those of MESSAGE_SCHEMA."""
     return rows.select(
