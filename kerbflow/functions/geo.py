@@ -26,7 +26,7 @@ def coordinates(location: Column) -> Column:
 
     `from_json` would be slower, and would accept quoted "NaN" and text after the array.
     """
-    elements = F.split(F.btrim(location, F.lit("[] \t\r\n")), ",")
+    elements = F.split(F.substring_index(F.substring_index(location, "[", -1), "]", 1), ",")
     return F.when(is_number_array(location), elements.try_cast("array<double>"))
 
 

@@ -58,12 +58,12 @@ def tagged_members(value: Column) -> Column:
 
 
 def tagged_fields(value: Column, names: Sequence[str]) -> Column:
-    """A payload as a struct of the tagged text of the named fields; of a repeated name, the last."""
+    """A payload as a struct of the tagged text of the named fields; of a repeated name, the last.
 
-    def text_fields(prefix: str) -> StructType:
-        return StructType([StructField(prefix + name, StringType()) for name in names])
-
-    return F.from_json(_tagged(value), text_fields(TAG)).cast(text_fields(""))
+    Any value can be read as text, so the struct's FAULT is set only if the payload is no JSON object.
+    """
+    fields = parse_fields(_tagged(value), {TAG + name: StringType() for name in names})
+    return fields.cast(StructType([StructField(name, StringType()) for name in (*names, FAULT)]))
 
 
 def json_type(tagged_value: Column) -> Column:
@@ -80,18 +80,12 @@ def json_type(tagged_value: Column) -> Column:
 
 
 def is_misfit(tagged_value: Column, data_type: NumericType) -> Column:
-    """Whether a value was sent that a numeric field of this type doesn't take."""
+    """Whether a value was sent that a numeric field of this type doesn't take. Never null."""
     if isinstance(data_type, IntegerType):
         return tagged_value.isNotNull() & tagged_value.try_cast("int").isNull()
     return ~json_type(tagged_value).isin("number", "null")
 
 
-def _quoted_members(values: Sequence[Column]) -> Column:
-    """The inside of the JSON object of the named values; null if all of them are null."""
-    braced = F.to_json(F.struct(*values), _WRITE_OPTIONS)
-    return F.nullif(F.btrim(braced, F.lit("{}")), F.lit(""))
-
-
 def _bare_member(name: str, json_text: Column) -> Column:
     return F.concat(F.lit(f'"{name}":'), json_text)
 
@@ -104,8 +98,9 @@ def array_location_member(location: Column) -> Column:
 
 def text_location_member(location: Column) -> Column:
     """The location member of a payload, from landed text: an array again if it was one, else a string."""
-    as_string = _quoted_members([location.alias("location")])
-    return F.when(is_number_array(location), _bare_member("location", location)).otherwise(as_string)
+    as_string = F.btrim(F.to_json(F.array(location)), F.lit("[]"))
+    json_text = F.when(is_number_array(location), location).when(location.isNotNull(), as_string)
+    return _bare_member("location", json_text)
 
 
 def to_payload(schema: StructType, values: Mapping[str, Column], location_member: Column) -> Column:
@@ -113,11 +108,16 @@ def to_payload(schema: StructType, values: Mapping[str, Column], location_member
 
     Numbers bypass `to_json`, which would quote NaN and so turn it into a string for other consumers.
     """
-    quoted, bare = [], [location_member]
+    quoted, bare = {}, [location_member]
     for field in schema:
         value = values.get(field.name, F.col(field.name))
         if isinstance(field.dataType, NumericType):
             bare.append(_bare_member(field.name, value.cast("string")))
         elif field.name != "location":
-            quoted.append(value.alias(field.name))
-    return F.concat(F.lit("{"), F.concat_ws(",", _quoted_members(quoted), *bare), F.lit("}")).cast("binary")
+            quoted[field.name] = value
+
+    # Cutting the braces off as bytes spares a walk through every character of the text.
+    braced = F.to_json(F.struct(*(value.alias(name) for name, value in quoted.items())), _WRITE_OPTIONS).cast("binary")
+    inside = F.substr(braced, F.lit(2), F.length(braced) - 2).cast("string")
+    members = F.concat_ws(",", F.nullif(inside, F.lit("")), *bare)
+    return F.concat(F.lit("{"), members, F.lit("}")).cast("binary")

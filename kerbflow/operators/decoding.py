@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
 from kerbflow.feeds import FEEDS, Feed, combined_schema
-from kerbflow.functions.expressions import evaluate_once
+from kerbflow.functions.expressions import any_of, evaluate_once
 from kerbflow.functions.payload import FAULT, is_misfit, parse_fields, parse_time, tagged_fields
 
 
@@ -26,32 +26,36 @@ def decode(
 
     Naming `columns` lets the parser skip all other fields. `keep` names message columns to carry along.
     """
-    own = messages.where(F.col("topic") == feed.topic)
-    return _decode_fields(own, _narrow(feed.schema, columns), keep)
+    fields = _narrow(feed.schema, columns)
+    parsed = _parse(messages.where(F.col("topic") == feed.topic), fields)
+    return parsed.select(*keep, *(_typed(field).alias(field.name) for field in fields))
 
 
 def decode_feeds(
-    messages: DataFrame,
-    columns: Sequence[str] | None = None,
-    keep: Sequence[str] = (),
-    feeds: Sequence[Feed] = FEEDS,
-    keep_strays: bool = False,
+    messages: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = (), feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """Decode several feeds in one pass, adding `feed`. Fields that a record's feed lacks are null.
+    """Decode the messages of several feeds in one pass, adding `feed`. Fields that a feed lacks are null."""
+    fields = _narrow(combined_schema(feeds), columns)
+    own = messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
+    return _parse(own, fields).select(_feed_name(feeds), *keep, *(_declared(field, feeds) for field in fields))
+
 
-    Messages of other topics are left out, or with `keep_strays` kept as records of nulls.
+def diagnose(messages: DataFrame, columns: Sequence[str] | None = None, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Every message with `feed`, its decoded `columns` and what decoding passes over in silence.
+
+    `feed` is null for a message of another topic. `is_object` says whether the payload is a JSON object,
+    and `has_misfit` whether any field of the feed holds a value that doesn't fit its type.
     """
-    feed_of_topic = F.create_map(*(F.lit(text) for feed in feeds for text in (feed.topic, feed.name)))
-    own = messages if keep_strays else messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
-    fields = _narrow(combined_schema(feeds), columns)
-    records = _decode_fields(own.withColumn("feed", feed_of_topic[F.col("topic")]), fields, ["feed", *keep])
-    owners = {field.name: [feed.name for feed in feeds if field.name in feed.columns] for field in fields}
-    return records.withColumns(
-        {
-            name: F.when(F.col("feed").isin(having), F.col(name))
-            for name, having in owners.items()
-            if keep_strays or len(having) < len(feeds)
-        }
+    schema = combined_schema(feeds)
+    wanted = _narrow(schema, columns)
+    checked = [field for field in schema if not isinstance(field.dataType, StringType)]
+    misfits = any_of(_is_declared(field, feeds) & _is_refused(field) for field in checked)
+    return _parse(messages, [field for field in schema if field in wanted or field in checked]).select(
+        *messages.columns,
+        _feed_name(feeds),
+        *(_declared(field, feeds) for field in wanted),
+        (F.isnotnull("_record") & F.col("_recheck")[FAULT].isNull()).alias("is_object"),
+        misfits.alias("has_misfit"),
     )
 
 
@@ -59,22 +63,44 @@ def _narrow(schema: StructType, columns: Sequence[str] | None) -> list[StructFie
     return schema.fields if columns is None else [schema[name] for name in columns]
 
 
-def _decode_fields(messages: DataFrame, fields: Sequence[StructField], keep: Sequence[str]) -> DataFrame:
+def _parse(messages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Add the working columns that `_typed` and `_is_refused` read."""
     numbers = {field.name: field.dataType for field in fields if isinstance(field.dataType, NumericType)}
     wire_types = {field.name: numbers.get(field.name, StringType()) for field in fields}
     parsed = messages.withColumn("_record", evaluate_once(parse_fields(F.col("value"), wire_types)))
     record = F.col("_record")
-    flawless = record[FAULT].isNull()
 
     # Of a repeated name Spark keeps the last value that fits, not the last one. The few payloads with
     # a fault are therefore read again, to see what their numeric fields really end on.
-    parsed = parsed.withColumn("_last", F.when(~flawless, tagged_fields(F.col("value"), list(numbers))))
-
-    def typed(field: StructField) -> Column:
+    recheck = F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), list(numbers)))
+    parsed = parsed.withColumn("_recheck", recheck)
+    for field in fields:
         if isinstance(field.dataType, TimestampType):
-            return parse_time(record[field.name])
-        if field.name in numbers:
-            return F.when(flawless | ~is_misfit(F.col("_last")[field.name], field.dataType), record[field.name])
-        return record[field.name]
+            parsed = parsed.withColumn(f"_{field.name}", evaluate_once(parse_time(record[field.name])))
+    return parsed
+
+
+def _typed(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.col(f"_{field.name}")
+    value = F.col(f"_record.{field.name}")
+    return F.when(~_is_refused(field), value) if isinstance(field.dataType, NumericType) else value
+
+
+def _is_refused(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.isnotnull(f"_record.{field.name}") & F.isnull(f"_{field.name}")
+    return is_misfit(F.col(f"_recheck.{field.name}"), field.dataType)
+
+
+def _feed_name(feeds: Sequence[Feed]) -> Column:
+    by_topic = F.create_map(*(F.lit(text) for feed in feeds for text in (feed.topic, feed.name)))
+    return by_topic[F.col("topic")].alias("feed")
+
+
+def _is_declared(field: StructField, feeds: Sequence[Feed]) -> Column:
+    return F.col("topic").isin([feed.topic for feed in feeds if field.name in feed.columns])
+
 
-    return parsed.select(*keep, *(typed(field).alias(field.name) for field in fields))
+def _declared(field: StructField, feeds: Sequence[Feed]) -> Column:
+    return F.when(_is_declared(field, feeds), _typed(field)).alias(field.name)

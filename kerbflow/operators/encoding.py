@@ -20,7 +20,9 @@ def fan_out(ticks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     Record ids derive from the tick's, so a retried task or a rerun sends the very same messages.
     """
-    return ticks.select(F.inline(F.array(*(_tick_message(feed) for feed in feeds))))
+    placed = ticks.withColumn("location_member", array_location_member(F.col("location")))
+    wide = placed.select(*(_tick_message(feed).alias(feed.name) for feed in feeds))
+    return wide.select(F.inline(F.array(*wide.columns)))
 
 
 def _tick_message(feed: Feed) -> Column:
@@ -29,7 +31,7 @@ def _tick_message(feed: Feed) -> Column:
         # A GPS unit measures its own speed and sends no location.
         value = to_payload(feed.schema, {"id": key, "speed": F.col("gps_speed")}, F.lit(None))
     else:
-        value = to_payload(feed.schema, {"id": key}, array_location_member(F.col("location")))
+        value = to_payload(feed.schema, {"id": key}, F.col("location_member"))
     return F.struct(F.lit(feed.topic).alias("topic"), key.alias("key"), value.alias("value"))
 
 

@@ -1,62 +1,59 @@
-"""Finding the geofences that hold a position."""
-
-from collections.abc import Sequence
+"""Joining positions to the geofences that hold them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.expressions import clamp, is_finite
+from kerbflow.storage.scratch import materialize
 
 _STRIPS_PER_DEGREE = 500
 
 
-def with_fences(points: DataFrame, fences: DataFrame, attributes: Sequence[str] = ("fence_id",)) -> DataFrame:
-    """Add `fences`: a sorted array with a struct of `attributes` for each fence that holds (`lat`, `lon`).
-
-    Inside follows the even-odd rule in the lat-lon plane. Fences with fewer than three corners or with a
-    null or non-finite coordinate are ignored. `points` may be a stream.
+def index_fences(fences: DataFrame) -> DataFrame:
+    """Cut fences into strips of latitude for `join_fences`: per fence and strip, the edges that cross it.
 
-    A point meets exactly one row of an index by strip of latitude and tests only the few edges that
-    cross its strip, so there is nothing to regroup afterwards. Spark broadcasts the index while its
-    size allows and shuffles by strip beyond that.
+    Fences with fewer than three corners or with a null or non-finite coordinate are left out. The index is
+    written, so that Spark goes by its real size when it chooses between broadcasting and shuffling it.
     """
-    lat, lon = F.col("lat"), F.col("lon")
-
-    def crossed_by_eastward_ray(edge: Column) -> Column:
-        start, end = edge["start"], edge["end"]
-        crossing = start["lon"] + (lat - start["lat"]) * (end["lon"] - start["lon"]) / (end["lat"] - start["lat"])
-        return ((start["lat"] > lat) != (end["lat"] > lat)) & (lon < crossing)
-
-    def holds_point(outline: Column) -> Column:
-        crossings = F.size(F.filter(outline["edges"], crossed_by_eastward_ray))
-        return lon.between(outline["west"], outline["east"]) & (crossings % 2 == 1)
-
-    holding = F.transform(F.filter("outlines", holds_point), lambda outline: outline["fence"])
-    indexed = points.withColumn("strip", _strip(lat)).join(_outlines_by_strip(fences, attributes), "strip", "left")
-    return indexed.select(*points.columns, F.coalesce(F.sort_array(holding), F.array()).alias("fences"))
-
-
-def _strip(lat: Column) -> Column:
-    return F.floor(clamp(lat, -90.0, 90.0) * _STRIPS_PER_DEGREE)
-
-
-def _outlines_by_strip(fences: DataFrame, attributes: Sequence[str]) -> DataFrame:
     ring = F.col("ring")
     usable = (F.size(ring) >= 3) & F.forall(ring, lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
     following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
     sides = F.zip_with(ring, following, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    edges = fences.where(usable).select("fence_id", F.struct(*attributes).alias("fence"), F.inline(sides))
+    edges = fences.where(usable).select(F.struct(*fences.drop("ring").columns).alias("fence"), F.inline(sides))
 
     # An edge that runs due east crosses no ray.
     strips = F.sequence(_strip(F.col("start.lat")), _strip(F.col("end.lat")))
     outlines = (
         edges.where(F.col("start.lat") != F.col("end.lat"))
-        .withColumn("strip", F.explode(strips))
-        .groupBy("strip", "fence_id", "fence")
+        .withColumn("_strip", F.explode(strips))
+        .groupBy("_strip", "fence")
         .agg(
-            F.min(F.least("start.lon", "end.lon")).alias("west"),
-            F.max(F.greatest("start.lon", "end.lon")).alias("east"),
-            F.collect_list(F.struct("start", "end")).alias("edges"),
+            F.min(F.least("start.lon", "end.lon")).alias("_west"),
+            F.max(F.greatest("start.lon", "end.lon")).alias("_east"),
+            F.collect_list(F.struct("start", "end")).alias("_edges"),
         )
     )
-    return outlines.groupBy("strip").agg(F.collect_list(F.struct("fence", "west", "east", "edges")).alias("outlines"))
+    return materialize(outlines, "fence-index")
+
+
+def join_fences(points: DataFrame, index: DataFrame, condition: Column | None = None, how: str = "inner") -> DataFrame:
+    """Join each point to the indexed fences that hold (`lat`, `lon`), by the even-odd rule in the lat-lon plane.
+
+    Adds `fence`, a struct of the fence's columns but `ring`. `condition` may narrow the matches, and is
+    tested before the geometry. `points` may be a stream.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+
+    def crossed_by_eastward_ray(edge: Column) -> Column:
+        start, end = edge["start"], edge["end"]
+        crossing = start["lon"] + (lat - start["lat"]) * (end["lon"] - start["lon"]) / (end["lat"] - start["lat"])
+        return ((start["lat"] > lat) != (end["lat"] > lat)) & (lon < crossing)
+
+    near = (_strip(lat) == F.col("_strip")) & lon.between(F.col("_west"), F.col("_east"))
+    wanted = near if condition is None else near & condition
+    inside = F.size(F.filter("_edges", crossed_by_eastward_ray)) % 2 == 1
+    return points.join(index, wanted & inside, how).drop("_strip", "_west", "_east", "_edges")
+
+
+def _strip(lat: Column) -> Column:
+    return F.floor(clamp(lat, -90.0, 90.0) * _STRIPS_PER_DEGREE)

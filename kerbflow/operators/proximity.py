@@ -16,6 +16,7 @@ BOX = ["band", "sector", "slot"]
 _METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 # Search areas are a hair wider than the radius, so that rounding can't lose a pair right on it.
 _MARGIN = 1.000001
+_BITS_PER_AXIS = 21
 
 
 @dataclass(frozen=True)
@@ -91,27 +92,34 @@ def pairs_in_reach(
 ) -> DataFrame:
     """Every probe and target that are in reach of each other, once, as structs `probe` and `target`.
 
-    Without `look_back`, only targets at or after the probe's time count. Probes are repeated for up to
-    about eight boxes, so they should be the smaller side; targets are read twice.
+    Without `look_back`, only targets at or after the probe's time count. Probes are repeated for about
+    four boxes, so they should be the smaller side; targets are read twice.
 
     A box with more than `crowd` targets is split into parts of about that size. Skew handling by
     adaptive execution would miss it, since such a box costs comparisons rather than bytes.
     """
-    grid = Grid(2 * reach.metres, 2 * reach.time)
+    grid = Grid(4 * reach.metres, 2 * reach.time)
     searching = grid.with_boxes_in_reach(probes, reach, look_back).select(
-        *BOX, F.struct(*probes.columns).alias("probe")
+        _box_number().alias("box"), F.struct(*probes.columns).alias("probe")
     )
-    placed = grid.with_home_box(targets).select(*BOX, F.struct(*targets.columns).alias("target"))
-    sizes = placed.groupBy(*BOX).agg(F.ceil(F.count("*") / crowd).alias("parts"))
+    placed = grid.with_home_box(targets).select(_box_number().alias("box"), F.struct(*targets.columns).alias("target"))
+    sizes = placed.groupBy("box").agg(F.ceil(F.count("*") / crowd).alias("parts"))
     crowded = materialize(sizes.where(F.col("parts") > 1), "crowded-boxes")
 
-    join_key = BOX
+    join_key = ["box"]
     if not crowded.isEmpty():
         parts = F.coalesce("parts", F.lit(1))
-        placed = placed.join(crowded, BOX, "left").withColumn("part", F.pmod(F.xxhash64("target"), parts))
-        searching = searching.join(crowded, BOX, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        join_key = [*BOX, "part"]
+        every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+        placed = placed.join(crowded, "box", "left").withColumn("part", F.pmod(F.xxhash64("target"), parts))
+        searching = searching.join(crowded, "box", "left").withColumn("part", every_part)
+        join_key.append("part")
 
     in_order = F.lit(True) if look_back else F.col("target.timestamp") >= F.col("probe.timestamp")
     candidates = searching.join(placed, join_key)
     return candidates.where(in_order & reach.holds(F.col("probe"), F.col("target"))).select("probe", "target")
+
+
+def _box_number() -> Column:
+    """The BOX columns in one number, which sorts much faster. Boxes that share one are far apart."""
+    band, sector, slot = (F.pmod(name, 1 << _BITS_PER_AXIS) for name in BOX)
+    return F.shiftleft(F.shiftleft(slot, _BITS_PER_AXIS) + band, _BITS_PER_AXIS) + sector

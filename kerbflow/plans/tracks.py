@@ -12,7 +12,7 @@ from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import is_valid_position
 from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.asof import with_latest
-from kerbflow.operators.polygons import with_fences
+from kerbflow.operators.polygons import index_fences, join_fences
 from kerbflow.operators.positions import fixes, track_points, with_position
 from kerbflow.operators.proximity import Reach, pairs_in_reach
 from kerbflow.operators.sequences import runs, with_neighbours, with_running
@@ -111,7 +111,7 @@ def find_visits(points: DataFrame, fences: DataFrame, max_gap: timedelta = TRIP_
     linked = with_neighbours(points, ["device_id"]).select(
         *points.columns, F.col("previous.timestamp").alias("previous_time")
     )
-    inside = with_fences(linked, fences).select(F.inline("fences"), "device_id", "timestamp", "previous_time")
+    inside = join_fences(linked, index_fences(fences.select("fence_id", "ring"))).select("fence.*", *linked.columns)
     return runs(inside, ["fence_id", "device_id"], ["previous_time"], stayed).select(
         "fence_id",
         "device_id",

@@ -2,7 +2,8 @@
 
 import zlib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     # Merge sessions before the shuffle, so that a hot device doesn't reach one task row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A query copies the session's settings as it starts, and must not pick up those meant for another.
+_STARTING = Lock()
 
 
 class CheckpointMismatch(RuntimeError):
@@ -37,12 +40,16 @@ def drain(batch: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class StreamOutput:
-    """Rows go to `<root>/data/<name>` and progress to `<root>/checkpoints/<name>`."""
+    """Rows go to `<root>/data/<name>` and progress to `<root>/checkpoints/<name>`.
+
+    `settings` are Spark settings for this query alone. Those that the session's owner has set take precedence.
+    """
 
     spark: SparkSession
     root: str
     name: str
     trigger: Trigger = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -99,7 +106,7 @@ class StreamOutput:
         callers_pool = context.getLocalProperty("spark.scheduler.pool")
         context.setLocalProperty("spark.scheduler.pool", callers_pool or self.name)
         try:
-            with default_settings(self.spark, self._settings()):
+            with _STARTING, default_settings(self.spark, {**self._usual_settings(), **self.settings}):
                 return writer.start(checkpointLocation=self.checkpoint)
         finally:
             context.setLocalProperty("spark.scheduler.pool", callers_pool)
@@ -112,7 +119,7 @@ class StreamOutput:
         if not has_output and checkpoint.has_match("commits/[0-9]*"):
             raise CheckpointMismatch(f"{self.checkpoint} has finished batches, but {self.path} holds none")
 
-    def _settings(self) -> dict[str, str]:
+    def _usual_settings(self) -> dict[str, str]:
         if not is_local(self.spark):
             return _STATE_SETTINGS
         return {

@@ -13,7 +13,7 @@ from kerbflow.functions.clock import shifted
 from kerbflow.functions.domains import in_range, opens_incident
 from kerbflow.functions.expressions import is_finite
 from kerbflow.operators.decoding import decode, decode_feeds
-from kerbflow.operators.polygons import with_fences
+from kerbflow.operators.polygons import index_fences, join_fences
 from kerbflow.operators.positions import located
 from kerbflow.sinks.outputs import StreamOutput, drain
 from kerbflow.sources.tables import BROKER_ORDER, read_geofences
@@ -28,11 +28,16 @@ def start_speeding_alerts(messages: DataFrame, output: StreamOutput, fences: Dat
     """Append the readings that exceed the strictest limit of the fences they are in. Keeps no state."""
     position = ["partition_no", "offset_no"]
     records = decode(messages, VEHICLE, ["device_id", "timestamp", "location", "speed"], keep=position)
-    limited = fences.where(is_finite(F.col("speed_limit")))
-    fenced = with_fences(located(records.where(in_range("speed"))), limited, ["speed_limit", "fence_id"])
-    strictest = fenced.select("*", F.inline(F.slice("fences", 1, 1)))
-    speeding = strictest.where(F.col("speed") > F.col("speed_limit"))
-    return output.append(speeding.select(*position, "device_id", "timestamp", "speed", "fence_id", "speed_limit"))
+    # Fences compare by their limit and then by their id, so the least is the strictest.
+    limited = index_fences(fences.where(is_finite(F.col("speed_limit"))).select("speed_limit", "fence_id", "ring"))
+    too_fast = F.col("speed") > F.col("fence.speed_limit")
+    speeding = join_fences(located(records.where(in_range("speed"))), limited, too_fast)
+    strictest = join_fences(
+        speeding.withColumnRenamed("fence", "broken"), limited, F.col("fence") < F.col("broken"), "left_anti"
+    )
+    return output.append(
+        strictest.select(*position, "device_id", "timestamp", "speed", "broken.fence_id", "broken.speed_limit")
+    )
 
 
 def start_overdue_alerts(

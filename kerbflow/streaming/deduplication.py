@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,10 @@ from kerbflow.feeds import FEEDS, Feed
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.sinks.outputs import StreamOutput
 from kerbflow.sources.tables import BROKER_ORDER
-from kerbflow.storage.scratch import cached
 from kerbflow.streaming.replay import run_in_broker_order
 
+_POSITION = ["topic", "partition_no", "offset_no"]
+
 
 def start_deduplication(messages: DataFrame, output: StreamOutput, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:
     """Append the first record of every id to the output's table, which is divided by `feed`.
@@ -22,24 +23,23 @@ def start_deduplication(messages: DataFrame, output: StreamOutput, feeds: Sequen
     shuffle. A batch's records are then picked by that position, which is unique and so can't be skewed.
     There is no watermark: ids are remembered for good, and a batch costs only its own size.
     """
-    ids = decode_feeds(messages, ["id"], BROKER_ORDER, feeds).where(F.isnotnull("id"))
+    ids = decode_feeds(messages, ["id"], ["topic", *BROKER_ORDER], feeds).where(F.isnotnull("id"))
     # The batch's time leads, so a lagging partition can't displace a copy that is already out.
-    firsts = (
+    pointers = (
         ids.withColumn("batch_time", F.current_timestamp())
-        .groupBy("feed", "id")
+        .groupBy("id", "topic")
         .agg(F.min(F.struct("batch_time", *BROKER_ORDER)).alias("first"))
-        .select("feed", "first.partition_no", "first.offset_no", F.lit(True).alias("is_pointer"))
+        .select("topic", "first.partition_no", "first.offset_no", F.lit(True).alias("is_pointer"))
     )
-    records = decode_feeds(messages, keep=BROKER_ORDER, feeds=feeds)
+    candidates = messages.select(*_POSITION, "broker_time", "value", F.lit(False).alias("is_pointer"))
     table = output.table("feed")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            candidates, pointers = batch.where(F.isnull("is_pointer")), batch.where("is_pointer")
-            kept = candidates.join(pointers, ["feed", "partition_no", "offset_no"], "left_semi")
-            table.append(kept.select(*records.columns), batch_id)
+        pointed_at = F.max("is_pointer").over(Window.partitionBy(*reversed(_POSITION)))
+        kept = batch.withColumn("is_first", pointed_at & ~F.col("is_pointer")).where("is_first")
+        table.append(decode_feeds(kept, keep=BROKER_ORDER, feeds=feeds), batch_id)
 
-    return output.maintain(firsts.unionByName(records, allowMissingColumns=True), apply_batch, "update")
+    return output.maintain(pointers.unionByName(candidates, allowMissingColumns=True), apply_batch, "update")
 
 
 def stream_deduplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
-from kerbflow.feeds import FEEDS, Feed, combined_schema
-from kerbflow.functions.expressions import any_of, evaluate_once, present
-from kerbflow.functions.payload import FAULT, parse_fields
-from kerbflow.operators.decoding import decode_feeds
+from kerbflow.feeds import FEEDS, Feed
+from kerbflow.functions.expressions import present
+from kerbflow.operators.decoding import diagnose
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput, Trigger
 from kerbflow.sources.messages import MessageSource, archived_log
 from kerbflow.storage.scratch import new_folder
@@ -23,33 +21,24 @@ _POSITION = ("partition_no", "offset_no")
 _REQUIRED = ("id", "device_id", "timestamp")
 
 
-def with_verdict(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add the decoded fields and `verdict`: the first fault that a message has, or 'ok'.
+def with_verdict(
+    messages: DataFrame, feeds: Sequence[Feed] = FEEDS, columns: Sequence[str] = _REQUIRED
+) -> DataFrame:
+    """Add the decoded `columns` and `verdict`: the first fault that a message has, or 'ok'.
 
     The faults, in order: unknown_topic, empty, not_object, bad_field (a value that doesn't fit its type)
     and missing_field (no id, device_id or timestamp).
     """
-    records = decode_feeds(messages, keep=messages.columns, feeds=feeds, keep_strays=True)
-    schema = combined_schema(feeds)
-    typed = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-    lacks = {
-        name: F.col("feed").isin([feed.name for feed in feeds if name in feed.columns]) & F.isnull(name)
-        for name in typed
-    }
-
-    # Read as text every value fits, which tells a value that was refused from one that wasn't sent.
-    # Records with all their typed fields need no such second look.
-    as_text = F.when(any_of(lacks.values()), parse_fields(F.col("value"), dict.fromkeys(typed, StringType())))
-    sent = F.col("sent")
     verdict = (
         F.when(F.isnull("feed"), "unknown_topic")
         .when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
-        .when(lacks["timestamp"] & (sent.isNull() | sent[FAULT].isNotNull()), "not_object")
-        .when(any_of(lacks[name] & sent[name].isNotNull() for name in typed), "bad_field")
+        .when(~F.col("is_object"), "not_object")
+        .when(F.col("has_misfit"), "bad_field")
         .when(~present(*_REQUIRED), "missing_field")
         .otherwise("ok")
     )
-    return records.withColumn("sent", evaluate_once(as_text)).withColumn("verdict", verdict).drop("sent")
+    diagnosed = diagnose(messages, list(dict.fromkeys([*columns, *_REQUIRED])), feeds)
+    return diagnosed.select(*messages.columns, *columns, verdict.alias("verdict"))
 
 
 def land_validated(
@@ -63,7 +52,7 @@ def land_validated(
     """
 
     def start_feed(feed: Feed) -> StreamingQuery:
-        good = with_verdict(source.stream(spark, [feed.topic]), [feed]).where(F.col("verdict") == "ok")
+        good = with_verdict(source.stream(spark, [feed.topic]), [feed], feed.columns).where(F.col("verdict") == "ok")
         return StreamOutput(spark, root, feed.topic, trigger).append(good.select(*feed.columns, *_POSITION))
 
     def start_quarantine() -> StreamingQuery:

@@ -1,21 +1,30 @@
 """Running a streaming job over stored rows, to catch up on history or to try a job before it goes live."""
 
+import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from kerbflow.feeds import Feed
+from kerbflow.session import shuffle_partitions
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
 from kerbflow.sources.messages import archived_log
 from kerbflow.sources.tables import stream_table
+from kerbflow.storage.files import Folder
 from kerbflow.storage.scratch import new_folder
 
 StreamJob = Callable[[DataFrame, StreamOutput], StreamingQuery]
 
+# A watermark moves only between batches, so this bounds what one batch adds to a state store.
+BATCH_ROWS_PER_TASK = 1_000_000
+
+# Finalising windows can wait for the next batch as long as there is one.
+_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def scratch_output(spark: SparkSession, name: str) -> StreamOutput:
     """A fresh output in the shared folder whose query ends when it has caught up."""
@@ -23,21 +32,36 @@ def scratch_output(spark: SparkSession, name: str) -> StreamOutput:
 
 
 def replay_in_order(rows: DataFrame, order: str, job: StreamJob, output: StreamOutput, batches: int = 3) -> None:
-    """Feed `rows` to a job in batches of about equal size that rise in the non-null column `order`.
+    """Feed `rows` to a job in `batches` of about equal size, or more if need be, that rise in the column `order`.
 
-    Stored files are in no particular order, so each batch is first written to `<root>/inbox`, with as many
-    files as the scan has tasks. The job is then started from its checkpoint and runs until it has caught
-    up, which keeps it from ever seeing part of a batch.
+    Stored files are in no particular order, so one pass without a shuffle first divides the rows by batch
+    under `<root>/inbox`. For each batch the job is then started from its checkpoint with that batch added
+    to what it sees, which keeps it from ever seeing part of one. `order` must not be null.
     """
-    is_time = isinstance(rows.schema[order].dataType, TimestampType)
-    shares = [number / batches for number in range(1, batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(order) if is_time else order, shares, 1000)).first()[0]
-    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in sorted(set((quantiles or [])[:-1]))]
+    spark, inbox = rows.sparkSession, f"{output.root}/inbox"
+    position = F.unix_micros(order) if isinstance(rows.schema[order].dataType, TimestampType) else F.col(order)
+    if cuts := _cuts(rows, position, batches):
+        number = F.size(F.filter(F.lit(cuts), lambda cut: cut < position))
+        rows.withColumn("batch", number).write.partitionBy("batch").parquet(inbox)
+    else:
+        rows.write.parquet(f"{inbox}/batch=0")
 
-    inbox = f"{output.root}/inbox"
-    for sent, due in pairwise([F.lit(False), *(F.col(order) <= cut for cut in cuts), F.lit(True)]):
-        rows.where(due & ~sent).write.mode("append").parquet(inbox)
-        job(stream_table(rows.sparkSession, inbox, rows.schema), output).awaitTermination()
+    written = Folder(spark, inbox).children()
+    folders = [name for number in range(len(cuts) + 1) if (name := f"batch={number}") in written]
+    for count in range(1, len(folders) + 1):
+        so_far = stream_table(spark, f"{inbox}/{{{','.join(folders[:count])}}}", rows.schema)
+        settings = output.settings if count == len(folders) else {**output.settings, **_MORE_TO_COME}
+        job(so_far, replace(output, settings=settings)).awaitTermination()
+
+
+def _cuts(rows: DataFrame, position: Column, batches: int) -> list[int]:
+    """The positions at which all batches but the last end."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    count, quantiles = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100 * batches)).first()
+    needed = math.ceil(count / (BATCH_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    if needed > batches:
+        return _cuts(rows, position, needed)
+    return sorted(set(quantiles[:-1])) if count else []
 
 
 def run_in_broker_order(
