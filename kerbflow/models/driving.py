@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import EMERGENCY, VEHICLE, WEATHER
 from kerbflow.functions.clock import utc_hour
 from kerbflow.functions.domains import WEATHER_MAX_AGE, is_moving, plausible, tidy
-from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import distance_km, grid_cell, is_valid_position
 from kerbflow.models import TRAINING_CUTOFF
 from kerbflow.models.factors import FactorModel
-from kerbflow.operators.asof import with_latest
+from kerbflow.operators.asof import by_instant, carry_forward
 from kerbflow.operators.positions import fixes, with_position
 from kerbflow.operators.trips import trip_ends
 from kerbflow.sources.tables import read_history
@@ -82,20 +81,17 @@ def risk_examples(vehicles: DataFrame, weather: DataFrame, reports: DataFrame) -
         F.when(is_valid_position(), F.struct("lat", "lon")).alias("position"),
     )
     is_accident = (F.col("type") == "Accident") & (F.col("status") == "Active")
-    ticks = (
-        readings.unionByName(reports.where(is_accident).select(*_TICK), allowMissingColumns=True)
-        .where(present(*_TICK))
-        .groupBy(*_TICK)
-        .agg(
-            F.max("is_tick").alias("is_tick"),
-            F.max(F.isnull("is_tick")).alias("accident"),
-            F.max("speed").alias("speed"),
-            F.min("position").alias("position"),
-        )
-        .where("is_tick")
-    )
+    accidents = reports.where(is_accident).select(*_TICK, F.lit(True).alias("accident"))
     raining = F.coalesce(tidy("weather_condition") == "rain", plausible("precipitation") > 0)
-    return with_latest(materialize(ticks, "ticks"), weather, raining, WEATHER_MAX_AGE, on_tie=F.max).select(
+    timeline = by_instant(readings, accidents, weather.select(*_TICK, raining.alias("observed"))).agg(
+        F.max("is_tick").alias("is_tick"),
+        (F.count("accident") > 0).alias("accident"),
+        F.max("speed").alias("speed"),
+        F.min("position").alias("position"),
+        F.max("observed").alias("observed"),
+    )
+    ticks = carry_forward(timeline, WEATHER_MAX_AGE).where("is_tick")
+    return ticks.select(
         *_TICK,
         "accident",
         F.col("observed").alias("raining"),

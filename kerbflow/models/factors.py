@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.storage.scratch import save
 
-_FACTOR_SCHEMA = "level string, factor double"
+_LEVELS = "level bigint, factor double"
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,9 @@ class FactorModel:
         rate = F.coalesce(F.try_divide(F.sum(target), F.sum(self._exposure())), F.lit(self.default_rate))
         base = save(rows.agg(rate.alias("rate")), f"{path}/base")
         rows = self._with_base(rows, base)
-        for name in self.factors:
+        for name, columns in self.factors.items():
             factor = (F.sum(target) + self.prior) / (F.sum("_expected") + self.prior)
-            levels = rows.groupBy(self._level(name).alias("level")).agg(factor.alias("factor"))
+            levels = rows.groupBy(*columns).agg(factor.alias("factor")).withColumn("level", self._level(name))
             rows = self._with_factor(rows, name, save(levels, f"{path}/{name}"))
 
     def predict(self, rows: DataFrame, path: str, prediction: str) -> DataFrame:
@@ -46,18 +46,20 @@ class FactorModel:
         spark = rows.sparkSession
         scored = self._with_base(rows, spark.read.schema("rate double").parquet(f"{path}/base"))
         for name in self.factors:
-            scored = self._with_factor(scored, name, spark.read.schema(_FACTOR_SCHEMA).parquet(f"{path}/{name}"))
+            scored = self._with_factor(scored, name, spark.read.schema(_LEVELS).parquet(f"{path}/{name}"))
         return scored.withColumnRenamed("_expected", prediction)
 
     def _exposure(self) -> Column:
         return F.lit(1.0) if self.exposure is None else F.col(self.exposure)
 
     def _level(self, name: str) -> Column:
-        return F.concat_ws("|", *(F.coalesce(F.col(part).cast("string"), F.lit("?")) for part in self.factors[name]))
+        """One number to join a level by. A missing value is a level like any other."""
+        return F.xxhash64(*(part for column in self.factors[name] for part in (F.isnull(column), column)))
 
     def _with_base(self, rows: DataFrame, base: DataFrame) -> DataFrame:
         return rows.withColumn("_expected", self._exposure() * base.first().rate)
 
     def _with_factor(self, rows: DataFrame, name: str, levels: DataFrame) -> DataFrame:
-        matched = rows.withColumn("level", self._level(name)).join(levels, "level", "left")
-        return matched.withColumn("_expected", F.col("_expected") * F.coalesce("factor", F.lit(1.0))).select(*rows.columns)
+        matched = rows.withColumn("level", self._level(name)).join(levels.select("level", "factor"), "level", "left")
+        expected = F.col("_expected") * F.coalesce("factor", F.lit(1.0))
+        return matched.withColumn("_expected", expected).select(*rows.columns)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
 from kerbflow.functions.clock import micros_between
-from kerbflow.functions.expressions import evaluate_once
 from kerbflow.functions.geo import CELL, distance_km, grid_cell
 from kerbflow.operators.positions import spread_to_cells_within, track_points
-from kerbflow.operators.trips import implied_kmh, with_trip_start
+from kerbflow.operators.sequences import with_neighbours
+from kerbflow.operators.trips import with_trip_start
 from kerbflow.plans.network import STREET_CELLS_PER_DEGREE, believable_legs
 from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import materialize, new_folder, save
@@ -22,10 +22,13 @@ from kerbflow.storage.scratch import materialize, new_folder, save
 MIN_DEVICES = 2
 MIN_SHARE_OF_NODE = 0.02
 NODE_SPACING_KM = 0.12
-SNAP_KM = 0.2
 STRIDE_KM = 0.1
+# Positions are snapped by cells of about 28 metres, to a node up to seven such cells away.
+SNAP_CELLS_PER_DEGREE = 4000
+SNAP_REACH_CELLS = 7
 
 _TRIP = ["device_id", "trip_start"]
+_STEP = ["from_node", "to_node"]
 
 
 def find_nodes(legs: DataFrame) -> DataFrame:
@@ -33,79 +36,88 @@ def find_nodes(legs: DataFrame) -> DataFrame:
 
     Without that exception a road along a cell border would become two parallel roads.
     """
-    node = F.struct("devices", F.concat_ws(":", *CELL).alias("node_id"), "lat", "lon")
+    cells_per_row = 360 * STREET_CELLS_PER_DEGREE + 1
+    node_id = F.col("cell_lat").cast("bigint") * cells_per_row + F.col("cell_lon")
     centres = (
         legs.groupBy(*grid_cell(STREET_CELLS_PER_DEGREE))
         .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count_distinct("device_id").alias("devices"))
         .where(F.col("devices") >= MIN_DEVICES)
-        .select(*CELL, node.alias("node"))
+        .select(*CELL, F.struct("devices", node_id.alias("node_id"), "lat", "lon").alias("node"))
     )
-    centres, own = materialize(centres, "cell-centres"), F.col("node")
-    overshadowed = F.exists("around", lambda other: (other > own) & (distance_km(own, other) < NODE_SPACING_KM))
-    kept = centres.join(_nodes_around(centres), CELL).where(~overshadowed)
-    return kept.select("node.node_id", "node.lat", "node.lon", "node.devices")
+    centres = materialize(centres, "cell-centres")
+    rivals = spread_to_cells_within(centres, 1.5).select(F.struct(*CELL).alias("near"), F.col("node").alias("rival"))
+    node, rival = F.col("node"), F.col("rival")
+    overshadowed = (F.col("near") == F.struct(*CELL)) & (rival > node) & (distance_km(node, rival) < NODE_SPACING_KM)
+    return centres.join(rivals, overshadowed, "left_anti").select("node.*")
 
 
-def trace_steps(legs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each time a trip passed from one node to another: `origin`, `target`, `passed_at` and its `kmh`."""
-    previous, point = F.col("previous"), F.struct("timestamp", "lat", "lon")
-    around = _nodes_around(nodes.select(*grid_cell(STREET_CELLS_PER_DEGREE), F.struct("node_id", "lat", "lon").alias("node")))
+def map_catchments(nodes: DataFrame) -> DataFrame:
+    """Per snapping cell that has a node in reach, the `node_id` of the nearest.
 
-    def snapped(rows: DataFrame, name: str, stride: Column) -> DataFrame:
-        share = stride / F.col("strides")
+    Searching once per cell turns snapping, which every stride of every trip needs, into a plain lookup.
+    """
+    centre = F.struct(*(((F.col(f"cell_{axis}") + 0.5) / SNAP_CELLS_PER_DEGREE).alias(axis) for axis in ("lat", "lon")))
+    claims = spread_to_cells_within(nodes.select("*", *grid_cell(SNAP_CELLS_PER_DEGREE)), SNAP_REACH_CELLS)
+    claim = F.struct(distance_km(centre, F.struct("lat", "lon")), "node_id")
+    return claims.groupBy(*CELL).agg(F.min(claim)["node_id"].alias("node_id"))
+
+
+def trace_steps(legs: DataFrame, catchments: DataFrame) -> DataFrame:
+    """Each time a trip passed from one node to another: `from_node`, `to_node`, `passed_at` and its `kmh`."""
+    previous, stride, strides = F.col("previous"), F.col("stride"), F.col("strides")
+
+    def snapped(rows: DataFrame, name: str, share: Column) -> DataFrame:
         spot = F.struct(*((previous[axis] * (1 - share) + F.col(axis) * share).alias(axis) for axis in ("lat", "lon")))
-        nearest = F.array_min(
-            F.transform("around", lambda node: F.struct(distance_km(F.col("spot"), node).alias("km"), node.alias("node")))
-        )
         return (
             rows.withColumn("spot", spot)
-            .select("*", *grid_cell(STREET_CELLS_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
-            .join(around, CELL)
-            .withColumn("nearest", evaluate_once(nearest))
-            .where(F.col("nearest.km") <= SNAP_KM)
-            .select(*rows.columns, F.col("nearest.node").alias(name))
+            .select("*", *grid_cell(SNAP_CELLS_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
+            .join(catchments, CELL)
+            .select(*rows.columns, F.col("node_id").alias(name))
         )
 
-    strides = legs.withColumn("strides", F.floor(distance_km(previous, point) / STRIDE_KM) + 1).withColumn(
-        "stride", F.explode(F.sequence(F.lit(1), "strides"))
+    walked = (
+        legs.withColumn("km", distance_km(previous, F.struct("lat", "lon")))
+        .withColumn("strides", F.floor(F.col("km") / STRIDE_KM) + 1)
+        .withColumn("stride", F.explode(F.sequence(F.lit(1), strides)))
     )
-    stride = F.col("stride")
-    elapsed = (micros_between("previous.timestamp", "timestamp") * stride / F.col("strides")).cast("bigint")
+    elapsed = (micros_between("previous.timestamp", "timestamp") * stride / strides).cast("bigint")
     return (
-        snapped(snapped(strides, "origin", stride - 1), "target", stride)
-        .where(F.col("origin.node_id") != F.col("target.node_id"))
+        snapped(snapped(walked, "from_node", (stride - 1) / strides), "to_node", stride / strides)
+        .where(F.col("from_node") != F.col("to_node"))
         .select(
             *_TRIP,
             F.timestamp_micros(F.unix_micros("previous.timestamp") + elapsed).alias("passed_at"),
-            "origin",
-            "target",
-            implied_kmh(previous, point).alias("kmh"),
+            *_STEP,
+            (F.col("km") / F.col("seconds") * 3600).alias("kmh"),
         )
     )
 
 
-def find_roads(steps: DataFrame) -> DataFrame:
+def find_roads(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     """The well-supported steps as directed roads, with their ends, length, traffic and mean speed."""
-    leaving_node = F.sum("traversals").over(Window.partitionBy("from_node"))
-    return (
-        steps.groupBy(
-            _road_id(),
-            F.col("origin.node_id").alias("from_node"),
-            F.col("target.node_id").alias("to_node"),
-            F.col("origin.lat").alias("from_lat"),
-            F.col("origin.lon").alias("from_lon"),
-            F.col("target.lat").alias("to_lat"),
-            F.col("target.lon").alias("to_lon"),
-        )
+
+    def node_as(end: str) -> DataFrame:
+        return nodes.select(F.col("node_id").alias(f"{end}_node"), F.struct("lat", "lon").alias(end))
+
+    supported = (
+        steps.groupBy(*_STEP)
         .agg(
-            F.max(distance_km(F.col("origin"), F.col("target")) * 1000).alias("metres"),
             F.count("*").alias("traversals"),
             F.count_distinct("device_id").alias("devices"),
             F.avg("kmh").alias("mean_kmh"),
         )
-        .withColumn("share", F.col("traversals") / leaving_node)
+        .withColumn("share", F.col("traversals") / F.sum("traversals").over(Window.partitionBy("from_node")))
         .where((F.col("devices") >= MIN_DEVICES) & (F.col("share") >= MIN_SHARE_OF_NODE))
-        .drop("share")
+    )
+    placed = supported.join(node_as("from"), "from_node").join(node_as("to"), "to_node")
+    return placed.select(
+        F.concat_ws(">", *_STEP).alias("road_id"),
+        *_STEP,
+        *(F.col(end)[axis].alias(f"{end}_{axis}") for end in ("from", "to") for axis in ("lat", "lon")),
+        (distance_km(F.col("from"), F.col("to")) * 1000).alias("metres"),
+        "traversals",
+        "devices",
+        "mean_kmh",
     )
 
 
@@ -114,26 +126,18 @@ def build_road_network(points: DataFrame, root: str) -> DataFrame:
 
     `trip_roads` has a row for each time a trip took a road, and one with a null road for a trip that took none.
     """
-    points = materialize(with_trip_start(materialize(points, "track-points")), "trip-points")
-    legs = materialize(believable_legs(points).select(*points.columns, "previous"), "legs")
+    trip_points = with_trip_start(materialize(points, "track-points"))
+    linked = materialize(with_neighbours(trip_points, ["device_id"], ["lat", "lon"]).drop("next"), "legs")
+    legs = believable_legs(linked)
     nodes = save(find_nodes(legs), f"{root}/nodes")
-    steps = materialize(trace_steps(legs, nodes), "steps")
-    roads = save(find_roads(steps), f"{root}/roads")
+    steps = materialize(trace_steps(legs, materialize(map_catchments(nodes), "catchments")), "steps")
+    roads = save(find_roads(steps, nodes), f"{root}/roads")
 
-    trips = points.where(F.col("timestamp") == F.col("trip_start")).select(*_TRIP)
-    matched = steps.select(*_TRIP, "passed_at", _road_id()).join(roads, "road_id", "left_semi")
+    trips = linked.where(F.col("timestamp") == F.col("trip_start")).select(*_TRIP)
+    matched = steps.drop("kmh").join(roads, _STEP, "left_semi")
     unmatched = trips.join(matched.select(*_TRIP).distinct(), _TRIP, "left_anti")
     trip_roads = save(unmatched.unionByName(matched, allowMissingColumns=True), f"{root}/trip_roads")
-    return trip_roads.join(roads, "road_id", "left").select(*_TRIP, "passed_at", *roads.columns)
-
-
-def _road_id() -> Column:
-    return F.concat_ws(">", "origin.node_id", "target.node_id").alias("road_id")
-
-
-def _nodes_around(nodes: DataFrame) -> DataFrame:
-    """Per cell, `around`: the nodes of the cell and its neighbours, nine at most."""
-    return spread_to_cells_within(nodes, 1.5).groupBy(*CELL).agg(F.collect_list("node").alias("around"))
+    return trip_roads.join(roads, _STEP, "left").select(*_TRIP, "passed_at", *roads.columns)
 
 
 def infer_road_network(spark: SparkSession, data_dir: str) -> DataFrame:

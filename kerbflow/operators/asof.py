@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import shifted, time_slot, within
 from kerbflow.functions.expressions import present
 from kerbflow.operators.sequences import block_width
 
+# Blocks are wide enough for an observation to stay fresh in no more than this many later ones.
+_BLOCKS_PER_AGE = 4
+
 
 def with_latest(
     rows: DataFrame,
@@ -25,31 +29,44 @@ def with_latest(
     `on_tie` aggregates observations of one instant. Every row is kept, repeats included.
 
     The two sides are merged into one timeline instead of being paired, so the work is a sort however
-    dense a key is. The timeline has one entry per instant and is cut into blocks of time; the rows
-    themselves move once, in a join that adaptive execution can split.
+    dense a key is. The rows themselves move once, in a join that adaptive execution can split.
     """
     instant = [key, "timestamp"]
     asked = rows.select(*instant, F.lit(True).alias("asked"))
     offered = observations.select(*instant, value.alias("observed"))
-    timeline = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .where(present(*instant))
-        .groupBy(*instant)
-        .agg(F.max("asked").alias("asked"), on_tie("observed").alias("observed"))
+    timeline = by_instant(asked, offered, key=key).agg(
+        F.max("asked").alias("asked"), on_tie("observed").alias("observed")
     )
+    answers = carry_forward(timeline, max_age, key).where(F.col("asked") & F.isnotnull("observed_at"))
+    return rows.join(answers, instant, "left").select(*rows.columns, "observed_at", "observed")
+
+
+def by_instant(*tables: DataFrame, key: str = "device_id") -> GroupedData:
+    """The rows of all tables grouped by key and timestamp. Rows that lack either are left out.
+
+    Aggregating the groups does the work of a full outer join, but repeats shrink before the shuffle and
+    can't multiply. Columns that a table lacks are null in its rows.
+    """
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return stacked.where(present(key, "timestamp")).groupBy(key, "timestamp")
+
+
+def carry_forward(timeline: DataFrame, max_age: timedelta, key: str = "device_id") -> DataFrame:
+    """Fill a null `observed` with the key's latest one, if no older than `max_age`, and add its `observed_at`.
 
-    # An observation is also copied into the later blocks that it is still fresh for.
-    width = block_width(rows)
+    Rows must be unique in key and timestamp. The timeline is cut into blocks of time, and an observation
+    is copied into the later blocks that it is still fresh for.
+    """
+    width = max(block_width(timeline), max_age / _BLOCKS_PER_AGE)
     home = time_slot("timestamp", width)
     reach = F.when(F.isnull("observed"), home).otherwise(time_slot(shifted("timestamp", max_age), width))
-    blocked = timeline.withColumn("block", F.explode(F.sequence(home, reach)))
+    blocked = timeline.withColumn("_block", F.explode(F.sequence(home, reach)))
 
-    so_far = Window.partitionBy(key, "block").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key, "_block").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     observation = F.when(F.isnotnull("observed"), F.struct(F.col("timestamp").alias("observed_at"), "observed"))
-    fresh = within("latest.observed_at", "timestamp", max_age)
-    answers = (
-        blocked.withColumn("latest", F.last(observation, ignorenulls=True).over(so_far))
-        .where(F.col("asked") & (F.col("block") == home) & fresh)
-        .select(*instant, "latest.*")
+    return (
+        blocked.withColumn("_latest", F.last(observation, ignorenulls=True).over(so_far))
+        .where(F.col("_block") == home)
+        .withColumn("_latest", F.when(within("_latest.observed_at", "timestamp", max_age), F.col("_latest")))
+        .select(*timeline.drop("observed").columns, "_latest.*")
     )
-    return rows.join(answers, instant, "left").select(*rows.columns, "observed_at", "observed")

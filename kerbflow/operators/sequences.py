@@ -2,8 +2,7 @@
 
 A window partitioned by device alone would sort all rows of a shared device id in one task. These
 operators cut every timeline into blocks of time, work inside each block, and then connect the blocks
-through at most two rows each. Results are the same for any block width; the session setting
-`spark.kerbflow.blockSeconds` narrows it when one key's block outgrows a task.
+through at most two rows each. Results are the same for any block width.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,19 +11,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import time_slot
+from kerbflow.functions.clock import DAY, time_slot
+from kerbflow.session import shuffle_partitions
 
 BLOCK_SETTING = "spark.kerbflow.blockSeconds"
-DEFAULT_BLOCK = timedelta(minutes=15)
+WIDEST_BLOCK = timedelta(minutes=15)
 
 
 def block_width(rows: DataFrame) -> timedelta:
-    """The block width that the session of `rows` asks for."""
-    seconds = rows.sparkSession.conf.get(BLOCK_SETTING, None)
-    width = DEFAULT_BLOCK if seconds is None else timedelta(seconds=float(seconds))
-    if width <= timedelta(0):
+    """The session's BLOCK_SETTING, or else a width at which one day of one key fills every shuffle partition."""
+    spark = rows.sparkSession
+    seconds = spark.conf.get(BLOCK_SETTING, None)
+    if seconds is None:
+        return min(WIDEST_BLOCK, DAY / shuffle_partitions(spark))
+    if float(seconds) <= 0:
         raise ValueError(f"{BLOCK_SETTING} must be positive, not {seconds}")
-    return width
+    return timedelta(seconds=float(seconds))
 
 
 def with_neighbours(

@@ -1,6 +1,6 @@
 """The city as a graph of the moves that vehicles really made between fine grid cells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
@@ -17,22 +17,24 @@ MOVE_SECONDS = (10, 120)
 MOVE_CELLS = 5
 
 
-def believable_legs(points: DataFrame) -> DataFrame:
+def believable_legs(linked: DataFrame) -> DataFrame:
     """The track points that follow soon and close after their `previous` one, with EDGE cells and `seconds`."""
-    legs = with_neighbours(points, ["device_id"], ["lat", "lon"]).select(
-        *points.columns,
-        "previous",
+    legs = linked.select(
+        "*",
         *grid_cell(STREET_CELLS_PER_DEGREE, "from", "previous.lat", "previous.lon"),
         *grid_cell(STREET_CELLS_PER_DEGREE, "to"),
         seconds_between("previous.timestamp", "timestamp").alias("seconds"),
     )
-    cells_apart = F.greatest(F.abs(F.col("to_lat") - F.col("from_lat")), F.abs(F.col("to_lon") - F.col("from_lon")))
-    return legs.where(F.col("seconds").between(*MOVE_SECONDS) & (cells_apart <= MOVE_CELLS))
+    return legs.where(F.col("seconds").between(*MOVE_SECONDS) & (_cells_apart() <= MOVE_CELLS))
 
 
 def find_moves(points: DataFrame) -> DataFrame:
     """The believable legs that change cell."""
-    return believable_legs(points).where((F.col("from_lat") != F.col("to_lat")) | (F.col("from_lon") != F.col("to_lon")))
+    return believable_legs(with_neighbours(points, ["device_id"], ["lat", "lon"])).where(_cells_apart() > 0)
+
+
+def _cells_apart() -> Column:
+    return F.greatest(F.abs(F.col("to_lat") - F.col("from_lat")), F.abs(F.col("to_lon") - F.col("from_lon")))
 
 
 def time_to_destination(points: DataFrame, destination: Destination = DESTINATION) -> DataFrame:

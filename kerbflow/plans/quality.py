@@ -10,6 +10,7 @@ from kerbflow.functions.clock import utc_date
 from kerbflow.functions.domains import LABELS, RANGES, in_range
 from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import is_valid_position
+from kerbflow.operators.asof import by_instant
 from kerbflow.operators.positions import with_position
 from kerbflow.operators.sequences import runs
 from kerbflow.sources.tables import read_history, stack_feeds
@@ -52,14 +53,10 @@ def compare_speeds(vehicles: DataFrame, gps: DataFrame) -> DataFrame:
     """Per device, how its vehicle speed and its GPS speed compare on the ticks that have both."""
 
     def speeds(records: DataFrame, name: str) -> DataFrame:
-        usable = records.where(present("device_id", "timestamp") & in_range("speed"))
-        return usable.select("device_id", "timestamp", F.col("speed").alias(name))
-
-    ticks = (
-        speeds(vehicles, "vehicle")
-        .unionByName(speeds(gps, "gps"), allowMissingColumns=True)
-        .groupBy("device_id", "timestamp")
-        .agg(F.max("vehicle").alias("vehicle"), F.max("gps").alias("gps"))
+        return records.where(in_range("speed")).select("device_id", "timestamp", F.col("speed").alias(name))
+
+    ticks = by_instant(speeds(vehicles, "vehicle"), speeds(gps, "gps")).agg(
+        F.max("vehicle").alias("vehicle"), F.max("gps").alias("gps")
     )
     paired = present("vehicle", "gps")
     difference = F.abs(F.col("vehicle") - F.col("gps"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import TRAFFIC, VEHICLE, WEATHER
 from kerbflow.functions.clock import seconds_between, utc_hour, within
 from kerbflow.functions.domains import WEATHER_CONDITIONS, WEATHER_MAX_AGE, in_range, is_moving, tidy
-from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import CELL, grid_cell
-from kerbflow.operators.asof import with_latest
+from kerbflow.operators.asof import by_instant, carry_forward
 from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.positions import located
 from kerbflow.operators.sequences import with_neighbours
@@ -62,20 +61,28 @@ def relate_speed_to_weather(
     vehicles: DataFrame, weather: DataFrame, max_age: timedelta = WEATHER_MAX_AGE
 ) -> DataFrame:
     """Speeds per hour of the day and the weather that the same device last reported, if it is recent."""
-    readings = vehicles.where(present("device_id", "timestamp") & in_range("speed"))
-    condition = tidy("weather_condition")
-    reports = weather.where(condition.isin([name.lower() for name in WEATHER_CONDITIONS]))
+    instant, condition = ["device_id", "timestamp"], tidy("weather_condition")
+    readings = vehicles.where(in_range("speed")).select(*instant, "speed")
+    known = condition.isin([name.lower() for name in WEATHER_CONDITIONS])
+    reports = weather.where(known).select(*instant, condition.alias("observed"))
+    timeline = by_instant(readings, reports).agg(
+        F.count("speed").alias("readings"),
+        F.sum("speed").alias("speed_sum"),
+        F.max("speed").alias("max_speed"),
+        F.min("observed").alias("observed"),
+    )
     return (
-        with_latest(readings, reports, condition, max_age)
+        carry_forward(timeline, max_age)
+        .where(F.col("readings") > 0)
         .groupBy(
             F.coalesce("observed", F.lit("unknown")).alias("weather_condition"),
             utc_hour("timestamp").alias("hour_of_day"),
         )
         .agg(
-            F.count("*").alias("readings"),
+            F.sum("readings").alias("readings"),
             F.count_distinct("device_id").alias("devices"),
-            F.avg("speed").alias("mean_speed"),
-            F.max("speed").alias("max_speed"),
+            (F.sum("speed_sum") / F.sum("readings")).alias("mean_speed"),
+            F.max("max_speed").alias("max_speed"),
         )
     )
 
