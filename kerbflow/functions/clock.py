@@ -39,6 +39,11 @@ def shifted(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
+def time_between(earlier: Column | str, later: Column | str, share: Column) -> Column:
+    """The instant that lies `share` of the way from `earlier` to `later`."""
+    return F.timestamp_micros(F.unix_micros(earlier) + F.rint(micros_between(earlier, later) * share).cast("bigint"))
+
+
 def _floor_micros(time: Column | str, width: timedelta) -> Column:
     since_epoch = F.unix_micros(time)
     return since_epoch - F.pmod(since_epoch, micros(width))

@@ -1,11 +1,13 @@
 """Positions, grid cells, distances and the arrival test."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 
 # The grid that maps are reported on; a cell is about a kilometre across.
 CELLS_PER_DEGREE = 100
@@ -13,7 +15,10 @@ CELL = ["cell_lat", "cell_lon"]
 
 _SPACE = r"[ \t\r\n]*+"
 _ELEMENT = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|null){_SPACE}"
-_NUMBER_ARRAY = rf"\A{_SPACE}\[{_SPACE}(?:{_ELEMENT}(?:,{_SPACE}{_ELEMENT})*+)?\]{_SPACE}\z"
+_ANY_ARRAY = rf"{_SPACE}\[{_SPACE}(?:{_ELEMENT}(?:,{_SPACE}{_ELEMENT})*+)?\]{_SPACE}"
+# Nearly every location has this form, which is matched three times as fast.
+_USUAL_PAIR = r"\[-?+[1-9]\d*+\.\d++,-?+[1-9]\d*+\.\d++\]"
+_NUMBER_ARRAY = rf"\A(?:{_USUAL_PAIR}|{_ANY_ARRAY})\z"
 
 
 def is_number_array(location: Column) -> Column:
@@ -22,12 +27,15 @@ def is_number_array(location: Column) -> Column:
 
 
 def coordinates(location: Column) -> Column:
-    """Location text as an array of doubles; null unless it is a JSON array of only numbers and nulls.
+    """The first two elements of location text as doubles; null unless it is a JSON array of only numbers and nulls.
 
     `from_json` would be slower, and would accept quoted "NaN" and text after the array.
     """
-    elements = F.split(F.substring_index(F.substring_index(location, "[", -1), "]", 1), ",")
-    return F.when(is_number_array(location), elements.try_cast("array<double>"))
+    # With a comma in place of the closing bracket, every element is followed by one.
+    first_two = F.substring_index(F.replace(location, F.lit("]"), F.lit(",")), ",", 2)
+    first = F.substring_index(F.substring_index(F.substring_index(location, ",", 1), "[", -1), "]", 1)
+    second = F.substring_index(first_two, ",", -1)
+    return F.when(is_number_array(location), F.array(first.try_cast("double"), second.try_cast("double")))
 
 
 def is_valid_position(lat: str = "lat", lon: str = "lon") -> Column:
@@ -53,6 +61,13 @@ def distance_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
+def offset_metres(origin: Column, other: Column) -> Column:
+    """A struct of how far `north` and `east` of the origin a nearby position lies, on a flat map."""
+    north = (other["lat"] - origin["lat"]) * METRES_PER_DEGREE
+    east = (other["lon"] - origin["lon"]) * METRES_PER_DEGREE * F.cos(F.radians(origin["lat"]))
+    return F.struct(north.alias("north"), east.alias("east"))
+
+
 @dataclass(frozen=True)
 class Destination:
     """A journey ends at the first position that is at least this far north and this far east."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.lookups import look_up
 from kerbflow.storage.scratch import save
 
 _LEVELS = "level bigint, factor double"
@@ -60,6 +61,6 @@ class FactorModel:
         return rows.withColumn("_expected", self._exposure() * base.first().rate)
 
     def _with_factor(self, rows: DataFrame, name: str, levels: DataFrame) -> DataFrame:
-        matched = rows.withColumn("level", self._level(name)).join(levels.select("level", "factor"), "level", "left")
+        matched = look_up(rows.withColumn("level", self._level(name)), levels.select("level", "factor"), ["level"])
         expected = F.col("_expected") * F.coalesce("factor", F.lit(1.0))
         return matched.withColumn("_expected", expected).select(*rows.columns)

@@ -1,8 +1 @@
 """Reusable DataFrame transformations, built to stay parallel when one key holds much of the data."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few NumPy kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import DESTINATION, Destination
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import with_position
+from kerbflow.storage.scratch import measured
 
 
 def first_arrivals(readings: DataFrame, order: Sequence[str], destination: Destination) -> DataFrame:
@@ -18,7 +20,7 @@ def first_arrivals(readings: DataFrame, order: Sequence[str], destination: Desti
 def before_arrival(readings: DataFrame, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
     """The readings that come strictly before their device's arrival, and all of a device without one."""
     under_way = F.col("arrival").isNull() | (F.struct(*order) < F.col("arrival"))
-    return readings.join(arrivals, "device_id", "left").where(under_way).select(*readings.columns)
+    return look_up(readings, arrivals, ["device_id"]).where(under_way).drop("arrival")
 
 
 def cut_at_arrival(
@@ -27,7 +29,7 @@ def cut_at_arrival(
     """Drop each device's first arriving reading and all from there on; adds `lat` and `lon`.
 
     Readings without a device or a place in the order are left out. Nothing is sorted: arrivals are
-    pre-aggregated to one row per device, and adaptive execution splits the join for a hot device.
+    pre-aggregated to one row per device, and the readings are shuffled only if those are too many to broadcast.
     """
     placed = with_position(readings.where(present("device_id", *order)))
-    return before_arrival(placed, first_arrivals(placed, order, destination), order)
+    return before_arrival(placed, measured(first_arrivals(placed, order, destination), "arrivals"), order)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import shifted, time_slot, within
 from kerbflow.functions.expressions import present
-from kerbflow.operators.sequences import block_width
+from kerbflow.operators.lookups import look_up
+from kerbflow.sizing import block_width
 
 # Blocks are wide enough for an observation to stay fresh in no more than this many later ones.
 _BLOCKS_PER_AGE = 4
@@ -29,7 +30,7 @@ def with_latest(
     `on_tie` aggregates observations of one instant. Every row is kept, repeats included.
 
     The two sides are merged into one timeline instead of being paired, so the work is a sort however
-    dense a key is. The rows themselves move once, in a join that adaptive execution can split.
+    dense a key is. The rows themselves move once, to look their answer up.
     """
     instant = [key, "timestamp"]
     asked = rows.select(*instant, F.lit(True).alias("asked"))
@@ -38,7 +39,7 @@ def with_latest(
         F.max("asked").alias("asked"), on_tie("observed").alias("observed")
     )
     answers = carry_forward(timeline, max_age, key).where(F.col("asked") & F.isnotnull("observed_at"))
-    return rows.join(answers, instant, "left").select(*rows.columns, "observed_at", "observed")
+    return look_up(rows, answers.select(*instant, "observed_at", "observed"), instant)
 
 
 def by_instant(*tables: DataFrame, key: str = "device_id") -> GroupedData:
@@ -57,7 +58,7 @@ def carry_forward(timeline: DataFrame, max_age: timedelta, key: str = "device_id
     Rows must be unique in key and timestamp. The timeline is cut into blocks of time, and an observation
     is copied into the later blocks that it is still fresh for.
     """
-    width = max(block_width(timeline), max_age / _BLOCKS_PER_AGE)
+    width = max(block_width(timeline.sparkSession), max_age / _BLOCKS_PER_AGE)
     home = time_slot("timestamp", width)
     reach = F.when(F.isnull("observed"), home).otherwise(time_slot(shifted("timestamp", max_age), width))
     blocked = timeline.withColumn("_block", F.explode(F.sequence(home, reach)))

@@ -13,12 +13,19 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.proximity import BOX, Grid, Reach
+from kerbflow.functions.expressions import all_of
+from kerbflow.operators.lookups import look_up
+from kerbflow.operators.proximity import BOX, CROWD, Grid, Reach
 from kerbflow.storage.scratch import materialize
 
+# This many of a box's points are usually enough to find its links.
+SCOUTS = 32
+
+_SPOT = ["timestamp", "lat", "lon"]
+
 
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component`, equal for two rows exactly if a chain of edges connects their `node`s.
@@ -39,28 +46,60 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _follow(labelled, "component", final_leaders)
 
 
-def with_cluster(points: DataFrame, reach: Reach, same: Sequence[str] = ()) -> DataFrame:
+def with_cluster(points: DataFrame, reach: Reach, same: Sequence[str] = (), scouts: int = SCOUTS) -> DataFrame:
     """Add `component`, shared by points that are chained together by steps within reach.
 
-    Only points that agree in the columns `same` are linked. `points` is read three times.
+    Only points that agree in the columns `same` are linked. `points` is read several times.
 
     A crowd of n points has n² links, which are never listed. Grid boxes are so small that all points in
     one are in reach of each other, so boxes are the nodes, and a single link between two boxes is enough.
+    Full boxes are first linked by about `scouts` points each. All points are then tried, but only between
+    boxes that are still apart, and in a crowd hardly any are.
     """
     grid = Grid(reach.metres / math.sqrt(2) * 0.999, reach.time)
     box_name = F.to_json(F.struct(*same, *reversed(BOX)))
     boxed = grid.with_home_box(points).select(*points.columns, box_name.alias("node"))
+    spots = boxed.select("node", *same, *_SPOT).distinct()
+    boxes = spots.groupBy("node").agg(F.count("*").alias("size"))
 
-    spots = boxed.select("node", *same, "timestamp", "lat", "lon").distinct()
-    spot = F.struct("timestamp", "lat", "lon")
-    around = grid.with_boxes_in_reach(spots, reach).select(
-        F.col("node").alias("one"), box_name.alias("other"), spot.alias("probe")
-    )
-    linked = (F.col("other") == F.col("node")) & reach.holds(F.col("probe"), F.col("target"))
-    edges = around.where(F.col("one") < F.col("other")).join(
-        spots.select("node", spot.alias("target")), linked, "left_semi"
+    def around(some_spots: DataFrame) -> DataFrame:
+        probes = grid.with_boxes_in_reach(some_spots, reach).select(
+            F.col("node").alias("one"), box_name.alias("other"), F.struct(*_SPOT).alias("probe")
+        )
+        return probes.where(F.col("one") < F.col("other"))
+
+    if boxes.where(F.col("size") > scouts).isEmpty():
+        return with_component(boxed, _links(around(spots), spots, reach)).drop("node")
+
+    boxes = materialize(boxes, "boxes")
+    spots = materialize(look_up(spots, boxes, ["node"]), "spots")
+    scouting = spots.where(_part_of_box(scouts) == 0)
+    scouted = _without_loops(_links(around(scouting), scouting, reach))
+    undecided = _between_groups(around(spots), materialize(with_component(boxes, scouted), "boxes"))
+    missed = _links(undecided, spots.withColumn("part", _part_of_box(CROWD)), reach, ["other", "part"])
+    return with_component(boxed, scouted.unionByName(missed)).drop("node")
+
+
+def _part_of_box(part_size: int) -> Column:
+    return F.pmod(F.xxhash64(*_SPOT), F.ceil(F.col("size") / part_size))
+
+
+def _between_groups(probes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The probes whose two boxes are in different components, once for each `part` of the other box."""
+    own = boxes.select(F.col("node").alias("one"), F.col("component").alias("own_component"))
+    placed = look_up(look_up(probes, own, ["one"]), boxes.withColumnRenamed("node", "other"), ["other"], "inner")
+    every_part = F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / CROWD) - 1))
+    return placed.where(F.col("component") != F.col("own_component")).select(*probes.columns, every_part.alias("part"))
+
+
+def _links(probes: DataFrame, spots: DataFrame, reach: Reach, keys: Sequence[str] = ("other",)) -> DataFrame:
+    """`one` and `other` of the probes that have any spot of the other box in reach."""
+    targets = spots.withColumnRenamed("node", "other").select(
+        F.struct(*keys).alias("place"), F.struct(*_SPOT).alias("target")
     )
-    return with_component(boxed, edges).drop("node")
+    same_place = all_of(F.col(key) == F.col("place")[key] for key in keys)
+    linked = same_place & reach.holds(F.col("probe"), F.col("target"))
+    return probes.join(targets, linked, "left_semi").select("one", "other")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -70,7 +109,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    return look_up(rows, lookup, [column]).withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -93,5 +132,4 @@ def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
             while (root[root] != root).any():
                 root = root[root]
-        leaders = nodes.iloc[root]
-        yield pd.DataFrame({"node": nodes["node"].values, "leader": leaders["node"].values, "lot": leaders["lot"].values})
+        yield nodes.assign(leader=nodes["node"].to_numpy()[root], lot=nodes["lot"].to_numpy()[root])

@@ -1,4 +1,9 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
+
+Spark's own `percentile` holds all different values of a group in one task's memory. Here histograms narrow
+a large group down to the spans of values in which the wanted ranks lie, and only those spans are sorted.
+A span holds `count` of its group's `total` values, from `low` to `high`, with `below` values before it.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,47 +11,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.expressions import any_of
+from kerbflow.operators.lookups import look_up
+from kerbflow.sizing import task_rows
+from kerbflow.storage.scratch import materialize, measured
 
-# Values are banded on a log scale, each band about 0.4% wide, which bounds their number for any range.
-_BANDS_PER_LOG_UNIT = 256
+_BINS = 1024
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, float]) -> DataFrame:
     """One row per group with a column for each name in `wanted`, which maps it to a fraction p.
 
     A percentile is interpolated linearly at position p*(n-1) of the group's sorted non-null values.
-    Keys must not be null and values not NaN. A group without values gives no row.
-
-    Spark's own `percentile` holds all different values of a group in one task's memory. Here a
-    histogram first finds the narrow band of values in which each wanted rank lies, and only those
-    bands are sorted.
+    Keys must not be null and values must be finite. A group without values gives no row. `rows` is read
+    twice, and once more for each thousandfold by which a group is too large for a task.
     """
-    number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    tallies = rows.where(number.isNotNull()).groupBy(*keys, value).count().withColumn("band", band)
-
+    number = F.col("_value")
+    values = rows.select(*keys, F.col(value).alias("_value")).where(number.isNotNull())
     positions = {name: fraction * (F.col("total") - 1) for name, fraction in wanted.items()}
     ranks = [nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)]
+    extent = [F.count("*").alias("count"), F.min(number).alias("low"), F.max(number).alias("high")]
+
+    def narrowed(spans: DataFrame, bin_number: Column) -> DataFrame:
+        inside = look_up(values, spans, keys, "inner").where(number.between(F.col("low"), F.col("high")))
+        bins = inside.groupBy(*keys, "total", "below", bin_number.alias("bin")).agg(*extent)
+        so_far = F.sum("count").over(Window.partitionBy(*keys, "below").orderBy("bin"))
+        placed = bins.withColumn("below", F.col("below") + so_far - F.col("count"))
+        return placed.where(any_of(map(_covers, ranks))).drop("bin")
+
+    spans = measured(values.groupBy(*keys).agg(*extent), "spans").withColumns({"total": F.col("count"), "below": F.lit(0)})
+    too_large = (F.col("count") > task_rows(rows.sparkSession)) & (F.col("low") < F.col("high"))
+    while not spans.where(too_large).isEmpty():
+        spans = materialize(narrowed(spans, F.width_bucket(number, "low", "high", _BINS)), "spans")
+
+    at_ranks = narrowed(spans, number).groupBy(*keys)
+    return at_ranks.agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
+
+
+def _covers(rank: Column) -> Column:
+    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
+
 
-    def covers(rank: Column) -> Column:
-        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(covers(rank), number))
-
-    def interpolated(position: Column) -> Column:
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
-
-    group = Window.partitionBy(*keys)
-    wanted_bands = (
-        tallies.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
-        .withColumn("total", F.sum("count").over(group))
-        .where(any_of(covers(rank) for rank in ranks))
-        .drop("count")
-    )
-    below_in_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy(value)) - F.col("count")
-    ranked = tallies.join(wanted_bands, [*keys, "band"]).withColumn("below", F.col("below") + below_in_band)
-    return ranked.groupBy(*keys).agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+def _interpolated(position: Column) -> Column:
+    """Aggregate over spans of a single value each."""
+    lower, upper = (F.max(F.when(_covers(nearest(position)), F.col("low"))) for nearest in (F.floor, F.ceil))
+    return lower + (upper - lower) * F.max(position - F.floor(position))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import time_slot
 from kerbflow.functions.expressions import clamp
-from kerbflow.operators.sequences import block_width
+from kerbflow.operators.lookups import look_up
+from kerbflow.sizing import block_width, task_rows
 from kerbflow.storage.scratch import materialize
 
 _TRIP = ["device_id", "trip_start"]
@@ -23,21 +24,22 @@ _POINT = ["timestamp", "lat", "lon"]
 _ROWS_PER_CHUNK = 100_000
 
 
-def simplify(points: DataFrame, tolerance: float, task_points: int = 1_000_000) -> DataFrame:
+def simplify(points: DataFrame, tolerance: float, task_points: int | None = None) -> DataFrame:
     """The points that keep each trip within `tolerance` degrees of its shape.
 
     `points` has `device_id`, `trip_start`, `timestamp` (unique in a trip), `lat` and `lon`, and is read
-    several times. No task holds a segment of more than `task_points` points.
+    several times. No task holds a segment of more than `task_points` points, by default `task_rows`.
     """
+    task_points = task_points or task_rows(points.sparkSession)
     point = F.struct(*_POINT)
     trips = points.groupBy(*_TRIP).count().where(F.col("count") > task_points).select(*_TRIP)
     long_trips = materialize(trips, "long-trips")
     segmented = points.withColumn("segment_start", F.col("trip_start"))
     if not long_trips.isEmpty():
-        long_points = materialize(points.join(long_trips, _TRIP, "left_semi"), "long-trip-points")
+        long_points = materialize(look_up(points, long_trips, _TRIP, "left_semi"), "long-trip-points")
         whole = long_points.groupBy(*_TRIP).agg(F.min(point).alias("start"), F.max(point).alias("end"))
         pieces = _split_until_small(long_points, whole, tolerance, task_points)
-        segmented = segmented.join(long_trips, _TRIP, "left_anti").unionByName(pieces)
+        segmented = look_up(segmented, long_trips, _TRIP, "left_anti").unionByName(pieces)
 
     segment = [*_TRIP, "segment_start"]
     ordered = segmented.repartition(*segment).sortWithinPartitions(*segment, "timestamp")
@@ -83,7 +85,7 @@ def _split_until_small(points: DataFrame, segments: DataFrame, tolerance: float,
 
 def _inner_points(points: DataFrame, segments: DataFrame) -> DataFrame:
     """Points joined to the segment that they lie strictly inside, by way of blocks of time."""
-    width = block_width(points)
+    width = block_width(points.sparkSession)
     blocks = F.sequence(time_slot("start.timestamp", width), time_slot("end.timestamp", width))
     inside = (F.col("timestamp") > F.col("start.timestamp")) & (F.col("timestamp") < F.col("end.timestamp"))
     blocked = points.withColumn("block", time_slot("timestamp", width))

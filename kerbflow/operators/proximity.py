@@ -1,22 +1,29 @@
 """Joining rows that are close on the globe and in time, through an equi-join on grid boxes."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import micros, micros_between, shifted, time_slot
-from kerbflow.functions.geo import EARTH_RADIUS_KM, distance_km
+from kerbflow.functions.geo import METRES_PER_DEGREE, distance_km
+from kerbflow.operators.lookups import look_up
 from kerbflow.storage.scratch import materialize
 
 BOX = ["band", "sector", "slot"]
+# A box with more targets than this is searched in parts.
+CROWD = 2000
 
-_METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 # Search areas are a hair wider than the radius, so that rounding can't lose a pair right on it.
 _MARGIN = 1.000001
 _BITS_PER_AXIS = 21
+# A search for the nearest rows starts with a radius that holds this many times the number wanted, and then widens.
+_SURPLUS = 30
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -28,7 +35,7 @@ class Reach:
 
     @property
     def degrees(self) -> float:
-        return self.metres / _METRES_PER_DEGREE * _MARGIN
+        return self.metres / METRES_PER_DEGREE * _MARGIN
 
     def holds(self, one: Column, other: Column) -> Column:
         """Whether two structs of timestamp, lat and lon are in reach. Cheap tests come first."""
@@ -74,7 +81,7 @@ class Grid:
 
     @property
     def _degrees(self) -> float:
-        return self.metres / _METRES_PER_DEGREE
+        return self.metres / METRES_PER_DEGREE
 
     def _band(self, lat: Column) -> Column:
         return F.floor(lat / self._degrees)
@@ -88,7 +95,7 @@ class Grid:
 
 
 def pairs_in_reach(
-    probes: DataFrame, targets: DataFrame, reach: Reach, look_back: bool = True, crowd: int = 2000
+    probes: DataFrame, targets: DataFrame, reach: Reach, look_back: bool = True, crowd: int = CROWD
 ) -> DataFrame:
     """Every probe and target that are in reach of each other, once, as structs `probe` and `target`.
 
@@ -98,20 +105,20 @@ def pairs_in_reach(
     A box with more than `crowd` targets is split into parts of about that size. Skew handling by
     adaptive execution would miss it, since such a box costs comparisons rather than bytes.
     """
-    grid = Grid(4 * reach.metres, 2 * reach.time)
-    searching = grid.with_boxes_in_reach(probes, reach, look_back).select(
-        _box_number().alias("box"), F.struct(*probes.columns).alias("probe")
-    )
-    placed = grid.with_home_box(targets).select(_box_number().alias("box"), F.struct(*targets.columns).alias("target"))
+    searching = _search_grid(reach).with_boxes_in_reach(probes, reach, look_back)
+    searching = searching.select(_box_number().alias("box"), F.struct(*probes.columns).alias("probe"))
+    placed = _placed(targets, reach)
     sizes = placed.groupBy("box").agg(F.ceil(F.count("*") / crowd).alias("parts"))
     crowded = materialize(sizes.where(F.col("parts") > 1), "crowded-boxes")
 
     join_key = ["box"]
     if not crowded.isEmpty():
         parts = F.coalesce("parts", F.lit(1))
+        # The task's number keeps exact copies of a target from all falling into one part.
+        own_part = F.pmod(F.xxhash64("target", F.spark_partition_id()), parts)
         every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-        placed = placed.join(crowded, "box", "left").withColumn("part", F.pmod(F.xxhash64("target"), parts))
-        searching = searching.join(crowded, "box", "left").withColumn("part", every_part)
+        placed = look_up(placed, crowded, ["box"]).withColumn("part", own_part)
+        searching = look_up(searching, crowded, ["box"]).withColumn("part", every_part)
         join_key.append("part")
 
     in_order = F.lit(True) if look_back else F.col("target.timestamp") >= F.col("probe.timestamp")
@@ -119,6 +126,52 @@ def pairs_in_reach(
     return candidates.where(in_order & reach.holds(F.col("probe"), F.col("target"))).select("probe", "target")
 
 
+def nearest_in_reach(
+    probes: DataFrame, targets: DataFrame, reach: Reach, count: int, tiebreak: Sequence[str]
+) -> DataFrame:
+    """For each of the distinct probes, its `count` nearest targets in reach: `probe`, `target`, `metres`, `nearness`.
+
+    Targets are ranked by whole metres and then by their `tiebreak` columns, and are read several times.
+
+    Where targets are dense, nearly all pairs in reach would be made in vain. The search then starts with a
+    small radius and is widened only for the probes that haven't found enough, which gives the same result.
+    """
+
+    def nearest(searching: DataFrame, metres: float) -> DataFrame:
+        pairs = pairs_in_reach(searching, targets, replace(reach, metres=metres))
+        pairs = pairs.withColumn("metres", F.round(distance_km(F.col("probe"), F.col("target")) * 1000).cast("int"))
+        # Spark applies the rank limit inside each task too, so only a few pairs per probe are shuffled.
+        ranking = Window.partitionBy("probe").orderBy("metres", *(f"target.{name}" for name in tiebreak))
+        return pairs.withColumn("nearness", F.row_number().over(ranking)).where(F.col("nearness") <= count)
+
+    found, radius = [], _radius_holding(_SURPLUS * count, targets, reach)
+    while 2 * radius < reach.metres:
+        # The extra metre takes in every target whose distance rounds down to the radius.
+        near = materialize(nearest(probes, radius + 1).where(F.col("metres") <= radius), "nearest")
+        settled = near.where(F.col("nearness") == count).select("probe")
+        found.append(near.join(settled, "probe", "left_semi"))
+        probes = materialize(probes.join(settled.select("probe.*"), probes.columns, "left_anti"), "probes")
+        radius *= _WIDENING
+    return reduce(DataFrame.unionByName, found, nearest(probes, reach.metres))
+
+
+def _radius_holding(count: int, targets: DataFrame, reach: Reach) -> int:
+    """The whole metres within which a typical target has `count` others."""
+    size = F.col("count").cast("double")
+    boxes = _placed(targets, reach).groupBy("box").count()
+    per_box = boxes.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
+    return math.ceil(_search_grid(reach).metres * math.sqrt(count / per_box / math.pi))
+
+
+def _search_grid(reach: Reach) -> Grid:
+    return Grid(4 * reach.metres, 2 * reach.time)
+
+
+def _placed(targets: DataFrame, reach: Reach) -> DataFrame:
+    boxed = _search_grid(reach).with_home_box(targets)
+    return boxed.select(_box_number().alias("box"), F.struct(*targets.columns).alias("target"))
+
+
 def _box_number() -> Column:
     """The BOX columns in one number, which sorts much faster. Boxes that share one are far apart."""
     band, sector, slot = (F.pmod(name, 1 << _BITS_PER_AXIS) for name in BOX)

@@ -6,27 +6,13 @@ through at most two rows each. Results are the same for any block width.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import DAY, time_slot
-from kerbflow.session import shuffle_partitions
-
-BLOCK_SETTING = "spark.kerbflow.blockSeconds"
-WIDEST_BLOCK = timedelta(minutes=15)
-
-
-def block_width(rows: DataFrame) -> timedelta:
-    """The session's BLOCK_SETTING, or else a width at which one day of one key fills every shuffle partition."""
-    spark = rows.sparkSession
-    seconds = spark.conf.get(BLOCK_SETTING, None)
-    if seconds is None:
-        return min(WIDEST_BLOCK, DAY / shuffle_partitions(spark))
-    if float(seconds) <= 0:
-        raise ValueError(f"{BLOCK_SETTING} must be positive, not {seconds}")
-    return timedelta(seconds=float(seconds))
+from kerbflow.functions.clock import time_slot
+from kerbflow.functions.expressions import present
+from kerbflow.sizing import block_width
 
 
 def with_neighbours(
@@ -38,7 +24,7 @@ def with_neighbours(
     """
     point = F.struct("timestamp", *columns)
     order = ("timestamp", *tiebreak)
-    in_block = Window.partitionBy(*keys, time_slot("timestamp", block_width(rows))).orderBy(*order)
+    in_block = Window.partitionBy(*keys, time_slot("timestamp", block_width(rows.sparkSession))).orderBy(*order)
     linked = rows.withColumns({"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)})
 
     # Among the first and last rows of all blocks, a missing neighbour is again the adjacent row.
@@ -73,28 +59,37 @@ def runs(
     )
     extends = opens_block & F.isnotnull("previous") & continues(F.col("previous"), F.col("first"))
     numbered = linked.withColumn("run", F.count_if(~extends.eqNullSafe(True)).over(_so_far(across)))
-    return _merge(numbered, [*keys, "lane", "run"]).select(*keys, "first", "last", "next", "size")
+    merged = numbered.groupBy(*keys, "lane", "run").agg(
+        F.min("first").alias("first"), F.max(F.struct("last", "next")).alias("end"), F.sum("size").alias("size")
+    )
+    return merged.select(*keys, "first", "end.*", "size")
 
 
 def _runs_within_blocks(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], continues: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    point = F.struct("timestamp", *columns)
+    point, position = F.col("point"), F.col("piece")
+    block = time_slot("timestamp", block_width(rows.sparkSession))
     in_block = Window.partitionBy(*keys, "block").orderBy("timestamp")
-    linked = rows.withColumn("block", time_slot("timestamp", block_width(rows))).withColumns(
-        {"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)}
+    linked = rows.select(*keys, block.alias("block"), "timestamp", F.struct("timestamp", *columns).alias("point"))
+    linked = linked.withColumns(
+        {
+            "previous": F.lag(point).over(in_block),
+            "next": F.lead(point).over(in_block),
+            "piece": F.row_number().over(in_block),
+        }
     )
-    extends = F.isnotnull("previous") & continues(F.col("previous"), point)
-    piece = F.count_if(~extends.eqNullSafe(True)).over(_so_far(in_block))
-    singles = linked.withColumns({"piece": piece, "first": point, "last": point, "size": F.lit(1)})
-    return _merge(singles, [*keys, "block", "piece"])
 
+    def breaks(earlier: str, later: str) -> Column:
+        return ~(present(earlier, later) & continues(F.col(earlier), F.col(later))).eqNullSafe(True)
 
-def _merge(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
-    merged = pieces.groupBy(*group).agg(
-        F.min("first").alias("first"), F.max(F.struct("last", "next")).alias("end"), F.sum("size").alias("size")
-    )
-    return merged.select(*group, "first", "end.*", "size")
+    # Among the rows that open or close a run, the one after an opening row closes the same run.
+    bounds = linked.withColumns({"opens": breaks("previous", "point"), "closes": breaks("point", "next")})
+    closing = F.struct(point.alias("last"), "next", position.alias("position"))
+    end = F.when(F.col("closes"), closing).otherwise(F.lead(closing).over(in_block))
+    pieces = bounds.where(F.col("opens") | F.col("closes")).withColumn("end", end).where("opens")
+    size = F.col("end.position") - position + 1
+    return pieces.select(*keys, "block", "piece", point.alias("first"), "end.last", "end.next", size.alias("size"))
 
 
 def _so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
@@ -117,7 +112,7 @@ def with_running(
     counts; `backwards` runs from the latest row to the earliest.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-    blocked = rows.withColumns({"_block": time_slot(time, block_width(rows)), "_value": value})
+    blocked = rows.withColumns({"_block": time_slot(time, block_width(rows.sparkSession)), "_value": value})
     totals = blocked.groupBy(*keys, "_block").agg(combine("_value").alias("_value"))
     earlier_blocks = _so_far(Window.partitionBy(*keys).orderBy(direction("_block")), inclusive=False)
     carried = totals.withColumn("_value", combine("_value").over(earlier_blocks))

@@ -14,7 +14,7 @@ from kerbflow.functions.clock import seconds_between, time_slot, within
 from kerbflow.functions.domains import TOP_SPEED_KMH
 from kerbflow.functions.geo import DESTINATION, Destination, distance_km
 from kerbflow.operators.positions import fixes
-from kerbflow.operators.sequences import block_width
+from kerbflow.sizing import block_width
 
 TRIP_GAP = timedelta(minutes=15)
 
@@ -82,7 +82,7 @@ def with_trip_start(points: DataFrame, gap: timedelta = TRIP_GAP) -> DataFrame:
 
 
 def _with_block(points: DataFrame, gap: timedelta) -> DataFrame:
-    return points.withColumn("block", time_slot("timestamp", min(gap, block_width(points))))
+    return points.withColumn("block", time_slot("timestamp", min(gap, block_width(points.sparkSession))))
 
 
 def _with_trip(pieces: DataFrame, gap: timedelta) -> DataFrame:

@@ -11,6 +11,7 @@ from kerbflow.functions.clock import HOUR, MINUTE, floor_time, micros, micros_be
 from kerbflow.functions.expressions import any_of, evaluate_once
 from kerbflow.functions.payload import TAG, json_type, parse_fields, tagged_members
 from kerbflow.operators.decoding import decode_feeds
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.sequences import with_running
 from kerbflow.sources.tables import read_messages
 from kerbflow.storage.scratch import materialize
@@ -41,7 +42,7 @@ def audit_lateness(messages: DataFrame, delay_minutes: Sequence[int] = CANDIDATE
         for delay in delay_minutes
     ]
     devices = (
-        records.join(marks, instant)
+        look_up(records, marks, instant, "inner")
         .groupBy("topic", "device_id")
         .agg(F.count("*").alias("records"), F.max(lateness).alias("worst"), F.array(*late_counts).alias("delays"))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import FEEDS, TRAFFIC, VEHICLE, WEATHER, Feed
 from kerbflow.functions.expressions import present
 from kerbflow.operators.decoding import decode
+from kerbflow.operators.lookups import look_up
 from kerbflow.sources.tables import BROKER_ORDER, read_history, read_messages, stack_feeds
-from kerbflow.storage.scratch import materialize, new_folder, save
+from kerbflow.storage.scratch import materialize, measured, new_folder, save
 from kerbflow.storage.versioned import VersionedTable
 
 # What each feed contributes to a rejoined tick, in the order that decides between conflicting records.
@@ -51,10 +52,11 @@ def merge_messages(table: VersionedTable, messages: DataFrame, feed: Feed) -> No
     last = received.groupBy("id").agg(F.max_by(F.struct(*feed.columns), F.struct(*BROKER_ORDER)).alias("record"))
     changes = materialize(last.select("record.*"), "changes")
 
-    stored = table.read().select(*feed.columns)
-    kept = stored.join(changes, "id", "left_anti").withColumn("action", F.lit("kept"))
-    known_ids = stored.join(changes, "id", "left_semi").select("id", F.lit("updated").alias("action")).distinct()
-    table.replace(kept.unionByName(changes.join(known_ids, "id", "left").fillna({"action": "inserted"})))
+    stored, changed_ids = table.read().select(*feed.columns), changes.select("id")
+    kept = look_up(stored, changed_ids, ["id"], "left_anti").withColumn("action", F.lit("kept"))
+    known_ids = look_up(stored.select("id"), changed_ids, ["id"], "left_semi").distinct()
+    applied = changes.join(known_ids.withColumn("action", F.lit("updated")), "id", "left")
+    table.replace(kept.unionByName(applied.fillna({"action": "inserted"})))
 
 
 def offload(traffic: DataFrame, root: str) -> DataFrame:
@@ -64,16 +66,16 @@ def offload(traffic: DataFrame, root: str) -> DataFrame:
     its own copies; the join for the slim table moves hashes.
     """
     snapshot = F.nullif("snapshot", F.lit(""))
-    hashed = traffic.withColumns({"snapshot_hash": F.sha2(snapshot, 256), "snapshot_bytes": F.octet_length(snapshot).cast("bigint")})
+    size = F.octet_length(snapshot).cast("bigint")
+    hashed = traffic.withColumns({"snapshot_hash": F.sha2(snapshot, 256), "snapshot_bytes": size})
     contents = (
         hashed.where(snapshot.isNotNull())
         .groupBy("snapshot_hash")
         .agg(F.any_value("snapshot").alias("snapshot"), F.count("*").alias("uses"))
     )
     store = save(contents, f"{root}/snapshots")
-    slim = hashed.drop("snapshot")
-    counted = slim.join(store.drop("snapshot"), "snapshot_hash", "left").select(*slim.columns, "uses")
-    return save(counted, f"{root}/traffic")
+    slim = measured(hashed.drop("snapshot"), "references")
+    return save(look_up(slim, store.drop("snapshot"), ["snapshot_hash"]), f"{root}/traffic")
 
 
 def rejoin(records_of: Callable[[Feed], DataFrame]) -> DataFrame:

@@ -3,21 +3,21 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, TRAFFIC, VEHICLE
 from kerbflow.functions.clock import seconds_between, utc_date
 from kerbflow.functions.domains import INCIDENT_TYPES, in_range, is_incident
 from kerbflow.functions.expressions import present
-from kerbflow.functions.geo import distance_km
 from kerbflow.operators.components import with_cluster
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.positions import fixes, located
-from kerbflow.operators.proximity import Reach, pairs_in_reach
+from kerbflow.operators.proximity import Reach, nearest_in_reach, pairs_in_reach
 from kerbflow.operators.sequences import with_running
 from kerbflow.sources.tables import read_history
-from kerbflow.storage.scratch import materialize
+from kerbflow.storage.scratch import materialize, measured
 
 SURROUNDINGS = Reach(metres=300, time=timedelta(minutes=10))
 EVIDENCE = Reach(metres=500, time=timedelta(minutes=2))
@@ -40,26 +40,29 @@ def lifecycles(reports: DataFrame) -> DataFrame:
     A resolution from before the first active report doesn't close the incident.
     """
     usable = reports.where(present("incident_id", "timestamp") & is_incident())
-    active = (
-        usable.where(F.col("status") == "Active")
-        .groupBy("incident_id")
-        .agg(F.min(F.struct("timestamp", "type")).alias("opening"), F.max("timestamp").alias("last_active_at"))
-        .select("incident_id", "opening.type", F.col("opening.timestamp").alias("opened_at"), "last_active_at")
+    active, resolved = F.col("status") == "Active", F.col("status") == "Resolved"
+    time = F.col("timestamp")
+    incidents = usable.groupBy("incident_id").agg(
+        F.min(F.when(active, F.struct(time.alias("opened_at"), "type"))).alias("opening"),
+        F.max(F.when(active, time)).alias("last_active_at"),
+        F.min(F.when(resolved, time)).alias("first_resolved_at"),
     )
-    resolutions = usable.where(F.col("status") == "Resolved").select("incident_id", "timestamp")
-    # The many reports are on the left of an inner join, where a hot incident can be split.
-    closings = (
-        resolutions.join(active, "incident_id")
-        .where(F.col("timestamp") >= F.col("opened_at"))
-        .withColumnRenamed("timestamp", "closed_at")
+    incidents = measured(incidents.where(F.isnotnull("opening")).select("*", "opening.*").drop("opening"), "incidents")
+
+    # Only the few incidents whose first resolution came too early need a second look at their reports.
+    too_early = F.col("first_resolved_at") < F.col("opened_at")
+    doubtful = measured(incidents.where(too_early).select("incident_id", "opened_at"), "incidents")
+    later_resolutions = (
+        look_up(usable.where(resolved).select("incident_id", "timestamp"), doubtful, ["incident_id"], "inner")
+        .where(time >= F.col("opened_at"))
+        .groupBy("incident_id")
+        .agg(F.min(time).alias("later_resolved_at"))
     )
-    incidents = (
-        active.unionByName(closings, allowMissingColumns=True)
-        .groupBy(*active.columns)
-        .agg(F.min("closed_at").alias("closed_at"))
+    closed_at = F.when(too_early, F.col("later_resolved_at")).otherwise(F.col("first_resolved_at"))
+    reopened = F.coalesce(F.col("last_active_at") > closed_at, F.lit(False))
+    return incidents.join(later_resolutions, "incident_id", "left").select(
+        "incident_id", "type", "opened_at", closed_at.alias("closed_at"), reopened.alias("reopened")
     )
-    reopened = F.coalesce(F.col("last_active_at") > F.col("closed_at"), F.lit(False))
-    return incidents.withColumn("reopened", reopened).drop("last_active_at")
 
 
 def summarise_resolution(incidents: DataFrame) -> DataFrame:
@@ -112,7 +115,7 @@ def measure_surroundings(incidents: DataFrame, vehicles: DataFrame, reach: Reach
         )
     )
     return (
-        incidents.join(scenes, _SCENE, "left")
+        look_up(incidents, scenes, _SCENE)
         .select("incident_id", "type", F.col("timestamp").alias("incident_time"), *scenes.drop(*_SCENE).columns)
         .fillna(0, ["devices", "readings_before", "readings_after"])
     )
@@ -123,29 +126,33 @@ def find_evidence(
 ) -> DataFrame:
     """Per placed incident, the `count` nearest camera records within reach, ranked by `nearness`."""
     usable = located(traffic.where(present("id", "camera_id", "timestamp")))
-    records = usable.select(*_SCENE, "id", "camera_id").distinct()
-    candidates = pairs_in_reach(incidents.select(*_SCENE).distinct(), records, reach).select(
+    records = materialize(usable.select(*_SCENE, "id", "camera_id").distinct(), "camera-records")
+    scenes = incidents.select(*_SCENE).distinct()
+    nearest = nearest_in_reach(scenes, records, reach, count, tiebreak=["timestamp", "id", "camera_id"]).select(
         "probe.*",
+        "nearness",
         F.col("target.id").alias("record_id"),
         "target.camera_id",
         F.col("target.timestamp").alias("snapshot_time"),
-        F.round(distance_km(F.col("probe"), F.col("target")) * 1000).cast("int").alias("metres"),
-    )
-    # Spark applies the rank limit inside each task too, so only a few candidates per scene are shuffled.
-    ranking = Window.partitionBy(*_SCENE).orderBy("metres", "snapshot_time", "record_id", "camera_id")
-    nearest = candidates.withColumn("nearness", F.row_number().over(ranking)).where(F.col("nearness") <= count)
-    return incidents.join(nearest, _SCENE).select(
-        "incident_id", "nearness", "record_id", "camera_id", "snapshot_time", "metres"
+        "metres",
     )
+    return look_up(incidents.select("incident_id", *_SCENE), nearest, _SCENE, "inner").drop(*_SCENE)
 
 
 def group_events(incidents: DataFrame, reach: Reach = SAME_EVENT) -> DataFrame:
     """Per placed incident, the event it belongs to: all incidents of its type that a chain of reports links."""
-    clustered = with_cluster(materialize(incidents, "incidents"), reach, same=["type"])
-    events = clustered.groupBy("component").agg(
-        F.min("incident_id").alias("event_id"), F.count("*").alias("event_size"), F.min("timestamp").alias("event_start")
+    clustered = with_cluster(incidents, reach, same=["type"])
+    members = materialize(clustered.select("incident_id", "timestamp", "component"), "event-members")
+    events = members.groupBy("component").agg(
+        F.min("incident_id").alias("event_id"),
+        F.count("*").alias("event_size"),
+        F.min("timestamp").alias("event_start"),
     )
-    return clustered.join(events, "component").select("incident_id", "event_id", "event_size", "event_start")
+    return look_up(members.drop("timestamp"), events, ["component"], "inner").drop("component")
+
+
+def _read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(place_incidents(read_history(spark, data_dir, EMERGENCY)), "incidents")
 
 
 def incident_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,16 +167,14 @@ def open_incidents_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles close to each incident, and their speed before and after it."""
-    incidents = place_incidents(read_history(spark, data_dir, EMERGENCY))
-    return measure_surroundings(incidents, read_history(spark, data_dir, VEHICLE))
+    return measure_surroundings(_read_incidents(spark, data_dir), read_history(spark, data_dir, VEHICLE))
 
 
 def incident_nearest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three camera records taken closest to each incident around its time, as evidence."""
-    incidents = place_incidents(read_history(spark, data_dir, EMERGENCY))
-    return find_evidence(incidents, read_history(spark, data_dir, TRAFFIC))
+    return find_evidence(_read_incidents(spark, data_dir), read_history(spark, data_dir, TRAFFIC))
 
 
 def link_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents grouped into events, where different devices reported the same thing."""
-    return group_events(place_incidents(read_history(spark, data_dir, EMERGENCY)))
+    return group_events(_read_incidents(spark, data_dir))

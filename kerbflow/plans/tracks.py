@@ -12,13 +12,14 @@ from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import is_valid_position
 from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.asof import with_latest
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.polygons import index_fences, join_fences
 from kerbflow.operators.positions import fixes, track_points, with_position
 from kerbflow.operators.proximity import Reach, pairs_in_reach
 from kerbflow.operators.sequences import runs, with_neighbours, with_running
 from kerbflow.operators.trips import TRIP_GAP, implied_kmh
 from kerbflow.sources.tables import read_geofences, read_history, stack_feeds
-from kerbflow.storage.scratch import materialize
+from kerbflow.storage.scratch import materialize, measured
 
 POSITION_MAX_AGE = timedelta(minutes=2)
 REPORTING_GAP = timedelta(minutes=5)
@@ -122,8 +123,15 @@ def find_visits(points: DataFrame, fences: DataFrame, max_gap: timedelta = TRIP_
 
 
 def find_convoys(points: DataFrame, meeting: Reach = MEETING, minutes: int = CONVOY_MINUTES) -> DataFrame:
-    """Pairs of devices that meet in at least `minutes` different minutes of the first device's clock."""
+    """Pairs of devices that meet in at least `minutes` different minutes of the first device's clock.
+
+    Devices with too few points to last that long are set aside first, so a crowd of them is never paired.
+    """
     points = materialize(points, "track-points")
+    minutes_per_point = 2 * meeting.time // MINUTE + 2
+    fleeting = points.groupBy("device_id").count().where(F.col("count") * minutes_per_point < minutes)
+    points = look_up(points, measured(fleeting.select("device_id"), "devices"), ["device_id"], "left_anti")
+
     probe, target = F.col("probe"), F.col("target")
     probe_is_first = probe["device_id"] < target["device_id"]
     # Looking only ahead in time finds each meeting once, except that simultaneous points find each other.

@@ -19,6 +19,11 @@ _APPLICATION_SETTINGS = {
     "spark.scheduler.mode": "FAIR",
     # Split a skewed join even when that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep skewed shuffle blocks visible when there are too many partitions to report each one's size.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Let all queries share compiled code. By default every stream compiles and warms up its own copy.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -32,11 +37,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over, which stands in for the size of the cluster."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session's owner left unset."""

@@ -124,6 +124,8 @@ class StreamOutput:
             return _STATE_SETTINGS
         return {
             **_STATE_SETTINGS,
+            # Within one JVM, queries can share compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # One machine has no use for 200 state stores, nor for a shell command per renamed file.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.checkpointFileManagerClass": (

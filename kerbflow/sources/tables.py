@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.feeds import FEEDS, Feed
+from kerbflow.sizing import shuffle_partitions
 from kerbflow.storage.files import Folder
 
 MESSAGE_SCHEMA = (
@@ -27,6 +28,9 @@ GEOFENCE_SCHEMA = (
 # The order in which the broker received the messages of one topic.
 BROKER_ORDER = ("broker_time", "partition_no", "offset_no")
 
+_BATCH_MEGABYTES_PER_TASK = 256
+_BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -53,7 +57,12 @@ def read_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """A Parquet file or folder as a stream: what is there now first, then files as they are added."""
+    """A Parquet file or folder as a stream: what is there now first, then files as they are added.
+
+    Unless `options` say otherwise, a backlog comes in batches sized to the cluster, so a failure costs one of them.
+    """
+    if _BATCH_LIMITS.isdisjoint(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = str(shuffle_partitions(spark) * _BATCH_MEGABYTES_PER_TASK << 20)
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only.
         parent, separator, name = path.rpartition("/")

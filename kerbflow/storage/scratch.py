@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.session import is_local
+from kerbflow.sizing import fits_broadcast
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +42,14 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     return save(rows, new_folder(rows.sparkSession, purpose))
 
 
+def measured(table: DataFrame, purpose: str = "step") -> DataFrame:
+    """The table with a size that joins can go by: as it is if its inputs are small, otherwise materialized.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side in vain.
+    """
+    return table if fits_broadcast(table) else materialize(table, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch for the length of the block. Its lineage stays, so lost parts are recomputed."""

@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 
 from kerbflow.storage.files import Folder
 
+# Appended loads are merged when there are this many of a generation, until they have reached the last one.
+LOADS_PER_MERGE = 16
+_LAST_GENERATION = 2
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -30,10 +34,18 @@ def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _load_prefix(generation: int) -> str:
+    return f"load=g{generation}-"
+
+
 class VersionedTable:
     """A table at `path`, optionally divided by one column.
 
@@ -66,8 +78,17 @@ class VersionedTable:
         return self.read() if self.exists() else self._scan([], schema)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        base = self._latest()
-        self._commit(base, rows.schema, base.folders + self._write(rows), batch_id)
+        """Add rows. Now and then recent loads are rewritten with them, so an endless stream leaves few folders."""
+        base, generation, merged = self._latest(), 0, []
+        while generation < _LAST_GENERATION:
+            peers = [folder for folder in base.folders if folder.startswith(_load_prefix(generation))]
+            if len(set(map(_load_of, peers))) + 1 < LOADS_PER_MERGE:
+                break
+            generation, merged = generation + 1, merged + peers
+        if merged:
+            rows = rows.unionByName(self._scan(merged, rows.schema))
+        kept = [folder for folder in base.folders if folder not in merged]
+        self._commit(base, rows.schema, kept + self._write(rows, generation), batch_id)
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, check: Callable[[DataFrame], None] | None = None
@@ -89,7 +110,7 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Loads that the latest version doesn't read: superseded, failed or still being written."""
-        in_use = {folder.partition("/")[0] for folder in self._latest().folders}
+        in_use = set(map(_load_of, self._latest().folders))
         loads = [name for name in self._folder.children() if name.startswith("load=")]
         return [f"{self.path}/{name}" for name in loads if name not in in_use]
 
@@ -107,8 +128,8 @@ class VersionedTable:
             self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
         return self._known
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        load = f"load=x{uuid4().hex}"
+    def _write(self, rows: DataFrame, generation: int = _LAST_GENERATION) -> list[str]:
+        load = _load_prefix(generation) + uuid4().hex
         if self.partition_column is None:
             rows.write.parquet(f"{self.path}/{load}")
             return [load]

@@ -21,7 +21,7 @@ def start_arrival_cutoff(
 
     Order of receipt decides, because ticks that were passed on can't be called back. Arrived devices are
     remembered in a table that each batch is joined with: keyed state would take all ticks of a shared
-    device id through one task, whereas a join is broadcast while small and split when skewed.
+    device id through one task, whereas a join is broadcast while small and salted beyond that.
     """
     arrived = output.side_table("arrived")
     passed = output.table()

@@ -1,13 +1,14 @@
 """Giving live emergency reports the weather that their device last measured."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.feeds import EMERGENCY, WEATHER
-from kerbflow.functions.clock import DAY, shifted, time_slot
+from kerbflow.functions.clock import DAY, HOUR, shifted, time_slot
 from kerbflow.functions.domains import WEATHER_MAX_AGE, opens_incident
 from kerbflow.functions.expressions import present
 from kerbflow.operators.asof import with_latest
@@ -23,12 +24,12 @@ _MEASURES = ["weather_condition", "precipitation", "wind_speed"]
 _PARTITIONS = 1024
 
 
-def start_incident_weather(messages: DataFrame, output: StreamOutput, period: timedelta = DAY) -> StreamingQuery:
+def start_incident_weather(messages: DataFrame, output: StreamOutput, period: timedelta = HOUR) -> StreamingQuery:
     """Keep a table of active reports with their weather, corrected whenever weather comes late.
 
     A stream-stream join can't take a row back, and would drop what is behind its watermark. So both
     sides are stored by `period` of event time, and a batch recomputes just the periods that its records
-    can affect. A shorter period, fixed for the table's lifetime, makes batches cheaper.
+    can affect. The period is fixed for the table's lifetime, and should be a little longer than a batch.
     """
     weather_table, report_table = output.side_table("weather", "period"), output.table("period")
     home, last_affected = time_slot("timestamp", period), time_slot(shifted("timestamp", WEATHER_MAX_AGE), period)
@@ -65,4 +66,5 @@ def _with_weather(reports: DataFrame, weather: DataFrame) -> DataFrame:
 
 def stream_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active emergency report with the weather that its device last measured."""
-    return run_on_archive(spark, data_dir, start_incident_weather, "incident_weather").table().read().drop("period")
+    job = partial(start_incident_weather, period=DAY)
+    return run_on_archive(spark, data_dir, job, "incident_weather").table().read().drop("period")

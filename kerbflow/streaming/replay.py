@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from kerbflow.feeds import Feed
-from kerbflow.session import shuffle_partitions
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
+from kerbflow.sizing import shuffle_partitions
 from kerbflow.sources.messages import archived_log
-from kerbflow.sources.tables import stream_table
 from kerbflow.storage.files import Folder
 from kerbflow.storage.scratch import new_folder
 
@@ -49,7 +48,7 @@ def replay_in_order(rows: DataFrame, order: str, job: StreamJob, output: StreamO
     written = Folder(spark, inbox).children()
     folders = [name for number in range(len(cuts) + 1) if (name := f"batch={number}") in written]
     for count in range(1, len(folders) + 1):
-        so_far = stream_table(spark, f"{inbox}/{{{','.join(folders[:count])}}}", rows.schema)
+        so_far = spark.readStream.schema(rows.schema).parquet(f"{inbox}/{{{','.join(folders[:count])}}}")
         settings = output.settings if count == len(folders) else {**output.settings, **_MORE_TO_COME}
         job(so_far, replace(output, settings=settings)).awaitTermination()
 

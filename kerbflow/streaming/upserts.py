@@ -18,6 +18,7 @@ from kerbflow.functions.expressions import present
 from kerbflow.operators.decoding import decode
 from kerbflow.operators.positions import fixes
 from kerbflow.sinks.outputs import StreamOutput
+from kerbflow.sizing import task_rows
 from kerbflow.sources.tables import BROKER_ORDER, read_history
 from kerbflow.storage.scratch import cached
 from kerbflow.storage.versioned import VersionedTable
@@ -28,27 +29,54 @@ from kerbflow.streaming.replay import run_on_archive
 class Summary:
     """A table's key and how each of its other columns merges.
 
-    The table is divided into `buckets` by a hash of the key, a number that is fixed for its lifetime.
+    Keys are random, so even a small batch touches every part of a large table. Its rows therefore go to a
+    small `recent` layer, which readers merge with the `settled` one. The whole table is rewritten only when
+    it is small, or once the upkeep of the recent layer has added up to about the same work.
     """
 
     key: str
     merges: Mapping[str, Callable[[str], Column]]
-    buckets: int = 16
 
     def upsert(self, table: VersionedTable, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows into the table, reading and rewriting only the buckets that they fall in."""
+        """Merge rows into a table that is divided by `layer`, in one step."""
         with cached(self._merge(rows)) as changes:
-            touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-            stored = table.read_or_empty(changes.schema).where(F.col("bucket").isin(touched))
-            table.replace_partitions(self._merge(stored.unionByName(changes)), batch_id)
+            settled, recent = self._layers(table.read_or_empty(_in_layer(changes, "recent").schema))
+            pending = recent.unionByName(changes)
+            if table.exists() and _can_wait(settled, recent, changes):
+                table.replace_partitions(_in_layer(self._merge(pending), "recent"), batch_id)
+            else:
+                table.replace(_in_layer(self._merge(settled.unionByName(pending)), "settled"), batch_id)
+
+    def read(self, table: VersionedTable) -> DataFrame:
+        """The current row of every key."""
+        settled, recent = self._layers(table.read())
+        if recent.isEmpty():
+            return settled
+        changed = settled.join(recent, self.key, "left_semi").unionByName(recent)
+        return settled.join(recent, self.key, "left_anti").unionByName(self._merge(changed))
 
     def maintain(self, rows: DataFrame, output: StreamOutput) -> StreamingQuery:
-        table = output.table("bucket")
-        return output.maintain(rows, lambda batch, batch_id: self.upsert(table, batch, batch_id))
+        return output.maintain(rows, partial(self.upsert, output.table("layer")))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(self.key).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
-        return merged.withColumn("bucket", F.pmod(F.xxhash64(self.key), self.buckets))
+        return rows.groupBy(self.key).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
+
+    @staticmethod
+    def _layers(stored: DataFrame) -> list[DataFrame]:
+        return [stored.where(F.col("layer") == name).drop("layer") for name in ("settled", "recent")]
+
+
+def _in_layer(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn("layer", F.lit(name))
+
+
+def _can_wait(settled: DataFrame, recent: DataFrame, changes: DataFrame) -> bool:
+    """Growing a layer to r rows by batches of c, and rewriting it each time, has written r²/2c rows."""
+    settled_rows = settled.count()
+    if settled_rows <= task_rows(settled.sparkSession):
+        return False
+    changed_rows = changes.count()
+    return not changed_rows or (recent.count() + changed_rows) ** 2 / (2 * changed_rows) < settled_rows
 
 
 _DEVICE_STATE = Summary("device_id", {"latest": F.max, "first_seen": F.min, "messages": F.sum})
@@ -68,7 +96,8 @@ def start_device_state(messages: DataFrame, output: StreamOutput) -> StreamingQu
 
 
 def read_device_state(output: StreamOutput) -> DataFrame:
-    return output.table().read().select("device_id", "latest.*", "first_seen", "messages").drop(*BROKER_ORDER)
+    devices = _DEVICE_STATE.read(output.table())
+    return devices.select("device_id", "latest.*", "first_seen", "messages").drop(*BROKER_ORDER)
 
 
 def _register_entries(reports: DataFrame) -> DataFrame:
@@ -88,7 +117,7 @@ def start_incident_register(
 
     A register that doesn't exist yet is first loaded from `landed_reports`.
     """
-    table = output.table("bucket")
+    table = output.table("layer")
     if landed_reports is not None and not table.exists():
         _INCIDENT_REGISTER.upsert(table, _register_entries(landed_reports))
     reports = decode(messages, EMERGENCY, ["incident_id", "timestamp", "status", "type", "description"])
@@ -96,7 +125,7 @@ def start_incident_register(
 
 
 def read_incident_register(output: StreamOutput) -> DataFrame:
-    return output.table().read().select("incident_id", "first_time", "latest.*", "ever_resolved")
+    return _INCIDENT_REGISTER.read(output.table()).select("incident_id", "first_time", "latest.*", "ever_resolved")
 
 
 def upsert_device_state(spark: SparkSession, data_dir: str) -> DataFrame:

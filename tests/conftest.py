@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbflow.operators.sequences import BLOCK_SETTING
+from kerbflow.session import default_settings
+from kerbflow.sizing import BLOCK_SETTING, TASK_ROWS_SETTING
 from tests.awkward import write_awkward_tables, write_tables
 from tests.support import Broker, sample_tables
 
@@ -55,6 +56,13 @@ def root(tmp_path):
     return str(tmp_path / "root")
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Nothing fits a broadcast and a few rows make a group hot, so small inputs take the paths of large ones."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "5"}):
+        yield
+
+
 @pytest.fixture(params=[40, 900], ids=["narrow-blocks", "wide-blocks"])
 def any_block_width(spark, request):
     spark.conf.set(BLOCK_SETTING, request.param)

@@ -9,7 +9,7 @@ import pytest
 
 from kerbflow.operators import polylines
 from kerbflow.operators.components import with_cluster
-from kerbflow.operators.proximity import Reach, pairs_in_reach
+from kerbflow.operators.proximity import Reach, nearest_in_reach, pairs_in_reach
 from kerbflow.plans.journeys import SHAPE_TOLERANCE_DEGREES, simplify_tracks
 from kerbflow.session import default_settings
 from tests.support import assert_same_rows, at, connected_groups, groups_of, metres_apart, query
@@ -56,8 +56,24 @@ def test_every_pair_in_reach_is_found_once(spark, points, look_back, crowd):
     assert_same_rows(found, expected)
 
 
-def test_clusters_follow_chains_of_points_in_reach(spark, points):
-    clustered = with_cluster(spark.createDataFrame(points, POINT_SCHEMA), REACH)
+def test_the_nearest_are_the_same_where_the_search_starts_small(spark, points):
+    draw = random.Random(14)
+    crowd = [(at(seconds=draw.randrange(60)), draw.gauss(15.5, 3e-5), draw.gauss(107.8, 3e-5)) for _ in range(60_000)]
+    targets = points + [(-name, *spot) for name, spot in enumerate(crowd, start=1)]
+    probes = points[:30] + targets[-3:] + [(999, at(), 15.5005, 107.8)]
+
+    expected = []
+    for name, time, *place in probes:
+        timely = [(metres_apart(*place, *target[2:]), target[0]) for target in targets if abs(target[1] - time) <= REACH.time]
+        ranked = sorted((round(metres), other) for metres, other in timely if metres <= REACH.metres)
+        expected += [(name, nearness, *match) for nearness, match in enumerate(ranked[:2], start=1)]
+    found = nearest_in_reach(*(spark.createDataFrame(side, POINT_SCHEMA) for side in (probes, targets)), REACH, 2, ["name"])
+    assert_same_rows(found.select("probe.name", "nearness", "metres", "target.name"), expected)
+
+
+@pytest.mark.parametrize("scouts", [100, 1])
+def test_clusters_follow_chains_of_points_in_reach(spark, points, scouts):
+    clustered = with_cluster(spark.createDataFrame(points, POINT_SCHEMA), REACH, scouts=scouts)
     links = [(one[0], other[0]) for one, other in pairs_by_brute_force(points)]
     assert groups_of(clustered, "name") == connected_groups(links)
 

@@ -68,6 +68,21 @@ def test_the_incident_register_survives_disorder_and_replayed_batches(spark, awk
     assert_same_rows(upserts.read_incident_register(output), defined_result(upserts.upsert_incident_register, awkward))
 
 
+def test_small_batches_do_not_rewrite_a_large_table_each_time(broker, output, as_if_large):
+    def settled_files():
+        return {path for path in output.table().read().inputFiles() if "layer=settled" in path}
+
+    sent, rewrites = Counter(), []
+    for minute, devices in enumerate([range(10), [0, 10], [0, 11], [], [1, 12], [13, 14]]):
+        ticks = [{"device_id": str(device), "timestamp": at(minute), "location": [1, 2]} for device in devices]
+        sent.update(tick["device_id"] for tick in ticks)
+        broker.send(VEHICLE.topic, *ticks)
+        catch_up(crashing(upserts.start_device_state), broker, output)
+        assert_same_rows(upserts.read_device_state(output).select("device_id", "messages"), list(sent.items()))
+        rewrites.append(settled_files())
+    assert [files == rewrites[0] for files in rewrites] == [True] * 5 + [False]
+
+
 def test_incident_weather_survives_disorder_and_replayed_batches(awkward, broker, output):
     run_shuffled(enrichment.start_incident_weather, awkward, broker, output)
     assert_same_rows(output.table().read().drop("period"), defined_result(enrichment.stream_incident_weather, awkward))

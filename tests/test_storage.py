@@ -19,6 +19,7 @@ from kerbflow.plans.layout import (
     compacted_table,
 )
 from kerbflow.sources.tables import read_history
+from kerbflow.storage import versioned
 from kerbflow.storage.scratch import materialize, shared_folder
 from kerbflow.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, at, query, records, rows_of
@@ -61,6 +62,17 @@ def test_the_latest_of_many_versions_and_its_batch_are_found(spark, root):
     assert reader.has_batch(6) and rows_of(reader.read()) == [(6,)]
 
 
+def test_many_appends_leave_few_folders_and_every_row(spark, root, monkeypatch):
+    monkeypatch.setattr(versioned, "LOADS_PER_MERGE", 3)
+    rows = [(number, ["a", None][number % 2]) for number in range(13)]
+    for batch_id, row in enumerate(rows):
+        VersionedTable(spark, root, "part").append(parts(spark, row), batch_id)
+    stored = VersionedTable(spark, root).read()
+    assert_same_rows(stored, rows)
+    # Loads of nine, three and one.
+    assert len({path.split("/")[-3] for path in stored.inputFiles()}) == 3
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, root):
     def interfere(_):
         VersionedTable(spark, root).replace(parts(spark, (2, "other")))

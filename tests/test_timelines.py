@@ -12,6 +12,8 @@ from kerbflow.operators.asof import with_latest
 from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.sequences import runs, with_neighbours, with_running
 from kerbflow.plans.journeys import trip_summaries
+from kerbflow.session import default_settings
+from kerbflow.sizing import TASK_ROWS_SETTING
 from tests.support import assert_matches_definition, assert_same_rows, at
 
 SCHEMA = "device_id string, timestamp timestamp, level int"
@@ -87,7 +89,8 @@ def test_trips_do_not_depend_on_the_block_width(spark, awkward, any_block_width)
     assert_matches_definition(spark, trip_summaries, awkward)
 
 
-def test_percentiles_equal_those_of_the_sorted_values(spark):
+@pytest.mark.parametrize("task_rows", [10_000, 5])
+def test_percentiles_equal_those_of_the_sorted_values(spark, task_rows):
     draw = random.Random(5)
     groups = {
         "spread": [draw.choice([-1, 1]) * draw.lognormvariate(0, 8) for _ in range(2001)],
@@ -98,7 +101,7 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("nothing", None)]
     wanted = {"least": 0.0, "median": 0.5, "high": 0.85, "greatest": 1.0}
-    assert_same_rows(
-        exact_percentiles(spark.createDataFrame(rows, "name string, value double"), ["name"], "value", wanted),
-        [(name, *np.quantile(values, list(wanted.values())).tolist()) for name, values in groups.items()],
-    )
+    with default_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        found = exact_percentiles(spark.createDataFrame(rows, "name string, value double"), ["name"], "value", wanted)
+    expected = [(name, *np.quantile(values, list(wanted.values())).tolist()) for name, values in groups.items()]
+    assert_same_rows(found, expected)
