@@ -5,6 +5,8 @@ followed over time, gives its bias and drift. Each device has one vote per area
 records it sends, and a correction is applied only as far as it stands out from the noise.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,21 @@ from kerbflow.functions.clock import DAY, HOUR, micros, time_slot
 from kerbflow.functions.domains import RANGES, in_range, plausible
 from kerbflow.functions.expressions import clamp
 from kerbflow.functions.geo import CELL, grid_cell
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import fixes
 from kerbflow.sources.tables import read_history
-from kerbflow.storage.scratch import materialize, new_folder, save
+from kerbflow.storage.scratch import materialize, measured, new_folder, save
 
+# The grid on which each sensor's peers are sought. Air quality changes from street to street, weather doesn't.
 # Precipitation is left alone: it is mostly zero, and an offset would invent rain.
-SENSORS = ("temperature", "wind_speed", "humidity", "air_quality_index")
-PEER_CELLS_PER_DEGREE = 50
-MIN_COMPARISONS = 6
+PEER_CELLS_PER_DEGREE = {"temperature": 20, "wind_speed": 20, "humidity": 20, "air_quality_index": 50}
+SENSORS = tuple(PEER_CELLS_PER_DEGREE)
+MIN_COMPARISONS = 3
+MIN_DRIFT_COMPARISONS = 8
 
 # Estimates within this many standard errors of zero are taken for noise.
 _SIGNIFICANCE = 3
+_UNIT = ["device_id", "sensor"]
 
 
 def learn_calibration(weather: DataFrame) -> DataFrame:
@@ -34,24 +40,30 @@ def learn_calibration(weather: DataFrame) -> DataFrame:
     sensor doesn't make its neighbours look low.
     """
     visits = materialize(_visits(weather), "sensor-visits")
-    first_pass = materialize(_fit_errors(visits.withColumn("vote", F.col("value"))), "sensor-errors")
-    lines = first_pass.select("device_id", "sensor", F.struct("*").alias("line"))
+    first_pass = _fit_errors(visits.withColumn("vote", F.col("value")))
+    faulty = first_pass.where((F.col("bias") != 0) | (F.col("drift_per_day") != 0))
+    lines = materialize(faulty.select(*_UNIT, F.struct("*").alias("line")), "sensor-errors")
     vote = F.col("value") - _error(F.col("line"), F.col("day"))
-    return _fit_errors(visits.join(lines, ["device_id", "sensor"], "left").withColumn("vote", vote))
+    return _fit_errors(look_up(visits, lines, _UNIT).withColumn("vote", vote))
 
 
 def apply_calibration(weather: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Every weather record with its plausible readings corrected, and the originals as `raw_<sensor>`."""
+    """Every weather record with its plausible readings corrected.
+
+    Adds `raw_<sensor>`, and `<sensor>_bias` and `<sensor>_drift_per_day`, null where they couldn't be learned.
+    """
     lines = [F.max(F.when(F.col("sensor") == name, F.struct("*"))).alias(f"{name}_line") for name in SENSORS]
-    matched = weather.join(calibration.groupBy("device_id").agg(*lines), "device_id", "left")
+    matched = look_up(weather, calibration.groupBy("device_id").agg(*lines), ["device_id"])
 
     def corrected(name: str) -> Column:
         value = clamp(F.col(name) - _error(F.col(f"{name}_line"), _day()), *RANGES[name])
         return F.when(in_range(name), value).otherwise(F.col(name)).alias(name)
 
+    learned = product(SENSORS, ("bias", "drift_per_day"))
     return matched.select(
         *(corrected(name) if name in SENSORS else name for name in weather.columns),
         *(F.col(name).alias(f"raw_{name}") for name in SENSORS),
+        *(F.col(f"{name}_line")[term].alias(f"{name}_{term}") for name, term in learned),
     )
 
 
@@ -60,43 +72,64 @@ def _day() -> Column:
 
 
 def _visits(weather: DataFrame) -> DataFrame:
-    means = (
+    readings = [
+        F.struct(F.lit(name).alias("sensor"), *grid_cell(per_degree), plausible(name).cast("double").alias("value"))
+        for name, per_degree in PEER_CELLS_PER_DEGREE.items()
+    ]
+    return (
         fixes(weather)
-        .groupBy("device_id", *grid_cell(PEER_CELLS_PER_DEGREE), time_slot("timestamp", HOUR).alias("hour"))
-        .agg(F.avg(_day()).alias("day"), *(F.avg(plausible(name)).alias(name) for name in SENSORS))
+        .select("device_id", "timestamp", F.inline(F.array(*readings)))
+        .where(F.isnotnull("value"))
+        .groupBy(*_UNIT, *CELL, time_slot("timestamp", HOUR).alias("hour"))
+        .agg(F.avg(_day()).alias("day"), F.avg("value").alias("value"))
     )
-    return means.unpivot(["device_id", *CELL, "hour", "day"], list(SENSORS), "sensor", "value").dropna()
 
 
-def _fit_errors(visits: DataFrame) -> DataFrame:
+def _regress_excess(visits: DataFrame) -> DataFrame:
+    """Per device and sensor, the least-squares line through what it read above the mean `vote` of its peers."""
     scene = ["sensor", *CELL, "hour"]
     scenes = visits.groupBy(*scene).agg(F.sum("vote").alias("votes"), (F.count("*") - 1).alias("peers"))
-    excess = F.col("value") - (F.col("votes") - F.col("vote")) / F.col("peers")
-    moments = (
-        visits.join(scenes.where(F.col("peers") > 0), scene)
-        .groupBy("device_id", "sensor")
+    excess, day = F.col("value") - (F.col("votes") - F.col("vote")) / F.col("peers"), F.col("day")
+    explained = F.coalesce(F.regr_slope(excess, day) * F.regr_sxy(excess, day), F.lit(0.0))
+    return (
+        look_up(visits, measured(scenes.where(F.col("peers") > 0), "scenes"), scene, "inner")
+        .groupBy(*_UNIT)
         .agg(
             F.count("*").alias("comparisons"),
-            F.min("day").alias("first_day"),
-            F.avg("day").alias("centre_day"),
-            F.max("day").alias("last_day"),
+            F.min(day).alias("first_day"),
+            F.avg(day).alias("centre_day"),
+            F.max(day).alias("last_day"),
             F.avg(excess).alias("mean"),
-            F.regr_slope(excess, F.col("day")).alias("slope"),
-            F.regr_sxx(excess, F.col("day")).alias("time_spread"),
-            F.regr_syy(excess, F.col("day")).alias("excess_spread"),
+            F.regr_slope(excess, day).alias("slope"),
+            F.regr_sxx(excess, day).alias("time_spread"),
+            F.try_divide(F.regr_syy(excess, day) - explained, F.count("*") - 2).alias("scatter"),
         )
         .where(F.col("comparisons") >= MIN_COMPARISONS)
     )
-    explained = F.coalesce(F.pow("slope", 2) * F.col("time_spread"), F.lit(0.0))
-    noise = (F.col("excess_spread") - explained) / (F.col("comparisons") - 2)
+
+
+def _fit_errors(visits: DataFrame) -> DataFrame:
+    fits = materialize(_regress_excess(visits), "sensor-fits")
+    usual = fits.groupBy("sensor").agg(
+        F.percentile_approx("mean", 0.5).alias("usual_mean"),
+        F.percentile_approx("slope", 0.5).alias("usual_slope"),
+        F.avg("scatter").alias("usual_scatter"),
+    )
+    # Comparisons show only differences between devices. Most are sound, so the median device marks zero.
+    bias, drift = F.col("mean") - F.col("usual_mean"), F.col("slope") - F.col("usual_slope")
+    # A few comparisons can agree by luck, so no device is taken to be less noisy than is usual for the sensor.
+    noise = F.greatest("scatter", "usual_scatter")
     # Within a single day a trend says more about the route than about the sensor.
-    slope = F.when(F.col("last_day") - F.col("first_day") >= 1, F.col("slope"))
-    return moments.withColumns(
-        {
-            "bias": _beyond_noise(F.col("mean"), noise / F.col("comparisons")),
-            "drift_per_day": _beyond_noise(slope, F.try_divide(noise, "time_spread")),
-        }
-    ).drop("mean", "slope", "time_spread", "excess_spread")
+    shows_trend = (F.col("last_day") - F.col("first_day") >= 1) & (F.col("comparisons") >= MIN_DRIFT_COMPARISONS)
+    return fits.join(F.broadcast(usual.limit(len(SENSORS))), "sensor").select(
+        *_UNIT,
+        "comparisons",
+        "first_day",
+        "centre_day",
+        "last_day",
+        _beyond_noise(bias, noise / F.col("comparisons")).alias("bias"),
+        _beyond_noise(F.when(shows_trend, drift), F.try_divide(noise, "time_spread")).alias("drift_per_day"),
+    )
 
 
 def _beyond_noise(estimate: Column, variance: Column) -> Column:

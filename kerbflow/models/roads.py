@@ -1,145 +1,253 @@
 """Inferring a directed road graph from tracks, and matching trips to it.
 
-Nodes are the centres of the places that several devices drove through. Every leg of a trip is walked in
-short strides, each snapped to its nearest node; where the node changes, the trip took a step. Steps that
-several devices took, and that are no rare exception at their node, are the roads. Support is counted in
-devices, so the phantom legs between vehicles that share an id can't build a road.
+1. Where a vehicle kept its heading over two legs, it drove along those lines. Nodes are placed where such
+   lines are densest, which is on roads and above all on their crossings.
+2. Each trip becomes the sequence of nodes that it passed closely, a step from each to the next.
+3. The distinct steps are reduced to roads between junctions, and each gets its way over them.
+4. Putting its way in place of each step turns a trip into a connected sequence of roads.
+
+Only steps 1, 2 and 4 grow with the traffic, and they are aggregations, lookups and windows over blocks of time.
 """
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
-from kerbflow.functions.clock import micros_between
-from kerbflow.functions.geo import CELL, distance_km, grid_cell
+from kerbflow.functions.clock import seconds_between, time_between
+from kerbflow.functions.expressions import clamp, evaluate_once
+from kerbflow.functions.geo import CELL, distance_km, grid_cell, offset_metres
+from kerbflow.models.road_graph import SEGMENT, STEP, chain_segments, outline_roads, route_steps
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import spread_to_cells_within, track_points
-from kerbflow.operators.sequences import with_neighbours
-from kerbflow.operators.trips import with_trip_start
-from kerbflow.plans.network import STREET_CELLS_PER_DEGREE, believable_legs
+from kerbflow.operators.sequences import runs, with_neighbours
+from kerbflow.operators.trips import implied_kmh, with_trip_start
 from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import materialize, new_folder, save
 
 MIN_DEVICES = 2
-MIN_SHARE_OF_NODE = 0.02
-NODE_SPACING_KM = 0.12
-STRIDE_KM = 0.1
-# Positions are snapped by cells of about 28 metres, to a node up to seven such cells away.
-SNAP_CELLS_PER_DEGREE = 4000
-SNAP_REACH_CELLS = 7
+# However large the fleet, a place or a step this much rarer than the busiest place or its own node is noise.
+MIN_SHARE_OF_BUSIEST = 0.0002
+MIN_SHARE_OF_NODE = 0.002
+
+LONGEST_LEG = timedelta(minutes=2)
+FASTEST_KMH = 150
+STEADY_TURN_DEGREES = 12
+STEADY_LEG_METRES = 80
+
+NODE_SPACING_METRES = 150
+PASSING_METRES = 55
+OVERHANG_METRES = 90
+LONGEST_SEGMENT_METRES = 1000
+LONGEST_STEP_METRES = 2500
+
+# There is at most one node per street cell (220 m), at the densest of its overlapping patches (110 m).
+_STREET_CELLS_PER_DEGREE = 500
+_HALF_PATCHES_PER_DEGREE = 2000
+_ADJACENT_CELLS = 1.5
+_TRACING_STRIDE_METRES = 100
+_SEARCH_STRIDE_METRES = 300
 
 _TRIP = ["device_id", "trip_start"]
-_STEP = ["from_node", "to_node"]
 
 
-def find_nodes(legs: DataFrame) -> DataFrame:
-    """One node (`node_id`, `lat`, `lon`, `devices`) per travelled cell, unless a busier one lies right by it.
+def find_legs(points: DataFrame) -> DataFrame:
+    """Track points with the `previous` one, if a vehicle could have come from there.
 
-    Without that exception a road along a cell border would become two parallel roads.
+    `goes_on` says whether it could also have reached the `next`, which is kept only if it did so without turning.
     """
-    cells_per_row = 360 * STREET_CELLS_PER_DEGREE + 1
-    node_id = F.col("cell_lat").cast("bigint") * cells_per_row + F.col("cell_lon")
-    centres = (
-        legs.groupBy(*grid_cell(STREET_CELLS_PER_DEGREE))
-        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count_distinct("device_id").alias("devices"))
-        .where(F.col("devices") >= MIN_DEVICES)
-        .select(*CELL, F.struct("devices", node_id.alias("node_id"), "lat", "lon").alias("node"))
-    )
-    centres = materialize(centres, "cell-centres")
-    rivals = spread_to_cells_within(centres, 1.5).select(F.struct(*CELL).alias("near"), F.col("node").alias("rival"))
-    node, rival = F.col("node"), F.col("rival")
-    overshadowed = (F.col("near") == F.struct(*CELL)) & (rival > node) & (distance_km(node, rival) < NODE_SPACING_KM)
-    return centres.join(rivals, overshadowed, "left_anti").select("node.*")
-
+    previous, point, following = F.col("previous"), F.struct("timestamp", "lat", "lon"), F.col("next")
+    coming, going = F.col("coming"), F.col("going")
 
-def map_catchments(nodes: DataFrame) -> DataFrame:
-    """Per snapping cell that has a node in reach, the `node_id` of the nearest.
+    def is_drivable(earlier: Column, later: Column, leg: Column) -> Column:
+        seconds = seconds_between(earlier["timestamp"], later["timestamp"])
+        return (seconds <= LONGEST_LEG.total_seconds()) & (_length(leg) * 3.6 <= FASTEST_KMH * seconds)
 
-    Searching once per cell turns snapping, which every stride of every trip needs, into a plain lookup.
-    """
-    centre = F.struct(*(((F.col(f"cell_{axis}") + 0.5) / SNAP_CELLS_PER_DEGREE).alias(axis) for axis in ("lat", "lon")))
-    claims = spread_to_cells_within(nodes.select("*", *grid_cell(SNAP_CELLS_PER_DEGREE)), SNAP_REACH_CELLS)
-    claim = F.struct(distance_km(centre, F.struct("lat", "lon")), "node_id")
-    return claims.groupBy(*CELL).agg(F.min(claim)["node_id"].alias("node_id"))
-
-
-def trace_steps(legs: DataFrame, catchments: DataFrame) -> DataFrame:
-    """Each time a trip passed from one node to another: `from_node`, `to_node`, `passed_at` and its `kmh`."""
-    previous, stride, strides = F.col("previous"), F.col("stride"), F.col("strides")
-
-    def snapped(rows: DataFrame, name: str, share: Column) -> DataFrame:
-        spot = F.struct(*((previous[axis] * (1 - share) + F.col(axis) * share).alias(axis) for axis in ("lat", "lon")))
-        return (
-            rows.withColumn("spot", spot)
-            .select("*", *grid_cell(SNAP_CELLS_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
-            .join(catchments, CELL)
-            .select(*rows.columns, F.col("node_id").alias(name))
+    arrived, goes_on = is_drivable(previous, point, coming), is_drivable(point, following, going)
+    turn_cosine = F.try_divide(_dot(coming, going), _length(coming) * _length(going))
+    keeps_heading = turn_cosine >= math.cos(math.radians(STEADY_TURN_DEGREES))
+    is_steady = arrived & goes_on & keeps_heading & (F.least(_length(coming), _length(going)) >= STEADY_LEG_METRES)
+    return (
+        with_neighbours(points, ["device_id"], ["lat", "lon"])
+        .withColumns({"coming": offset_metres(previous, point), "going": offset_metres(point, following)})
+        .select(
+            *points.columns,
+            F.when(arrived, previous).alias("previous"),
+            F.when(is_steady, following).alias("next"),
+            goes_on.eqNullSafe(True).alias("goes_on"),
         )
+    )
 
-    walked = (
-        legs.withColumn("km", distance_km(previous, F.struct("lat", "lon")))
-        .withColumn("strides", F.floor(F.col("km") / STRIDE_KM) + 1)
-        .withColumn("stride", F.explode(F.sequence(F.lit(1), strides)))
+
+def find_nodes(legs: DataFrame) -> DataFrame:
+    """The `node`s: per street cell the place that steady legs cross most, unless a busier one lies right by it."""
+    both_legs = legs.where(F.isnotnull("next")).select("lat", "lon", F.explode(F.array("previous", "next")).alias("end"))
+    traces = (
+        _with_strides(both_legs, F.struct("lat", "lon"), F.col("end"), _TRACING_STRIDE_METRES, phase=0.25)
+        .groupBy(*grid_cell(_HALF_PATCHES_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
+        .agg(F.count("*").alias("traces"), F.sum("spot.lat").alias("lat"), F.sum("spot.lon").alias("lon"))
+    )
+    patches = (
+        traces.withColumn("corner", F.explode(F.lit([[0, 0], [0, 1], [1, 0], [1, 1]])))
+        .groupBy(F.col("cell_lat") + F.col("corner")[0], F.col("cell_lon") + F.col("corner")[1])
+        .agg(F.sum("traces").alias("traces"), *(F.round(F.sum(axis) / F.sum("traces"), 7).alias(axis) for axis in ("lat", "lon")))
     )
-    elapsed = (micros_between("previous.timestamp", "timestamp") * stride / strides).cast("bigint")
+    densest = F.max(F.struct("traces", "lat", "lon"))
+    peaks = materialize(patches.groupBy(*grid_cell(_STREET_CELLS_PER_DEGREE)).agg(densest.alias("peak")), "peaks")
+
+    peak, rival = F.col("peak"), F.col("rival")
+    rivals = spread_to_cells_within(peaks, _ADJACENT_CELLS).select(F.struct(*CELL).alias("near"), peak.alias("rival"))
+    is_close = (F.col("near") == F.struct(*CELL)) & (distance_km(peak, rival) * 1000 < NODE_SPACING_METRES)
+    busiest = peaks.agg(F.max("peak.traces")).scalar()
+    node_id = F.col("cell_lat").cast("bigint") * (360 * _STREET_CELLS_PER_DEGREE + 1) + F.col("cell_lon")
     return (
-        snapped(snapped(walked, "from_node", (stride - 1) / strides), "to_node", stride / strides)
-        .where(F.col("from_node") != F.col("to_node"))
+        peaks.where(peak["traces"] >= MIN_SHARE_OF_BUSIEST * busiest)
+        .join(rivals, is_close & (rival > peak), "left_anti")
+        .select(*CELL, F.struct(node_id.alias("node_id"), "peak.lat", "peak.lon").alias("node"))
+    )
+
+
+def find_passes(legs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each time a leg of a trip came close to a node: the node's columns, `timestamp` and if the leg `is_steady`."""
+    start, end = F.col("previous"), F.struct("lat", "lon")
+    strides = _with_strides(legs.where(start.isNotNull()), start, end, _SEARCH_STRIDE_METRES, phase=0.5)
+    searching = strides.select("*", *grid_cell(_STREET_CELLS_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
+
+    leg, to_node, along, share = F.col("leg"), F.col("to_node"), F.col("along"), F.col("share")
+    # A trip starts and ends between nodes, so its first and last legs reach a little farther.
+    overhang = F.try_divide(F.lit(OVERHANG_METRES), _length(leg))
+    back = F.when(start["timestamp"] == F.col("trip_start"), -overhang).otherwise(0.0)
+    ahead = F.when(~F.col("goes_on"), 1 + overhang).otherwise(1.0)
+    aside = F.struct(*((to_node[axis] - F.least(along, ahead) * leg[axis]).alias(axis) for axis in ("north", "east")))
+    # Several strides see a node; the one that comes closest to it reports it.
+    is_closest = F.greatest(F.ceil(share * F.col("strides")), F.lit(1)) == F.col("stride")
+    return (
+        look_up(searching, spread_to_cells_within(nodes, _ADJACENT_CELLS), CELL, "inner")
+        .withColumn("to_node", offset_metres(start, F.col("node")))
+        .withColumn("along", evaluate_once(F.try_divide(_dot(to_node, leg), _dot(leg, leg))))
+        .withColumn("share", clamp(along, 0.0, 1.0))
+        .where(is_closest & (along > back) & (_length(aside) <= PASSING_METRES))
         .select(
             *_TRIP,
-            F.timestamp_micros(F.unix_micros("previous.timestamp") + elapsed).alias("passed_at"),
-            *_STEP,
-            (F.col("km") / F.col("seconds") * 3600).alias("kmh"),
+            time_between("previous.timestamp", "timestamp", share).alias("timestamp"),
+            "node.*",
+            F.isnotnull("next").alias("is_steady"),
         )
     )
 
 
-def find_roads(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The well-supported steps as directed roads, with their ends, length, traffic and mean speed."""
+def trace_steps(passes: DataFrame) -> DataFrame:
+    """Each time a trip went from one node (`lat`, `lon`) to another: the STEP, its `metres` and its times."""
+    start, end = F.col("previous"), F.struct("timestamp", "lat", "lon")
+    linked = with_neighbours(passes, _TRIP, ["node_id", "lat", "lon", "is_steady"], tiebreak=["node_id"])
+    steps = linked.where(implied_kmh(start, end) <= FASTEST_KMH).select(
+        *_TRIP,
+        start["node_id"].alias("from_id"),
+        F.col("node_id").alias("to_id"),
+        "previous.lat",
+        "previous.lon",
+        (distance_km(start, end) * 1000).alias("metres"),
+        start["timestamp"].alias("from_time"),
+        F.col("timestamp").alias("to_time"),
+        (start["is_steady"] | F.col("is_steady")).alias("is_steady"),
+    )
+    return steps.where((F.col("metres") > 0) & (F.col("metres") <= LONGEST_STEP_METRES))
 
-    def node_as(end: str) -> DataFrame:
-        return nodes.select(F.col("node_id").alias(f"{end}_node"), F.struct("lat", "lon").alias(end))
 
-    supported = (
-        steps.groupBy(*_STEP)
-        .agg(
-            F.count("*").alias("traversals"),
-            F.count_distinct("device_id").alias("devices"),
-            F.avg("kmh").alias("mean_kmh"),
-        )
-        .withColumn("share", F.col("traversals") / F.sum("traversals").over(Window.partitionBy("from_node")))
-        .where((F.col("devices") >= MIN_DEVICES) & (F.col("share") >= MIN_SHARE_OF_NODE))
+def weigh_steps(steps: DataFrame, min_devices: int) -> DataFrame:
+    """The distinct steps, with their `traversals` and whether they are evidence of a road.
+
+    Support is counted in devices, and a single device must have driven steadily, so the phantom legs between
+    vehicles that share an id don't build roads.
+    """
+    traversals, devices = F.col("traversals"), F.col("devices")
+    is_evidence = (
+        (F.col("metres") <= LONGEST_SEGMENT_METRES)
+        & (devices >= min_devices)
+        & ((devices > 1) | F.col("is_steady"))
+        & (traversals >= MIN_SHARE_OF_NODE * F.sum(traversals).over(Window.partitionBy("from_id")))
     )
-    placed = supported.join(node_as("from"), "from_node").join(node_as("to"), "to_node")
-    return placed.select(
-        F.concat_ws(">", *_STEP).alias("road_id"),
-        *_STEP,
-        *(F.col(end)[axis].alias(f"{end}_{axis}") for end in ("from", "to") for axis in ("lat", "lon")),
-        (distance_km(F.col("from"), F.col("to")) * 1000).alias("metres"),
-        "traversals",
-        "devices",
-        "mean_kmh",
+    distinct = steps.groupBy(*STEP, "lat", "lon", "metres").agg(
+        F.count("*").alias("traversals"),
+        F.count_distinct("device_id").alias("devices"),
+        F.max("is_steady").alias("is_steady"),
     )
+    return distinct.withColumn("is_evidence", is_evidence)
 
 
-def build_road_network(points: DataFrame, root: str) -> DataFrame:
-    """Write `nodes`, `roads` and `trip_roads` under `root`, and return the last joined to its roads.
+def match_trips(steps: DataFrame, ways: DataFrame) -> DataFrame:
+    """Each unbroken drive of a trip along one road: when it `entered_at` and `left_at`, and how many `metres`."""
+    driven = look_up(steps.select(*_TRIP, *STEP, "from_time", "to_time"), ways, STEP, "inner").withColumns(
+        {
+            "timestamp": time_between("from_time", "to_time", F.col("start_share")),
+            "left_at": time_between("from_time", "to_time", F.col("end_share")),
+        }
+    )
 
-    `trip_roads` has a row for each time a trip took a road, and one with a null road for a trip that took none.
+    def stays_on_road(earlier: Column, later: Column) -> Column:
+        return (earlier["road_id"] == later["road_id"]) & (earlier["end_metre"] == later["start_metre"])
+
+    return runs(driven, _TRIP, ["left_at", "road_id", "start_metre", "end_metre"], stays_on_road).select(
+        *_TRIP,
+        F.col("first.timestamp").alias("entered_at"),
+        "last.left_at",
+        (F.col("last.end_metre") - F.col("first.start_metre")).alias("metres"),
+        "first.road_id",
+    )
+
+
+def build_road_network(points: DataFrame, root: str, min_devices: int = MIN_DEVICES) -> DataFrame:
+    """Write `roads` and `trip_roads` under `root`, and return the latter joined to the former.
+
+    A road must have been driven by `min_devices`. `trip_roads` has a row for each time a trip took a road, and
+    one with a null road for a trip that took none, such as a single point or a parked vehicle.
     """
-    trip_points = with_trip_start(materialize(points, "track-points"))
-    linked = materialize(with_neighbours(trip_points, ["device_id"], ["lat", "lon"]).drop("next"), "legs")
-    legs = believable_legs(linked)
-    nodes = save(find_nodes(legs), f"{root}/nodes")
-    steps = materialize(trace_steps(legs, materialize(map_catchments(nodes), "catchments")), "steps")
-    roads = save(find_roads(steps, nodes), f"{root}/roads")
+    legs = materialize(find_legs(points), "legs")
+    nodes = materialize(find_nodes(legs), "nodes")
+    trip_legs = with_trip_start(legs)
+    steps = materialize(trace_steps(find_passes(trip_legs, nodes)), "steps")
+    ways = materialize(route_steps(weigh_steps(steps, min_devices)), "ways")
+    segments = materialize(chain_segments(ways, nodes), "segments")
+    drives = materialize(match_trips(steps, materialize(ways.join(segments, SEGMENT), "ways")), "drives")
+
+    traffic = drives.groupBy("road_id").agg(
+        F.count("*").alias("traversals"),
+        F.count_distinct("device_id").alias("devices"),
+        F.try_divide(F.sum("metres") * 3.6, F.sum(seconds_between("entered_at", "left_at"))).alias("mean_kmh"),
+    )
+    roads = save(outline_roads(segments).join(traffic, "road_id"), f"{root}/roads")
+    trips = trip_legs.where(F.col("timestamp") == F.col("trip_start")).select(*_TRIP)
+    unmatched = trips.join(drives.select(*_TRIP).distinct(), _TRIP, "left_anti")
+    trip_roads = save(drives.unionByName(unmatched, allowMissingColumns=True), f"{root}/trip_roads")
+    return look_up(trip_roads, roads.drop("shape"), ["road_id"])
 
-    trips = linked.where(F.col("timestamp") == F.col("trip_start")).select(*_TRIP)
-    matched = steps.drop("kmh").join(roads, _STEP, "left_semi")
-    unmatched = trips.join(matched.select(*_TRIP).distinct(), _TRIP, "left_anti")
-    trip_roads = save(unmatched.unionByName(matched, allowMissingColumns=True), f"{root}/trip_roads")
-    return trip_roads.join(roads, _STEP, "left").select(*_TRIP, "passed_at", *roads.columns)
+
+def _dot(one: Column, other: Column) -> Column:
+    return one["north"] * other["north"] + one["east"] * other["east"]
+
+
+def _length(offset: Column) -> Column:
+    return F.sqrt(_dot(offset, offset))
+
+
+def _with_strides(legs: DataFrame, start: Column, end: Column, metres: float, phase: float) -> DataFrame:
+    """Repeat each `leg` for its equal `strides`, with the `spot` that lies `phase` of the way into the `stride`."""
+    share = (F.col("stride") - 1 + phase) / F.col("strides")
+    spot = F.struct(*((start[axis] + (end[axis] - start[axis]) * share).alias(axis) for axis in ("lat", "lon")))
+    return (
+        legs.withColumn("leg", offset_metres(start, end))
+        .withColumn("strides", F.floor(_length(F.col("leg")) / metres) + 1)
+        .withColumn("stride", F.explode(F.sequence(F.lit(1), "strides")))
+        .withColumn("spot", spot)
+    )
 
 
 def infer_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a directed road graph from all tracks; one row per road that each trip took."""
-    return build_road_network(track_points(read_history(spark, data_dir, VEHICLE)), new_folder(spark, "road-network"))
+    """Derive a directed road graph from all tracks; one row for each time a trip took a road.
+
+    Every trip is to be matched, so roads of a single device count too. `devices` tells them from the others.
+    """
+    points = track_points(read_history(spark, data_dir, VEHICLE))
+    return build_road_network(points, new_folder(spark, "road-network"), min_devices=1)

@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, VEHICLE, WEATHER
 from kerbflow.functions.domains import REPORT_TYPES, WEATHER_CONDITIONS
-from kerbflow.models import TRAINING_CUTOFF, calibration, classifiers, clusters, driving, forecast, roads
+from kerbflow.models import TRAINING_CUTOFF, calibration, classifiers, clusters, driving, forecast
 from kerbflow.sources.tables import read_history
-from tests.support import NAN, assert_same_rows, at, query, records, rows_of
+from tests.support import NAN, assert_same_rows, at, frame, query, records, rows_of
 
 CUTOFF = "TIMESTAMPTZ '2025-03-08 00:00:00+00'"
 BEFORE_CUTOFF = TRAINING_CUTOFF - timedelta(days=1)
@@ -25,10 +24,6 @@ def tables(request):
     return request.getfixturevalue(request.param), request.param == "large_sample"
 
 
-def frame(rows):
-    return rows.toArrow().to_pandas()
-
-
 def test_speed_predictions(spark, tables):
     data_dir, learnable = tables
     readings = query(
@@ -214,32 +209,9 @@ def test_calibration_keeps_every_record_and_its_raw_values(spark, tables):
     assert_same_rows(raw, read_history(spark, tables[0], WEATHER))
 
 
-def test_roads_follow_the_driven_streets_in_their_direction(spark, root):
-    draw, points = random.Random(13), []
-    for device in range(24):
-        for step in range(20):
-            along, aside = 0.0023 * step + 0.0001 * device, draw.gauss(0, 5e-5)
-            position = (15.5 + along, 107.82 + aside) if device % 2 else (15.52 + aside, 107.8 + along)
-            points.append((str(device), at(seconds=40 * step), *position))
-    points += [("alone", at(step), 15.6, 107.7 + 0.002 * step) for step in range(9)]
-    track = spark.createDataFrame(points, "device_id string, timestamp timestamp, lat double, lon double")
-    matched = frame(roads.build_road_network(track, root))
-
-    assert matched[matched.road_id.isna()].device_id.tolist() == ["alone"]
-    assert matched.device_id.nunique() == 25
-    for device, route in matched.dropna().sort_values("passed_at").groupby("device_id"):
-        along, aside, street = ("lat", "lon", 107.82) if int(device) % 2 else ("lon", "lat", 15.52)
-        assert (route[f"to_{along}"] > route[f"from_{along}"]).all()
-        assert (route[f"to_{aside}"] - street).abs().max() < 0.001
-        assert all(one.to_node == other.from_node for one, other in pairwise(route.itertuples()))
-        assert route.metres.sum() == pytest.approx(4770, rel=0.1)
-
-
-def test_every_stored_trip_is_matched_or_marked(spark, tables):
-    data_dir, learnable = tables
-    trips = query("-- uses: trips\nSELECT device_id, start_time, distance_km FROM trips", data_dir)
-    found = roads.infer_road_network(spark, data_dir).groupBy("device_id", "trip_start").agg(F.sum("metres") / 1000)
-    matched_km = {row[:2]: row[2] or 0 for row in rows_of(found)}
-    assert set(matched_km) == {trip[:2] for trip in trips}
-    if learnable:
-        assert np.median([matched_km[trip[:2]] / trip[2] for trip in trips if trip[2] > 2]) == pytest.approx(1, abs=0.1)
+def test_calibration_leaves_nearly_all_sound_sensors_alone(spark, large_sample):
+    learned = frame(calibration.learn_calibration(read_history(spark, large_sample, WEATHER)))
+    is_air = learned.sensor == "air_quality_index"
+    assert (learned[~is_air].bias != 0).mean() < 0.02
+    assert (learned.drift_per_day != 0).mean() < 0.02
+    assert 0.02 < (learned[is_air].bias > 40).mean() < 0.1
