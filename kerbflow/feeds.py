@@ -26,6 +26,8 @@ def _fields(**types: DataType) -> list[StructField]:
 _TEXT, _DOUBLE, _INT = StringType(), DoubleType(), IntegerType()
 _SHARED_FIELDS = _fields(id=_TEXT, device_id=_TEXT, timestamp=TimestampType(), location=_TEXT)
 SHARED_COLUMNS = tuple(field.name for field in _SHARED_FIELDS)
+# What a record needs to pass validation.
+REQUIRED_COLUMNS = ("id", "device_id", "timestamp")
 
 
 def _feed(name: str, **own_types: DataType) -> Feed:

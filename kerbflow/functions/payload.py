@@ -22,6 +22,9 @@ _LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _WITHOUT_SECONDS = rf"\A(.{{10}}[T ]\d\d:\d\d)({_ZONE}?)\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A number that ends the text may have lost digits, so it counts only if a comma follows.
+_WHOLE_MEMBER = rf"\s*+{_JSON_STRING}\s*+:\s*+(?:{_JSON_STRING}|\[[^\[\]\"]*+\]|[\w.+-]++(?=\s*+,))\s*+"
+_WHOLE_MEMBERS = rf"\A\s*+\{{{_WHOLE_MEMBER}(?:,{_WHOLE_MEMBER})*+"
 
 
 def parse_fields(value: Column, types: Mapping[str, DataType]) -> Column:
@@ -44,6 +47,12 @@ def parse_time(text: Column) -> Column:
     return F.coalesce(zoned(text), zoned(with_seconds)).try_cast("timestamp")
 
 
+def whole_members(text: Column) -> Column:
+    """An object's members as a map of text; of one that breaks off, the flat members before the break."""
+    mended = F.concat(F.regexp_extract(text, _WHOLE_MEMBERS, 0), F.lit("}"))
+    return F.coalesce(F.from_json(text, "map<string,string>"), F.from_json(mended, "map<string,string>"))
+
+
 def _tagged(value: Column) -> Column:
     """Payload text with TAG put at the start of every string, names too.
 

@@ -10,6 +10,7 @@ mostly join nearby node names is done in a pass or two.
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,25 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _follow(labelled, "component", final_leaders)
 
 
+def with_region(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add `component`, shared by grid cells that are chained together by sides or corners.
+
+    `axes` are the columns that number the cells, in any number of dimensions. `cells` is read three times.
+    """
+
+    def name(step: Sequence[int]) -> Column:
+        return F.concat_ws(",", *(F.col(axis) + offset for axis, offset in zip(axes, step)))
+
+    # Half of a cell's neighbours will do, since the other half reach it by the same steps.
+    standstill = (0,) * len(axes)
+    neighbours = F.array(*(name(step) for step in product((-1, 0, 1), repeat=len(axes)) if step > standstill))
+    named = cells.withColumn("node", name(standstill))
+    touching = named.select(F.col("node").alias("one"), F.explode(neighbours).alias("other")).join(
+        named.select(F.col("node").alias("other")), "other", "left_semi"
+    )
+    return with_component(named, touching).drop("node")
+
+
 def with_cluster(points: DataFrame, reach: Reach, same: Sequence[str] = (), scouts: int = SCOUTS) -> DataFrame:
     """Add `component`, shared by points that are chained together by steps within reach.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import EMERGENCY, VEHICLE, WEATHER
 from kerbflow.functions.clock import HOUR, floor_time, utc_hour
 from kerbflow.functions.geo import CELL, grid_cell
-from kerbflow.operators.components import with_component
+from kerbflow.operators.components import with_region
 from kerbflow.operators.positions import located
 from kerbflow.plans.incidents import place_incidents
 from kerbflow.sources.tables import read_history
@@ -18,9 +18,6 @@ WEATHER_CELLS_PER_DEGREE = 10
 HOTSPOT_CELLS_PER_DEGREE = 200
 HOT_FACTOR = 1.5
 
-# Steps (north, east) to half of a cell's eight neighbours; the other half reach it by the same steps.
-_NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
 
 def rate_by_weather(accidents: DataFrame, vehicles: DataFrame, weather: DataFrame) -> DataFrame:
     """Accidents per thousand vehicle readings, by hour of the day and whether that area and hour was wet.
@@ -57,27 +54,19 @@ def rate_by_weather(accidents: DataFrame, vehicles: DataFrame, weather: DataFram
 
 def find_hotspots(accidents: DataFrame, factor: float = HOT_FACTOR) -> DataFrame:
     """The cells with `factor` times the mean number of accidents or more, grouped where they touch."""
-
-    def cell_name(north: int = 0, east: int = 0) -> Column:
-        return F.concat_ws(",", F.col("cell_lat") + north, F.col("cell_lon") + east)
-
     counted = accidents.groupBy(*grid_cell(HOTSPOT_CELLS_PER_DEGREE)).agg(F.count("*").alias("accidents"))
     cells = materialize(counted, "accident-cells")
     cell_count, total = cells.agg(F.count("*"), F.coalesce(F.sum("accidents"), F.lit(0))).first()
-    hot = cells.where(F.col("accidents") * cell_count >= factor * total).withColumn("node", cell_name())
+    hot = cells.where(F.col("accidents") * cell_count >= factor * total)
 
-    neighbours = F.array(*(cell_name(*step) for step in _NEIGHBOUR_STEPS))
-    touching = hot.select(F.col("node").alias("one"), F.explode(neighbours).alias("other")).join(
-        hot.select(F.col("node").alias("other")), "other", "left_semi"
-    )
-    grouped = with_component(hot, touching)
+    grouped = with_region(hot, CELL)
     hotspots = grouped.groupBy("component").agg(
         F.min("cell_lat").alias("hotspot_lat"),
         F.min_by("cell_lon", F.struct(*CELL)).alias("hotspot_lon"),
         F.count("*").alias("hotspot_cells"),
         F.sum("accidents").alias("hotspot_accidents"),
     )
-    return grouped.join(hotspots, "component").drop("component", "node")
+    return grouped.join(hotspots, "component").drop("component")
 
 
 def _read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:

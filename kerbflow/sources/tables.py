@@ -25,6 +25,8 @@ GEOFENCE_SCHEMA = (
     "fence_id bigint, name string, kind string, speed_limit double, ring array<struct<lat:double,lon:double>>"
 )
 
+# What identifies a message.
+MESSAGE_POSITION = ("topic", "partition_no", "offset_no")
 # The order in which the broker received the messages of one topic.
 BROKER_ORDER = ("broker_time", "partition_no", "offset_no")
 

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.sinks.outputs import StreamOutput
-from kerbflow.sources.tables import BROKER_ORDER
+from kerbflow.sources.tables import BROKER_ORDER, MESSAGE_POSITION
 from kerbflow.streaming.replay import run_in_broker_order
 
-_POSITION = ["topic", "partition_no", "offset_no"]
-
 
 def start_deduplication(messages: DataFrame, output: StreamOutput, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:
     """Append the first record of every id to the output's table, which is divided by `feed`.
@@ -31,11 +29,11 @@ def start_deduplication(messages: DataFrame, output: StreamOutput, feeds: Sequen
         .agg(F.min(F.struct("batch_time", *BROKER_ORDER)).alias("first"))
         .select("topic", "first.partition_no", "first.offset_no", F.lit(True).alias("is_pointer"))
     )
-    candidates = messages.select(*_POSITION, "broker_time", "value", F.lit(False).alias("is_pointer"))
+    candidates = messages.select(*MESSAGE_POSITION, "broker_time", "value", F.lit(False).alias("is_pointer"))
     table = output.table("feed")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        pointed_at = F.max("is_pointer").over(Window.partitionBy(*reversed(_POSITION)))
+        pointed_at = F.max("is_pointer").over(Window.partitionBy(*reversed(MESSAGE_POSITION)))
         kept = batch.withColumn("is_first", pointed_at & ~F.col("is_pointer")).where("is_first")
         table.append(decode_feeds(kept, keep=BROKER_ORDER, feeds=feeds), batch_id)
 

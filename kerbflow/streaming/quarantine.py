@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.feeds import FEEDS, Feed
+from kerbflow.feeds import FEEDS, REQUIRED_COLUMNS, Feed
 from kerbflow.functions.expressions import present
 from kerbflow.operators.decoding import diagnose
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput, Trigger
@@ -18,11 +18,10 @@ from kerbflow.streaming.supervisor import supervise
 QUARANTINE = "quarantine"
 
 _POSITION = ("partition_no", "offset_no")
-_REQUIRED = ("id", "device_id", "timestamp")
 
 
 def with_verdict(
-    messages: DataFrame, feeds: Sequence[Feed] = FEEDS, columns: Sequence[str] = _REQUIRED
+    messages: DataFrame, feeds: Sequence[Feed] = FEEDS, columns: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
     """Add the decoded `columns` and `verdict`: the first fault that a message has, or 'ok'.
 
@@ -34,10 +33,10 @@ def with_verdict(
         .when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_object"), "not_object")
         .when(F.col("has_misfit"), "bad_field")
-        .when(~present(*_REQUIRED), "missing_field")
+        .when(~present(*REQUIRED_COLUMNS), "missing_field")
         .otherwise("ok")
     )
-    diagnosed = diagnose(messages, list(dict.fromkeys([*columns, *_REQUIRED])), feeds)
+    diagnosed = diagnose(messages, list(dict.fromkeys([*columns, *REQUIRED_COLUMNS])), feeds)
     return diagnosed.select(*messages.columns, *columns, verdict.alias("verdict"))
 
 

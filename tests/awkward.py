@@ -188,4 +188,7 @@ def _fences() -> list[dict]:
         (1.0, []),
         (1.0, None),
     ]
-    return [{"fence_id": number, "speed_limit": limit, "ring": corners} for number, (limit, corners) in enumerate(shapes)]
+    return [
+        {"fence_id": number, "kind": "depot" if number % 2 else "low_emission", "speed_limit": limit, "ring": corners}
+        for number, (limit, corners) in enumerate(shapes)
+    ]
