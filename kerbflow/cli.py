@@ -6,6 +6,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date
 from functools import partial
 
@@ -97,7 +98,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send ticks as they are added to a folder, to Kafka or else to <root>/data/topics."""
-    ticks, output = stream_table(spark, args.ticks, TICK_SCHEMA), StreamOutput(spark, args.root, "topics", _trigger(args))
+    ticks = stream_table(spark, args.ticks, TICK_SCHEMA)
+    output = StreamOutput(spark, args.root, "topics", _trigger(args))
     broker = KafkaTarget(args.kafka, dict(args.option)) if args.kafka else None
     supervise({"ticks": partial(start_fan_out, ticks, output, _feeds(args), broker)})
 
@@ -195,13 +197,14 @@ def _parser() -> argparse.ArgumentParser:
     extra.add_argument("--counters", action="store_true", help="log and store counters per feed and batch")
     extra.add_argument("--validate", action="store_true", help="send bad messages to a quarantine")
 
-    command = add("live", _live, _add_broker_options, partial(_add_topic_options, choose_feeds=False), _add_stream_options)
+    command = add("live", _live, _add_broker_options, _add_stream_options)
+    _add_topic_options(command, choose_feeds=False)
     command.add_argument("jobs", nargs="+", choices=list(_LIVE_JOBS))
     command.add_argument("--tables", help="stored tables, for geofences and landed incident reports")
 
     command = add("publish", _publish, _add_broker_options, _add_topic_options)
     command.add_argument("--ticks", required=True, help="Parquet table of ticks")
-    command.add_argument("--destination", nargs=2, type=float, metavar=("LAT", "LON"), default=(DESTINATION.lat, DESTINATION.lon))
+    command.add_argument("--destination", nargs=2, type=float, metavar=("LAT", "LON"), default=astuple(DESTINATION))
 
     command = add("fan-out", _fan_out, _add_topic_options, _add_stream_options)
     command.add_argument("--ticks", required=True, help="Parquet folder that ticks are added to")

@@ -1,6 +1,6 @@
 """Small general-purpose expression builders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -35,6 +35,11 @@ def clamp(number: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 
+def translated(text: Column, words: Mapping[str, str]) -> Column:
+    """What `words` has for the text, or null."""
+    return F.map_from_arrays(F.lit(list(words)), F.lit(list(words.values())))[text]
+
+
 def evaluate_once(costly: Column) -> Column:
     """The same value, computed once per row however later steps use it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType, StructField, StructType
 
+from kerbflow.functions.expressions import translated
 from kerbflow.functions.geo import is_number_array
 
 # Event time on the wire: UTC, microseconds, no zone.
@@ -15,6 +16,7 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FAULT = "_kerbflow_fault"
 # No JSON value but a tagged string starts with this letter.
 TAG = "s"
+_TYPE_BY_INITIAL = {TAG: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 _WRITE_OPTIONS = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
@@ -77,22 +79,19 @@ def tagged_fields(value: Column, names: Sequence[str]) -> Column:
 
 def json_type(tagged_value: Column) -> Column:
     """Name of the JSON type of a value, from its tagged text."""
-    initial = F.substring(tagged_value, 1, 1)
-    return (
-        F.when(initial.isNull(), "null")
-        .when(initial == TAG, "string")
-        .when(initial == "[", "array")
-        .when(initial == "{", "object")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    name = translated(_initial(tagged_value), _TYPE_BY_INITIAL)
+    return F.when(tagged_value.isNull(), "null").otherwise(F.coalesce(name, F.lit("number")))
 
 
 def is_misfit(tagged_value: Column, data_type: NumericType) -> Column:
     """Whether a value was sent that a numeric field of this type doesn't take. Never null."""
     if isinstance(data_type, IntegerType):
         return tagged_value.isNotNull() & tagged_value.try_cast("int").isNull()
-    return ~json_type(tagged_value).isin("number", "null")
+    return _initial(tagged_value).isin(*_TYPE_BY_INITIAL).eqNullSafe(True)
+
+
+def _initial(text: Column) -> Column:
+    return F.substring(text, 1, 1)
 
 
 def _bare_member(name: str, json_text: Column) -> Column:

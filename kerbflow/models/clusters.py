@@ -37,7 +37,8 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     centres = [[0.0] * len(features)]
     if k > 1:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-        centres = [centre.tolist() for centre in KMeans(k=k, seed=0, maxIter=100, tol=1e-5).fit(vectors).clusterCenters()]
+        model = KMeans(k=k, seed=0, maxIter=100, tol=1e-5).fit(vectors)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
 
     for _ in range(_MAX_PASSES):
         nearest = _nearest(features, centres)

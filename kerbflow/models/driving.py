@@ -42,7 +42,8 @@ _TRIP_LIMIT_KM = 100.0
 
 def speed_examples(vehicles: DataFrame) -> DataFrame:
     """One reading per moving device and instant, with the inputs of SPEED_MODEL."""
-    readings = fixes(vehicles.where(is_moving())).groupBy(*_TICK).agg(F.min(F.struct("lat", "lon", "speed")).alias("least"))
+    least = F.min(F.struct("lat", "lon", "speed")).alias("least")
+    readings = fixes(vehicles.where(is_moving())).groupBy(*_TICK).agg(least)
     return readings.select(
         *_TICK, "least.speed", utc_hour("timestamp").alias("hour"), *grid_cell(500, "street", "least.lat", "least.lon")
     )

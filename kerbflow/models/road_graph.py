@@ -154,7 +154,8 @@ def outline_roads(segments: DataFrame) -> DataFrame:
         "road_id",
         start["node_id"].alias("from_node"),
         end["node_id"].alias("to_node"),
-        *(node[axis].alias(f"{name}_{axis}") for name, node in {"from": start, "to": end}.items() for axis in ("lat", "lon")),
+        *(start[axis].alias(f"from_{axis}") for axis in ("lat", "lon")),
+        *(end[axis].alias(f"to_{axis}") for axis in ("lat", "lon")),
         "road_metres",
         F.transform(corners, lambda node: node.dropFields("node_id")).alias("shape"),
     )

@@ -83,7 +83,10 @@ def find_legs(points: DataFrame) -> DataFrame:
 
 def find_nodes(legs: DataFrame) -> DataFrame:
     """The `node`s: per street cell the place that steady legs cross most, unless a busier one lies right by it."""
-    both_legs = legs.where(F.isnotnull("next")).select("lat", "lon", F.explode(F.array("previous", "next")).alias("end"))
+    steady = legs.where(F.isnotnull("next"))
+    both_legs = steady.select("lat", "lon", F.explode(F.array("previous", "next")).alias("end"))
+    # Rounded to a centimetre, so that the order of summing doesn't decide between equally dense patches.
+    centre = [F.round(F.sum(axis) / F.sum("traces"), 7).alias(axis) for axis in ("lat", "lon")]
     traces = (
         _with_strides(both_legs, F.struct("lat", "lon"), F.col("end"), _TRACING_STRIDE_METRES, phase=0.25)
         .groupBy(*grid_cell(_HALF_PATCHES_PER_DEGREE, lat="spot.lat", lon="spot.lon"))
@@ -92,7 +95,7 @@ def find_nodes(legs: DataFrame) -> DataFrame:
     patches = (
         traces.withColumn("corner", F.explode(F.lit([[0, 0], [0, 1], [1, 0], [1, 1]])))
         .groupBy(F.col("cell_lat") + F.col("corner")[0], F.col("cell_lon") + F.col("corner")[1])
-        .agg(F.sum("traces").alias("traces"), *(F.round(F.sum(axis) / F.sum("traces"), 7).alias(axis) for axis in ("lat", "lon")))
+        .agg(F.sum("traces").alias("traces"), *centre)
     )
     densest = F.max(F.struct("traces", "lat", "lon"))
     peaks = materialize(patches.groupBy(*grid_cell(_STREET_CELLS_PER_DEGREE)).agg(densest.alias("peak")), "peaks")

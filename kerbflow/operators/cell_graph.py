@@ -115,7 +115,8 @@ def _settle(
             return solved
 
         offers = border.select("*", *_as_cell("from")).join(solved, CELL).select(*_as_cell("to"), offer.alias("given"))
-        given = materialize(start.unionByName(offers).groupBy(*CELL).agg(combine("given").alias("given")), "cell-inputs")
+        combined = start.unionByName(offers).groupBy(*CELL).agg(combine("given").alias("given"))
+        given = materialize(combined, "cell-inputs")
         now, before = F.col("given"), F.col("before")
         changed = (now > before * (1 + tolerance)) | (now < before * (1 - tolerance))
         if given.join(solved.select(*CELL, now.alias("before")), CELL).where(changed).isEmpty():

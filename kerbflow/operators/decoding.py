@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
 from kerbflow.feeds import FEEDS, Feed, combined_schema
-from kerbflow.functions.expressions import any_of, evaluate_once
+from kerbflow.functions.expressions import any_of, evaluate_once, translated
 from kerbflow.functions.payload import FAULT, is_misfit, parse_fields, parse_time, tagged_fields
 
 
@@ -48,7 +48,7 @@ def diagnose(messages: DataFrame, columns: Sequence[str] | None = None, feeds: S
     """
     schema = combined_schema(feeds)
     wanted = _narrow(schema, columns)
-    checked = [field for field in schema if not isinstance(field.dataType, StringType)]
+    checked = [field for field in schema if isinstance(field.dataType, NumericType | TimestampType)]
     misfits = any_of(_is_declared(field, feeds) & _is_refused(field) for field in checked)
     return _parse(messages, [field for field in schema if field in wanted or field in checked]).select(
         *messages.columns,
@@ -65,18 +65,17 @@ def _narrow(schema: StructType, columns: Sequence[str] | None) -> list[StructFie
 
 def _parse(messages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """Add the working columns that `_typed` and `_is_refused` read."""
-    numbers = {field.name: field.dataType for field in fields if isinstance(field.dataType, NumericType)}
-    wire_types = {field.name: numbers.get(field.name, StringType()) for field in fields}
+    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
+    times = [field.name for field in fields if isinstance(field.dataType, TimestampType)]
+    wire_types = {field.name: StringType() if field.name in times else field.dataType for field in fields}
     parsed = messages.withColumn("_record", evaluate_once(parse_fields(F.col("value"), wire_types)))
     record = F.col("_record")
 
     # Of a repeated name Spark keeps the last value that fits, not the last one. The few payloads with
     # a fault are therefore read again, to see what their numeric fields really end on.
-    recheck = F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), list(numbers)))
-    parsed = parsed.withColumn("_recheck", recheck)
-    for field in fields:
-        if isinstance(field.dataType, TimestampType):
-            parsed = parsed.withColumn(f"_{field.name}", evaluate_once(parse_time(record[field.name])))
+    parsed = parsed.withColumn("_recheck", F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), numbers)))
+    for name in times:
+        parsed = parsed.withColumn(f"_{name}", evaluate_once(parse_time(record[name])))
     return parsed
 
 
@@ -94,8 +93,7 @@ def _is_refused(field: StructField) -> Column:
 
 
 def _feed_name(feeds: Sequence[Feed]) -> Column:
-    by_topic = F.create_map(*(F.lit(text) for feed in feeds for text in (feed.topic, feed.name)))
-    return by_topic[F.col("topic")].alias("feed")
+    return translated(F.col("topic"), {feed.topic: feed.name for feed in feeds}).alias("feed")
 
 
 def _is_declared(field: StructField, feeds: Sequence[Feed]) -> Column:

@@ -38,7 +38,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, wanted:
         placed = bins.withColumn("below", F.col("below") + so_far - F.col("count"))
         return placed.where(any_of(map(_covers, ranks))).drop("bin")
 
-    spans = measured(values.groupBy(*keys).agg(*extent), "spans").withColumns({"total": F.col("count"), "below": F.lit(0)})
+    groups = measured(values.groupBy(*keys).agg(*extent), "spans")
+    spans = groups.withColumns({"total": F.col("count"), "below": F.lit(0)})
     too_large = (F.col("count") > task_rows(rows.sparkSession)) & (F.col("low") < F.col("high"))
     while not spans.where(too_large).isEmpty():
         spans = materialize(narrowed(spans, F.width_bucket(number, "low", "high", _BINS)), "spans")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import VEHICLE
 from kerbflow.functions.clock import utc_date
 from kerbflow.functions.domains import in_range, plausible, tidy
-from kerbflow.functions.expressions import present
+from kerbflow.functions.expressions import evaluate_once, present
 from kerbflow.functions.geo import CELL, grid_cell
 from kerbflow.operators.decoding import decode
 from kerbflow.operators.positions import fixes
@@ -98,11 +98,13 @@ def roll_up_usage(vehicles: DataFrame) -> DataFrame:
 def attribute_versions(vehicles: DataFrame) -> DataFrame:
     """Per device, the numbered periods in which it reported the same make, model, year and fuel type."""
     attributes = ["make", "model", "year", "fuel_type"]
+    vehicle = F.struct(*(tidy(name).alias(name) if name in _MODEL_LEVELS else name for name in attributes))
     instants = (
-        vehicles.withColumns({name: tidy(name) for name in _MODEL_LEVELS})
-        .where(present("device_id", "timestamp", *attributes) & in_range("year"))
+        vehicles.where(present("device_id", "timestamp") & in_range("year"))
+        .withColumn("vehicle", evaluate_once(vehicle))
+        .where(present(*(f"vehicle.{name}" for name in attributes)))
         .groupBy("device_id", "timestamp")
-        .agg(F.min(F.struct(*attributes)).alias("vehicle"))
+        .agg(F.min("vehicle").alias("vehicle"))
     )
     unchanged = runs(instants, ["device_id"], ["vehicle"], lambda earlier, later: earlier.vehicle == later.vehicle)
     periods = unchanged.select(

@@ -69,7 +69,10 @@ def summarise_resolution(incidents: DataFrame) -> DataFrame:
     """Per day of opening and type, how many lifecycles closed or reopened and how long closing took."""
     group = ["day", "type"]
     durations = incidents.select(
-        utc_date("opened_at").alias("day"), "type", "reopened", seconds_between("opened_at", "closed_at").alias("seconds")
+        utc_date("opened_at").alias("day"),
+        "type",
+        "reopened",
+        seconds_between("opened_at", "closed_at").alias("seconds"),
     )
     durations = materialize(durations, "durations")
     counts = durations.groupBy(*group).agg(

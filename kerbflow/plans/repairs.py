@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, TimestampType
 
 from kerbflow.feeds import FEEDS, REQUIRED_COLUMNS, Feed, combined_schema
 from kerbflow.functions.clock import SECOND, micros, micros_between, utc_date
-from kerbflow.functions.expressions import all_null, evaluate_once, present
+from kerbflow.functions.expressions import all_null, evaluate_once, present, translated
 from kerbflow.functions.payload import parse_time, whole_members
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.operators.lookups import look_up
@@ -36,18 +36,19 @@ def salvage(rejected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     A record must end up with an id, a device and a time; nothing is guessed. Other topics are left alone.
     """
-    topic_feed = F.create_map(*(F.lit(text) for feed in feeds for text in (feed.topic.lower(), feed.name)))
+    topic_feed = translated(F.lower(F.trim("topic")), {feed.topic.lower(): feed.name for feed in feeds})
     text = F.col("value").cast("string")
     elements = F.when(text.rlike(r"\A\s*\["), F.from_json(text, "array<string>")).otherwise(F.array(text))
     schema = combined_schema(feeds)
     kept = rejected.drop("key", "value", *schema.names).columns
+    typed = [_as_type(F.col("sent")[index], field) for index, field in enumerate(schema)]
     records = (
-        rejected.select(*kept, topic_feed[F.lower(F.trim("topic"))].alias("feed"), "value")
+        rejected.select(*kept, topic_feed.alias("feed"), "value")
         .where(F.isnotnull("feed"))
         .select(*kept, "feed", F.posexplode(elements).alias("element", "text"))
         .withColumn("members", evaluate_once(F.map_entries(whole_members(F.col("text")))))
         .withColumn("sent", evaluate_once(F.array(*map(_text_sent_for, schema.names))))
-        .select(*kept, "element", "feed", *(_as_type(F.col("sent")[index], field) for index, field in enumerate(schema)))
+        .select(*kept, "element", "feed", *typed)
         .where(present(*REQUIRED_COLUMNS))
         .withColumn("feed", F.coalesce(_feed_by_fields(feeds), "feed"))
     )
@@ -86,7 +87,8 @@ def estimate_clock_errors(records: DataFrame) -> DataFrame:
     )
     device_day = ["device_id", "broker_day"]
     suspects = materialize(lags.where(F.col("lag") < 0).select(*device_day).distinct(), "suspect-clocks")
-    prompt = exact_percentiles(look_up(lags, suspects, device_day, "left_semi"), device_day, "lag", {"lag": PROMPT_SHARE})
+    suspect_lags = look_up(lags, suspects, device_day, "left_semi")
+    prompt = exact_percentiles(suspect_lags, device_day, "lag", {"lag": PROMPT_SHARE})
     ahead = F.ceil(-F.col("lag") / micros(SECOND))
     return prompt.where(ahead > 0).select(*device_day, ahead.alias("ahead_seconds"))
 
@@ -118,5 +120,6 @@ def salvage_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correct_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A credible event time for every message, with clocks that run ahead set right by the broker's."""
-    records = decode_feeds(read_messages(spark, data_dir), ["device_id", "timestamp"], [*MESSAGE_POSITION, "broker_time"])
+    messages = read_messages(spark, data_dir)
+    records = decode_feeds(messages, ["device_id", "timestamp"], keep=[*MESSAGE_POSITION, "broker_time"])
     return correct_clocks(materialize(records.drop("feed"), "event-times"))

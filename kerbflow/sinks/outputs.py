@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     # State grows with the fleet, so it is kept off the heap and checkpointed as changes only.
     "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write. Its size in bytes is still reported.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge sessions before the shuffle, so that a hot device doesn't reach one task row by row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

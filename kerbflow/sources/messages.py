@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, Feed
+from kerbflow.sizing import shuffle_partitions, task_rows
 from kerbflow.sources.tables import MESSAGE_SCHEMA, stream_table, table_path
 
 
@@ -43,8 +44,8 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 class KafkaSource:
     """A Kafka cluster. Needs the `spark-sql-kafka-0-10` package.
 
-    `options` go to the connector. `minPartitions` splits a hot partition over several tasks and
-    `maxOffsetsPerTrigger` works a backlog off in bounded batches.
+    `options` go to the connector. Unless they say otherwise, a hot partition is split over several tasks
+    and a backlog is worked off in batches sized to the cluster.
     """
 
     servers: str
@@ -55,11 +56,16 @@ class KafkaSource:
         return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.reader_options(topics)).load())
+        rows = task_rows(spark)
+        reader = spark.readStream.options(
+            maxRecordsPerPartition=rows, maxOffsetsPerTrigger=rows * shuffle_partitions(spark)
+        )
+        return from_kafka_rows(reader.format("kafka").options(**self.reader_options(topics)).load())
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """All retained messages, as a batch."""
-        return from_kafka_rows(spark.read.format("kafka").options(**self.reader_options(topics)).load())
+        reader = spark.read.options(maxRecordsPerPartition=task_rows(spark))
+        return from_kafka_rows(reader.format("kafka").options(**self.reader_options(topics)).load())
 
 
 @dataclass(frozen=True)

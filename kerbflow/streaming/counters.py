@@ -46,9 +46,12 @@ class CounterLog:
 
     def record(self, feed: str, query: StreamingQuery) -> None:
         """Log and store the counters of the batches that the query finished since the last call."""
+        recorded, latest = self._recorded.get(feed, -1), query.lastProgress
+        if latest is None or latest.batchId <= recorded:
+            return
         for progress in query.recentProgress:
             counters = progress.observedMetrics.get(_OBSERVATION)
-            if counters is None or progress.batchId <= self._recorded.get(feed, -1):
+            if counters is None or progress.batchId <= recorded:
                 continue
             entry = json.dumps({"feed": feed, "batch_id": progress.batchId, **counters.asDict()})
             name = f"{feed}-{progress.batchId:010d}.json"

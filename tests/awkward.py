@@ -41,7 +41,8 @@ VALUES = {
     "type": ["Accident"] * 4 + ["Fire", "Medical", "Policy", "None", None],
     "description": ["Crash at the gate", 'Smoke {"speed":"NaN"}\nand a back\\slash', "Đường \U0001f692", "", None],
 }
-BROKEN_PAYLOADS = [None, b"", b" ", b"null", b"{}", b"[]", b"12", b'"id"', b'[{"id":"x"}]', b"\x00\xff\xfe", b'{"id":"x",']
+BLANK_PAYLOADS = [None, b"", b" ", b"null", b"{}"]
+BROKEN_PAYLOADS = [*BLANK_PAYLOADS, b"[]", b"12", b'"id"', b'[{"id":"x"}]', b"\x00\xff\xfe", b'{"id":"x",']
 EXTRA_MEMBERS = [
     b'"speed":"3.5"',
     b'"speed":7',
@@ -98,6 +99,7 @@ def _ticks(draw: random.Random, start: datetime) -> list[dict]:
         for step in range(25):
             time += timedelta(seconds=draw.choice(GAP_SECONDS))
             lat, lon = min(lat + draw.uniform(-7e-4, 8e-4), 90), (lon + draw.uniform(-7e-4, 8e-4) + 180) % 360 - 180
+            incident_ids = [f"{start.day}-{drive}-{step // 5}", f"{drive}-{step}"]
             for device in party:
                 beside = time + timedelta(microseconds=draw.choice([0] * 6 + [1, -1]))
                 position = [round(lat - draw.uniform(0, 6e-4), 6), round(lon, 6)]
@@ -105,7 +107,7 @@ def _ticks(draw: random.Random, start: datetime) -> list[dict]:
                     "device_id": device,
                     "timestamp": beside if draw.random() < 0.97 else draw.choice(ODD_TIMES),
                     "location": position if draw.random() < 0.93 else draw.choice(ODD_LOCATIONS),
-                    "incident_id": draw.choice([f"{start.day}-{drive}-{step // 5}", f"{drive}-{step}", "hot", "", None]),
+                    "incident_id": draw.choice([*incident_ids, "hot", "", None]),
                 }
                 ticks.append({**tick, "speed": 0.0} if step in stop else tick)
     return ticks
@@ -161,7 +163,8 @@ def _payload(draw: random.Random, record: dict) -> bytes | None:
     fields = {name: value for name, value in record.items() if value is not None or name == "id" or draw.random() < 0.5}
     if time := record["timestamp"]:
         naive = time.replace(tzinfo=None).isoformat()
-        fields["timestamp"] = draw.choice([naive, naive, f"{naive}Z", time.astimezone(timezone(timedelta(hours=7))).isoformat()])
+        with_offset = time.astimezone(timezone(timedelta(hours=7))).isoformat()
+        fields["timestamp"] = draw.choice([naive, naive, f"{naive}Z", with_offset])
     members = [json.dumps(fields, ensure_ascii=draw.random() < 0.5).encode()[1:-1]]
     if draw.random() < 0.15:
         members.insert(draw.randrange(2), draw.choice(EXTRA_MEMBERS))
@@ -180,7 +183,7 @@ def _fences() -> list[dict]:
         (12.5, ring((-2, -2), (6, -2), (1, 1), (6, 7), (-2, 7))),
         (None, ring((0, 0), (5, 5), (0, 5), (5, 0))),
         (NAN, ring((-99, -99), (-99, 99), (99, 0))),
-        (40.0, [{"lat": lat, "lon": lon} for lat, lon in [(-200.0, 179.99950001), (200.0, 179.99950001), (0.0, 400.0)]]),
+        (40.0, [{"lat": lat, "lon": 179.99950001} for lat in (-200.0, 200.0)] + [{"lat": 0.0, "lon": 400.0}]),
         (1.0, square[:2]),
         (1.0, square + [{"lat": None, "lon": 107.0}]),
         (1.0, square + [{"lat": NAN, "lon": 107.0}]),

@@ -127,7 +127,8 @@ def connected_groups(links: list[tuple]) -> set[frozenset]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal as multisets, with NaN equal to NaN and doubles equal up to summation order."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected))
+    sides = [rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected)]
+    actual, expected = (sorted(rows, key=_order) for rows in sides)
     for found, wanted in zip(actual, expected):
         same = all(_equal(one, other, tolerance) for one, other in zip(found, wanted, strict=True))
         assert same, f"{found} != {wanted} ({len(actual)} rows, {len(expected)} expected)"
@@ -136,7 +137,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_definition(spark, job, data_dir: str) -> None:
     actual, expected = job(spark, data_dir).toArrow(), run_sql(sql_definition(job), data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(_with_canonical_json(actual), _with_canonical_json(expected))
 
 
@@ -159,7 +160,8 @@ def _with_canonical_json(table: pa.Table) -> pa.Table:
 
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, "" if isinstance(value, float) else value) for value in row]
-    inexact = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    inexact = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in doubles]
     return exact, inexact
 
 

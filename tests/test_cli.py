@@ -44,7 +44,8 @@ def test_ticks_fan_out_to_a_folder(spark, run, sample, root):
 
 def test_live_jobs_follow_a_renamed_topic(spark, run, broker, sample, root):
     broker.send("cars", {"device_id": "d", "timestamp": at(), "location": [1, 2]})
-    run(f"live device_state speeding_alerts --log {broker.folder} --topic vehicle=cars --tables {sample} --root {root} --once")
+    inputs = f"--log {broker.folder} --topic vehicle=cars --tables {sample}"
+    run(f"live device_state speeding_alerts {inputs} --root {root} --once")
     assert rows_of(VersionedTable(spark, f"{root}/data/device_state").read().select("device_id")) == [("d",)]
 
 

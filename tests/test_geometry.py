@@ -64,10 +64,11 @@ def test_the_nearest_are_the_same_where_the_search_starts_small(spark, points):
 
     expected = []
     for name, time, *place in probes:
-        timely = [(metres_apart(*place, *target[2:]), target[0]) for target in targets if abs(target[1] - time) <= REACH.time]
+        timely = [(metres_apart(*place, *row[2:]), row[0]) for row in targets if abs(row[1] - time) <= REACH.time]
         ranked = sorted((round(metres), other) for metres, other in timely if metres <= REACH.metres)
         expected += [(name, nearness, *match) for nearness, match in enumerate(ranked[:2], start=1)]
-    found = nearest_in_reach(*(spark.createDataFrame(side, POINT_SCHEMA) for side in (probes, targets)), REACH, 2, ["name"])
+    sides = [spark.createDataFrame(side, POINT_SCHEMA) for side in (probes, targets)]
+    found = nearest_in_reach(*sides, REACH, 2, ["name"])
     assert_same_rows(found.select("probe.name", "nearness", "metres", "target.name"), expected)
 
 
@@ -121,6 +122,7 @@ def test_long_trips_simplify_as_if_they_were_held_whole(spark, monkeypatch, task
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_stored_tracks_simplify_like_the_textbook(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    track = query("-- uses: track_points\nSELECT device_id, timestamp, trip_start, lat, lon FROM track_points", data_dir)
+    points = "-- uses: track_points\nSELECT device_id, timestamp, trip_start, lat, lon FROM track_points"
+    track = query(points, data_dir)
     trips = [list(trip) for _, trip in groupby(sorted(track), key=lambda row: (row[0], row[2]))]
     assert_same_rows(simplify_tracks(spark, data_dir), [row for trip in trips for row in douglas_peucker(trip)])

@@ -1,6 +1,7 @@
 """Components, shortest paths and PageRank against single-machine textbook versions."""
 
 import heapq
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
@@ -14,6 +15,7 @@ from kerbflow.plans.network import cell_flow_rank, travel_time_to_destination
 from kerbflow.session import default_settings
 from tests.support import assert_same_rows, connected_groups, groups_of, query
 
+CELL_SCHEMA = "cell_lat int, cell_lon int"
 EDGE_SCHEMA = "from_lat int, from_lon int, to_lat int, to_lon int, weight double"
 
 
@@ -48,7 +50,7 @@ def lattice():
     """Cells on both sides of zero, and so in four tiles, with one-way edges, dead ends and islands."""
     draw = random.Random(9)
     cells = list(product(range(-6, 6), repeat=2))
-    near = [(one, other) for one in cells for other in cells if 0 < max(abs(one[0] - other[0]), abs(one[1] - other[1])) < 2]
+    near = [(one, other) for one in cells for other in cells if 0 < math.dist(one, other) < 2]
     return cells, [(*one, *other, draw.uniform(10, 120)) for one, other in near if draw.random() < 0.35]
 
 
@@ -56,14 +58,15 @@ def test_shortest_paths_cross_tile_borders(spark, lattice):
     cells, edges = lattice
     goals = {(4, 4), (5, 3)}
     costs = dijkstra(goals, edges)
-    marked = spark.createDataFrame([(*cell, cell in goals) for cell in cells], "cell_lat int, cell_lon int, goal boolean")
+    marked = spark.createDataFrame([(*cell, cell in goals) for cell in cells], f"{CELL_SCHEMA}, goal boolean")
+    found = cost_to_goal(marked, spark.createDataFrame(edges, EDGE_SCHEMA))
     assert 50 < len(costs) < len(cells)
-    assert_same_rows(cost_to_goal(marked, spark.createDataFrame(edges, EDGE_SCHEMA)), [(*c, costs.get(c)) for c in cells])
+    assert_same_rows(found, [(*cell, costs.get(cell)) for cell in cells])
 
 
 def test_page_rank_crosses_tile_borders(spark, lattice):
     cells, edges = lattice
-    found = page_rank(spark.createDataFrame(cells, "cell_lat int, cell_lon int"), spark.createDataFrame(edges, EDGE_SCHEMA))
+    found = page_rank(spark.createDataFrame(cells, CELL_SCHEMA), spark.createDataFrame(edges, EDGE_SCHEMA))
     assert_same_rows(found, [(*cell, score) for cell, score in power_iteration(cells, edges).items()])
 
 
@@ -103,5 +106,6 @@ def test_components_span_many_batches_of_edges(spark):
     edges = [*sorted_chain, *shuffled_chain, *star, *sparse, *sparse]
 
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        found = with_component(spark.createDataFrame(names, "string").toDF("node"), spark.createDataFrame(edges, ["one", "other"]))
+        nodes = spark.createDataFrame(names, "string").toDF("node")
+        found = with_component(nodes, spark.createDataFrame(edges, ["one", "other"]))
     assert groups_of(found, "node") == connected_groups(edges + [(name, name) for name in names])

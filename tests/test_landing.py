@@ -6,8 +6,9 @@ from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbflow.feeds import FEEDS, GPS, VEHICLE
+from kerbflow.feeds import FEEDS, GPS, VEHICLE, Feed
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput
 from kerbflow.sources.messages import LogSource, StreamSource
 from kerbflow.streaming.landing import delivery_totals, land, read_feed, read_landed
@@ -37,6 +38,13 @@ def test_a_feed_is_aliased_by_its_name(spark, broker):
     assert read_feed(spark, broker.source, GPS).select("gps.*").columns == GPS.columns
 
 
+def test_a_feed_of_the_callers_own_lands_with_its_own_types(spark, broker, root):
+    doors = Feed("doors", "door_events", StructType.fromDDL("timestamp timestamp, open boolean, seats array<int>"))
+    broker.send(doors.topic, {"timestamp": at(), "open": True, "seats": [1, 2]}, {"open": 3, "seats": []})
+    catch_up(spark, broker.source, root, [doors])
+    assert_same_rows(read_landed(spark, root, doors), [(at(), True, [1, 2]), (None, None, [])])
+
+
 def test_a_restart_lands_only_new_messages_and_leaves_old_files_alone(spark, broker, root):
     def files():
         return {(path, path.stat().st_mtime_ns) for path in Path(root, "data", VEHICLE.topic).glob("*.parquet")}
@@ -91,7 +99,8 @@ def test_a_feed_that_ends_cleanly_leaves_the_others_running(spark, broker, root)
     queries, outlived = {}, []
 
     def start(feed, trigger):
-        queries[feed.name] = StreamOutput(spark, root, feed.topic, trigger).append(read_feed(spark, broker.source, feed))
+        output = StreamOutput(spark, root, feed.topic, trigger)
+        queries[feed.name] = output.append(read_feed(spark, broker.source, feed))
         return queries[feed.name]
 
     def watch(name, query):

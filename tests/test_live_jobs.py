@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -140,6 +141,7 @@ def test_a_session_spans_restarts_and_closes_exactly_at_the_watermark(broker, ou
 
 
 def test_the_join_keeps_waiting_records_and_forgets_hopeless_ones(broker, output):
+    output = replace(output, settings={"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     broker.send(GPS.topic, {"id": "g", "device_id": "d", "timestamp": at()})
     catch_up(windows.start_vehicle_gps_join, broker, output)
     broker.send(VEHICLE.topic, {"id": "v", "device_id": "d", "timestamp": at()}, received=at(1))

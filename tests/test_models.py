@@ -139,9 +139,12 @@ def test_incident_types(spark, tables):
 def test_incident_types_ignore_case_and_cope_with_unseen_text(spark):
     # Descriptions made up for the test.
     examples = [("smoke from the bonnet", "Fire"), ("passenger fainted", "Medical")]
-    rows = [{"incident_id": text, "timestamp": BEFORE_CUTOFF, "description": text, "type": kind} for text, kind in examples]
+    rows = [
+        {"incident_id": text, "timestamp": BEFORE_CUTOFF, "description": text, "type": kind} for text, kind in examples
+    ]
     rows += [{"incident_id": text, "timestamp": at(), "description": text} for text in ("SMOKE!", "Fainted", "", "zzz")]
-    predicted = dict(rows_of(classifiers.classify_reports(records(spark, EMERGENCY, rows)).select("incident_id", "predicted")))
+    classified = classifiers.classify_reports(records(spark, EMERGENCY, rows))
+    predicted = dict(rows_of(classified.select("incident_id", "predicted")))
     assert (predicted["SMOKE!"], predicted["Fainted"]) == ("Fire", "Medical")
     assert {predicted[""], predicted["zzz"]} <= {"Fire", "Medical"}
 

@@ -30,11 +30,13 @@ def test_a_cut_off_payload_keeps_only_what_is_certainly_whole(spark, broker):
     def once_past(text, value, length):
         return value if length >= whole.index(text) + len(text) else None
 
+    endings = {b"2.5]": "[1.5,2.5]", b"125,": 125.0, b', c"': 'a "b", c'}
     expected = [
-        (length, once_past(b"2.5]", "[1.5,2.5]", length), once_past(b"125,", 125.0, length), once_past(b'c"', 'a "b", c', length), None)
+        (length, *(once_past(text, value, length) for text, value in endings.items()), None)
         for length in range(len(HEAD), len(whole))
     ]
-    assert_same_rows(salvage(broker.source.read(spark)).select("offset_no", "location", "speed", "make", "year"), expected)
+    found = salvage(broker.source.read(spark))
+    assert_same_rows(found.select("offset_no", "location", "speed", "make", "year"), expected)
 
 
 def test_records_go_to_the_feed_that_their_fields_belong_to(spark, broker):
@@ -66,7 +68,8 @@ def test_a_fast_clock_is_set_back_and_a_late_upload_is_not(spark):
     delays = [0.1, 0.2, 0.3, 0.4, 2, 600, 900]
     sent = [("fast", at(step, 45), at(step, delay), at(step), "shifted") for step, delay in enumerate(delays)]
     sent += [("offline", at(step), at(90), at(step), "none") for step in range(5)]
-    sent += [(device, time, at(9), at(9), "replaced") for device in ("fast", None) for time in (None, at(-1e7), at(1e7))]
+    absurd = [None, at(-1e7), at(1e7)]
+    sent += [(device, time, at(9), at(9), "replaced") for device in ("fast", None) for time in absurd]
     columns = "device_id string, timestamp timestamp, broker_time timestamp"
     corrected = correct_clocks(spark.createDataFrame([row[:3] for row in sent], columns))
     assert_same_rows(corrected.drop("ahead_seconds"), sent)

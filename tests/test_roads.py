@@ -45,7 +45,8 @@ def test_turning_trips_are_matched_to_the_junctions_they_passed(spark, root):
         route += [(north, column) for north in range(row, 1 + 3 * outward, outward)]
         routes[device] = route[1:-1]
         for step, blocks in enumerate(np.arange(draw.uniform(0, 0.3), len(route) - 1, 0.35)):
-            spot = origin + BLOCK_DEGREES * np.array([np.interp(blocks, range(len(route)), axis) for axis in zip(*route)])
+            on_route = np.array([np.interp(blocks, range(len(route)), axis) for axis in zip(*route)])
+            spot = origin + BLOCK_DEGREES * on_route
             error = 0.05 if draw.random() < 0.005 else draw.gauss(0, 1e-4)
             points.append((device, at(seconds=45 * step), float(spot[0] + error), draw.gauss(float(spot[1]), 1e-4)))
     matched = frame(roads.build_road_network(spark.createDataFrame(points, POINT_SCHEMA), root))

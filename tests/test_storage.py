@@ -102,7 +102,8 @@ def test_redoing_a_broker_day_replaces_it_and_no_other(spark, broker, root):
 
     broker.send(VEHICLE.topic, {"id": "found later"})
     backfill(broker.source.read(spark), root, date(2025, 3, 10), date(2025, 3, 10), [VEHICLE])
-    assert_same_rows(table.read().select("id", F.day("broker_day")), [("monday", 10), ("found later", 10), ("tuesday", 11)])
+    stored = table.read().select("id", F.day("broker_day"))
+    assert_same_rows(stored, [("monday", 10), ("found later", 10), ("tuesday", 11)])
     assert ["2025-03-11" in path for path in files_before & set(table.read().inputFiles())] == [True]
 
 
@@ -133,7 +134,8 @@ def test_the_compaction_report_describes_each_date(spark, awkward):
 
 def test_a_rollup_load_rewrites_only_its_days_and_only_once(spark, root):
     def readings(*pairs):
-        return records(spark, VEHICLE, [{"device_id": "d", "timestamp": at(time), "speed": speed} for time, speed in pairs])
+        rows = [{"device_id": "d", "timestamp": at(time), "speed": speed} for time, speed in pairs]
+        return records(spark, VEHICLE, rows)
 
     rollup = DailyRollup(spark, root)
     rollup.load(readings((0, 10.0), (A_DAY, 20.0)))
@@ -146,7 +148,8 @@ def test_a_rollup_load_rewrites_only_its_days_and_only_once(spark, root):
     assert ["2025-03-10" in path for path in first_files & second_files] == [True]
     assert set(rollup.summary.read().inputFiles()) == second_files
     assert_same_rows(
-        rollup.summary.read(), [("d", date(2025, 3, 10), 1, 10.0, 10.0, False), ("d", date(2025, 3, 11), 2, 30.0, 40.0, True)]
+        rollup.summary.read(),
+        [("d", date(2025, 3, 10), 1, 10.0, 10.0, False), ("d", date(2025, 3, 11), 2, 30.0, 40.0, True)],
     )
 
 

@@ -81,7 +81,8 @@ def test_each_row_gets_the_latest_fresh_observation(spark, any_block_width):
         return max(fresh, default=(None, None))
 
     asking, observations = some_rows(300) * 2, some_rows(90)
-    found = with_latest(*(spark.createDataFrame(side, SCHEMA) for side in (asking, observations)), F.col("level"), max_age, F.max)
+    sides = [spark.createDataFrame(side, SCHEMA) for side in (asking, observations)]
+    found = with_latest(*sides, F.col("level"), max_age, F.max)
     assert_same_rows(found, [(*row, *latest(*row[:2])) for row in asking])
 
 

@@ -26,7 +26,9 @@ def test_kafka_writes_leave_routing_to_the_topic_column():
 
 
 def test_kafka_rows_become_messages(spark):
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    connector = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka_rows(spark.createDataFrame([(b"k", b"v", "t", 1, 2, at(), 0)], connector))
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [("t", 1, 2, at(), "k", b"v")]

@@ -48,7 +48,8 @@ PAYLOADS = [
 
 def test_each_payload_decodes_to_one_record(spark):
     messages = spark.createDataFrame(
-        [(case, WEATHER.topic, payload) for case, (payload, _) in enumerate(PAYLOADS)], "case int, topic string, value binary"
+        [(case, WEATHER.topic, payload) for case, (payload, _) in enumerate(PAYLOADS)],
+        "case int, topic string, value binary",
     )
     expected = [(case, *map(fields.get, WEATHER.columns)) for case, (_, fields) in enumerate(PAYLOADS)]
     assert_same_rows(decode(messages, WEATHER, keep=["case"]), expected)
