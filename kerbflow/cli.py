@@ -16,15 +16,17 @@ from kerbflow.catalog import jobs
 from kerbflow.feeds import EMERGENCY, FEEDS, Feed, select_feeds
 from kerbflow.functions.geo import DESTINATION, Destination
 from kerbflow.plans.layout import backfill, compact
+from kerbflow.plans.repairs import salvage
 from kerbflow.session import build_session, side_by_side
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput, Trigger
 from kerbflow.sinks.topics import FolderTarget, KafkaTarget
 from kerbflow.sources.messages import KafkaSource, LogSource, with_standard_topics
 from kerbflow.sources.tables import TICK_SCHEMA, read_geofences, read_history, stream_table
+from kerbflow.storage.scratch import materialize
 from kerbflow.streaming import alerts, deduplication, enrichment, upserts, windows
 from kerbflow.streaming.landing import land, read_landed
 from kerbflow.streaming.publishing import publish, republish, start_fan_out
-from kerbflow.streaming.quarantine import land_validated
+from kerbflow.streaming.quarantine import QUARANTINE, land_validated
 from kerbflow.streaming.supervisor import FeedFailed, supervise
 
 # Live jobs over the message stream, and the feeds that each one reads.
@@ -68,10 +70,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land topics as typed Parquet folders, resuming from their checkpoints."""
+    source = _source(args, paced=True)
     if args.validate:
-        land_validated(spark, _source(args), args.root, _feeds(args), _trigger(args))
+        land_validated(spark, source, args.root, _feeds(args), _trigger(args))
     else:
-        land(spark, _source(args), args.root, _feeds(args), trigger=_trigger(args), counters=args.counters)
+        land(spark, source, args.root, _feeds(args), trigger=_trigger(args), counters=args.counters)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +101,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send ticks as they are added to a folder, to Kafka or else to <root>/data/topics."""
-    ticks = stream_table(spark, args.ticks, TICK_SCHEMA)
+    ticks = stream_table(spark, args.ticks, TICK_SCHEMA, paced=True)
     output = StreamOutput(spark, args.root, "topics", _trigger(args))
     broker = KafkaTarget(args.kafka, dict(args.option)) if args.kafka else None
     supervise({"ticks": partial(start_fan_out, ticks, output, _feeds(args), broker)})
@@ -109,6 +112,13 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(republish(partial(read_landed, spark, args.landed), _target(args), _feeds(args))))
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rescue records from the quarantine and send them to their topics, to be landed like any others."""
+    rejected = LogSource(StreamOutput(spark, args.landed, QUARANTINE).path).read(spark)
+    records = materialize(salvage(rejected, select_feeds(topics=_topics(args))), "salvaged")
+    print(json.dumps(republish(lambda feed: records.where(records.feed == feed.name), _target(args), _feeds(args))))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of broker days in batch."""
     feeds = _feeds(args)
@@ -138,8 +148,9 @@ def _feeds(args: argparse.Namespace) -> list[Feed]:
     return select_feeds(args.feeds, _topics(args))
 
 
-def _source(args: argparse.Namespace) -> KafkaSource | LogSource:
-    return LogSource(args.log, dict(args.option)) if args.log else KafkaSource(args.kafka, dict(args.option))
+def _source(args: argparse.Namespace, paced: bool = False) -> KafkaSource | LogSource:
+    options = dict(args.option)
+    return LogSource(args.log, options, paced) if args.log else KafkaSource(args.kafka, options, paced)
 
 
 def _target(args: argparse.Namespace) -> KafkaTarget | FolderTarget:
@@ -213,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("republish", _republish, _add_broker_options, _add_topic_options)
     command.add_argument("--landed", required=True, help="the --root of `land`")
 
+    command = add("salvage", _salvage, _add_broker_options, _add_topic_options)
+    command.add_argument("--landed", required=True, help="the --root of `land --validate`")
+
     command = add("backfill", _backfill, _add_broker_options, _add_topic_options)
     command.add_argument("--root", required=True, help="folder for one table per feed")
     command.add_argument("--first-day", required=True, type=date.fromisoformat)

@@ -80,7 +80,6 @@ def with_cluster(points: DataFrame, reach: Reach, same: Sequence[str] = (), scou
     box_name = F.to_json(F.struct(*same, *reversed(BOX)))
     boxed = grid.with_home_box(points).select(*points.columns, box_name.alias("node"))
     spots = boxed.select("node", *same, *_SPOT).distinct()
-    boxes = spots.groupBy("node").agg(F.count("*").alias("size"))
 
     def around(some_spots: DataFrame) -> DataFrame:
         probes = grid.with_boxes_in_reach(some_spots, reach).select(
@@ -88,10 +87,10 @@ def with_cluster(points: DataFrame, reach: Reach, same: Sequence[str] = (), scou
         )
         return probes.where(F.col("one") < F.col("other"))
 
-    if boxes.where(F.col("size") > scouts).isEmpty():
+    if boxed.groupBy("node").count().where(F.col("count") > scouts).isEmpty():
         return with_component(boxed, _links(around(spots), spots, reach)).drop("node")
 
-    boxes = materialize(boxes, "boxes")
+    boxes = materialize(spots.groupBy("node").agg(F.count("*").alias("size")), "boxes")
     spots = materialize(look_up(spots, boxes, ["node"]), "spots")
     scouting = spots.where(_part_of_box(scouts) == 0)
     scouted = _without_loops(_links(around(scouting), scouting, reach))

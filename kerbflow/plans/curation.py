@@ -74,7 +74,7 @@ def offload(traffic: DataFrame, root: str) -> DataFrame:
         .agg(F.any_value("snapshot").alias("snapshot"), F.count("*").alias("uses"))
     )
     store = save(contents, f"{root}/snapshots")
-    slim = measured(hashed.drop("snapshot"), "references")
+    slim = measured(hashed.drop("snapshot"), "slim-traffic")
     return save(look_up(slim, store.drop("snapshot"), ["snapshot_hash"]), f"{root}/traffic")
 
 

@@ -33,35 +33,40 @@ class DailyRollup:
 
     def load(self, vehicles: DataFrame) -> None:
         """Fold vehicle records in. Rows that gain a reading after the first load are marked `changed`."""
-        reading = ["device_id", "timestamp", "speed"]
-        offered = (
-            vehicles.where(present("device_id", "timestamp") & in_range("speed"))
-            .select(*reading)
-            .distinct()
-            .withColumns({"is_update": F.lit(self.readings.exists()), "day": utc_date("timestamp")})
+        load_no = self.readings.last_batch() + 1
+        self.readings.append(self._unseen(vehicles).withColumn("load_no", F.lit(load_no)), load_no)
+
+        # A load that broke off between the two tables is made up for here.
+        unsummarised = self.readings.read().where(F.col("load_no") > self.summary.last_batch())
+        gains = unsummarised.groupBy("device_id", "day").agg(
+            F.count("*").alias("readings"),
+            F.avg("speed").alias("mean_speed"),
+            F.max("speed").alias("max_speed"),
+            (F.max("load_no") > 0).alias("changed"),
         )
-        new = materialize(offered, "readings")
-        affected = new
-        if self.readings.exists():
-            new = materialize(new.join(self._stored_on_days_of(new), reading, "left_anti"), "new-readings")
-            if new.isEmpty():
-                return
-            affected = self._stored_on_days_of(new).unionByName(new)
-
-        # The summary goes first: until the readings are stored too, a rerun still finds them new.
-        self.summary.replace_partitions(
-            affected.groupBy("device_id", "day").agg(
-                F.count("*").alias("readings"),
-                F.avg("speed").alias("mean_speed"),
-                F.max("speed").alias("max_speed"),
-                F.max("is_update").alias("changed"),
+        if self.summary.exists():
+            parts = gains.unionByName(_on_days_of(unsummarised, self.summary))
+            gains = parts.groupBy("device_id", "day").agg(
+                F.sum("readings").alias("readings"),
+                (F.sum(F.col("mean_speed") * F.col("readings")) / F.sum("readings")).alias("mean_speed"),
+                F.max("max_speed").alias("max_speed"),
+                F.max("changed").alias("changed"),
             )
-        )
-        self.readings.append(new)
+        self.summary.replace_partitions(gains, load_no)
+
+    def _unseen(self, vehicles: DataFrame) -> DataFrame:
+        reading = ["device_id", "timestamp", "speed"]
+        usable = vehicles.where(present("device_id", "timestamp") & in_range("speed"))
+        offered = usable.select(*reading).distinct().withColumn("day", utc_date("timestamp"))
+        if not self.readings.exists():
+            return offered
+        offered = materialize(offered, "readings")
+        return offered.join(_on_days_of(offered, self.readings), reading, "left_anti")
+
 
-    def _stored_on_days_of(self, rows: DataFrame) -> DataFrame:
-        days = [row.day for row in rows.select("day").distinct().collect()]
-        return self.readings.read().where(F.col("day").isin(days))
+def _on_days_of(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    days = [row.day for row in rows.select("day").distinct().collect()]
+    return table.read().where(F.col("day").isin(days))
 
 
 def roll_up_usage(vehicles: DataFrame) -> DataFrame:

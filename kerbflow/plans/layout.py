@@ -91,10 +91,19 @@ def compact_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(spark, lambda feed: compact(read_history(spark, data_dir, feed), root, feed), FEEDS)
 
     stored = stack_feeds(lambda feed: compacted_table(spark, root, feed).read().select("*", "_metadata.file_name"))
-    return stored.groupBy("feed", "event_date").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_distinct("device_id").alias("devices"),
-        *_time_span(),
-        F.count_distinct("file_name").alias("files"),
+    # Three distinct counts in one aggregation would quadruple the rows, so two of them work on far fewer.
+    day = ["feed", "event_date"]
+    shares = stored.groupBy(*day, "device_id", "file_name").agg(F.count("*").alias("records"), *_time_span())
+    ids = stored.groupBy(*day).agg(F.count_distinct("id").alias("distinct_ids"))
+    return (
+        shares.unionByName(ids, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.sum("records").alias("records"),
+            F.max("distinct_ids").alias("distinct_ids"),
+            F.count_distinct("device_id").alias("devices"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.count_distinct("file_name").alias("files"),
+        )
     )

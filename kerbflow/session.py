@@ -23,7 +23,6 @@ _APPLICATION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Let all queries share compiled code. By default every stream compiles and warms up its own copy.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,8 @@
-"""Sources of topic messages. All yield the columns of MESSAGE_SCHEMA, so jobs run on any of them."""
+"""Sources of topic messages. All yield the columns of MESSAGE_SCHEMA, so jobs run on any of them.
+
+A `paced` source works a backlog off in batches sized to the cluster, so that a failure costs only one of them.
+Those batches are not in broker order across partitions or files, so jobs that depend on it need an unpaced one.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -44,22 +48,21 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 class KafkaSource:
     """A Kafka cluster. Needs the `spark-sql-kafka-0-10` package.
 
-    `options` go to the connector. Unless they say otherwise, a hot partition is split over several tasks
-    and a backlog is worked off in batches sized to the cluster.
+    `options` go to the connector. Unless they say otherwise, a hot partition is split over several tasks.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    paced: bool = False
 
     def reader_options(self, topics: Sequence[str] | None = None) -> dict[str, str]:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
         return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        rows = task_rows(spark)
-        reader = spark.readStream.options(
-            maxRecordsPerPartition=rows, maxOffsetsPerTrigger=rows * shuffle_partitions(spark)
-        )
+        reader = spark.readStream.options(maxRecordsPerPartition=task_rows(spark))
+        if self.paced:
+            reader = reader.options(maxOffsetsPerTrigger=task_rows(spark) * shuffle_partitions(spark))
         return from_kafka_rows(reader.format("kafka").options(**self.reader_options(topics)).load())
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
@@ -77,9 +80,10 @@ class LogSource:
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    paced: bool = False
 
     def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        return _only(stream_table(spark, self.path, MESSAGE_SCHEMA, **self.options), topics)
+        return _only(stream_table(spark, self.path, MESSAGE_SCHEMA, self.paced, **self.options), topics)
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """All stored messages, as a batch."""
@@ -98,4 +102,4 @@ class StreamSource:
 
 def archived_log(data_dir: str) -> LogSource:
     """The message log among a deployment's stored tables."""
-    return LogSource(table_path(data_dir, "topic_messages"))
+    return LogSource(table_path(data_dir, "topic_messages"), paced=True)

@@ -30,7 +30,7 @@ MESSAGE_POSITION = ("topic", "partition_no", "offset_no")
 # The order in which the broker received the messages of one topic.
 BROKER_ORDER = ("broker_time", "partition_no", "offset_no")
 
-_BATCH_MEGABYTES_PER_TASK = 256
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 _BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
 
 
@@ -58,13 +58,15 @@ def read_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(GEOFENCE_SCHEMA).parquet(table_path(data_dir, "geofences"))
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType | str, paced: bool = False, **options: str
+) -> DataFrame:
     """A Parquet file or folder as a stream: what is there now first, then files as they are added.
 
-    Unless `options` say otherwise, a backlog comes in batches sized to the cluster, so a failure costs one of them.
+    If `paced`, a backlog comes in batches sized to the cluster, unless `options` set a size of their own.
     """
-    if _BATCH_LIMITS.isdisjoint(map(str.lower, options)):
-        options["maxBytesPerTrigger"] = str(shuffle_partitions(spark) * _BATCH_MEGABYTES_PER_TASK << 20)
+    if paced and _BATCH_LIMITS.isdisjoint(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = str(shuffle_partitions(spark) * _BATCH_BYTES_PER_TASK)
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only.
         parent, separator, name = path.rpartition("/")

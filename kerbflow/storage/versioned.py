@@ -25,7 +25,7 @@ _LAST_GENERATION = 2
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
-    batch_id: int | None = None
+    batch_id: int = -1
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
 
@@ -63,9 +63,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._latest().version > 0
 
+    def last_batch(self) -> int:
+        """The id of the latest batch that was applied; -1 before the first."""
+        return self._latest().batch_id
+
     def has_batch(self, batch_id: int) -> bool:
-        applied = self._latest().batch_id
-        return applied is not None and batch_id <= applied
+        return batch_id <= self.last_batch()
 
     def read(self) -> DataFrame:
         """The table as of now; later changes don't affect the returned DataFrame."""

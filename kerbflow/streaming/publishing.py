@@ -72,7 +72,8 @@ def replay_history_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fan_out_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all waiting ticks to their five topics exactly once; one row per message delivered."""
     output = scratch_output(spark, "topics")
-    start_fan_out(stream_table(spark, table_path(data_dir, "vehicle_ticks"), TICK_SCHEMA), output).awaitTermination()
+    ticks = stream_table(spark, table_path(data_dir, "vehicle_ticks"), TICK_SCHEMA, paced=True)
+    start_fan_out(ticks, output).awaitTermination()
     return describe_messages(LogSource(output.path).read(spark))
 
 
@@ -80,7 +81,7 @@ def publish_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system, from ticks through topics to landed tables; one row per landed record."""
     root = new_folder(spark, "end-to-end")
     publish(read_ticks(spark, data_dir), FolderTarget(f"{root}/topics"))
-    land(spark, LogSource(f"{root}/topics"), root, trigger=AVAILABLE_NOW)
+    land(spark, LogSource(f"{root}/topics", paced=True), root, trigger=AVAILABLE_NOW)
 
     landed = stack_feeds(lambda feed: read_landed(spark, root, feed))
     # A tick's NaN coordinate lands as the text "NaN", which only Spark's lenient reader turns back.

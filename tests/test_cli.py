@@ -10,6 +10,7 @@ from kerbflow.feeds import GPS
 from kerbflow.plans.layout import backfilled_table, compacted_table
 from kerbflow.sources.tables import read_ticks, table_path
 from kerbflow.storage.versioned import VersionedTable
+from kerbflow.streaming.landing import read_landed
 from tests.support import at, rows_of
 
 
@@ -49,6 +50,15 @@ def test_live_jobs_follow_a_renamed_topic(spark, run, broker, sample, root):
     assert rows_of(VersionedTable(spark, f"{root}/data/device_state").read().select("device_id")) == [("d",)]
 
 
+def test_a_quarantined_record_is_salvaged_and_lands(spark, run, broker, root):
+    # A misspelt payload made up for the test.
+    broker.send(GPS.topic, {"ID": "a", "deviceId": "d", "timestamp": at(), "speed": "12"})
+    run(f"land --log {broker.folder} --root {root} --feeds gps --once --validate")
+    assert json.loads(run(f"salvage --landed {root} --log {root}/resent --feeds gps")) == {GPS.topic: 1}
+    run(f"land --log {root}/resent --root {root}/again --feeds gps --once --validate")
+    assert rows_of(read_landed(spark, f"{root}/again", GPS)) == [("a", "d", at(), None, 12.0, None, None)]
+
+
 def test_one_day_is_backfilled(spark, run, broker, root):
     broker.send(GPS.topic, {"id": "a"})
     run(f"backfill --log {broker.folder} --root {root} --first-day 2025-03-10 --feeds gps")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.feeds import FEEDS, GPS, VEHICLE, Feed
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput
+from kerbflow.sources import tables
 from kerbflow.sources.messages import LogSource, StreamSource
 from kerbflow.streaming.landing import delivery_totals, land, read_feed, read_landed
 from kerbflow.streaming.quarantine import land_validated, read_verdicts
@@ -34,6 +35,16 @@ def test_late_and_timeless_records_land_behind_the_watermark(spark, broker, root
     assert landed_ids(spark, root) == ["-120", "-60", "0", "60", None, None, None, None]
 
 
+@pytest.mark.parametrize("paced, batches", [(True, 3), (False, 1)])
+def test_only_a_paced_source_splits_a_backlog(spark, broker, root, monkeypatch, paced, batches):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_TASK", 1)
+    for name in "abc":
+        broker.send(VEHICLE.topic, {"id": name})
+    catch_up(spark, LogSource(broker.source.path, paced=paced), root, [VEHICLE])
+    assert len(list(Path(root, "checkpoints", VEHICLE.topic, "commits").glob("[0-9]*"))) == batches
+    assert landed_ids(spark, root) == ["a", "b", "c"]
+
+
 def test_a_feed_is_aliased_by_its_name(spark, broker):
     assert read_feed(spark, broker.source, GPS).select("gps.*").columns == GPS.columns
 

@@ -153,6 +153,21 @@ def test_a_rollup_load_rewrites_only_its_days_and_only_once(spark, root):
     )
 
 
+def test_a_rollup_load_that_broke_off_is_made_up_for(spark, root):
+    def reading(minutes, speed):
+        return records(spark, VEHICLE, [{"device_id": "d", "timestamp": at(minutes), "speed": speed}])
+
+    failing = DailyRollup(spark, root)
+    failing.load(reading(0, 10.0))
+    failing.summary.replace_partitions = Mock(side_effect=OSError)
+    with pytest.raises(OSError):
+        failing.load(reading(1, 30.0))
+
+    rollup = DailyRollup(spark, root)
+    rollup.load(reading(1, 30.0))
+    assert rows_of(rollup.summary.read()) == [("d", date(2025, 3, 10), 2, 20.0, 30.0, True)]
+
+
 def test_merging_the_same_messages_again_changes_no_record(spark, broker, root):
     table = VersionedTable(spark, root)
     table.replace(records(spark, WEATHER, [{"id": "a", "humidity": 1}, {"id": "a", "humidity": 2}, {}, {}]))
