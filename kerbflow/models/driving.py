@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, VEHICLE, WEATHER
-from kerbflow.functions.clock import utc_hour
+from kerbflow.functions.clock import HOUR, time_slot, utc_hour
 from kerbflow.functions.domains import WEATHER_MAX_AGE, is_moving, plausible, tidy
 from kerbflow.functions.geo import distance_km, grid_cell, is_valid_position
 from kerbflow.models import TRAINING_CUTOFF
@@ -19,11 +19,20 @@ from kerbflow.storage.scratch import materialize, new_folder
 
 TRIP_DURATIONS = (timedelta(minutes=5), timedelta(minutes=180))
 
+# Drivers get neither credit nor blame for where and when they drive. The factor with the least data comes last.
 SPEED_MODEL = FactorModel(
-    {"hour": ["hour"], "device": ["device_id"], "street": ["street_lat", "street_lon"]}, prior=150.0, default_rate=25.0
+    {
+        "street": ["street_lat", "street_lon"],
+        "time_of_day": ["half_hour"],
+        "device": ["device_id"],
+        "local_rush": ["district_lat", "district_lon", "hour"],
+    },
+    prior=150.0,
+    default_rate=25.0,
 )
+# The device comes first, so that the drawn-out trips of a shared id don't distort the other factors.
 DURATION_MODEL = FactorModel(
-    {"length": ["length_band"], "hour": ["hour"], "area": ["area_lat", "area_lon"], "device": ["device_id"]},
+    {"device": ["device_id"], "length": ["length_band"], "hour": ["hour"], "area": ["area_lat", "area_lon"]},
     prior=4000.0,
     default_rate=150.0,
     exposure="effort_km",
@@ -44,8 +53,13 @@ def speed_examples(vehicles: DataFrame) -> DataFrame:
     """One reading per moving device and instant, with the inputs of SPEED_MODEL."""
     least = F.min(F.struct("lat", "lon", "speed")).alias("least")
     readings = fixes(vehicles.where(is_moving())).groupBy(*_TICK).agg(least)
-    return readings.select(
-        *_TICK, "least.speed", utc_hour("timestamp").alias("hour"), *grid_cell(500, "street", "least.lat", "least.lon")
+    return readings.select(*_TICK, "least.*").select(
+        *_TICK,
+        "speed",
+        utc_hour("timestamp").alias("hour"),
+        F.pmod(time_slot("timestamp", HOUR / 2), 48).alias("half_hour"),
+        *grid_cell(500, "street"),
+        *grid_cell(20, "district"),
     )
 
 

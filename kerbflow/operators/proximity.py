@@ -22,8 +22,8 @@ CROWD = 2000
 _MARGIN = 1.000001
 _BITS_PER_AXIS = 21
 # A search for the nearest rows starts with a radius that holds this many times the number wanted, and then widens.
-_SURPLUS = 30
-_WIDENING = 8
+_SURPLUS = 6
+_WIDENING = 4
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,9 @@ def _radius_holding(count: int, targets: DataFrame, reach: Reach) -> int:
     size = F.col("count").cast("double")
     boxes = _placed(targets, reach).groupBy("box").count()
     per_box = boxes.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
-    return math.ceil(_search_grid(reach).metres * math.sqrt(count / per_box / math.pi))
+    radius = math.ceil(_search_grid(reach).metres * math.sqrt(count / per_box / math.pi))
+    # A crowd may fill only a corner of its box, which a finer grid reveals.
+    return _radius_holding(count, targets, replace(reach, metres=radius)) if 2 * radius < reach.metres else radius
 
 
 def _search_grid(reach: Reach) -> Grid:
