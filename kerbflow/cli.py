@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.catalog import jobs
 from kerbflow.feeds import EMERGENCY, FEEDS, Feed, select_feeds
 from kerbflow.functions.geo import DESTINATION, Destination
-from kerbflow.plans.layout import backfill, compact
+from kerbflow.plans.layout import backfill, compact, compacted_table, erase_devices
 from kerbflow.plans.repairs import salvage
 from kerbflow.session import build_session, side_by_side
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput, Trigger
@@ -131,6 +131,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     side_by_side(spark, lambda feed: compact(read_landed(spark, args.landed, feed), args.root, feed), _feeds(args))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take devices out of the compacted feeds, and print the folders that are left to be removed."""
+    devices = spark.read.text(args.devices).toDF("device_id").where("device_id <> ''")
+    tables = [compacted_table(spark, args.root, feed) for feed in _feeds(args)]
+    side_by_side(spark, partial(erase_devices, devices=devices), tables)
+    print("\n".join(folder for table in tables for folder in table.unused_folders()))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job over the stored tables."""
     result: DataFrame = jobs()[args.job](spark, args.tables)
@@ -236,6 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--landed", required=True, help="the --root of `land`")
     command.add_argument("--root", required=True, help="folder for one table per feed")
 
+    command = add("erase", _erase, _add_topic_options)
+    command.add_argument("--root", required=True, help="the --root of `compact`")
+    command.add_argument("--devices", required=True, help="text file with one device id per line")
+
     command = add("run", _run)
     command.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="see `jobs`")
     command.add_argument("--tables", required=True, help="folder of <table>.parquet")

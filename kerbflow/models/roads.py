@@ -28,9 +28,10 @@ from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import materialize, new_folder, save
 
 MIN_DEVICES = 2
-# However large the fleet, a place or a step this much rarer than the busiest place or its own node is noise.
-MIN_SHARE_OF_BUSIEST = 0.0002
-MIN_SHARE_OF_NODE = 0.002
+# In a large fleet even noise has many devices. Places are held against the busiest of all, steps against
+# the busiest of their district.
+MIN_SHARE_OF_BUSIEST_PLACE = 0.0005
+MIN_SHARE_OF_BUSIEST_STEP = 0.004
 
 LONGEST_LEG = timedelta(minutes=2)
 FASTEST_KMH = 150
@@ -46,6 +47,7 @@ LONGEST_STEP_METRES = 2500
 # There is at most one node per street cell (220 m), at the densest of its overlapping patches (110 m).
 _STREET_CELLS_PER_DEGREE = 500
 _HALF_PATCHES_PER_DEGREE = 2000
+_DISTRICTS_PER_DEGREE = 20
 _ADJACENT_CELLS = 1.5
 _TRACING_STRIDE_METRES = 100
 _SEARCH_STRIDE_METRES = 300
@@ -106,7 +108,7 @@ def find_nodes(legs: DataFrame) -> DataFrame:
     busiest = peaks.agg(F.max("peak.traces")).scalar()
     node_id = F.col("cell_lat").cast("bigint") * (360 * _STREET_CELLS_PER_DEGREE + 1) + F.col("cell_lon")
     return (
-        peaks.where(peak["traces"] >= MIN_SHARE_OF_BUSIEST * busiest)
+        peaks.where(peak["traces"] >= MIN_SHARE_OF_BUSIEST_PLACE * busiest)
         .join(rivals, is_close & (rival > peak), "left_anti")
         .select(*CELL, F.struct(node_id.alias("node_id"), "peak.lat", "peak.lon").alias("node"))
     )
@@ -170,14 +172,14 @@ def weigh_steps(steps: DataFrame, min_devices: int) -> DataFrame:
         (F.col("metres") <= LONGEST_SEGMENT_METRES)
         & (devices >= min_devices)
         & ((devices > 1) | F.col("is_steady"))
-        & (traversals >= MIN_SHARE_OF_NODE * F.sum(traversals).over(Window.partitionBy("from_id")))
+        & (traversals >= MIN_SHARE_OF_BUSIEST_STEP * F.max(traversals).over(Window.partitionBy(*CELL)))
     )
     distinct = steps.groupBy(*STEP, "lat", "lon", "metres").agg(
         F.count("*").alias("traversals"),
         F.count_distinct("device_id").alias("devices"),
         F.max("is_steady").alias("is_steady"),
     )
-    return distinct.withColumn("is_evidence", is_evidence)
+    return distinct.select("*", *grid_cell(_DISTRICTS_PER_DEGREE)).withColumn("is_evidence", is_evidence).drop(*CELL)
 
 
 def match_trips(steps: DataFrame, ways: DataFrame) -> DataFrame:

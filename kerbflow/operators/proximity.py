@@ -95,12 +95,18 @@ class Grid:
 
 
 def pairs_in_reach(
-    probes: DataFrame, targets: DataFrame, reach: Reach, look_back: bool = True, crowd: int = CROWD
+    probes: DataFrame,
+    targets: DataFrame,
+    reach: Reach,
+    look_back: bool = True,
+    crowd: int = CROWD,
+    differing: str | None = None,
 ) -> DataFrame:
     """Every probe and target that are in reach of each other, once, as structs `probe` and `target`.
 
-    Without `look_back`, only targets at or after the probe's time count. Probes are repeated for about
-    four boxes, so they should be the smaller side; targets are read twice.
+    Without `look_back`, only targets at or after the probe's time count. `differing` names a column in which
+    the two must differ. Probes are repeated for about four boxes, so they should be the smaller side; targets
+    are read at least twice.
 
     A box with more than `crowd` targets is split into parts of about that size. Skew handling by
     adaptive execution would miss it, since such a box costs comparisons rather than bytes.
@@ -108,22 +114,44 @@ def pairs_in_reach(
     searching = _search_grid(reach).with_boxes_in_reach(probes, reach, look_back)
     searching = searching.select(_box_number().alias("box"), F.struct(*probes.columns).alias("probe"))
     placed = _placed(targets, reach)
-    sizes = placed.groupBy("box").agg(F.ceil(F.count("*") / crowd).alias("parts"))
-    crowded = materialize(sizes.where(F.col("parts") > 1), "crowded-boxes")
-
-    join_key = ["box"]
-    if not crowded.isEmpty():
-        parts = F.coalesce("parts", F.lit(1))
-        # The task's number keeps exact copies of a target from all falling into one part.
-        own_part = F.pmod(F.xxhash64("target", F.spark_partition_id()), parts)
-        every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-        placed = look_up(placed, crowded, ["box"]).withColumn("part", own_part)
-        searching = look_up(searching, crowded, ["box"]).withColumn("part", every_part)
-        join_key.append("part")
-
-    in_order = F.lit(True) if look_back else F.col("target.timestamp") >= F.col("probe.timestamp")
-    candidates = searching.join(placed, join_key)
-    return candidates.where(in_order & reach.holds(F.col("probe"), F.col("target"))).select("probe", "target")
+    crowded = materialize(placed.groupBy("box").count().where(F.col("count") > crowd), "crowded-boxes")
+    if crowded.isEmpty():
+        candidates = searching.join(placed, "box")
+    else:
+        candidates = _join_in_parts(searching, placed, crowded, crowd, differing)
+
+    probe, target = F.col("probe"), F.col("target")
+    in_order = F.lit(True) if look_back else target["timestamp"] >= probe["timestamp"]
+    differ = F.lit(True) if differing is None else probe[differing] != target[differing]
+    return candidates.where(in_order & differ & reach.holds(probe, target)).select(probe, target)
+
+
+def _join_in_parts(
+    searching: DataFrame, placed: DataFrame, crowded: DataFrame, crowd: int, differing: str | None
+) -> DataFrame:
+    """Join on `box`, with each target of a crowded box in one part and each probe sent to all parts.
+
+    A value of `differing` that is a crowd by itself gets parts of its own, which probes of that `owner` skip.
+    """
+    owner, parts = F.col("owner"), F.col("parts")
+    placed = placed.withColumn("owner", F.col("target")[differing] if differing else F.lit(None).cast("string"))
+    tallies = look_up(placed.drop("target"), crowded, ["box"], "left_semi").groupBy("box", "owner").count()
+    shares = tallies.groupBy("box", F.when(F.col("count") > crowd, owner).alias("owner"))
+    shares = materialize(shares.agg(F.ceil(F.sum("count") / crowd).alias("parts")), "box-parts")
+
+    placed = look_up(placed, shares.where(owner.isNotNull()).withColumnRenamed("parts", "own_parts"), ["box", "owner"])
+    placed = look_up(placed, shares.where(owner.isNull()).drop("owner"), ["box"])
+    # The task's number keeps exact copies of a target from all falling into one part.
+    number = F.pmod(F.xxhash64("target", F.spark_partition_id()), F.coalesce("own_parts", parts, F.lit(1)))
+    part = F.struct(F.when(F.isnotnull("own_parts"), owner).alias("owner"), number.alias("number"))
+
+    searching = look_up(searching, shares, ["box"])
+    if differing:
+        searching = searching.where(owner.isNull() | (owner != F.col("probe")[differing]))
+    searching = searching.withColumn("number", F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1)))
+    return searching.select("box", "probe", F.struct(owner, "number").alias("part")).join(
+        placed.select("box", "target", part.alias("part")), ["box", "part"]
+    )
 
 
 def nearest_in_reach(

@@ -135,9 +135,9 @@ def find_convoys(points: DataFrame, meeting: Reach = MEETING, minutes: int = CON
     probe, target = F.col("probe"), F.col("target")
     probe_is_first = probe["device_id"] < target["device_id"]
     # Looking only ahead in time finds each meeting once, except that simultaneous points find each other.
-    once = probe_is_first | ((probe["device_id"] > target["device_id"]) & (probe["timestamp"] < target["timestamp"]))
+    once = probe_is_first | (probe["timestamp"] < target["timestamp"])
     meetings = (
-        pairs_in_reach(points, points, meeting, look_back=False)
+        pairs_in_reach(points, points, meeting, look_back=False, differing="device_id")
         .where(once)
         .select(
             F.least(probe["device_id"], target["device_id"]).alias("device_a"),

@@ -10,9 +10,11 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.storage.files import Folder
@@ -111,11 +113,26 @@ class VersionedTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, rows.schema, kept + written, batch_id)
 
+    def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply `change`, in one step, to the rows of just those folders that hold any of the `affected` rows."""
+        base = self._latest()
+        schema = self.read().schema
+        if not base.folders:
+            return
+        folder = F.regexp_extract("_metadata.file_path", r".*/(load=.*)/", 1).alias("_folder")
+        stored = self._files(base.folders, schema).select("*", folder)
+        touched = [unquote(row._folder) for row in affected(stored).select("_folder").distinct().collect()]
+        if touched:
+            kept = [folder for folder in base.folders if folder not in touched]
+            self._commit(base, schema, kept + self._write(change(self._scan(touched, schema))), None)
+
     def unused_folders(self) -> list[str]:
-        """Loads that the latest version doesn't read: superseded, failed or still being written."""
-        in_use = set(map(_load_of, self._latest().folders))
-        loads = [name for name in self._folder.children() if name.startswith("load=")]
-        return [f"{self.path}/{name}" for name in loads if name not in in_use]
+        """Loads and parts of loads that the latest version doesn't read: superseded, failed or being written."""
+        in_use = set(self._latest().folders)
+        live_loads = set(map(_load_of, in_use))
+        loads = {name for name in self._folder.children() if name.startswith("load=")}
+        parts = {f"{load}/{name}" for load in live_loads for name in self._folder.children(load) if "=" in name}
+        return [f"{self.path}/{name}" for name in sorted((loads - live_loads) | (parts - in_use))]
 
     def _latest(self) -> _Commit:
         """Versions are consecutive, so the last is found by bisection without listing a long log."""
@@ -143,11 +160,13 @@ class VersionedTable:
         return [f"{load}/{name}" for name in self._folder.children(load) if name.startswith(prefix)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
+            return self.spark.read.schema(schema).parquet().limit(0)
+        return self._files(folders, schema).select(*schema.fieldNames())
+
+    def _files(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _commit(self, base: _Commit, schema: StructType, folders: list[str], batch_id: int | None) -> None:
         applied = base.batch_id if batch_id is None else batch_id

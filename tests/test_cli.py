@@ -59,6 +59,15 @@ def test_a_quarantined_record_is_salvaged_and_lands(spark, run, broker, root):
     assert rows_of(read_landed(spark, f"{root}/again", GPS)) == [("a", "d", at(), None, 12.0, None, None)]
 
 
+def test_a_listed_device_is_erased_from_the_compacted_feed(spark, run, broker, root, tmp_path):
+    broker.send(GPS.topic, {"device_id": "gone"}, {"device_id": ""})
+    (tmp_path / "devices.txt").write_text("gone\n\n")
+    run(f"land --log {broker.folder} --root {root} --feeds gps --once")
+    run(f"compact --landed {root} --root {root}/compacted --feeds gps")
+    assert "load=" in run(f"erase --root {root}/compacted --devices {tmp_path}/devices.txt --feeds gps")
+    assert rows_of(compacted_table(spark, f"{root}/compacted", GPS).read().select("device_id")) == [("",)]
+
+
 def test_one_day_is_backfilled(spark, run, broker, root):
     broker.send(GPS.topic, {"id": "a"})
     run(f"backfill --log {broker.folder} --root {root} --first-day 2025-03-10 --feeds gps")

@@ -56,6 +56,15 @@ def test_every_pair_in_reach_is_found_once(spark, points, look_back, crowd):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_rows_of_one_owner_pair_with_all_but_each_other(spark, points, crowd):
+    owners = ["hot", "hot", "warm", "hot", "warm", "a", "hot", None, "b"] * len(points)
+    rows = spark.createDataFrame([(*point, owners[point[0]]) for point in points], f"{POINT_SCHEMA}, owner string")
+    found = pairs_in_reach(rows, rows, REACH, crowd=crowd, differing="owner").select("probe.name", "target.name")
+    pairs = [(one[0], other[0]) for one, other in pairs_by_brute_force(points)]
+    assert_same_rows(found, [pair for pair in pairs if len({owners[name] for name in pair} - {None}) == 2])
+
+
 def test_the_nearest_are_the_same_where_the_search_starts_small(spark, points):
     draw = random.Random(14)
     crowd = [(at(seconds=draw.randrange(60)), draw.gauss(15.5, 3e-5), draw.gauss(107.8, 3e-5)) for _ in range(60_000)]

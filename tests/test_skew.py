@@ -8,7 +8,7 @@ from kerbflow.feeds import VEHICLE, WEATHER
 from kerbflow.models.calibration import apply_calibration, learn_calibration
 from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.lookups import look_up
-from kerbflow.plans.tracks import fill_positions
+from kerbflow.plans.tracks import fill_positions, find_convoys
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
 from kerbflow.sources.tables import read_history
@@ -69,6 +69,17 @@ def test_copies_of_one_record_are_positioned_in_many_tasks(spark, sample):
         assert busiest_share(fill_positions(copies, vehicles)) < 0.3
 
 
+def test_a_device_that_floods_one_spot_is_not_compared_with_itself(spark):
+    def parked(device, count, micros_apart):
+        time = F.timestamp_micros(F.col("id") * micros_apart)
+        columns = {"device_id": F.lit(device), "timestamp": time, "lat": F.lit(15.5), "lon": F.lit(107.8)}
+        return spark.range(count).withColumns(columns).drop("id")
+
+    # Pairing the flood with itself would take some 10^10 comparisons.
+    convoys = find_convoys(parked("flood", 600_000, 1000).unionByName(parked("beside", 10, 60_000_000)))
+    assert rows_of(convoys.drop("first_time", "last_time")) == [("beside", "flood", 15_001 + 9 * 30_001, 10)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -17,6 +17,7 @@ from kerbflow.plans.layout import (
     compact,
     compact_by_event_date,
     compacted_table,
+    erase_devices,
 )
 from kerbflow.sources.tables import read_history
 from kerbflow.storage import versioned
@@ -124,6 +125,23 @@ def test_compaction_that_loses_rows_is_not_published(spark, root):
     assert not compacted_table(spark, root, VEHICLE).exists()
 
 
+def test_erasing_a_device_rewrites_only_its_days_and_names_the_old_files(spark, tmp_path, as_if_large):
+    root = str(tmp_path / "load=a b%")
+    stays = [("other", at()), (None, at()), ("GONE", at(A_DAY))]
+    goes = [("gone", at())] * 20 + [("gone", at(2 * A_DAY)), ("gone", None)]
+    landed = records(spark, VEHICLE, [{"device_id": device, "timestamp": time} for device, time in stays + goes])
+    compact(landed, root, VEHICLE)
+    table = compacted_table(spark, root, VEHICLE)
+    files_before = set(table.read().inputFiles())
+    for _ in range(2):
+        erase_devices(table, records(spark, VEHICLE, [{"device_id": "gone"}, {"device_id": "gone"}, {}]))
+
+    assert_same_rows(table.read().select("device_id", "timestamp"), stays)
+    assert ["2025-03-11" in path for path in files_before & set(table.read().inputFiles())] == [True]
+    superseded = spark.read.option("basePath", table.path).parquet(*table.unused_folders())
+    assert superseded.where("device_id = 'gone'").count() == len(goes)
+
+
 def test_the_compaction_report_describes_each_date(spark, awkward):
     expected = """-- uses: history
         SELECT feed, timestamp::DATE, count(*), count(DISTINCT id), count(DISTINCT device_id),
