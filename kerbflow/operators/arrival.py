@@ -31,5 +31,6 @@ def cut_at_arrival(
     Readings without a device or a place in the order are left out. Nothing is sorted: arrivals are
     pre-aggregated to one row per device, and the readings are shuffled only if those are too many to broadcast.
     """
-    placed = with_position(readings.where(present("device_id", *order)))
-    return before_arrival(placed, measured(first_arrivals(placed, order, destination), "arrivals"), order)
+    usable = readings.where(present("device_id", *order))
+    arrivals = measured(first_arrivals(with_position(usable), order, destination), "arrivals")
+    return with_position(before_arrival(usable, arrivals, order))

@@ -17,7 +17,7 @@ _SAMPLED_PER_TASK = 100
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `rows.join(table, keys, how)` for a table with few rows per key; `how` must not keep unmatched ones of it.
+    """A left, inner, left_semi or left_anti join to a table that has few rows per key.
 
     The columns of `rows` come first. A small table is broadcast. Otherwise `rows` are read once more to
     find their hot keys, null among them; those rows are salted and the table's are repeated for each salt.

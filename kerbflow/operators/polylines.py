@@ -6,7 +6,7 @@ bounded size are finished in memory. The result is that of the plain recursion o
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,42 +52,49 @@ def simplify(points: DataFrame, tolerance: float, task_points: int | None = None
 
 def _split_until_small(points: DataFrame, segments: DataFrame, tolerance: float, task_points: int) -> DataFrame:
     """The points that may still be kept, with the `segment_start` of their small segment, ends included."""
-    large, straight = F.col("inner") > task_points, F.col("farthest.distance") <= tolerance
+    is_bent = F.col("farthest.distance") > tolerance
+    must_split = is_bent & (F.col("size") > task_points)
+    halves = F.array(
+        F.struct("start", F.col("farthest.point").alias("end")), F.struct(F.col("farthest.point").alias("start"), "end")
+    )
+
+    levels, remaining, remaining_size = [], points, points.count()
+    segments = materialize(segments, "segments")
+    while True:
+        level = materialize(_measure(remaining, segments), "segments")
+        levels.append(level)
+        unsettled = level.where(must_split).agg(F.sum("size")).first()[0]
+        if not unsettled:
+            break
+        segments = level.where(must_split).select(*_TRIP, F.inline(halves))
+        # Splits are uneven, so the last levels concern few points and shouldn't have to read them all.
+        if unsettled < remaining_size / 2:
+            still_needed = _points_after_start(remaining, segments).select(*points.columns)
+            remaining, remaining_size = materialize(still_needed, "long-trip-points"), unsettled
+
+    settled = materialize(reduce(DataFrame.unionByName, levels).where(~must_split), "segments")
+    segment_start = F.col("start.timestamp").alias("segment_start")
+    inner = _points_after_start(points, settled.where(is_bent)).where(F.col("timestamp") < F.col("end.timestamp"))
+    ends = settled.select(*_TRIP, segment_start, F.inline(F.array("start", "end")))
+    return inner.select(*_TRIP, segment_start, *_POINT).unionByName(ends)
+
+
+def _measure(points: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each segment with its `size` and its `farthest` point, the earliest on a tie."""
     candidate = F.struct(
         _distance_to_segment(F.col("start"), F.col("end")).alias("distance"),
         (-F.unix_micros("timestamp")).alias("earliness"),
         F.struct(*_POINT).alias("point"),
     )
-
-    def piece(start: str, end: str, state: str) -> Column:
-        return F.struct(F.col(start).alias("start"), F.col(end).alias("end"), F.lit(state).alias("state"))
-
-    outcome = (
-        F.when(F.isnull("farthest") | straight, F.array(piece("start", "end", "straight")))
-        .when(~large, F.array(piece("start", "end", "small")))
-        .otherwise(F.array(piece("start", "farthest.point", "open"), piece("farthest.point", "end", "open")))
-    )
-    is_open = F.col("state") == "open"
-    segments = materialize(segments.withColumn("state", F.lit("open")), "segments")
-    while not segments.where(is_open).isEmpty():
-        measured = (
-            _inner_points(points, segments.where(is_open))
-            .groupBy(*_TRIP, "start")
-            .agg(F.count("*").alias("inner"), F.max(candidate).alias("farthest"))
-        )
-        decided = segments.where(is_open).join(measured, [*_TRIP, "start"], "left").select(*_TRIP, F.inline(outcome))
-        segments = materialize(segments.where(~is_open).unionByName(decided), "segments")
-
-    segment_start = F.col("start.timestamp").alias("segment_start")
-    inner = _inner_points(points, segments.where(F.col("state") == "small")).select(*_TRIP, segment_start, *_POINT)
-    return inner.unionByName(segments.select(*_TRIP, segment_start, F.inline(F.array("start", "end"))))
+    by_segment = _points_after_start(points, segments).groupBy(*_TRIP, "start", "end")
+    return by_segment.agg(F.count("*").alias("size"), F.max(candidate).alias("farthest"))
 
 
-def _inner_points(points: DataFrame, segments: DataFrame) -> DataFrame:
-    """Points joined to the segment that they lie strictly inside, by way of blocks of time."""
+def _points_after_start(points: DataFrame, segments: DataFrame) -> DataFrame:
+    """Points joined to the segment that they lie inside or end, by way of blocks of time."""
     width = block_width(points.sparkSession)
     blocks = F.sequence(time_slot("start.timestamp", width), time_slot("end.timestamp", width))
-    inside = (F.col("timestamp") > F.col("start.timestamp")) & (F.col("timestamp") < F.col("end.timestamp"))
+    inside = (F.col("timestamp") > F.col("start.timestamp")) & (F.col("timestamp") <= F.col("end.timestamp"))
     blocked = points.withColumn("block", time_slot("timestamp", width))
     return blocked.join(segments.withColumn("block", F.explode(blocks)), [*_TRIP, "block"]).where(inside)
 

@@ -31,7 +31,7 @@ def count_flows(trips: DataFrame) -> DataFrame:
 
 def simplify_trips(points: DataFrame, tolerance: float = SHAPE_TOLERANCE_DEGREES) -> DataFrame:
     """The track points that are needed to keep every trip within `tolerance` degrees of its shape."""
-    trip_points = with_trip_start(materialize(points, "track-points"))
+    trip_points = materialize(with_trip_start(materialize(points, "track-points")), "trip-points")
     return simplify(trip_points, tolerance).select("device_id", "timestamp", "trip_start", "lat", "lon")
 
 
