@@ -50,3 +50,7 @@ class Folder:
             stream.close()
         if self._filesystem.exists(target) or not self._filesystem.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for scratch folders that this run made."""
+        self._filesystem.delete(self._root, True)

@@ -1,14 +1,21 @@
 """Scratch space on shared storage, where intermediate results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.session import is_local
+from kerbflow.session import default_settings, is_local
 from kerbflow.sizing import fits_broadcast
+from kerbflow.storage.files import Folder
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +46,43 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     A written table survives the loss of executors and, unlike a checkpoint, gives later steps column
     pruning and a measured size to choose joins by.
     """
-    return save(rows, new_folder(rows.sparkSession, purpose))
+    return save(rows, _new_table(rows.sparkSession, purpose))
+
+
+def _new_table(spark: SparkSession, purpose: str) -> str:
+    path = new_folder(spark, purpose)
+    if (made := _temporary_tables.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that `materialize` wrote inside it, and nothing else."""
+    made: list[str] = []
+    outer = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()
+
+
+def leaves_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table run at once and leave nothing on disk but its written result.
+
+    Each step's shuffle files are freed when it ends, and the tables between steps when the result is there.
+    """
+
+    @wraps(steps)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        path = _new_table(spark, steps.__name__.strip("_"))
+        with default_settings(spark, _FREE_SHUFFLES), temporary_tables(spark):
+            return save(steps(rows, *args, **kwargs), path)
+
+    return run
 
 
 def measured(table: DataFrame, purpose: str = "step") -> DataFrame:
