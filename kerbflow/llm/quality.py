@@ -141,7 +141,7 @@ def _run_cascade(docs: DataFrame, rules: Mapping[str, Formula], report: Sequence
             if signal not in rows.columns:
                 rows = rows.withColumn(signal, F.when(F.isnull("rejected_by"), apply(SIGNALS[signal])))
         rows = rows.withColumn("rejected_by", F.coalesce("rejected_by", F.when(apply(rules[name]), name)))
-    return rows.select("row", *report, evaluate_once(F.col("rejected_by")).alias("rejected_by"))
+    return rows.select("row", evaluate_once(F.struct(*report, "rejected_by")).alias("found")).select("row", "found.*")
 
 
 def _inputs(formula: Formula) -> list[str]:
