@@ -18,6 +18,8 @@ FAULT = "_kerbflow_fault"
 TAG = "s"
 _TYPE_BY_INITIAL = {TAG: "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
+# Left to itself, the parser takes a payload with a very long string or number, or deep nesting, for malformed.
+_NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 _WRITE_OPTIONS = {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
 _LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -29,10 +31,15 @@ _WHOLE_MEMBER = rf"\s*+{_JSON_STRING}\s*+:\s*+(?:{_JSON_STRING}|\[[^\[\]\"]*+\]|
 _WHOLE_MEMBERS = rf"\A\s*+\{{{_WHOLE_MEMBER}(?:,{_WHOLE_MEMBER})*+"
 
 
+def parse_json(text: Column, schema: DataType | str, **options: str) -> Column:
+    """`from_json` for JSON of any size."""
+    return F.from_json(text, schema, _NO_LIMITS | options)
+
+
 def parse_fields(value: Column, types: Mapping[str, DataType]) -> Column:
     """Payload bytes as a struct of the given fields and FAULT. Null for a null or blank payload."""
     schema = StructType([StructField(name, kind) for name, kind in {**types, FAULT: StringType()}.items()])
-    return F.from_json(value.cast("string"), schema, _READ_OPTIONS)
+    return parse_json(value.cast("string"), schema, **_READ_OPTIONS)
 
 
 def parse_time(text: Column) -> Column:
@@ -52,7 +59,7 @@ def parse_time(text: Column) -> Column:
 def whole_members(text: Column) -> Column:
     """An object's members as a map of text; of one that breaks off, the flat members before the break."""
     mended = F.concat(F.regexp_extract(text, _WHOLE_MEMBERS, 0), F.lit("}"))
-    return F.coalesce(F.from_json(text, "map<string,string>"), F.from_json(mended, "map<string,string>"))
+    return F.coalesce(parse_json(text, "map<string,string>"), parse_json(mended, "map<string,string>"))
 
 
 def _tagged(value: Column) -> Column:
@@ -65,7 +72,7 @@ def _tagged(value: Column) -> Column:
 
 def tagged_members(value: Column) -> Column:
     """A payload as a map from tagged name to tagged text, repeated names included; null if it's no object."""
-    return F.from_json(_tagged(value), "map<string,string>", {"allowSingleQuotes": "false"})
+    return parse_json(_tagged(value), "map<string,string>", allowSingleQuotes="false")
 
 
 def tagged_fields(value: Column, names: Sequence[str]) -> Column:
@@ -77,6 +84,12 @@ def tagged_fields(value: Column, names: Sequence[str]) -> Column:
     return fields.cast(StructType([StructField(name, StringType()) for name in (*names, FAULT)]))
 
 
+def longest_string(value: Column) -> Column:
+    """The UTF-8 bytes of the longest string among a payload's members; null if there is none."""
+    strings = F.filter(F.map_values(tagged_members(value)), lambda text: _initial(text) == TAG)
+    return F.array_max(F.transform(strings, lambda text: F.octet_length(text) - len(TAG)))
+
+
 def json_type(tagged_value: Column) -> Column:
     """Name of the JSON type of a value, from its tagged text."""
     name = translated(_initial(tagged_value), _TYPE_BY_INITIAL)

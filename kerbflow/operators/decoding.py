@@ -44,17 +44,18 @@ def diagnose(messages: DataFrame, columns: Sequence[str] | None = None, feeds: S
     """Every message with `feed`, its decoded `columns` and what decoding passes over in silence.
 
     `feed` is null for a message of another topic. `is_object` says whether the payload is a JSON object,
-    and `has_misfit` whether any field of the feed holds a value that doesn't fit its type.
+    and `has_misfit` whether any field of the feed holds a value that doesn't fit its type. All fields are
+    parsed, so the diagnosis is the same whichever `columns` are asked for.
     """
     schema = combined_schema(feeds)
     wanted = _narrow(schema, columns)
     checked = [field for field in schema if isinstance(field.dataType, NumericType | TimestampType)]
     misfits = any_of(_is_declared(field, feeds) & _is_refused(field) for field in checked)
-    return _parse(messages, [field for field in schema if field in wanted or field in checked]).select(
+    return _parse(messages, schema.fields).select(
         *messages.columns,
         _feed_name(feeds),
         *(_declared(field, feeds) for field in wanted),
-        (F.isnotnull("_record") & F.col("_recheck")[FAULT].isNull()).alias("is_object"),
+        F.isnotnull("_record").alias("is_object"),
         misfits.alias("has_misfit"),
     )
 
@@ -74,6 +75,8 @@ def _parse(messages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     # Of a repeated name Spark keeps the last value that fits, not the last one. The few payloads with
     # a fault are therefore read again, to see what their numeric fields really end on.
     parsed = parsed.withColumn("_recheck", F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), numbers)))
+    # Spark also keeps the other fields if the syntax breaks inside one that it was asked for.
+    parsed = parsed.withColumn("_record", F.when(F.col("_recheck")[FAULT].isNull(), record))
     for name in times:
         parsed = parsed.withColumn(f"_{name}", evaluate_once(parse_time(record[name])))
     return parsed

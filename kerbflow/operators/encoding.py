@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, GPS, Feed
-from kerbflow.functions.payload import array_location_member, text_location_member, to_payload
+from kerbflow.functions.payload import array_location_member, parse_json, text_location_member, to_payload
 
 
 def encode(records: DataFrame, feed: Feed) -> DataFrame:
@@ -39,7 +39,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     """Messages as a consumer sees them: their text, sender, time as written and number of fields."""
     text = F.col("value").cast("string")
     members = F.col("members")
-    return messages.withColumn("members", F.from_json(text, "map<string,string>")).select(
+    return messages.withColumn("members", parse_json(text, "map<string,string>")).select(
         "topic",
         "key",
         text.alias("value"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, TimestampType
 from kerbflow.feeds import FEEDS, REQUIRED_COLUMNS, Feed, combined_schema
 from kerbflow.functions.clock import SECOND, micros, micros_between, utc_date
 from kerbflow.functions.expressions import all_null, evaluate_once, present, translated
-from kerbflow.functions.payload import parse_time, whole_members
+from kerbflow.functions.payload import parse_json, parse_time, whole_members
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.operators.lookups import look_up
 from kerbflow.operators.percentiles import exact_percentiles
@@ -38,7 +38,7 @@ def salvage(rejected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """
     topic_feed = translated(F.lower(F.trim("topic")), {feed.topic.lower(): feed.name for feed in feeds})
     text = F.col("value").cast("string")
-    elements = F.when(text.rlike(r"\A\s*\["), F.from_json(text, "array<string>")).otherwise(F.array(text))
+    elements = F.when(text.rlike(r"\A\s*\["), parse_json(text, "array<string>")).otherwise(F.array(text))
     schema = combined_schema(feeds)
     kept = rejected.drop("key", "value", *schema.names).columns
     typed = [_as_type(F.col("sent")[index], field) for index, field in enumerate(schema)]
@@ -113,7 +113,7 @@ def correct_clocks(records: DataFrame) -> DataFrame:
 
 
 def salvage_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records rescued from messages that validation rejects: wrapped, cut off, misspelt or misrouted ones."""
+    """Records rescued from messages that validation rejects: wrapped, cut-off, misspelt or mistyped ones."""
     rejected = with_verdict(read_messages(spark, data_dir), columns=()).where(F.col("verdict") != "ok")
     return save(salvage(rejected), new_folder(spark, "salvaged"))
 

@@ -1,6 +1,7 @@
 """Decoding and encoding of payloads. The broken payloads are made up for these tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -55,6 +56,27 @@ def test_each_payload_decodes_to_one_record(spark):
     assert_same_rows(decode(messages, WEATHER, keep=["case"]), expected)
 
 
+@pytest.mark.parametrize("columns", [None, ["id"], ["id", "location"], ["id", "speed"]])
+def test_a_mutated_payload_has_an_id_exactly_if_it_is_still_json(spark, columns):
+    draw, sound = random.Random(3), '"location":[15.5,107.8],"speed":3,"make":{"a":[true,null]},"model":"m\\n"'
+    bodies = ['"location":[15.5,None],"speed":3', '"location":[15.5,abc]', '"speed":[1,None],"year":1']
+    for _ in range(1500):
+        start = draw.randrange(len(sound))
+        bodies.append(sound[:start] + draw.choice([*'[]{,:"\\ .-e0x', ""]) + sound[start + draw.randrange(3) :])
+    payloads = [f'{{"id":"a",{body}}}' for body in bodies]
+
+    def id_by_json(payload):
+        try:
+            return json.JSONDecoder().raw_decode(payload)[0]["id"]
+        except ValueError:
+            return None
+
+    rows = [(payload, VEHICLE.topic, payload.encode()) for payload in payloads]
+    decoded = decode(spark.createDataFrame(rows, "text string, topic string, value binary"), VEHICLE, columns, ["text"])
+    assert_same_rows(decoded.select("text", "id"), [(payload, id_by_json(payload)) for payload in payloads])
+    assert decoded.where("id IS NULL").drop("text").dropna(how="all").isEmpty()
+
+
 def test_a_record_in_the_wrong_topic_keeps_only_that_feeds_fields(spark):
     payload = b'{"id":"a","speed":3,"make":"Orvo"}'
     messages = spark.createDataFrame([(GPS.topic, payload), ("GPS_DATA", payload)], "topic string, value binary")
