@@ -1,5 +1,6 @@
 """The checkpointed output of one streaming query."""
 
+import json
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.session import default_settings, is_local
 from kerbflow.storage.files import Folder
+from kerbflow.storage.scratch import temporary_tables
 from kerbflow.storage.versioned import VersionedTable
 
 # Keyword arguments of `DataStreamWriter.trigger`; None runs micro-batches back to back.
@@ -61,6 +63,10 @@ class StreamOutput:
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{self.name}"
 
+    def query_id(self) -> str:
+        """What tells this checkpoint from all others, once the query has started."""
+        return json.loads(Folder(self.spark, self.checkpoint).read_text("metadata"))["id"]
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append a stream as Parquet, each batch exactly once."""
         folder = Folder(self.spark, self.path)
@@ -85,7 +91,8 @@ class StreamOutput:
     ) -> StreamingQuery:
         """Keep `table()` current. `apply_batch` must end by committing to it with the batch id.
 
-        A batch that is replayed after a restart is skipped if that commit was made.
+        A batch that is replayed after a restart is skipped if that commit was made. Scratch tables last only
+        as long as their batch.
         """
         table = self.table()
         self._check_pairing(has_output=table.has_batch(0))
@@ -94,7 +101,8 @@ class StreamOutput:
             if table.has_batch(batch_id):
                 drain(batch)
             else:
-                apply_batch(batch, batch_id)
+                with temporary_tables(self.spark):
+                    apply_batch(batch, batch_id)
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_once))
 

@@ -9,7 +9,8 @@ class Folder:
     """A folder named by a Hadoop URI (`s3a://`, `hdfs://`, `file:`). Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._root = self._path_class(path)
         self._filesystem = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -39,18 +40,44 @@ class Folder:
         finally:
             stream.close()
 
+    def count(self, name: str) -> int:
+        """How many names lie directly inside a folder."""
+        return len(self._filesystem.listStatus(self._resolve(name))) if self.exists(name) else 0
+
+    def describe(self, name: str) -> tuple[str, int]:
+        """A file's full URI and its size in bytes."""
+        status = self._filesystem.getFileStatus(self._resolve(name))
+        return status.getPath().toUri().toString(), status.getLen()
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Refuses to replace an existing one."""
-        target = self._resolve(name)
-        draft = self._path_class(target.getParent(), f"_draft-{uuid4().hex}")
+        self._rename(self._draft(name, text), self._resolve(name))
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a file new contents in one step, or create it."""
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._filesystem.getUri(), self._filesystem.getConf())
+        context.rename(self._draft(name, text), self._resolve(name), overwrite)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Put a finished file in its place. Refuses to replace an existing one."""
+        self._filesystem.mkdirs(self._resolve(new_name).getParent())
+        self._rename(self._resolve(name), self._resolve(new_name))
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for scratch folders that this run made."""
+        self._filesystem.delete(self._root, True)
+
+    def _draft(self, name: str, text: str):
+        draft = self._path_class(self._resolve(name).getParent(), f"_draft-{uuid4().hex}")
         stream = self._filesystem.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._filesystem.exists(target) or not self._filesystem.rename(draft, target):
-            raise FileExistsError(target.toString())
+        return draft
 
-    def remove(self) -> None:
-        """Delete the folder with all it holds. Only for scratch folders that this run made."""
-        self._filesystem.delete(self._root, True)
+    def _rename(self, source, target) -> None:
+        if self._filesystem.exists(target) or not self._filesystem.rename(source, target):
+            raise FileExistsError(target.toString())

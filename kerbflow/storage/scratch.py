@@ -1,7 +1,7 @@
 """Scratch space on shared storage, where intermediate results outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -14,6 +14,7 @@ from kerbflow.sizing import fits_broadcast
 from kerbflow.storage.files import Folder
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_THIS_RUN = f"run-{uuid4().hex[:12]}-"
 
 _temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
@@ -31,7 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_THIS_RUN}{purpose}-{uuid4().hex}"
+
+
+def discard(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove what this run wrote in a `new_folder`. The library removes nothing else, so other paths are refused."""
+    for path in paths:
+        if not path.startswith(f"{shared_folder(spark)}/{_THIS_RUN}") or "/.." in path:
+            raise PermissionError(f"{path} was not made by this run")
+        Folder(spark, path).remove()
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -65,8 +74,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_tables.reset(outer)
-        for path in made:
-            Folder(spark, path).remove()
+        discard(spark, made)
 
 
 def leaves_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -82,17 +82,22 @@ class VersionedTable:
     def read_or_empty(self, schema: StructType) -> DataFrame:
         return self.read() if self.exists() else self._scan([], schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Now and then recent loads are rewritten with them, so an endless stream leaves few folders."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, superseding: str | None = None) -> None:
+        """Add rows, in place of any that the partition `superseding` held.
+
+        Now and then recent loads are rewritten with them, so an endless stream leaves few folders.
+        """
         base, generation, merged = self._latest(), 0, []
+        superseded = superseding and f"{self.partition_column}={superseding}"
+        folders = [folder for folder in base.folders if _partition_of(folder) != superseded]
         while generation < _LAST_GENERATION:
-            peers = [folder for folder in base.folders if folder.startswith(_load_prefix(generation))]
+            peers = [folder for folder in folders if folder.startswith(_load_prefix(generation))]
             if len(set(map(_load_of, peers))) + 1 < LOADS_PER_MERGE:
                 break
             generation, merged = generation + 1, merged + peers
         if merged:
             rows = rows.unionByName(self._scan(merged, rows.schema))
-        kept = [folder for folder in base.folders if folder not in merged]
+        kept = [folder for folder in folders if folder not in merged]
         self._commit(base, rows.schema, kept + self._write(rows, generation), batch_id)
 
     def replace(
@@ -126,10 +131,14 @@ class VersionedTable:
             kept = [folder for folder in base.folders if folder not in touched]
             self._commit(base, schema, kept + self._write(change(self._scan(touched, schema))), None)
 
+    def loads(self) -> list[str]:
+        """The names of the loads that the latest version reads from."""
+        return sorted(set(map(_load_of, self._latest().folders)))
+
     def unused_folders(self) -> list[str]:
         """Loads and parts of loads that the latest version doesn't read: superseded, failed or being written."""
         in_use = set(self._latest().folders)
-        live_loads = set(map(_load_of, in_use))
+        live_loads = set(self.loads())
         loads = {name for name in self._folder.children() if name.startswith("load=")}
         parts = {f"{load}/{name}" for load in live_loads for name in self._folder.children(load) if "=" in name}
         return [f"{self.path}/{name}" for name in sorted((loads - live_loads) | (parts - in_use))]
