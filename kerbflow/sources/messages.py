@@ -4,8 +4,10 @@ A `paced` source works a backlog off in batches sized to the cluster, so that a
 Those batches are not in broker order across partitions or files, so jobs that depend on it need an unpaced one.
 """
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +15,23 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.sizing import shuffle_partitions, task_rows
-from kerbflow.sources.tables import MESSAGE_SCHEMA, stream_table, table_path
+from kerbflow.sources.tables import BROKER_ORDER, MESSAGE_SCHEMA, stream_table, table_path
+
+# Topics by name, or all whose whole name matches a pattern.
+Topics = Sequence[str] | re.Pattern
+
+ANY_TOPIC = re.compile("(?s:.*)")
 
 
 class MessageSource(Protocol):
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        """Messages of the topics (all by default) from the earliest, unless a checkpoint says otherwise."""
+    def stream(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
+        """Messages of the topics from the earliest, unless a checkpoint says otherwise."""
 
 
-def _only(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
-    return messages if topics is None else messages.where(F.col("topic").isin(*topics))
+def _only(messages: DataFrame, topics: Topics) -> DataFrame:
+    if not isinstance(topics, re.Pattern):
+        return messages.where(F.col("topic").isin(*topics))
+    return messages if topics is ANY_TOPIC else messages.where(F.col("topic").rlike(rf"\A(?:{topics.pattern})\z"))
 
 
 def with_standard_topics(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -32,6 +41,12 @@ def with_standard_topics(messages: DataFrame, feeds: Sequence[Feed]) -> DataFram
     return messages.replace(moved, subset=["topic"]) if moved else messages
 
 
+def positioned(messages: DataFrame) -> DataFrame:
+    """The same messages for a job that goes by their broker position and time, failing on any that has none."""
+    complaint = F.raise_error(F.lit("live jobs need partition_no, offset_no and broker_time, which this log lacks"))
+    return messages.withColumns({name: F.coalesce(name, complaint) for name in BROKER_ORDER})
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rename and cast the columns of Spark's Kafka connector to those of MESSAGE_SCHEMA."""
     return rows.select(
@@ -55,17 +70,24 @@ class KafkaSource:
     options: Mapping[str, str] = field(default_factory=dict)
     paced: bool = False
 
-    def reader_options(self, topics: Sequence[str] | None = None) -> dict[str, str]:
-        subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
+    def reader_options(self, topics: Topics = ANY_TOPIC) -> dict[str, str]:
+        by_pattern = isinstance(topics, re.Pattern)
+        subscription = {"subscribePattern": topics.pattern} if by_pattern else {"subscribe": ",".join(topics)}
         return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def since(self, start: datetime) -> "KafkaSource":
+        """The same cluster, with each partition read from its first message at or after `start`."""
+        milliseconds = int(start.timestamp() * 1000)
+        bound = {"startingTimestamp": str(milliseconds), "startingOffsetsByTimestampStrategy": "latest"}
+        return replace(self, options={**self.options, **bound})
+
+    def stream(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
         reader = spark.readStream.options(maxRecordsPerPartition=task_rows(spark))
         if self.paced:
             reader = reader.options(maxOffsetsPerTrigger=task_rows(spark) * shuffle_partitions(spark))
         return from_kafka_rows(reader.format("kafka").options(**self.reader_options(topics)).load())
 
-    def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
         """All retained messages, as a batch."""
         reader = spark.read.options(maxRecordsPerPartition=task_rows(spark))
         return from_kafka_rows(reader.format("kafka").options(**self.reader_options(topics)).load())
@@ -82,10 +104,10 @@ class LogSource:
     options: Mapping[str, str] = field(default_factory=dict)
     paced: bool = False
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
         return _only(stream_table(spark, self.path, MESSAGE_SCHEMA, self.paced, **self.options), topics)
 
-    def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
         """All stored messages, as a batch."""
         return _only(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
@@ -96,7 +118,7 @@ class StreamSource:
 
     messages: DataFrame
 
-    def stream(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, topics: Topics = ANY_TOPIC) -> DataFrame:
         return _only(self.messages, topics)
 
 

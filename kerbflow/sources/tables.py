@@ -24,6 +24,7 @@ TICK_SCHEMA = (
 GEOFENCE_SCHEMA = (
     "fence_id bigint, name string, kind string, speed_limit double, ring array<struct<lat:double,lon:double>>"
 )
+ERASURE_SCHEMA = "request_id bigint, device_id string, requested_at timestamp"
 
 # What identifies a message.
 MESSAGE_POSITION = ("topic", "partition_no", "offset_no")
@@ -58,6 +59,11 @@ def read_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(GEOFENCE_SCHEMA).parquet(table_path(data_dir, "geofences"))
 
 
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose owners asked for their records to be erased, as the owners typed them."""
+    return spark.read.schema(ERASURE_SCHEMA).parquet(table_path(data_dir, "erasure_requests"))
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, paced: bool = False, **options: str
 ) -> DataFrame:

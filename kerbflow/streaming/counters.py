@@ -3,64 +3,97 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.feeds import Feed
 from kerbflow.functions.expressions import all_null
+from kerbflow.sinks.outputs import StreamOutput
 from kerbflow.storage.files import Folder
+from kerbflow.storage.manifests import LandedFiles
 
 COUNTERS = ("messages", "payload_bytes", "undecoded", "without_time")
 
 _OBSERVATION = "delivery"
+_BATCHES_PER_FILE = 1000
 _ENTRY_SCHEMA = ", ".join(["feed string", *(f"{name} bigint" for name in ("batch_id", *COUNTERS, "latest_micros"))])
 
 _log = logging.getLogger(__name__)
 
 
 def with_counters(records: DataFrame, feed: Feed) -> DataFrame:
-    """Make each batch of decoded records, which still have their `value`, report counters in its progress."""
-    return records.observe(
-        _OBSERVATION,
-        F.count("*").alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("payload_bytes"),
-        F.count_if(all_null(*feed.columns)).alias("undecoded"),
-        F.count_if(F.isnull("timestamp")).alias("without_time"),
-        F.max(F.unix_micros("timestamp")).alias("latest_micros"),
-    )
+    """Make each batch of decoded records, which still have their `value`, report counters in its progress.
+
+    The records gain `payload_bytes`, so that counters can also be taken from the landed files.
+    """
+    sized = records.withColumn("payload_bytes", F.octet_length("value"))
+    return sized.observe(_OBSERVATION, *_counters(feed))
+
+
+def read_counters(spark: SparkSession, root: str) -> DataFrame:
+    """All entries: `feed`, `batch_id`, the COUNTERS and `latest_time`, the batch's greatest event time."""
+    path = _counter_folder(root)
+    entries = spark.read.schema(_ENTRY_SCHEMA).json([path] if Folder(spark, path).exists() else [])
+    return entries.withColumn("latest_time", F.timestamp_micros("latest_micros")).drop("latest_micros")
 
 
 class CounterLog:
-    """Keeps reported counters under `<root>/counters`, one entry per feed and batch, across restarts.
+    """Keeps a feed's counters under `<root>/counters`, an entry per batch and a file per thousand, across restarts.
 
-    Counters are reported after their batch is committed, so a process that is killed in between lands
-    the batch without an entry.
+    Counters are reported after their batch is committed. Batches whose report was lost, as by a kill in
+    between, are counted from their files and share the entry of the last of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._path = f"{root.rstrip('/')}/counters"
-        self._folder = Folder(spark, self._path)
-        self._recorded: dict[str, int] = {}
+    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+        self._feed = feed
+        self._folder = Folder(spark, _counter_folder(root))
+        self._landed = LandedFiles(spark, StreamOutput(spark, root, feed.topic).path)
+        own_files = [name for name in self._folder.children() if name.rpartition("-")[0] == feed.name]
+        entries = [json.loads(line) for name in own_files[-1:] for line in self._folder.read_text(name).splitlines()]
+        self._recorded = entries[-1]["batch_id"] if entries else -1
+        self._make_up(self._landed.last_batch())
 
-    def record(self, feed: str, query: StreamingQuery) -> None:
+    def record(self, query: StreamingQuery) -> None:
         """Log and store the counters of the batches that the query finished since the last call."""
-        recorded, latest = self._recorded.get(feed, -1), query.lastProgress
-        if latest is None or latest.batchId <= recorded:
+        latest = query.lastProgress
+        if latest is None or latest.batchId <= self._recorded:
             return
         for progress in query.recentProgress:
             counters = progress.observedMetrics.get(_OBSERVATION)
-            if counters is None or progress.batchId <= recorded:
-                continue
-            entry = json.dumps({"feed": feed, "batch_id": progress.batchId, **counters.asDict()})
-            name = f"{feed}-{progress.batchId:010d}.json"
-            if not self._folder.exists(name):
-                self._folder.create_text(name, entry)
-            _log.info("landed %s", entry)
-            self._recorded[feed] = progress.batchId
-
-    def read(self) -> DataFrame:
-        """All entries: `feed`, `batch_id`, the COUNTERS and `latest_time`, the batch's greatest event time."""
-        entries = self._spark.read.schema(_ENTRY_SCHEMA).json([self._path] if self._folder.exists() else [])
-        return entries.withColumn("latest_time", F.timestamp_micros("latest_micros")).drop("latest_micros")
+            if counters is not None and progress.batchId > self._recorded:
+                self._make_up(progress.batchId - 1)
+                self._store(progress.batchId, counters.asDict())
+
+    def _make_up(self, batch_id: int) -> None:
+        if batch_id <= self._recorded:
+            return
+        if uncounted := self._landed.names(batch_id) - self._landed.names(self._recorded):
+            records = self._landed.read(uncounted)
+            if "payload_bytes" not in records.columns:
+                records = records.withColumn("payload_bytes", F.lit(0))
+            self._store(batch_id, records.agg(*_counters(self._feed)).first().asDict())
+
+    def _store(self, batch_id: int, counters: dict) -> None:
+        entry = json.dumps({"feed": self._feed.name, "batch_id": batch_id, **counters})
+        name = f"{self._feed.name}-{batch_id // _BATCHES_PER_FILE:010d}.json"
+        if self._folder.exists(name):
+            self._folder.update_text(name, f"{self._folder.read_text(name)}\n{entry}")
+        else:
+            self._folder.create_text(name, entry)
+        self._recorded = batch_id
+        _log.info("landed %s", entry)
+
+
+def _counter_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/counters"
+
+
+def _counters(feed: Feed) -> list[Column]:
+    return [
+        F.count("*").alias("messages"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("payload_bytes"),
+        F.count_if(all_null(*feed.columns)).alias("undecoded"),
+        F.count_if(F.isnull("timestamp")).alias("without_time"),
+        F.max(F.unix_micros("timestamp")).alias("latest_micros"),
+    ]

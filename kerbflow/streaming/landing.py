@@ -19,7 +19,7 @@ from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput, Trigger
 from kerbflow.sources.messages import MessageSource, archived_log
 from kerbflow.sources.tables import stack_feeds
 from kerbflow.storage.scratch import new_folder
-from kerbflow.streaming.counters import COUNTERS, CounterLog, with_counters
+from kerbflow.streaming.counters import COUNTERS, CounterLog, read_counters, with_counters
 from kerbflow.streaming.supervisor import supervise
 
 WATERMARK_DELAY = timedelta(minutes=2)
@@ -67,7 +67,8 @@ def land(
         records = read_feed(spark, source, feed, watermark, counters).withColumns(dict(stamp or {}))
         return StreamOutput(spark, root, feed.topic, trigger).append(records)
 
-    watch = CounterLog(spark, root).record if counters else None
+    logs = {feed.name: CounterLog(spark, root, feed) for feed in feeds if counters}
+    watch = (lambda name, query: logs[name].record(query)) if counters else None
     supervise({feed.name: partial(start, feed) for feed in feeds}, watch)
 
 
@@ -82,7 +83,7 @@ def delivery_totals(
     """Per feed, the counters of all batches landed under `root` and the watermark that they lead to."""
     names = spark.range(1).select(F.explode(F.lit([feed.name for feed in feeds])).alias("feed"))
     return (
-        names.join(CounterLog(spark, root).read(), "feed", "left")
+        names.join(read_counters(spark, root), "feed", "left")
         .groupBy("feed")
         .agg(
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS),

@@ -1,5 +1,6 @@
 """Landing with validation: good records go to their feed, all other messages to a quarantine."""
 
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -11,7 +12,7 @@ from kerbflow.feeds import FEEDS, REQUIRED_COLUMNS, Feed
 from kerbflow.functions.expressions import present
 from kerbflow.operators.decoding import diagnose
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput, Trigger
-from kerbflow.sources.messages import MessageSource, archived_log
+from kerbflow.sources.messages import ANY_TOPIC, MessageSource, archived_log
 from kerbflow.storage.scratch import new_folder
 from kerbflow.streaming.supervisor import supervise
 
@@ -41,21 +42,30 @@ def with_verdict(
 
 
 def land_validated(
-    spark: SparkSession, source: MessageSource, root: str, feeds: Sequence[Feed] = FEEDS, trigger: Trigger = None
+    spark: SparkSession,
+    source: MessageSource,
+    root: str,
+    feeds: Sequence[Feed] = FEEDS,
+    trigger: Trigger = None,
+    strays: re.Pattern | None = None,
 ) -> None:
     """Like `land`, but only good records reach the feed folders, where they keep their broker position.
 
-    Every other message of the source goes unchanged, with its verdict, to `<root>/data/quarantine`,
-    from where a `LogSource` can replay it. Verdicts depend on the message alone, so the outputs divide
-    the messages exactly although each has a checkpoint of its own.
+    The feeds' other messages go unchanged, with their verdict, to `<root>/data/quarantine`, from where a
+    `LogSource` can replay them. So do those of topics that spell a feed's in another case or match `strays`,
+    unless they belong to a feed that isn't being landed. Verdicts depend on the message alone, so the outputs
+    divide the messages exactly although each has a checkpoint of its own.
     """
+    own = [feed.topic for feed in feeds]
+    watched = rf"(?i:\s*(?:{'|'.join(map(re.escape, own))})\s*)" + (f"|{strays.pattern}" if strays else "")
+    left_alone = [feed.topic for feed in FEEDS if feed.topic not in own]
 
     def start_feed(feed: Feed) -> StreamingQuery:
         good = with_verdict(source.stream(spark, [feed.topic]), [feed], feed.columns).where(F.col("verdict") == "ok")
         return StreamOutput(spark, root, feed.topic, trigger).append(good.select(*feed.columns, *_POSITION))
 
     def start_quarantine() -> StreamingQuery:
-        messages = source.stream(spark)
+        messages = source.stream(spark, re.compile(watched)).where(~F.col("topic").isin(left_alone))
         bad = with_verdict(messages, feeds).where(F.col("verdict") != "ok")
         return StreamOutput(spark, root, QUARANTINE, trigger).append(bad.select(*messages.columns, "verdict", "id"))
 
@@ -76,5 +86,5 @@ def read_verdicts(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS)
 def land_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land good records and quarantine the rest; one row per message, with its verdict."""
     root = new_folder(spark, "validated-landing")
-    land_validated(spark, archived_log(data_dir), root, trigger=AVAILABLE_NOW)
+    land_validated(spark, archived_log(data_dir), root, trigger=AVAILABLE_NOW, strays=ANY_TOPIC)
     return read_verdicts(spark, root)

@@ -1,5 +1,6 @@
 """The ingest job: watermark, restarts, supervision, counters and quarantine. Payloads are made up."""
 
+import re
 from functools import partial
 from pathlib import Path
 from shutil import copytree
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.feeds import FEEDS, GPS, VEHICLE, Feed
+from kerbflow.feeds import FEEDS, GPS, TRAFFIC, VEHICLE, Feed
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput
 from kerbflow.sources import tables
 from kerbflow.sources.messages import LogSource, StreamSource
+from kerbflow.streaming.counters import CounterLog
 from kerbflow.streaming.landing import delivery_totals, land, read_feed, read_landed
 from kerbflow.streaming.quarantine import land_validated, read_verdicts
 from kerbflow.streaming.supervisor import FeedFailed, supervise
@@ -144,9 +146,38 @@ def test_the_quarantine_keeps_raw_bytes_and_a_restart_doubles_nothing(spark, bro
     broker.send(VEHICLE.topic, good, b"\x00\xff")
     land_validated(spark, broker.source, root, [VEHICLE], AVAILABLE_NOW)
     broker.send("stray", good)
-    land_validated(spark, broker.source, root, [VEHICLE], AVAILABLE_NOW)
+    land_validated(spark, broker.source, root, [VEHICLE], AVAILABLE_NOW, strays=re.compile("str.*"))
 
     verdicts = read_verdicts(spark, root, [VEHICLE]).select("offset_no", "verdict", "id")
     assert_same_rows(verdicts, [(0, "ok", "a"), (1, "not_object", None), (2, "unknown_topic", None)])
     replayed = LogSource(f"{root}/data/quarantine").read(spark, [VEHICLE.topic])
     assert rows_of(replayed.select("value")) == [(b"\x00\xff",)]
+
+
+def test_the_quarantine_leaves_other_feeds_and_foreign_topics_alone(spark, broker, root):
+    for topic in (GPS.topic, "billing", "VEHICLE_DATA", "door_data"):
+        broker.send(topic, b"{}")
+    land_validated(spark, broker.source, root, [VEHICLE], AVAILABLE_NOW, strays=re.compile(".*_data"))
+    assert_same_rows(read_verdicts(spark, root, [VEHICLE]).select("topic"), [("VEHICLE_DATA",), ("door_data",)])
+
+
+def test_a_huge_snapshot_lands_whole_and_every_message_in_one_place(spark, broker, root):
+    good = {"id": "a", "device_id": "d", "timestamp": at()}
+    broker.send(TRAFFIC.topic, {"snapshot": "x" * 25_000_000} | good, b'{"id":"b","location":[15.5,None]}', good)
+    land_validated(spark, broker.source, root, [TRAFFIC], AVAILABLE_NOW)
+    verdicts = read_verdicts(spark, root, [TRAFFIC]).select("offset_no", "verdict", "id")
+    assert_same_rows(verdicts, [(0, "ok", "a"), (1, "not_object", None), (2, "ok", "a")])
+    assert_same_rows(read_landed(spark, root, TRAFFIC).select(F.length("snapshot")), [(25_000_000,), (None,)])
+
+
+def test_counters_lost_between_commit_and_report_are_made_up(spark, broker, root, monkeypatch):
+    broker.send(VEHICLE.topic, b"{}")
+    catch_up(spark, broker.source, root, [VEHICLE], counters=True)
+    broker.send(VEHICLE.topic, b'{"id":"a"}', None)
+    with monkeypatch.context() as killed:
+        killed.setattr(CounterLog, "record", lambda *_: None)
+        catch_up(spark, broker.source, root, [VEHICLE], counters=True)
+    catch_up(spark, broker.source, root, [VEHICLE], counters=True)
+
+    assert rows_of(delivery_totals(spark, root, [VEHICLE])) == [("vehicle", 3, 12, 2, 3, None)]
+    assert len(list(Path(root, "counters").glob("*.json"))) == 1
