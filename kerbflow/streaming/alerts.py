@@ -46,7 +46,7 @@ def start_overdue_alerts(
     """Append to the output's table each incident that the broker saw no resolution of within the deadline.
 
     The clock is the topic's broker time, which wrong device clocks can't move. The state store remembers
-    every incident's opening and first resolution, so each opens only once. Deadlines wait in a table that
+    each incident's number of openings and first resolution, so it opens only once. Deadlines wait in a table that
     holds only the incidents still undecided and is checked by every batch, so silence alerts too.
     """
     pending_table, alert_table = output.side_table("pending"), output.table()
@@ -67,32 +67,35 @@ def start_overdue_alerts(
         unresolved = waiting.join(resolutions, in_time, "left_anti")
         return unresolved.withColumn("overdue", F.coalesce(F.col("due_at") < now, F.lit(False)))
 
-    def apply_batch(changes: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if pending_table.has_batch(batch_id):
-            drain(changes)
+            drain(batch)
         else:
-            with cached(changes):
+            with cached(_incident_changes(batch)) as changes:
                 pending_table.replace(advance(changes), batch_id)
         alert_table.append(pending_table.read().where("overdue").drop("overdue"), batch_id)
 
-    return output.maintain(_incident_changes(messages), apply_batch, "update")
+    return output.maintain(_totals_and_openings(messages), apply_batch, "update")
 
 
-def _incident_changes(messages: DataFrame) -> DataFrame:
-    """Per incident that a batch mentions, what is known of it from all batches so far."""
+def _totals_and_openings(messages: DataFrame) -> DataFrame:
+    """What is known from all batches so far of each incident that a batch mentions, and the batch's own openings."""
     reports = decode(messages, EMERGENCY, ["incident_id", "device_id", "status", "type"], keep=BROKER_ORDER)
-    opening = F.when(opens_incident(), F.struct("batch_time", *BROKER_ORDER, "type", "device_id"))
-    incidents = (
-        reports.withColumn("batch_time", F.current_timestamp())
-        .groupBy("incident_id")
-        .agg(
-            F.min(opening).alias("opening"),
-            F.min(F.when(F.col("status") == "Resolved", F.col("broker_time"))).alias("resolved_at"),
-            F.max("broker_time").alias("heard_at"),
-            F.max("batch_time").alias("batch_time"),
-        )
+    totals = reports.groupBy("incident_id").agg(
+        F.count_if(opens_incident()).alias("openings_so_far"),
+        F.min(F.when(F.col("status") == "Resolved", F.col("broker_time"))).alias("resolved_at"),
+        F.max("broker_time").alias("heard_at"),
+    )
+    opening = F.struct(*BROKER_ORDER, "type", "device_id").alias("opening")
+    return totals.unionByName(reports.where(opens_incident()).select("incident_id", opening), allowMissingColumns=True)
+
+
+def _incident_changes(batch: DataFrame) -> DataFrame:
+    """One row per incident. It has `opened_now` if this batch holds all its openings."""
+    return batch.groupBy("incident_id").agg(
+        *(F.min(name).alias(name) for name in ("opening", "resolved_at", "heard_at")),
+        ((F.count("opening") > 0) & (F.count("opening") == F.max("openings_so_far"))).alias("opened_now"),
     )
-    return incidents.withColumn("opened_now", F.col("opening.batch_time") == F.col("batch_time"))
 
 
 def start_heavy_senders(

@@ -14,26 +14,35 @@ from kerbflow.streaming.replay import replay_in_order, scratch_output
 _ORDER_OF_RECEIPT = ["tick_id"]
 
 
-def start_arrival_cutoff(
-    ticks: DataFrame, output: StreamOutput, destination: Destination = DESTINATION
-) -> StreamingQuery:
-    """Append to the output's table the ticks received before their device's first arriving tick.
+def under_way(ticks: DataFrame, output: StreamOutput, destination: Destination) -> DataFrame:
+    """The ticks of a batch that were received before their device's first arriving tick, with `lat` and `lon`.
 
-    Order of receipt decides, because ticks that were passed on can't be called back. Arrived devices are
-    remembered in a table that each batch is joined with: keyed state would take all ticks of a shared
-    device id through one task, whereas a join is broadcast while small and salted beyond that.
+    Order of receipt decides, because ticks that were passed on can't be called back. Newly arrived devices are
+    appended to a side table of the output, so a batch without any writes nothing and a replayed one adds nothing.
+    Keyed state would take all ticks of a shared device id through one task, whereas a join with this table is
+    broadcast while small and salted beyond that.
     """
     arrived = output.side_table("arrived")
+    placed = with_position(ticks.where(F.isnotnull("device_id")))
+    arrivals = first_arrivals(placed, _ORDER_OF_RECEIPT, destination)
+    known = arrived.read_or_empty(arrivals.schema).withColumnsRenamed({"device_id": "known_id", "arrival": "known"})
+    is_known = (F.col("known_id") == F.col("device_id")) & (F.col("known") <= F.col("arrival"))
+    if not (news := arrivals.join(known, is_known, "left_anti")).isEmpty():
+        arrived.append(news)
+    earliest = arrived.read_or_empty(arrivals.schema).groupBy("device_id").agg(F.min("arrival").alias("arrival"))
+    return before_arrival(placed, earliest, _ORDER_OF_RECEIPT)
+
+
+def start_arrival_cutoff(
+    ticks: DataFrame, output: StreamOutput, destination: Destination = DESTINATION
+) -> StreamingQuery:
+    """Append to the output's table the ticks that are `under_way`."""
     passed = output.table()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not arrived.has_batch(batch_id):
-            new = first_arrivals(batch, _ORDER_OF_RECEIPT, destination)
-            known = arrived.read_or_empty(new.schema).unionByName(new)
-            arrived.replace(known.groupBy("device_id").agg(F.min("arrival").alias("arrival")), batch_id)
-        passed.append(before_arrival(batch, arrived.read(), _ORDER_OF_RECEIPT), batch_id)
+        passed.append(under_way(batch, output, destination), batch_id)
 
-    return output.maintain(with_position(ticks.where(F.isnotnull("device_id"))), apply_batch)
+    return output.maintain(ticks, apply_batch)
 
 
 def stream_arrival_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

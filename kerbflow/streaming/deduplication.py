@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.operators.decoding import decode_feeds
 from kerbflow.sinks.outputs import StreamOutput
-from kerbflow.sources.tables import BROKER_ORDER, MESSAGE_POSITION
+from kerbflow.sources.tables import BROKER_ORDER
 from kerbflow.streaming.replay import run_in_broker_order
 
 
@@ -17,27 +17,21 @@ def start_deduplication(messages: DataFrame, output: StreamOutput, feeds: Sequen
     """Append the first record of every id to the output's table, which is divided by `feed`.
 
     `dropDuplicates` would keep an arbitrary copy within a batch, and send all copies of an id to one task.
-    Instead the state store keeps, per id, only where its first message is, pre-aggregated before the
-    shuffle. A batch's records are then picked by that position, which is unique and so can't be skewed.
+    Instead the state store counts each id's copies, pre-aggregated before the shuffle. An id is new if its batch
+    holds all of them, so neither a clock nor a lagging partition can displace a copy that is already out.
     There is no watermark: ids are remembered for good, and a batch costs only its own size.
     """
-    ids = decode_feeds(messages, ["id"], ["topic", *BROKER_ORDER], feeds).where(F.isnotnull("id"))
-    # The batch's time leads, so a lagging partition can't displace a copy that is already out.
-    pointers = (
-        ids.withColumn("batch_time", F.current_timestamp())
-        .groupBy("id", "topic")
-        .agg(F.min(F.struct("batch_time", *BROKER_ORDER)).alias("first"))
-        .select("topic", "first.partition_no", "first.offset_no", F.lit(True).alias("is_pointer"))
-    )
-    candidates = messages.select(*MESSAGE_POSITION, "broker_time", "value", F.lit(False).alias("is_pointer"))
+    keyed = decode_feeds(messages, ["id"], ["topic", *BROKER_ORDER, "value"], feeds).where(F.isnotnull("id"))
+    totals = keyed.groupBy("id", "topic").agg(F.count("*").alias("copies_so_far"))
+    copies = keyed.select("id", "topic", F.struct(*BROKER_ORDER, "value").alias("message"))
     table = output.table("feed")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        pointed_at = F.max("is_pointer").over(Window.partitionBy(*reversed(MESSAGE_POSITION)))
-        kept = batch.withColumn("is_first", pointed_at & ~F.col("is_pointer")).where("is_first")
-        table.append(decode_feeds(kept, keep=BROKER_ORDER, feeds=feeds), batch_id)
+        is_new = (F.count("message") == F.max("copies_so_far")).alias("is_new")
+        firsts = batch.groupBy("id", "topic").agg(F.min("message").alias("first"), is_new).where("is_new")
+        table.append(decode_feeds(firsts.select("topic", "first.*"), keep=BROKER_ORDER, feeds=feeds), batch_id)
 
-    return output.maintain(pointers.unionByName(candidates, allowMissingColumns=True), apply_batch, "update")
+    return output.maintain(totals.unionByName(copies, allowMissingColumns=True), apply_batch, "update")
 
 
 def stream_deduplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,22 @@
 """Giving live emergency reports the weather that their device last measured."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.feeds import EMERGENCY, WEATHER
-from kerbflow.functions.clock import DAY, HOUR, shifted, time_slot
+from kerbflow.functions.clock import HOUR, shifted, time_slot
 from kerbflow.functions.domains import WEATHER_MAX_AGE, opens_incident
 from kerbflow.functions.expressions import present
 from kerbflow.operators.asof import with_latest
 from kerbflow.operators.decoding import decode
+from kerbflow.operators.lookups import look_up
 from kerbflow.sinks.outputs import StreamOutput
 from kerbflow.sources.tables import BROKER_ORDER
-from kerbflow.storage.scratch import cached
-from kerbflow.streaming.replay import run_on_archive
+from kerbflow.storage.scratch import cached, materialize
+from kerbflow.streaming.replay import run_in_broker_order
 
 _REPORT = ["partition_no", "offset_no", "incident_id", "device_id", "timestamp"]
 _MEASURES = ["weather_condition", "precipitation", "wind_speed"]
@@ -25,11 +25,12 @@ _PARTITIONS = 1024
 
 
 def start_incident_weather(messages: DataFrame, output: StreamOutput, period: timedelta = HOUR) -> StreamingQuery:
-    """Keep a table of active reports with their weather, corrected whenever weather comes late.
+    """Keep a table of active reports with their weather; read it with `read_incident_weather`.
 
-    A stream-stream join can't take a row back, and would drop what is behind its watermark. So both
-    sides are stored by `period` of event time, and a batch recomputes just the periods that its records
-    can affect. The period is fixed for the table's lifetime, and should be a little longer than a batch.
+    A stream-stream join can't take a row back when weather comes late, and would drop what is behind its
+    watermark. So both sides are stored by `period` of event time. A batch reads just the periods that its
+    records can affect, and appends a new `revision` of just the reports whose device and ten-minute span they
+    touch. The period is fixed for the table's lifetime, and should be a little longer than a batch.
     """
     weather_table, report_table = output.side_table("weather", "period"), output.table("period")
     home, last_affected = time_slot("timestamp", period), time_slot(shifted("timestamp", WEATHER_MAX_AGE), period)
@@ -51,13 +52,32 @@ def start_incident_weather(messages: DataFrame, output: StreamOutput, period: ti
                 weather_table.append(new_weather, batch_id)
             periods = new_reports.select("period").union(new_weather.select("period")).distinct()
             affected = F.col("period").isin([row.period for row in periods.collect()])
-            stored = report_table.read_or_empty(new_reports.schema).where(affected)
-            reports = stored.select(*new_reports.columns).unionByName(new_reports)
-            report_table.replace_partitions(_with_weather(reports, weather_table.read().where(affected)), batch_id)
+            stored = report_table.read_or_empty(new_reports.schema).where(affected).select(*new_reports.columns)
+            stale = _near(stored, new_weather, WEATHER_MAX_AGE).distinct()
+            reports = materialize(stale.unionByName(new_reports), "reports")
+            weather = _near(weather_table.read().where(affected), reports, -WEATHER_MAX_AGE)
+            report_table.append(_with_weather(reports, weather).withColumn("revision", F.lit(batch_id)), batch_id)
 
     return output.maintain(messages.where(F.col("topic").isin(EMERGENCY.topic, WEATHER.topic)), apply_batch)
 
 
+def read_incident_weather(output: StreamOutput) -> DataFrame:
+    """The latest revision of every report."""
+    weather = F.max_by(F.struct("weather_time", *_MEASURES), "revision").alias("weather")
+    return output.table().read().groupBy(*_REPORT).agg(weather).select(*_REPORT, "weather.*")
+
+
+def _near(rows: DataFrame, others: DataFrame, reach: timedelta) -> DataFrame:
+    """The rows in a ten-minute span that one of the `others` of their device lies in or reaches into."""
+
+    def span_of(time: Column | str) -> Column:
+        return time_slot(time, WEATHER_MAX_AGE)
+
+    spans = F.explode(F.array(span_of("timestamp"), span_of(shifted("timestamp", reach))))
+    touched = others.select("device_id", spans.alias("span")).distinct()
+    return look_up(rows.withColumn("span", span_of("timestamp")), touched, touched.columns, "left_semi").drop("span")
+
+
 def _with_weather(reports: DataFrame, weather: DataFrame) -> DataFrame:
     matched = with_latest(reports, weather, F.struct(*BROKER_ORDER, *_MEASURES), WEATHER_MAX_AGE, on_tie=F.max)
     measures = [f"observed.{name}" for name in _MEASURES]
@@ -66,5 +86,5 @@ def _with_weather(reports: DataFrame, weather: DataFrame) -> DataFrame:
 
 def stream_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active emergency report with the weather that its device last measured."""
-    job = partial(start_incident_weather, period=DAY)
-    return run_on_archive(spark, data_dir, job, "incident_weather").table().read().drop("period")
+    output = run_in_broker_order(spark, data_dir, [EMERGENCY, WEATHER], start_incident_weather, "incident_weather")
+    return read_incident_weather(output)

@@ -19,6 +19,7 @@ from kerbflow.operators.decoding import decode
 from kerbflow.operators.positions import located
 from kerbflow.operators.trips import TRIP_GAP
 from kerbflow.sinks.outputs import StreamOutput
+from kerbflow.sources.tables import BROKER_ORDER
 from kerbflow.streaming.landing import WATERMARK_DELAY
 from kerbflow.streaming.replay import run_in_broker_order
 
@@ -27,13 +28,14 @@ AIR_WINDOW = timedelta(minutes=30)
 AIR_WINDOW_STEP = timedelta(minutes=10)
 UNHEALTHY_AQI = 150
 READINGS_PER_ALERT = 2
+JOIN_SALTS = 4
 
 
 def on_time(messages: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
     """The feed's records that reached the broker no sooner than their time and within the watermark delay."""
     lag = micros_between("timestamp", "broker_time")
-    records = decode(messages, feed, ["timestamp", *columns], keep=["broker_time"])
-    return records.where((lag >= 0) & (lag < micros(WATERMARK_DELAY))).drop("broker_time")
+    records = decode(messages, feed, ["timestamp", *columns], keep=BROKER_ORDER)
+    return records.where((lag >= 0) & (lag < micros(WATERMARK_DELAY)))
 
 
 def _with_watermark(records: DataFrame) -> DataFrame:
@@ -85,11 +87,12 @@ def start_driving_sessions(messages: DataFrame, output: StreamOutput) -> Streami
     return output.append(sessions.drop("session_window"))
 
 
-def start_vehicle_gps_join(messages: DataFrame, output: StreamOutput) -> StreamingQuery:
+def start_vehicle_gps_join(messages: DataFrame, output: StreamOutput, salts: int = JOIN_SALTS) -> StreamingQuery:
     """Append a row for each vehicle record and GPS record of the same tick, whichever comes first.
 
     Event time is part of the join key. That spreads a hot device over all state partitions and lets the
-    watermark drop records that can no longer find a partner.
+    watermark drop records that can no longer find a partner. Copies of one tick multiply, so vehicle records
+    are also dealt by their offset over `salts`, which the checkpoint fixes, and GPS records go to each.
     """
 
     def side(feed: Feed, detail: str) -> DataFrame:
@@ -97,7 +100,9 @@ def start_vehicle_gps_join(messages: DataFrame, output: StreamOutput) -> Streami
         return _with_watermark(records.withColumnsRenamed({"id": f"{feed.name}_id", "speed": f"{feed.name}_speed"}))
 
     tick = ["device_id", "timestamp"]
-    pairs = side(VEHICLE, "location").join(side(GPS, "vehicle_type"), tick)
+    vehicles = side(VEHICLE, "location").withColumn("salt", F.pmod(F.hash("partition_no", "offset_no"), salts))
+    fixes = side(GPS, "vehicle_type").withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    pairs = vehicles.join(fixes, [*tick, "salt"])
     return output.append(
         pairs.select(*tick, "vehicle_id", "gps_id", "location", "vehicle_speed", "gps_speed", "vehicle_type")
     )

@@ -8,12 +8,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.definitions import sql_definition
 from kerbflow.feeds import EMERGENCY, GPS, VEHICLE, WEATHER
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
 from kerbflow.sources.tables import read_history, read_messages, read_ticks, table_path
-from kerbflow.streaming import alerts, arrivals, deduplication, enrichment, upserts, windows
+from kerbflow.streaming import alerts, arrivals, deduplication, enrichment, hazards, upserts, windows
 from kerbflow.streaming.replay import replay_in_order
 from tests.support import assert_same_rows, at, query, rows_of, run_sql
 
@@ -86,7 +87,8 @@ def test_small_batches_do_not_rewrite_a_large_table_each_time(broker, output, as
 
 def test_incident_weather_survives_disorder_and_replayed_batches(awkward, broker, output):
     run_shuffled(enrichment.start_incident_weather, awkward, broker, output)
-    assert_same_rows(output.table().read().drop("period"), defined_result(enrichment.stream_incident_weather, awkward))
+    expected = defined_result(enrichment.stream_incident_weather, awkward)
+    assert_same_rows(enrichment.read_incident_weather(output), expected)
 
 
 @pytest.mark.parametrize(
@@ -95,8 +97,9 @@ def test_incident_weather_survives_disorder_and_replayed_batches(awkward, broker
         (arrivals.start_arrival_cutoff, arrivals.stream_arrival_cutoff, read_ticks, "tick_id"),
         (deduplication.start_deduplication, deduplication.stream_deduplicate_records, read_messages, "broker_time"),
         (alerts.start_overdue_alerts, alerts.stream_overdue_incidents, read_messages, "broker_time"),
+        (hazards.start_hazard_warnings, hazards.stream_hazard_warnings, read_messages, "broker_time"),
     ],
-    ids=["arrivals", "deduplication", "overdue"],
+    ids=["arrivals", "deduplication", "overdue", "hazards"],
 )
 def test_ordered_jobs_survive_replayed_batches(spark, awkward, output, job, defined, read, order):
     replay_in_order(read(spark, awkward), order, crashing(job), output, batches=4)
@@ -108,21 +111,69 @@ def test_late_weather_corrects_a_report_of_the_next_day(broker, output):
     midnight = 12 * 60
     broker.send(EMERGENCY.topic, {"device_id": "d", "timestamp": at(midnight + 5), "status": "Active", "type": "Fire"})
     catch_up(enrichment.start_incident_weather, broker, output)
-    assert rows_of(output.table().read().select("weather_condition")) == [(None,)]
+    assert rows_of(enrichment.read_incident_weather(output).select("weather_condition")) == [(None,)]
 
     broker.send(WEATHER.topic, {"device_id": "d", "timestamp": at(midnight - 5), "weather_condition": "Rain"})
     catch_up(enrichment.start_incident_weather, broker, output)
-    assert rows_of(output.table().read().select("weather_condition")) == [("Rain",)]
+    assert rows_of(enrichment.read_incident_weather(output).select("weather_condition")) == [("Rain",)]
 
 
-def test_an_earlier_copy_from_a_lagging_partition_is_not_landed_again(broker, output):
+def test_one_weather_record_revises_only_the_reports_that_it_can_reach(broker, output):
+    reports = [("d", 5), ("d", 45), ("other", 5)]
+    active = {"status": "Active", "type": "Fire"}
+    broker.send(EMERGENCY.topic, *({"device_id": device, "timestamp": at(time)} | active for device, time in reports))
+    catch_up(enrichment.start_incident_weather, broker, output)
+    broker.send(WEATHER.topic, {"device_id": "d", "timestamp": at()})
+    catch_up(enrichment.start_incident_weather, broker, output)
+    assert rows_of(output.table().read().where("revision = 1").select("device_id", "timestamp")) == [("d", at(5))]
+
+
+def test_a_batch_without_new_arrivals_writes_none(spark, output):
+    def passed(*ticks):
+        batch = spark.createDataFrame(list(ticks), "tick_id long, device_id string, location array<double>")
+        return rows_of(arrivals.under_way(batch, output, arrivals.DESTINATION).select("tick_id"))
+
+    assert passed((1, "d", [1.0, 1.0]), (2, "d", [16.0, 108.0])) == [(1,)]
+    files = set(Path(output.checkpoint).rglob("*"))
+    assert passed((3, "d", [16.0, 108.0]), (4, "d", [1.0, 1.0]), (5, "other", [1.0, 1.0])) == [(5,)]
+    assert set(Path(output.checkpoint).rglob("*")) == files
+
+
+def test_a_warning_is_taken_back_by_a_late_resolution_and_old_records_are_forgotten(broker, output):
+    here = {"device_id": "d", "incident_id": "i", "location": [15.5, 107.8]}
+    broker.send(EMERGENCY.topic, here | {"timestamp": at(), "status": "Active", "type": "Fire"})
+    for minute in (1, 10):
+        broker.send(VEHICLE.topic, here | {"timestamp": at(minute)}, received=at(minute))
+    catch_up(hazards.start_hazard_warnings, broker, output)
+    assert_same_rows(output.table().read().select("timestamp", "stage"), [(at(1), "final"), (at(10), "provisional")])
+
+    broker.send(EMERGENCY.topic, here | {"timestamp": at(10), "status": "Resolved"}, received=at(11))
+    for minute in (60, 61):
+        broker.send(VEHICLE.topic, here | {"timestamp": at(minute)}, received=at(minute))
+        catch_up(hazards.start_hazard_warnings, broker, output)
+    assert rows_of(output.table().read().select("timestamp", "stage")) == [(at(1), "final")]
+    assert_same_rows(output.side_table("recent").read().select("timestamp"), [(at(60),), (at(61),)])
+
+
+def test_copies_of_one_tick_are_joined_in_several_tasks(broker, output):
+    for feed in (VEHICLE, GPS):
+        broker.send(feed.topic, *[{"device_id": "d", "timestamp": at()}] * 40)
+    catch_up(windows.start_vehicle_gps_join, broker, output)
+    per_task = [count for _, count in rows_of(output.read().groupBy("_metadata.file_name").count())]
+    assert max(per_task) < sum(per_task) == 1600
+
+
+def test_an_earlier_copy_from_a_lagging_partition_is_not_landed_again(broker, output, monkeypatch):
     for device, received in [("first seen", at(5)), ("lagging", at(0))]:
+        # The machine's clock, too, is behind after the restart.
+        monkeypatch.setattr(F, "current_timestamp", partial(F.lit, received))
         broker.send(GPS.topic, {"id": "a", "device_id": device}, received=received)
         catch_up(deduplication.start_deduplication, broker, output)
     assert rows_of(output.table().read().select("device_id")) == [("first seen",)]
 
 
-def test_a_silent_incident_alerts_once_just_after_its_deadline(broker, output):
+def test_a_silent_incident_alerts_once_just_after_its_deadline(broker, output, monkeypatch):
+    monkeypatch.delattr(F, "current_timestamp")
     report = {"incident_id": "i", "status": "Active", "type": "Fire"}
     steps = [(report, at(0), 0), (None, at(30), 0), (None, at(30, micros=1), 1), (report, at(99), 1)]
     for payload, received, alerts_so_far in steps:
@@ -150,7 +201,7 @@ def test_the_join_keeps_waiting_records_and_forgets_hopeless_ones(broker, output
     finished = catch_up(windows.start_vehicle_gps_join, broker, output)
 
     assert rows_of(output.read().select("vehicle_id", "gps_id")) == [("v", "g")]
-    assert finished.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert finished.lastProgress.stateOperators[0].numRowsTotal == 1 + windows.JOIN_SALTS
 
 
 def assert_heavy_senders(found, true_counts):
