@@ -5,9 +5,10 @@ import inspect
 import json
 import logging
 import os
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
-from datetime import date
+from dataclasses import astuple, replace
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.catalog import jobs
 from kerbflow.feeds import EMERGENCY, FEEDS, Feed, select_feeds
 from kerbflow.functions.geo import DESTINATION, Destination
-from kerbflow.plans.layout import backfill, compact, compacted_table, erase_devices
+from kerbflow.plans.erasure import erase_from_archive, erase_from_landing
+from kerbflow.plans.layout import backfill, compact, compacted_table
 from kerbflow.plans.repairs import salvage
 from kerbflow.session import build_session, side_by_side
 from kerbflow.sinks.outputs import AVAILABLE_NOW, CheckpointMismatch, StreamOutput, Trigger
-from kerbflow.sinks.topics import FolderTarget, KafkaTarget
-from kerbflow.sources.messages import KafkaSource, LogSource, with_standard_topics
+from kerbflow.sinks.topics import FolderTarget, KafkaTarget, SizeLimit
+from kerbflow.sources.messages import KafkaSource, LogSource, positioned, with_standard_topics
 from kerbflow.sources.tables import TICK_SCHEMA, read_geofences, read_history, stream_table
 from kerbflow.storage.scratch import materialize
-from kerbflow.streaming import alerts, deduplication, enrichment, upserts, windows
+from kerbflow.streaming import alerts, deduplication, enrichment, hazards, upserts, windows
 from kerbflow.streaming.landing import land, read_landed
 from kerbflow.streaming.publishing import publish, republish, start_fan_out
 from kerbflow.streaming.quarantine import QUARANTINE, land_validated
+from kerbflow.streaming.reconciliation import reconcile
+from kerbflow.streaming.sender import start_live_sender
 from kerbflow.streaming.supervisor import FeedFailed, supervise
 
 # Live jobs over the message stream, and the feeds that each one reads.
@@ -40,6 +44,7 @@ _LIVE_JOBS = {
     "incident_register": (upserts.start_incident_register, ["emergency"]),
     "incident_weather": (enrichment.start_incident_weather, ["emergency", "weather"]),
     "overdue_alerts": (alerts.start_overdue_alerts, ["emergency"]),
+    "hazard_warnings": (hazards.start_hazard_warnings, ["vehicle", "emergency"]),
     "speeding_alerts": (alerts.start_speeding_alerts, ["vehicle"]),
     "heavy_senders": (alerts.start_heavy_senders, None),
 }
@@ -57,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "live" and "speeding_alerts" in args.jobs and not args.tables:
         parser.error("speeding_alerts needs --tables, for the geofences")
+    if args.command == "erase" and not (args.root or args.landed):
+        parser.error("erase needs --root, --landed or both")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
@@ -72,7 +79,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land topics as typed Parquet folders, resuming from their checkpoints."""
     source = _source(args, paced=True)
     if args.validate:
-        land_validated(spark, source, args.root, _feeds(args), _trigger(args))
+        land_validated(spark, source, args.root, _feeds(args), _trigger(args), args.strays)
     else:
         land(spark, source, args.root, _feeds(args), trigger=_trigger(args), counters=args.counters)
 
@@ -88,7 +95,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
             start = partial(start, landed_reports=read_history(spark, args.tables, EMERGENCY))
         feeds = select_feeds(feed_names, _topics(args))
         messages = with_standard_topics(_source(args).stream(spark, [feed.topic for feed in feeds]), feeds)
-        return partial(start, messages, StreamOutput(spark, args.root, name, _trigger(args)))
+        return partial(start, positioned(messages), StreamOutput(spark, args.root, name, _trigger(args)))
 
     supervise({name: starter(name) for name in args.jobs})
 
@@ -99,12 +106,22 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(publish(ticks, _target(args), Destination(*args.destination), _feeds(args))))
 
 
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send ticks as they are added to a folder, up to each device's arrival, and print the totals per topic."""
+    ticks = stream_table(spark, args.ticks, TICK_SCHEMA, paced=True)
+    output = StreamOutput(spark, args.root, "deliveries", _trigger(args))
+    destination = Destination(*args.destination)
+    supervise({"ticks": partial(start_live_sender, ticks, output, _target(args), destination, _feeds(args))})
+    if output.table().exists():
+        totals = output.table().read().groupBy("topic").pivot("outcome", ["delivered", "refused"]).sum("records")
+        print(json.dumps([row.asDict() for row in totals.fillna(0).collect()]))
+
+
 def _fan_out(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send ticks as they are added to a folder, to Kafka or else to <root>/data/topics."""
+    """Split all ticks that are added to a folder into messages in <root>/data/topics, for `land` to read."""
     ticks = stream_table(spark, args.ticks, TICK_SCHEMA, paced=True)
     output = StreamOutput(spark, args.root, "topics", _trigger(args))
-    broker = KafkaTarget(args.kafka, dict(args.option)) if args.kafka else None
-    supervise({"ticks": partial(start_fan_out, ticks, output, _feeds(args), broker)})
+    supervise({"ticks": partial(start_fan_out, ticks, output, _feeds(args))})
 
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,22 +138,34 @@ def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of broker days in batch."""
-    feeds = _feeds(args)
-    messages = _source(args).read(spark, [feed.topic for feed in feeds])
-    backfill(messages, args.root, args.first_day, args.last_day or args.first_day, feeds)
+    source = _source(args)
+    if isinstance(source, KafkaSource):
+        source = source.since(datetime.combine(args.first_day, time.min, UTC))
+    days = args.first_day, args.last_day or args.first_day
+    side_by_side(spark, lambda feed: backfill(source.read(spark, [feed.topic]), args.root, *days, [feed]), _feeds(args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite landed feeds into few files per event date."""
+    """Rewrite landed feeds into few files per event date, and print the superseded folders for you to remove."""
     side_by_side(spark, lambda feed: compact(read_landed(spark, args.landed, feed), args.root, feed), _feeds(args))
+    for feed in _feeds(args):
+        _print_lines(compacted_table(spark, args.root, feed).unused_folders())
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take devices out of the compacted feeds, and print the folders that are left to be removed."""
-    devices = spark.read.text(args.devices).toDF("device_id").where("device_id <> ''")
-    tables = [compacted_table(spark, args.root, feed) for feed in _feeds(args)]
-    side_by_side(spark, partial(erase_devices, devices=devices), tables)
-    print("\n".join(folder for table in tables for folder in table.unused_folders()))
+    """Take devices out of compacted and landed feeds, and print the superseded files for you to remove."""
+    requests = spark.read.text(args.devices).toDF("device_id")
+    for feed in _feeds(args):
+        if args.root:
+            _print_lines(erase_from_archive(compacted_table(spark, args.root, feed), requests))
+        if args.landed:
+            _print_lines(erase_from_landing(args.landed, feed, requests))
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the records that were lost or landed too often, and print their number."""
+    messages = _source(args).read(spark, [feed.topic for feed in _feeds(args)])
+    print(reconcile(messages, args.landed, args.output, _feeds(args)).count())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,6 +177,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _print_lines(lines: Sequence[str]) -> None:
+    for line in lines:
+        print(line)
+
+
 def _topics(args: argparse.Namespace) -> dict[str, str]:
     return {feed.name: os.environ.get(f"{feed.name.upper()}_TOPIC", feed.topic) for feed in FEEDS} | dict(args.topic)
 
@@ -162,7 +196,8 @@ def _source(args: argparse.Namespace, paced: bool = False) -> KafkaSource | LogS
 
 
 def _target(args: argparse.Namespace) -> KafkaTarget | FolderTarget:
-    return FolderTarget(args.log) if args.log else KafkaTarget(args.kafka, dict(args.option))
+    target = FolderTarget(args.log) if args.log else KafkaTarget(args.kafka, dict(args.option))
+    return replace(target, limit=SizeLimit(args.max_payload or target.limit.payload_bytes, args.max_string))
 
 
 def _trigger(args: argparse.Namespace) -> Trigger:
@@ -193,6 +228,17 @@ def _add_broker_options(command: argparse.ArgumentParser) -> None:
     choice.add_argument("--log", metavar="PATH", help="a Parquet folder of messages in place of a broker")
 
 
+def _add_target_options(command: argparse.ArgumentParser) -> None:
+    _add_broker_options(command)
+    command.add_argument("--max-payload", type=int, metavar="BYTES", help="set larger records aside; Kafka: 1000000")
+    command.add_argument("--max-string", type=int, metavar="BYTES", help="set records with a longer string aside")
+
+
+def _add_journey_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--ticks", required=True, help="Parquet table of ticks")
+    command.add_argument("--destination", nargs=2, type=float, metavar=("LAT", "LON"), default=astuple(DESTINATION))
+
+
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--root", required=True, help="folder for data/ and checkpoints/")
     pace = command.add_mutually_exclusive_group()
@@ -215,24 +261,23 @@ def _parser() -> argparse.ArgumentParser:
     extra = command.add_mutually_exclusive_group()
     extra.add_argument("--counters", action="store_true", help="log and store counters per feed and batch")
     extra.add_argument("--validate", action="store_true", help="send bad messages to a quarantine")
+    command.add_argument("--strays", type=re.compile, metavar="PATTERN", help="further topics for the quarantine")
 
     command = add("live", _live, _add_broker_options, _add_stream_options)
     _add_topic_options(command, choose_feeds=False)
     command.add_argument("jobs", nargs="+", choices=list(_LIVE_JOBS))
     command.add_argument("--tables", help="stored tables, for geofences and landed incident reports")
 
-    command = add("publish", _publish, _add_broker_options, _add_topic_options)
-    command.add_argument("--ticks", required=True, help="Parquet table of ticks")
-    command.add_argument("--destination", nargs=2, type=float, metavar=("LAT", "LON"), default=astuple(DESTINATION))
+    add("publish", _publish, _add_target_options, _add_topic_options, _add_journey_options)
+    add("send", _send, _add_target_options, _add_topic_options, _add_journey_options, _add_stream_options)
 
     command = add("fan-out", _fan_out, _add_topic_options, _add_stream_options)
     command.add_argument("--ticks", required=True, help="Parquet folder that ticks are added to")
-    command.add_argument("--kafka", metavar="SERVERS")
 
-    command = add("republish", _republish, _add_broker_options, _add_topic_options)
+    command = add("republish", _republish, _add_target_options, _add_topic_options)
     command.add_argument("--landed", required=True, help="the --root of `land`")
 
-    command = add("salvage", _salvage, _add_broker_options, _add_topic_options)
+    command = add("salvage", _salvage, _add_target_options, _add_topic_options)
     command.add_argument("--landed", required=True, help="the --root of `land --validate`")
 
     command = add("backfill", _backfill, _add_broker_options, _add_topic_options)
@@ -245,9 +290,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--root", required=True, help="folder for one table per feed")
 
     command = add("erase", _erase, _add_topic_options)
-    command.add_argument("--root", required=True, help="the --root of `compact`")
+    command.add_argument("--root", help="the --root of `compact`")
+    command.add_argument("--landed", help="the --root of `land`, which must be stopped")
     command.add_argument("--devices", required=True, help="text file with one device id per line")
 
+    command = add("reconcile", _reconcile, _add_broker_options, _add_topic_options)
+    command.add_argument("--landed", required=True, help="the --root of `land`")
+    command.add_argument("--output", required=True, help="a new folder for the differing records")
+
     command = add("run", _run)
     command.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="see `jobs`")
     command.add_argument("--tables", required=True, help="folder of <table>.parquet")

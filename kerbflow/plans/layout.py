@@ -1,4 +1,4 @@
-"""Laying feeds out by day: backfilling them from the broker's log, compacting them and erasing devices from them."""
+"""Laying feeds out by day: backfilling them from the broker's log, and compacting them."""
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
@@ -10,11 +10,10 @@ from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.clock import utc_date
 from kerbflow.functions.expressions import all_null
 from kerbflow.operators.decoding import decode
-from kerbflow.operators.lookups import look_up
 from kerbflow.session import side_by_side
 from kerbflow.sources.messages import archived_log
 from kerbflow.sources.tables import read_history, stack_feeds
-from kerbflow.storage.scratch import materialize, new_folder
+from kerbflow.storage.scratch import new_folder
 from kerbflow.storage.versioned import VersionedTable
 
 
@@ -51,6 +50,7 @@ def compact(records: DataFrame, root: str, feed: Feed) -> None:
     """Replace the feed's table under `root` by `records`, in few files per UTC `event_date`.
 
     File size follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`; a busy date gets several files.
+    The files of an earlier run become `unused_folders`; once those are removed, the table is plain Parquet again.
     """
 
     def check_row_count(written: DataFrame) -> None:
@@ -62,18 +62,6 @@ def compact(records: DataFrame, root: str, feed: Feed) -> None:
     compacted_table(records.sparkSession, root, feed).replace(dated, check=check_row_count)
 
 
-def erase_devices(table: VersionedTable, devices: DataFrame) -> None:
-    """Take all records of these `device_id`s out of a table, rewriting only the days that hold any.
-
-    The records stay in superseded files until the table's `unused_folders` are removed.
-    """
-    ids = materialize(devices.select("device_id").distinct(), "erased-devices")
-    table.rewrite(
-        affected=lambda records: look_up(records, ids, ["device_id"], "left_semi"),
-        change=lambda records: look_up(records, ids, ["device_id"], "left_anti"),
-    )
-
-
 def _time_span() -> list[Column]:
     return [F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")]
 

@@ -1,18 +1,53 @@
 """Targets for keyed messages. The `topic` column routes each one."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kerbflow.functions.payload import longest_string
+from kerbflow.storage.files import Folder
 from kerbflow.storage.scratch import materialize
 
+# `monotonically_increasing_id` numbers the rows of a task in this many bits.
+_ROW_BITS = 33
+
+
+@dataclass(frozen=True)
+class SizeLimit:
+    """The most bytes that a target takes in one payload, and in any one string of it. None is no limit."""
+
+    payload_bytes: int | None = None
+    string_bytes: int | None = None
+
+    def objection(self) -> Column:
+        """Why a message would be refused; null if it wouldn't."""
+        size, reasons = F.octet_length("value"), [F.lit(None).cast("string")]
+        if self.payload_bytes is not None:
+            reasons.append(F.when(size > self.payload_bytes, f"payload over {self.payload_bytes} bytes"))
+        if self.string_bytes is not None:
+            too_long = (size > self.string_bytes) & (longest_string(F.col("value")) > self.string_bytes)
+            reasons.append(F.when(too_long, f"string over {self.string_bytes} bytes"))
+        return F.coalesce(*reasons)
+
+
+NO_LIMIT = SizeLimit()
+# A little under what Kafka takes by default, which leaves room for the key and the record's frame.
+KAFKA_LIMIT = SizeLimit(payload_bytes=1_000_000)
+
 
 class MessageTarget(Protocol):
-    def send(self, messages: DataFrame, topics: Sequence[str]) -> dict[str, int]:
-        """Deliver a batch of messages and return how many went to each of the topics."""
+    limit: SizeLimit
+
+    def send(self, messages: DataFrame, topics: Sequence[str], name: str | None = None) -> dict[str, int]:
+        """Deliver a batch of messages within the limit, and return how many went to each of the topics.
+
+        A target that can will deliver a batch of one `name` only once, however often it is sent.
+        """
 
 
 def _counted(messages: DataFrame, topics: Sequence[str]) -> tuple[DataFrame, Observation]:
@@ -30,11 +65,12 @@ class KafkaTarget:
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    limit: SizeLimit = KAFKA_LIMIT
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
 
-    def send(self, messages: DataFrame, topics: Sequence[str]) -> dict[str, int]:
+    def send(self, messages: DataFrame, topics: Sequence[str], name: str | None = None) -> dict[str, int]:
         # The connector's batch writer reports no observed metrics, so they are taken on the way to an outbox.
         counted, delivered = _counted(messages, topics)
         materialize(counted, "outbox").write.format("kafka").options(**self.writer_options()).save()
@@ -43,11 +79,36 @@ class KafkaTarget:
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """A Parquet folder divided by topic, which a `LogSource` can read. Needs no broker."""
+    """A Parquet folder divided by topic, which a `LogSource` can read. Needs no broker, and has one writer.
 
-    path: str
+    Like a broker it gives each message a partition, an offset that rises from batch to batch, and the time of
+    receipt. A batch is written out of sight, gets a receipt, and only then has its files moved into the topics.
+    """
 
-    def send(self, messages: DataFrame, topics: Sequence[str]) -> dict[str, int]:
-        counted, delivered = _counted(messages, topics)
-        counted.write.mode("append").partitionBy("topic").parquet(self.path)
-        return delivered.get
+    path: str
+    limit: SizeLimit = NO_LIMIT
+
+    def send(self, messages: DataFrame, topics: Sequence[str], name: str | None = None) -> dict[str, int]:
+        log, receipt = Folder(messages.sparkSession, self.path), f"_receipts/{name or uuid4().hex}.json"
+        if not log.exists(receipt):
+            counted, delivered = _counted(messages, topics)
+            outbox = f"_outbox/{uuid4().hex}"
+            _stamped(counted, log.count("_receipts")).write.partitionBy("topic").parquet(f"{self.path}/{outbox}")
+            log.create_text(receipt, json.dumps([outbox, delivered.get]))
+
+        outbox, counts = json.loads(log.read_text(receipt))
+        for topic in (child for child in log.children(outbox) if child.startswith("topic=")):
+            for file in log.children(f"{outbox}/{topic}"):
+                log.move(f"{outbox}/{topic}/{file}", f"{topic}/{file}")
+        return counts
+
+
+def _stamped(messages: DataFrame, earlier_batches: int) -> DataFrame:
+    row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
+    return messages.withColumns(
+        {
+            "partition_no": F.spark_partition_id().cast("bigint"),
+            "offset_no": row_in_task + (earlier_batches << _ROW_BITS),
+            "broker_time": F.current_timestamp(),
+        }
+    )

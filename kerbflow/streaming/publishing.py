@@ -14,10 +14,10 @@ from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.encoding import describe_messages, encode, fan_out
 from kerbflow.operators.positions import with_position
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
-from kerbflow.sinks.topics import FolderTarget, KafkaTarget, MessageTarget
+from kerbflow.sinks.topics import NO_LIMIT, FolderTarget, MessageTarget
 from kerbflow.sources.messages import LogSource
 from kerbflow.sources.tables import TICK_SCHEMA, read_history, read_ticks, stack_feeds, stream_table, table_path
-from kerbflow.storage.scratch import new_folder
+from kerbflow.storage.scratch import materialize, new_folder
 from kerbflow.streaming.landing import land, read_landed
 from kerbflow.streaming.replay import scratch_output
 
@@ -40,19 +40,23 @@ def republish(
 
 
 def _send(messages: DataFrame, target: MessageTarget, feeds: Sequence[Feed]) -> dict[str, int]:
-    delivered = target.send(messages, [feed.topic for feed in feeds])
+    """Records that the target would refuse are set aside in the shared folder, and the others go on."""
+    judged = messages.withColumn("reason", target.limit.objection())
+    if target.limit != NO_LIMIT:
+        refused = materialize(judged.where(F.isnotnull("reason")), "refused")
+        if counts := dict(refused.groupBy("topic").count().collect()):
+            _log.warning("refused %s; see %s", counts, refused.inputFiles()[0].rpartition("/")[0])
+    delivered = target.send(judged.where(F.isnull("reason")), [feed.topic for feed in feeds])
     _log.info("delivered %s", delivered)
     return delivered
 
 
-def start_fan_out(
-    ticks: DataFrame, output: StreamOutput, feeds: Sequence[Feed] = FEEDS, broker: KafkaTarget | None = None
-) -> StreamingQuery:
-    """Split live ticks into one message per feed, sent to `broker` or else to the output's folder."""
-    messages = fan_out(ticks, feeds)
-    if broker is None:
-        return output.append(messages, partition_by=["topic"])
-    return output.start(messages.writeStream.format("kafka").options(**broker.writer_options()))
+def start_fan_out(ticks: DataFrame, output: StreamOutput, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:
+    """Split all live ticks into one message per feed, in the output's folder, for landing from there.
+
+    These messages have no broker position. `start_live_sender` gives them one, and also reaches Kafka.
+    """
+    return output.append(fan_out(ticks, feeds), partition_by=["topic"])
 
 
 def publish_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

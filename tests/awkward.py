@@ -86,7 +86,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     for tick in draw.sample(waiting, 40):
         tick["location"] = draw.choice([[NAN, 107.9], [15.6, NAN]])
-    return write_tables(folder, topic_messages=_messages(draw), vehicle_ticks=waiting, geofences=_fences(), **histories)
+    typed = [" A", "A ", " ", None, "unknown", "share"]
+    requests = [{"request_id": number, "device_id": device} for number, device in enumerate(typed)]
+    others = {"topic_messages": _messages(draw), "geofences": _fences(), "erasure_requests": requests}
+    return write_tables(folder, vehicle_ticks=waiting, **histories, **others)
 
 
 def _ticks(draw: random.Random, start: datetime) -> list[dict]:

@@ -30,6 +30,7 @@ TABLES = [
     "emergency_history",
     "vehicle_ticks",
     "geofences",
+    "erasure_requests",
 ]
 NAN = float("nan")
 START = datetime(2025, 3, 10, 12, tzinfo=UTC)

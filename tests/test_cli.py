@@ -41,6 +41,15 @@ def test_ticks_fan_out_to_a_folder(spark, run, sample, root):
     run(f"fan-out --ticks {table_path(sample, 'vehicle_ticks')} --root {root} --feeds gps --once")
     topics = Counter(row.topic for row in spark.read.parquet(f"{root}/data/topics").collect())
     assert topics == {GPS.topic: read_ticks(spark, sample).count()}
+    run(f"live unique_records --log {root}/data/topics --root {root} --once", status=1)
+
+
+def test_what_is_sent_live_twice_is_deduplicated_live(spark, run, sample, root):
+    options = f"--ticks {table_path(sample, 'vehicle_ticks')} --log {root}/log --feeds gps --once"
+    [first], [second] = (json.loads(run(f"send {options} --root {root}/{sender}")) for sender in "ab")
+    run(f"live unique_records --log {root}/log --root {root} --once")
+    assert first == second
+    assert VersionedTable(spark, f"{root}/data/unique_records").read().count() == first["delivered"] > 0
 
 
 def test_live_jobs_follow_a_renamed_topic(spark, run, broker, sample, root):
@@ -59,12 +68,14 @@ def test_a_quarantined_record_is_salvaged_and_lands(spark, run, broker, root):
     assert rows_of(read_landed(spark, f"{root}/again", GPS)) == [("a", "d", at(), None, 12.0, None, None)]
 
 
-def test_a_listed_device_is_erased_from_the_compacted_feed(spark, run, broker, root, tmp_path):
+def test_a_listed_device_is_erased_from_the_compacted_and_the_landed_feed(spark, run, broker, root, tmp_path):
     broker.send(GPS.topic, {"device_id": "gone"}, {"device_id": ""})
     (tmp_path / "devices.txt").write_text("gone\n\n")
     run(f"land --log {broker.folder} --root {root} --feeds gps --once")
     run(f"compact --landed {root} --root {root}/compacted --feeds gps")
-    assert "load=" in run(f"erase --root {root}/compacted --devices {tmp_path}/devices.txt --feeds gps")
+    assert "load=" in run(f"erase --root {root}/compacted --landed {root} --devices {tmp_path}/devices.txt --feeds gps")
+    assert rows_of(read_landed(spark, root, GPS).select("device_id")) == [("",)]
+    assert run(f"reconcile --log {broker.folder} --landed {root} --output {root}/differences --feeds gps") == "1\n"
     assert rows_of(compacted_table(spark, f"{root}/compacted", GPS).read().select("device_id")) == [("",)]
 
 

@@ -17,11 +17,11 @@ from kerbflow.plans.layout import (
     compact,
     compact_by_event_date,
     compacted_table,
-    erase_devices,
 )
 from kerbflow.sources.tables import read_history
 from kerbflow.storage import versioned
-from kerbflow.storage.scratch import materialize, shared_folder
+from kerbflow.storage.files import Folder
+from kerbflow.storage.scratch import discard, leaves_only_result, materialize, new_folder, shared_folder
 from kerbflow.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, at, query, records, rows_of
 
@@ -125,21 +125,29 @@ def test_compaction_that_loses_rows_is_not_published(spark, root):
     assert not compacted_table(spark, root, VEHICLE).exists()
 
 
-def test_erasing_a_device_rewrites_only_its_days_and_names_the_old_files(spark, tmp_path, as_if_large):
-    root = str(tmp_path / "load=a b%")
-    stays = [("other", at()), (None, at()), ("GONE", at(A_DAY))]
-    goes = [("gone", at())] * 20 + [("gone", at(2 * A_DAY)), ("gone", None)]
-    landed = records(spark, VEHICLE, [{"device_id": device, "timestamp": time} for device, time in stays + goes])
-    compact(landed, root, VEHICLE)
-    table = compacted_table(spark, root, VEHICLE)
-    files_before = set(table.read().inputFiles())
+def test_after_its_clean_up_a_compacted_table_is_plain_parquet(spark):
+    root, landed = new_folder(spark, "compacted"), records(spark, VEHICLE, [{"id": "a", "timestamp": at()}, {}])
     for _ in range(2):
-        erase_devices(table, records(spark, VEHICLE, [{"device_id": "gone"}, {"device_id": "gone"}, {}]))
+        compact(landed, root, VEHICLE)
+    table = compacted_table(spark, root, VEHICLE)
+    discard(spark, table.unused_folders())
+    assert_same_rows(spark.read.parquet(table.path).select(*VEHICLE.columns), landed)
 
-    assert_same_rows(table.read().select("device_id", "timestamp"), stays)
-    assert ["2025-03-11" in path for path in files_before & set(table.read().inputFiles())] == [True]
-    superseded = spark.read.option("basePath", table.path).parquet(*table.unused_folders())
-    assert superseded.where("device_id = 'gone'").count() == len(goes)
+
+def test_only_scratch_tables_of_this_run_are_ever_removed(spark, tmp_path):
+    lasting, between = materialize(spark.range(3)), []
+
+    @leaves_only_result
+    def doubled(rows):
+        step = materialize(rows.union(rows))
+        between.extend(step.inputFiles())
+        return step
+
+    assert (doubled(lasting).count(), lasting.count()) == (6, 3)
+    assert between and not any(Folder(spark, path).exists() for path in between)
+    for foreign in (str(tmp_path), shared_folder(spark), f"{new_folder(spark, 'own')}/.."):
+        with pytest.raises(PermissionError):
+            discard(spark, [foreign])
 
 
 def test_the_compaction_report_describes_each_date(spark, awkward):

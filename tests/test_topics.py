@@ -1,15 +1,22 @@
 """Sources and targets of messages. Kafka is covered up to its connector, which needs a broker."""
 
+import json
 from collections import Counter
+from unittest.mock import Mock
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbflow.feeds import select_feeds
 from kerbflow.functions.geo import Destination
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
-from kerbflow.sinks.topics import FolderTarget, KafkaTarget
+from kerbflow.sinks.topics import FolderTarget, KafkaTarget, SizeLimit
 from kerbflow.sources.messages import KafkaSource, LogSource, from_kafka_rows
 from kerbflow.sources.tables import MESSAGE_SCHEMA, TICK_SCHEMA, read_ticks, stream_table, table_path
+from kerbflow.storage.files import Folder
 from kerbflow.streaming.publishing import publish, start_fan_out
-from tests.support import at, rows_of
+from kerbflow.streaming.sender import read_outcomes, refused_records, send_live_journeys, start_live_sender
+from tests.support import assert_same_rows, at, query, rows_of
 
 
 def test_kafka_is_read_from_the_earliest_offset_unless_told_otherwise():
@@ -48,3 +55,65 @@ def test_a_restarted_fan_out_sends_nothing_twice(spark, sample, root):
     for _ in range(2):
         start_fan_out(stream_table(spark, table_path(sample, "vehicle_ticks"), TICK_SCHEMA), output).awaitTermination()
     assert output.read().count() == 5 * read_ticks(spark, sample).count()
+
+
+def test_a_folder_gives_every_message_a_position_and_goes_on_past_large_ones(spark, awkward, root):
+    ticks, feeds = read_ticks(spark, awkward), select_feeds(["traffic"])
+    limits = [SizeLimit(), SizeLimit(payload_bytes=1000)]
+    whole, small = (publish(ticks, FolderTarget(root, limit), Destination(1e9, 1e9), feeds) for limit in limits)
+    positions = LogSource(root).read(spark).dropna().select("partition_no", "offset_no").distinct()
+    assert whole["traffic_data"] > small["traffic_data"] > 0
+    assert positions.count() == whole["traffic_data"] + small["traffic_data"]
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_live_sender_accounts_for_every_record(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sql = """-- uses: tick_messages
+        WITH passed AS (
+            SELECT tick_id FROM ticks WHERE device_id IS NOT NULL
+            QUALIFY NOT bool_or(arrives) OVER (PARTITION BY device_id ORDER BY tick_id)
+        )
+        SELECT key, value FROM tick_messages WHERE split_part(key, '-', 2)::BIGINT IN (FROM passed)"""
+
+    def canonical(payload):
+        return json.dumps(json.loads(payload, parse_int=float), sort_keys=True)
+
+    sent = send_live_journeys(spark, data_dir).toArrow().to_pylist()
+    expected = [(key, canonical(value)) for key, value in query(sql, data_dir)]
+    assert sorted((row["key"], canonical(row["value"])) for row in sent) == sorted(expected)
+    totals = Counter((row["topic"], row["outcome"]) for row in sent)
+    for row in sent:
+        fields = json.loads(row["value"]).values()
+        too_long = any(isinstance(field, str) and len(field.encode()) > 4096 for field in fields)
+        assert too_long == (row["outcome"] == "refused") == (row["offset_no"] is None)
+        assert row["reported"] == totals[row["topic"], row["outcome"]]
+    positions = [(row["topic"], row["partition_no"], row["offset_no"]) for row in sent if row["outcome"] == "delivered"]
+    assert len(positions) == len(set(positions))
+
+
+def test_a_live_sender_killed_while_delivering_loses_and_doubles_nothing(spark, root, monkeypatch):
+    rows = [(1, "d", [1.0, 1.0], "long enough" * 9), (2, "d", [1.0, 1.0], "short"), (3, "d", [16.0, 108.0], "short")]
+    columns = "tick_id long, device_id string, location array<double>, snapshot string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{root}/ticks")
+    output, feeds = StreamOutput(spark, root, "deliveries", AVAILABLE_NOW), select_feeds(["gps", "traffic"])
+    target = FolderTarget(f"{root}/log", SizeLimit(string_bytes=50))
+
+    def run():
+        ticks = stream_table(spark, f"{root}/ticks", TICK_SCHEMA)
+        start_live_sender(ticks, output, target, feeds=feeds).awaitTermination()
+
+    with monkeypatch.context() as killed, pytest.raises(StreamingQueryException):
+        killed.setattr(Folder, "move", Mock(side_effect=OSError))
+        run()
+    run()
+    assert_same_rows(
+        read_outcomes(output, target, feeds).select("key", "outcome", "reported"),
+        [
+            ("gps_data-1", "delivered", 2),
+            ("gps_data-2", "delivered", 2),
+            ("traffic_data-1", "refused", 1),
+            ("traffic_data-2", "delivered", 1),
+        ],
+    )
+    assert rows_of(refused_records(output).read().select("reason")) == [("string over 50 bytes",)]
