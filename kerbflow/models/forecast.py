@@ -1,6 +1,6 @@
 """Forecasting a day of hourly traffic volume per area."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from kerbflow.storage.scratch import materialize
 
 FORECAST_DAY = datetime(2025, 3, 9, tzinfo=UTC)
 AREAS_PER_DEGREE = 20
-LOOK_BACK = timedelta(days=28)
 
 _AREA = ["area_lat", "area_lon"]
 # An area with this many readings trusts its own daily rhythm as much as the city's.
@@ -25,28 +24,27 @@ def forecast_volume(vehicles: DataFrame, midnight: datetime = FORECAST_DAY) -> D
     """Per known area and hour of the UTC day from `midnight`: the `forecast`, and the `readings` that came.
 
     The forecast is the city's usual daily volume, times the area's share of it, times the hour's share of
-    the area's day. Only rows from before `midnight` go into it.
+    the area's day. All rows from before `midnight` go into it, however old, and no others.
     """
     placed = located(vehicles.where(F.col("timestamp") < midnight + DAY))
     hourly = placed.groupBy(*grid_cell(AREAS_PER_DEGREE, "area"), floor_time("timestamp", HOUR).alias("hour_start"))
     counts = materialize(hourly.agg(F.count("*").alias("readings")), "hourly-volume")
 
     is_past = F.col("hour_start") < midnight
-    is_recent = is_past & (F.col("hour_start") >= midnight - LOOK_BACK)
-    days, city_rhythm = _days_and_rhythm(counts.where(is_recent))
+    days, city_rhythm = _days_and_rhythm(counts.where(is_past))
 
     history = counts.groupBy(*_AREA, utc_hour("hour_start").alias("hour")).agg(
-        F.sum(F.when(is_recent, F.col("readings"))).alias("recent"),
+        F.sum(F.when(is_past, F.col("readings"))).alias("earlier"),
         F.sum(F.when(~is_past, F.col("readings"))).alias("readings"),
     )
     areas = counts.where(is_past).select(*_AREA).distinct()
     hours = areas.select("*", F.posexplode(F.lit(city_rhythm)).alias("hour", "city_share"))
 
-    area_total = F.sum("recent").over(Window.partitionBy(*_AREA))
-    hour_share = (F.col("recent") + _OWN_RHYTHM_READINGS * F.col("city_share")) / (area_total + _OWN_RHYTHM_READINGS)
+    area_total = F.sum("earlier").over(Window.partitionBy(*_AREA))
+    hour_share = (F.col("earlier") + _OWN_RHYTHM_READINGS * F.col("city_share")) / (area_total + _OWN_RHYTHM_READINGS)
     return (
         hours.join(history, [*_AREA, "hour"], "left")
-        .fillna(0, ["recent", "readings"])
+        .fillna(0, ["earlier", "readings"])
         .select(
             *_AREA,
             F.timestamp_micros(F.unix_micros(F.lit(midnight)) + F.col("hour") * micros(HOUR)).alias("hour_start"),

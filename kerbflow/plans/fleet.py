@@ -132,12 +132,15 @@ def sketch_devices(vehicles: DataFrame) -> DataFrame:
 
 def estimate_devices(sketches: DataFrame) -> DataFrame:
     """Different devices per cell and day, per cell, per day and overall, from the sketches alone."""
-    grains = sketches.groupingSets([["day", *CELL], CELL, ["day"], []], "day", *CELL).agg(
-        F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices")
+    # One row of no readings gives even an empty fleet its overall estimate.
+    nothing = sketches.sparkSession.range(1).select(F.lit(0).alias("readings"))
+    seeded = sketches.unionByName(nothing, allowMissingColumns=True)
+    grains = seeded.groupingSets([["day", *CELL], CELL, ["day"], []], "day", *CELL).agg(
+        F.sum("readings").alias("readings"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
+        F.lit(["cell_day", "cell", "day", "all"])[F.grouping("day") + 2 * F.grouping("cell_lat")].alias("grain"),
     )
-    by_cell, by_day = F.isnotnull("cell_lat"), F.isnotnull("day")
-    grain = F.when(by_cell & by_day, "cell_day").when(by_cell, "cell").when(by_day, "day").otherwise("all")
-    return grains.select(grain.alias("grain"), "*")
+    return grains.where("readings > 0 OR grain = 'all'").select("grain", "day", *CELL, "readings", "devices")
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

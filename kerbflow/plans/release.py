@@ -34,10 +34,11 @@ def generalise_trips(
 
     A trip is counted at the finest grain at which enough devices, among those not counted yet, made one like
     it. The trips that stand out even at the coarsest grain share one row without a place or a time, so the
-    counts still add up to all trips.
+    counts still add up to all trips. Ids that differ only in case or outer spaces are one device, and a blank
+    id is none.
     """
     group = ["cells_per_degree", "hours", "period_start", "from_lat", "from_lon", "to_lat", "to_lon"]
-    counts = [F.count("*").alias("trips"), F.count_distinct("device_id").alias("devices")]
+    counts = [F.count("*").alias("trips"), F.count_distinct(tidy("device_id")).alias("devices")]
     released = []
     for per_degree, hours in grains:
         blurred = materialize(trips, "trips").select(
@@ -60,17 +61,27 @@ def find_chargeable_days(
 ) -> DataFrame:
     """One row per low-emission zone, UTC day and device with a vehicle too old for it, by its own reports.
 
-    It must have been seen inside at two different times, so that a single bad fix costs nobody anything.
+    It must have been seen inside at two different times, so that a single bad fix costs nobody anything. Fuel
+    and year are those of the first sighting. `attributes_conflict` if the device also reported another fuel or
+    year that day, anywhere: the sightings may then be of several vehicles, and shouldn't be billed unchecked.
     """
+    described = vehicles.withColumns({"fuel_type": tidy("fuel_type"), "day": utc_date("timestamp")})
+    described = described.where(F.isnotnull("fuel_type") & in_range("year"))
+    vehicle = F.struct("fuel_type", "year")
+    conflict = (F.min(vehicle) != F.max(vehicle)).alias("attributes_conflict")
+    device_days = described.groupBy("day", "device_id").agg(conflict)
+
     too_old = any_of((F.col("fuel_type") == fuel) & (F.col("year") < year) for fuel, year in first_free_year.items())
-    liable = fixes(vehicles.withColumn("fuel_type", tidy("fuel_type")).where(too_old & in_range("year")))
     zones = index_fences(fences.where(F.col("kind") == "low_emission").select("fence_id", "ring"))
-    return (
-        join_fences(liable, zones)
-        .groupBy("fence.fence_id", utc_date("timestamp").alias("day"), "device_id", "fuel_type", "year")
-        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    first = F.min(F.struct(F.col("timestamp").alias("first_seen"), "fuel_type", "year")).alias("first")
+    charges = (
+        join_fences(fixes(described.where(too_old)), zones)
+        .groupBy("fence.fence_id", "day", "device_id")
+        .agg(first, F.max("timestamp").alias("last_seen"))
+        .select("fence_id", "day", "device_id", "first.fuel_type", "first.year", "first.first_seen", "last_seen")
         .where(F.col("first_seen") < F.col("last_seen"))
     )
+    return charges.join(device_days, ["day", "device_id"]).select(*charges.columns, "attributes_conflict")
 
 
 def anonymous_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,16 @@ WITH liable AS (
         AND fence_id IN (SELECT fence_id FROM geofences WHERE kind = 'low_emission')
     GROUP BY ALL
     HAVING count(*) % 2 = 1
+), charges AS (
+    SELECT fence_id, timestamp::DATE AS day, device_id, first(fuel ORDER BY timestamp, fuel, year) AS fuel_type,
+        first(year ORDER BY timestamp, fuel, year) AS year, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+    FROM inside
+    GROUP BY ALL
+    HAVING count(DISTINCT timestamp) > 1
 )
-SELECT fence_id, timestamp::DATE AS day, device_id, fuel AS fuel_type, year,
-    min(timestamp) AS first_seen, max(timestamp) AS last_seen
-FROM inside
-GROUP BY ALL
-HAVING count(DISTINCT timestamp) > 1
+SELECT *, (
+    SELECT count(DISTINCT (lower(trim(sent.fuel_type)), sent.year)) > 1 FROM vehicle_history sent
+    WHERE sent.device_id = charges.device_id AND sent.timestamp::DATE = charges.day
+        AND trim(sent.fuel_type) <> '' AND sent.year BETWEEN 1900 AND 2100
+) AS attributes_conflict
+FROM charges

@@ -18,4 +18,5 @@ def test_job_matches_its_definition(spark, request, name, tables):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
 def test_job_without_a_definition_takes_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+    totals = [("all", None, None, None, 0, 0)] if name == "approx_active_devices" else []
+    assert JOBS[name](spark, empty).collect() == totals

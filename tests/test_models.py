@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, VEHICLE, WEATHER
 from kerbflow.functions.domains import REPORT_TYPES, WEATHER_CONDITIONS
+from kerbflow.functions.clock import shifted
 from kerbflow.models import TRAINING_CUTOFF, calibration, classifiers, clusters, driving, forecast
 from kerbflow.sources.tables import read_history
 from tests.support import NAN, assert_same_rows, at, frame, query, records, rows_of
@@ -110,6 +111,14 @@ def test_the_forecast_day_does_not_leak_into_its_forecast(spark, sample):
     assert_same_rows(*(forecast.forecast_volume(rows).drop("readings") for rows in (vehicles, past)))
 
 
+def test_old_history_forecasts_as_well_as_recent(spark, sample):
+    past = read_history(spark, sample, VEHICLE).where(F.col("timestamp") < forecast.FORECAST_DAY)
+    older = past.withColumn("timestamp", shifted("timestamp", timedelta(days=-35)))
+    recent, old = (forecast.forecast_volume(rows) for rows in (past, older))
+    assert_same_rows(old, recent)
+    assert old.groupBy("area_lat", "area_lon").agg(F.sum("forecast").alias("day")).where("day = 0").isEmpty()
+
+
 def test_weather_conditions(spark, tables):
     data_dir, learnable = tables
     held_out = f"""
