@@ -1,36 +1,59 @@
 """Shortest paths and PageRank on a graph whose nodes are grid cells and whose edges are short.
 
-One Spark job per hop would take hundreds of jobs. Instead the grid is cut into square tiles. In a pass,
-every tile settles all of its own cells given what its neighbours said in the pass before, so passes are
-needed only to cross tile borders. A tile's size is bounded by geometry, not by the amount of data: it
-has at most `tile`² cells, each with edges to the few cells around it.
+One shuffle per hop would take hundreds. Instead the grid is cut into small square tiles, each of which also
+has the edges of a margin around it. In a pass, every tile follows what it was offered as far as its edges go,
+and offers what leaves the margin to the tile that it has entered. An offer thus travels at least a margin's
+width per pass. Passes go on until no offer is left that matters.
 
 Cells are `cell_lat`, `cell_lon`; edges are `from_lat`, `from_lon`, `to_lat`, `to_lon` and `weight`, at
 most one per ordered pair of cells, and both of their ends must be among the cells.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import CELL
-from kerbflow.storage.scratch import materialize
+from kerbflow.storage.scratch import leaves_only_result, materialize
 
 EDGE = ["from_lat", "from_lon", "to_lat", "to_lon"]
-TILE = 256
+TILE_KEY = ["tile_lat", "tile_lon"]
+TILE = 14
 
-_Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Passes are chained lazily, and only so often written and tested for the end.
+_PASSES_PER_JOB = 6
+# Walkers that are still inside when this share of those offered is left wait for the next pass.
+_STRAGGLERS = 0.02
+_STATE = "tile_lat int, tile_lon int, cell_lat int, cell_lon int, amount double, is_offer boolean"
+
+
+class _Graph(NamedTuple):
+    """What a tile sees. Cells are numbered, and those that are not `inside` its margin have no edges here."""
+
+    inside: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+
+class _Problem(NamedTuple):
+    """How amounts at one cell `combine`, which amount is `nothing`, and how a tile turns offers into values."""
+
+    combine: np.ufunc
+    nothing: float
+    follow: Callable[[np.ndarray, np.ndarray, _Graph], tuple[np.ndarray, np.ndarray]]
 
 
 def cost_to_goal(cells: DataFrame, edges: DataFrame, tile: int = TILE) -> DataFrame:
     """Per cell, `cost`: the least total weight of a path to a cell whose `goal` is true; null if none."""
     reverse = edges.select("to_lat", "to_lon", "from_lat", "from_lon", "weight").toDF(*EDGE, "weight")
-    start = cells.select(*CELL, F.when(F.col("goal"), 0.0).otherwise(float("inf")).alias("given"))
-    costs = _settle(start, reverse, _relax, F.col("value") + F.col("weight"), F.min, tolerance=0.0, tile=tile)
-    return costs.select(*CELL, F.nullif("value", F.lit(float("inf"))).alias("cost"))
+    goals = cells.where("goal").withColumn("amount", F.lit(0.0))
+    costs = _settle(goals, reverse, _Problem(np.minimum, np.inf, _relax), -np.inf, tile)
+    return cells.select(*CELL).join(costs.groupBy(*CELL).agg(F.min("amount").alias("cost")), CELL, "left")
 
 
 def page_rank(
@@ -45,79 +68,77 @@ def page_rank(
     chances = edges.join(leaving, ["from_lat", "from_lon"]).withColumn(
         "weight", damping * F.col("weight") / F.col("leaving")
     )
-    start = cells.select(*CELL, F.lit(1.0).alias("given"))
-    visits = _settle(start, chances, _spread, F.col("value") * F.col("weight"), F.sum, tolerance, tile)
-    total = visits.agg(F.sum("value")).first()[0]
-    return visits.select(*CELL, (F.col("value") / (total or 1.0)).alias("score"))
+    visits = _settle(cells.withColumn("amount", F.lit(1.0)), chances, _Problem(np.add, 0.0, _walk), tolerance, tile)
+    total = visits.agg(F.sum("amount")).first()[0]
+    return visits.groupBy(*CELL).agg((F.sum("amount") / (total or 1.0)).alias("score"))
+
+
+def edges_by_tile(edges: DataFrame, tile: int = TILE) -> DataFrame:
+    """Each edge once for every tile that has its start inside or in its margin, which is half a tile wide."""
 
+    def tiles_seeing(axis: str) -> Column:
+        return F.explode(F.sequence(*(_tile_of(F.col(f"from_{axis}") + side * (tile // 2), tile) for side in (-1, 1))))
 
-def _relax(given: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    cost, improved = given.copy(), np.isfinite(given)
+    weighted = edges.select(*EDGE, F.col("weight").cast("double"))
+    return weighted.withColumn("tile_lat", tiles_seeing("lat")).withColumn("tile_lon", tiles_seeing("lon"))
+
+
+def _relax(known: np.ndarray, offered: np.ndarray, graph: _Graph) -> tuple[np.ndarray, np.ndarray]:
+    cost, improved = np.minimum(known, offered), offered < known
     while improved.any():
-        active, before = improved[source], cost.copy()
-        np.minimum.at(cost, target[active], before[source[active]] + weight[active])
+        active, before = improved[graph.source], cost.copy()
+        np.minimum.at(cost, graph.target[active], before[graph.source[active]] + graph.weight[active])
         improved = cost < before
-    return cost
+    return cost, np.where(~graph.inside & (cost < known), cost, np.inf)
 
 
-def _spread(given: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    visits, walking = given.copy(), given
-    while walking.max() > 1e-14:
-        walking = np.bincount(target, walking[source] * weight, len(given))
-        visits += walking
-    return visits
+def _walk(visits: np.ndarray, waiting: np.ndarray, graph: _Graph) -> tuple[np.ndarray, np.ndarray]:
+    few = _STRAGGLERS * waiting.sum()
+    while (walking := waiting * graph.inside).sum() > few:
+        visits = visits + walking
+        waiting = waiting - walking + np.bincount(graph.target, walking[graph.source] * graph.weight, len(waiting))
+    return visits, waiting
 
 
-def _tile_of(prefix: str, tile: int) -> list[Column]:
-    return [F.floor(F.col(f"{prefix}_{axis}") / tile).alias(f"tile_{axis}") for axis in ("lat", "lon")]
+def _tile_of(cell_number: Column, tile: int) -> Column:
+    return F.floor(cell_number / tile).cast("int")
 
 
-def _as_cell(prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}_{axis}").alias(f"cell_{axis}") for axis in ("lat", "lon")]
+@leaves_only_result
+def _settle(offers: DataFrame, edges: DataFrame, problem: _Problem, negligible: float, tile: int) -> DataFrame:
+    """What each tile has found as the `amount` of its cells, once no offer above `negligible` is under way."""
 
+    def one_pass(key: tuple, held: pa.Table, links: pa.Table) -> pa.Table:
+        own = np.array([part.as_py() for part in key])
+        return _advance_tile(own, held, links, problem, tile) if held["is_offer"].to_numpy().any() else held
 
-def _settle(
-    start: DataFrame,
-    edges: DataFrame,
-    kernel: _Kernel,
-    offer: Column,
-    combine: Callable[[str], Column],
-    tolerance: float,
-    tile: int,
-) -> DataFrame:
-    """Repeat passes until what cells are given from other tiles stops changing.
+    tiled = materialize(edges_by_tile(edges, tile), "cell-edges").groupBy(*TILE_KEY)
+    home = [_tile_of(F.col(axis), tile).alias(name) for axis, name in zip(CELL, TILE_KEY)]
+    state = offers.select(*home, *CELL, "amount", F.lit(True).alias("is_offer"))
+    while True:
+        for _ in range(_PASSES_PER_JOB):
+            state = state.groupBy(*TILE_KEY).cogroup(tiled).applyInArrow(one_pass, _STATE)
+        state = materialize(state, "cell-values")
+        if state.where(F.col("is_offer") & (F.col("amount") > negligible)).isEmpty():
+            return state.select(*CELL, "amount")
 
-    `kernel` turns what a tile's cells are `given` into their `value`. `offer` is what a value passes along
-    an edge, and `combine` merges a cell's offers with its start.
-    """
 
-    def solve_tile(cells: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.MultiIndex.from_frame(cells[CELL])
-        source = index.get_indexer(pd.MultiIndex.from_frame(links[["from_lat", "from_lon"]]))
-        target = index.get_indexer(pd.MultiIndex.from_frame(links[["to_lat", "to_lon"]]))
-        value = kernel(cells["given"].to_numpy(), source, target, links["weight"].to_numpy(float))
-        return cells[[*CELL, "given"]].assign(value=value)
+def _advance_tile(own: np.ndarray, held: pa.Table, links: pa.Table, problem: _Problem, tile: int) -> pa.Table:
+    """A tile's values, which stay with it, and its offers, each addressed to the tile of its cell."""
 
-    tile_key = ["tile_lat", "tile_lon"]
-    crosses = F.struct(*_tile_of("from", tile)) != F.struct(*_tile_of("to", tile))
-    edges = materialize(edges.select("*", *_tile_of("to", tile), crosses.alias("crosses")), "cell-edges")
-    inner, border = edges.where(~F.col("crosses")), edges.where("crosses")
-    tiles_are_apart = border.isEmpty()
+    def cells_in(table: pa.Table, end: str) -> np.ndarray:
+        return np.column_stack([table[f"{end}_{axis}"].to_numpy() for axis in ("lat", "lon")]).astype(np.int32)
 
-    given = start = start if tiles_are_apart else materialize(start, "cell-inputs")
-    while True:
-        tiles = given.select(*CELL, "given", *_tile_of("cell", tile)).groupBy(*tile_key)
-        solved = tiles.cogroup(inner.groupBy(*tile_key)).applyInPandas(
-            solve_tile, "cell_lat int, cell_lon int, given double, value double"
-        )
-        solved = materialize(solved, "cell-values")
-        if tiles_are_apart:
-            return solved
-
-        offers = border.select("*", *_as_cell("from")).join(solved, CELL).select(*_as_cell("to"), offer.alias("given"))
-        combined = start.unionByName(offers).groupBy(*CELL).agg(combine("given").alias("given"))
-        given = materialize(combined, "cell-inputs")
-        now, before = F.col("given"), F.col("before")
-        changed = (now > before * (1 + tolerance)) | (now < before * (1 - tolerance))
-        if given.join(solved.select(*CELL, now.alias("before")), CELL).where(changed).isEmpty():
-            return solved
+    named = np.concatenate([cells_in(held, "cell"), cells_in(links, "from"), cells_in(links, "to")])
+    cells, numbers = np.unique(named.view(np.int64).ravel(), return_inverse=True)
+    cells = cells.view(np.int32).reshape(-1, 2)
+    place, source, target = np.split(numbers, [len(held), len(held) + len(links)])
+    inside = (((cells - tile // 2) // tile <= own) & (own <= (cells + tile // 2) // tile)).all(axis=1)
+
+    amounts = np.full((2, len(cells)), problem.nothing)
+    problem.combine.at(amounts, (held["is_offer"].to_numpy().astype(int), place), held["amount"].to_numpy())
+    amounts = np.array(problem.follow(*amounts, _Graph(inside, source, target, links["weight"].to_numpy())))
+
+    is_offer, place = np.nonzero(amounts != problem.nothing)
+    tiles = np.where(is_offer[:, None], cells[place] // tile, own).astype(np.int32)
+    return pa.table([*tiles.T, *cells[place].T, amounts[is_offer, place], is_offer == 1], held.column_names)

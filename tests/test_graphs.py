@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from kerbflow.operators.cell_graph import cost_to_goal, page_rank
+from kerbflow.operators.cell_graph import TILE_KEY, cost_to_goal, edges_by_tile, page_rank
 from kerbflow.operators.components import with_component
 from kerbflow.plans.network import cell_flow_rank, travel_time_to_destination
 from kerbflow.session import default_settings
@@ -59,14 +59,14 @@ def test_shortest_paths_cross_tile_borders(spark, lattice):
     goals = {(4, 4), (5, 3)}
     costs = dijkstra(goals, edges)
     marked = spark.createDataFrame([(*cell, cell in goals) for cell in cells], f"{CELL_SCHEMA}, goal boolean")
-    found = cost_to_goal(marked, spark.createDataFrame(edges, EDGE_SCHEMA))
+    found = cost_to_goal(marked, spark.createDataFrame(edges, EDGE_SCHEMA), tile=2)
     assert 50 < len(costs) < len(cells)
     assert_same_rows(found, [(*cell, costs.get(cell)) for cell in cells])
 
 
 def test_page_rank_crosses_tile_borders(spark, lattice):
     cells, edges = lattice
-    found = page_rank(spark.createDataFrame(cells, CELL_SCHEMA), spark.createDataFrame(edges, EDGE_SCHEMA))
+    found = page_rank(spark.createDataFrame(cells, CELL_SCHEMA), spark.createDataFrame(edges, EDGE_SCHEMA), tile=4)
     assert_same_rows(found, [(*cell, score) for cell, score in power_iteration(cells, edges).items()])
 
 
@@ -97,6 +97,12 @@ def test_flow_ranks_of_stored_tracks(spark, request, tables):
     assert_same_rows(cell_flow_rank(spark, data_dir), expected)
 
 
+def test_no_tile_holds_a_quarter_of_the_city(spark, large_sample):
+    edges = query("-- uses: moves\nSELECT * EXCLUDE (seconds), avg(seconds) FROM moves GROUP BY ALL", large_sample)
+    tiles = edges_by_tile(spark.createDataFrame(edges, EDGE_SCHEMA)).groupBy(*TILE_KEY).count()
+    assert tiles.groupBy().max("count").first()[0] < len(edges) / 4
+
+
 def test_components_span_many_batches_of_edges(spark):
     draw = random.Random(10)
     names = [f"n{number:04d}" for number in range(1500)]
