@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import CELL, grid_cell
+from kerbflow.functions.geo import grid_cell
+from kerbflow.operators.components import with_component
 from kerbflow.sizing import shuffle_partitions
+from kerbflow.storage.scratch import materialize
 
 STEP = ["from_id", "to_id"]
 SEGMENT = ["tail_id", "head_id"]
@@ -29,10 +31,11 @@ DETOUR = 2.0
 # Going against all traffic seen on a segment counts as this many times its length.
 WRONG_WAY = 1.25
 
-_ROUTING_TILES_PER_DEGREE = 10
+TILE = ["tile_lat", "tile_lon"]
+_ROUTING_TILES_PER_DEGREE = 40
 # A tile also sees the segments this close to it, which ways from inside it may take.
-_TILE_MARGIN_DEGREES = 0.03
-_ROAD_TILES_PER_DEGREE = 1
+_TILE_MARGIN_DEGREES = 0.023
+_ROAD_BUNDLES_PER_TASK = 4
 
 _Links = dict[int, dict[int, tuple[float, float]]]
 
@@ -43,22 +46,25 @@ def route_steps(steps: DataFrame) -> DataFrame:
     Steps have the STEP columns, `lat` and `lon` of their start, `metres`, `traversals`, and `is_evidence` if they
     may become a segment. Any other step that has no way is left out.
     """
+    ids = [f"{name} bigint" for name in (*STEP, *SEGMENT)]
+    tiles = steps_by_tile(steps).repartition(shuffle_partitions(steps.sparkSession), *TILE).groupBy(*TILE)
+    return tiles.applyInPandas(_route_tile, ", ".join([*ids, "metres double, start_share double, end_share double"]))
+
+
+def steps_by_tile(steps: DataFrame) -> DataFrame:
+    """Each step for the TILE whose own it is and, if it is evidence, for those that have it in their margin."""
 
     def tiles_seeing(axis: str) -> Column:
         margin = F.when(F.col("is_evidence"), _TILE_MARGIN_DEGREES).otherwise(0.0)
         first, last = (F.floor((F.col(axis) + side * margin) * _ROUTING_TILES_PER_DEGREE) for side in (-1, 1))
         return F.explode(F.sequence(first, last))
 
-    tile = ["tile_lat", "tile_lon"]
-    seen = (
+    return (
         steps.select("*", *grid_cell(_ROUTING_TILES_PER_DEGREE))
         .withColumn("tile_lat", tiles_seeing("lat"))
         .withColumn("tile_lon", tiles_seeing("lon"))
         .withColumn("is_own", (F.col("tile_lat") == F.col("cell_lat")) & (F.col("tile_lon") == F.col("cell_lon")))
     )
-    ids = [f"{name} bigint" for name in (*STEP, *SEGMENT)]
-    tiles = seen.repartition(shuffle_partitions(steps.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInPandas(_route_tile, ", ".join([*ids, "metres double, start_share double, end_share double"]))
 
 
 def _route_tile(steps: pd.DataFrame) -> pd.DataFrame:
@@ -99,7 +105,8 @@ def _shortest_way(links: _Links, start: int, goal: int, limit: float) -> list[in
 def chain_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each segment that a way uses: its nodes `tail` and `head`, its `road_id`, and from and to which metre it runs.
 
-    A road runs in one direction from a junction or dead end to the next, or to a whole degree of latitude or longitude.
+    A road runs in one direction from a junction or dead end to the next. Roads are found as connected
+    components, and then put in order in bundles of whole roads.
     """
 
     def nodes_as(end: str) -> DataFrame:
@@ -114,12 +121,16 @@ def chain_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
         .where(F.col("degree") == 2)
     )
     onward = F.when(F.col("tail_id") == F.col("one_side"), F.col("other_side")).otherwise(F.col("one_side"))
-    placed = segments.join(nodes_as("tail"), "tail_id").join(bends, "head_id", "left")
+    leading = segments.join(bends, "head_id", "left").select(
+        *SEGMENT, "metres", F.coalesce(onward, "head_id").alias("onward_id"), F.concat_ws(">", *SEGMENT).alias("node")
+    )
+    leading = materialize(leading, "segments")
+    continuations = leading.select(F.col("node").alias("one"), F.concat_ws(">", "head_id", "onward_id").alias("other"))
+    bundle = F.pmod(F.xxhash64("component"), _ROAD_BUNDLES_PER_TASK * shuffle_partitions(ways.sparkSession))
     chained = (
-        placed.select(*SEGMENT, "metres", F.coalesce(onward, "head_id").alias("onward_id"), "tail.lat", "tail.lon")
-        .select("*", *grid_cell(_ROAD_TILES_PER_DEGREE))
-        .groupBy(*CELL)
-        .applyInPandas(_chain_tile, "tail_id bigint, head_id bigint, metres double, road_id string, position int")
+        with_component(leading, continuations.where(F.col("onward_id") != F.col("head_id")))
+        .groupBy(bundle)
+        .applyInPandas(_chain_roads, "tail_id bigint, head_id bigint, metres double, road_id string, position int")
     )
     along_road = Window.partitionBy("road_id").orderBy("position")
     return (
@@ -131,7 +142,7 @@ def chain_segments(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _chain_tile(segments: pd.DataFrame) -> pd.DataFrame:
+def _chain_roads(segments: pd.DataFrame) -> pd.DataFrame:
     unplaced = {(row.tail_id, row.head_id): row for row in segments.itertuples()}
     continuations = {(row.head_id, row.onward_id) for row in unplaced.values()}
     rows = []

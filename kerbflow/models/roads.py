@@ -4,7 +4,8 @@
    lines are densest, which is on roads and above all on their crossings.
 2. Each trip becomes the sequence of nodes that it passed closely, a step from each to the next.
 3. The distinct steps are reduced to roads between junctions, and each gets its way over them.
-4. Putting its way in place of each step turns a trip into a connected sequence of roads.
+4. Putting its way in place of each step turns a trip into a connected sequence of roads. A step without a
+   way stays in the trip, as a stretch without a road.
 
 Only steps 1, 2 and 4 grow with the traffic, and they are aggregations, lookups and windows over blocks of time.
 """
@@ -12,12 +13,12 @@ Only steps 1, 2 and 4 grow with the traffic, and they are aggregations, lookups
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
 from kerbflow.functions.clock import seconds_between, time_between
-from kerbflow.functions.expressions import clamp, evaluate_once
+from kerbflow.functions.expressions import clamp, evaluate_once, present
 from kerbflow.functions.geo import CELL, distance_km, grid_cell, offset_metres
 from kerbflow.models.road_graph import SEGMENT, STEP, chain_segments, outline_roads, route_steps
 from kerbflow.operators.lookups import look_up
@@ -28,10 +29,6 @@ from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import materialize, new_folder, save
 
 MIN_DEVICES = 2
-# In a large fleet even noise has many devices. Places are held against the busiest of all, steps against
-# the busiest of their district.
-MIN_SHARE_OF_BUSIEST_PLACE = 0.0005
-MIN_SHARE_OF_BUSIEST_STEP = 0.004
 
 LONGEST_LEG = timedelta(minutes=2)
 FASTEST_KMH = 150
@@ -43,11 +40,12 @@ PASSING_METRES = 55
 OVERHANG_METRES = 90
 LONGEST_SEGMENT_METRES = 1000
 LONGEST_STEP_METRES = 2500
+# Trips begin and end between nodes. Only a longer way to the first or from the last one is an unmatched stretch.
+LOOSE_END_METRES = 500
 
 # There is at most one node per street cell (220 m), at the densest of its overlapping patches (110 m).
 _STREET_CELLS_PER_DEGREE = 500
 _HALF_PATCHES_PER_DEGREE = 2000
-_DISTRICTS_PER_DEGREE = 20
 _ADJACENT_CELLS = 1.5
 _TRACING_STRIDE_METRES = 100
 _SEARCH_STRIDE_METRES = 300
@@ -105,13 +103,9 @@ def find_nodes(legs: DataFrame) -> DataFrame:
     peak, rival = F.col("peak"), F.col("rival")
     rivals = spread_to_cells_within(peaks, _ADJACENT_CELLS).select(F.struct(*CELL).alias("near"), peak.alias("rival"))
     is_close = (F.col("near") == F.struct(*CELL)) & (distance_km(peak, rival) * 1000 < NODE_SPACING_METRES)
-    busiest = peaks.agg(F.max("peak.traces")).scalar()
     node_id = F.col("cell_lat").cast("bigint") * (360 * _STREET_CELLS_PER_DEGREE + 1) + F.col("cell_lon")
-    return (
-        peaks.where(peak["traces"] >= MIN_SHARE_OF_BUSIEST_PLACE * busiest)
-        .join(rivals, is_close & (rival > peak), "left_anti")
-        .select(*CELL, F.struct(node_id.alias("node_id"), "peak.lat", "peak.lon").alias("node"))
-    )
+    unrivalled = peaks.join(rivals, is_close & (rival > peak), "left_anti")
+    return unrivalled.select(*CELL, F.struct(node_id.alias("node_id"), "peak.lat", "peak.lon").alias("node"))
 
 
 def find_passes(legs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -143,11 +137,17 @@ def find_passes(legs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def trace_steps(passes: DataFrame) -> DataFrame:
-    """Each time a trip went from one node (`lat`, `lon`) to another: the STEP, its `metres` and its times."""
+def trace_steps(passes: DataFrame, points: DataFrame) -> DataFrame:
+    """Each time a trip went from one node (`lat`, `lon`) to another: the STEP, its `metres` and its times.
+
+    A step `is_routable` unless it is too long or too fast, or one of its ends is the trip's own and no node.
+    """
     start, end = F.col("previous"), F.struct("timestamp", "lat", "lon")
-    linked = with_neighbours(passes, _TRIP, ["node_id", "lat", "lon", "is_steady"], tiebreak=["node_id"])
-    steps = linked.where(implied_kmh(start, end) <= FASTEST_KMH).select(
+    trips = points.groupBy(*_TRIP).agg(F.array(F.min(end), F.max(end)).alias("ends"))
+    trip_ends = trips.select(*_TRIP, F.posexplode("ends").alias("phase", "end")).select(*_TRIP, "phase", "end.*")
+    stations = passes.withColumn("phase", F.lit(0.5)).unionByName(trip_ends, allowMissingColumns=True)
+    linked = with_neighbours(stations, _TRIP, ["node_id", "lat", "lon", "is_steady"], tiebreak=["phase", "node_id"])
+    steps = linked.select(
         *_TRIP,
         start["node_id"].alias("from_id"),
         F.col("node_id").alias("to_id"),
@@ -157,34 +157,41 @@ def trace_steps(passes: DataFrame) -> DataFrame:
         start["timestamp"].alias("from_time"),
         F.col("timestamp").alias("to_time"),
         (start["is_steady"] | F.col("is_steady")).alias("is_steady"),
+        implied_kmh(start, end).alias("kmh"),
     )
-    return steps.where((F.col("metres") > 0) & (F.col("metres") <= LONGEST_STEP_METRES))
+    joins_nodes, metres = present(*STEP), F.col("metres")
+    is_routable = joins_nodes & (metres <= LONGEST_STEP_METRES) & (F.col("kmh") <= FASTEST_KMH)
+    moved = steps.where(metres > F.when(joins_nodes, 0).otherwise(LOOSE_END_METRES))
+    return moved.withColumn("is_routable", is_routable.eqNullSafe(True))
 
 
 def weigh_steps(steps: DataFrame, min_devices: int) -> DataFrame:
     """The distinct steps, with their `traversals` and whether they are evidence of a road.
 
-    Support is counted in devices, and a single device must have driven steadily, so the phantom legs between
-    vehicles that share an id don't build roads.
+    A step is judged by its own support alone, however busy other roads are. Support is counted in devices, and
+    a single device must have driven steadily, so the phantom legs between vehicles that share an id don't count.
     """
-    traversals, devices = F.col("traversals"), F.col("devices")
-    is_evidence = (
-        (F.col("metres") <= LONGEST_SEGMENT_METRES)
-        & (devices >= min_devices)
-        & ((devices > 1) | F.col("is_steady"))
-        & (traversals >= MIN_SHARE_OF_BUSIEST_STEP * F.max(traversals).over(Window.partitionBy(*CELL)))
-    )
-    distinct = steps.groupBy(*STEP, "lat", "lon", "metres").agg(
+    devices = F.col("devices")
+    is_supported = (devices >= min_devices) & ((devices > 1) | F.col("is_steady"))
+    distinct = steps.where("is_routable").groupBy(*STEP, "lat", "lon", "metres").agg(
         F.count("*").alias("traversals"),
         F.count_distinct("device_id").alias("devices"),
         F.max("is_steady").alias("is_steady"),
     )
-    return distinct.select("*", *grid_cell(_DISTRICTS_PER_DEGREE)).withColumn("is_evidence", is_evidence).drop(*CELL)
+    return distinct.withColumn("is_evidence", is_supported & (F.col("metres") <= LONGEST_SEGMENT_METRES))
 
 
 def match_trips(steps: DataFrame, ways: DataFrame) -> DataFrame:
-    """Each unbroken drive of a trip along one road: when it `entered_at` and `left_at`, and how many `metres`."""
-    driven = look_up(steps.select(*_TRIP, *STEP, "from_time", "to_time"), ways, STEP, "inner").withColumns(
+    """Each unbroken drive of a trip along one road: when it `entered_at` and `left_at`, and how many `metres`.
+
+    A step without a way gives a row with a null road and its straight length.
+    """
+    routed = ways.select(*STEP, F.lit(True).alias("is_routable")).distinct()
+    unmatched = look_up(steps, routed, routed.columns, "left_anti").select(
+        *_TRIP, F.col("from_time").alias("entered_at"), F.col("to_time").alias("left_at"), "metres"
+    )
+    routable = steps.where("is_routable").select(*_TRIP, *STEP, "from_time", "to_time")
+    driven = look_up(routable, ways, STEP, "inner").withColumns(
         {
             "timestamp": time_between("from_time", "to_time", F.col("start_share")),
             "left_at": time_between("from_time", "to_time", F.col("end_share")),
@@ -194,25 +201,26 @@ def match_trips(steps: DataFrame, ways: DataFrame) -> DataFrame:
     def stays_on_road(earlier: Column, later: Column) -> Column:
         return (earlier["road_id"] == later["road_id"]) & (earlier["end_metre"] == later["start_metre"])
 
-    return runs(driven, _TRIP, ["left_at", "road_id", "start_metre", "end_metre"], stays_on_road).select(
+    drives = runs(driven, _TRIP, ["left_at", "road_id", "start_metre", "end_metre"], stays_on_road).select(
         *_TRIP,
         F.col("first.timestamp").alias("entered_at"),
         "last.left_at",
         (F.col("last.end_metre") - F.col("first.start_metre")).alias("metres"),
         "first.road_id",
     )
+    return drives.unionByName(unmatched, allowMissingColumns=True)
 
 
 def build_road_network(points: DataFrame, root: str, min_devices: int = MIN_DEVICES) -> DataFrame:
     """Write `roads` and `trip_roads` under `root`, and return the latter joined to the former.
 
     A road must have been driven by `min_devices`. `trip_roads` has a row for each time a trip took a road, and
-    one with a null road for a trip that took none, such as a single point or a parked vehicle.
+    one with a null road for each stretch that fits none and for a trip that went nowhere.
     """
     legs = materialize(find_legs(points), "legs")
     nodes = materialize(find_nodes(legs), "nodes")
     trip_legs = with_trip_start(legs)
-    steps = materialize(trace_steps(find_passes(trip_legs, nodes)), "steps")
+    steps = materialize(trace_steps(find_passes(trip_legs, nodes), trip_legs), "steps")
     ways = materialize(route_steps(weigh_steps(steps, min_devices)), "ways")
     segments = materialize(chain_segments(ways, nodes), "segments")
     drives = materialize(match_trips(steps, materialize(ways.join(segments, SEGMENT), "ways")), "drives")

@@ -2,12 +2,12 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 
-from kerbflow.models import roads
+from kerbflow.models import road_graph, roads
 from tests.support import at, frame, query
 
 POINT_SCHEMA = "device_id string, timestamp timestamp, lat double, lon double"
@@ -70,15 +70,48 @@ def test_a_ring_without_junctions_is_one_road(spark, root):
     assert ring.road_metres == pytest.approx(13_720, rel=0.02)
 
 
+def northwards(device, lon, steps=range(12)):
+    return [(device, at(seconds=40 * step), 15.5 + 0.0023 * step, lon) for step in steps]
+
+
+def test_quiet_streets_survive_beside_a_busy_one_and_jumps_between_them_are_no_roads(spark, root):
+    streets = {"busy": (107.80, 3000), "quiet": (107.83, 5), "lone": (107.86, 1)}
+    drivers = {f"{name}{number}": lon for name, (lon, devices) in streets.items() for number in range(devices)}
+    points = [row for device, lon in drivers.items() for row in northwards(device, lon)]
+    points += northwards("shared", 107.80, range(0, 12, 2)) + northwards("shared", 107.83, range(1, 12, 2))
+    matched = frame(roads.build_road_network(spark.createDataFrame(points, POINT_SCHEMA), root, min_devices=1))
+
+    assert set(matched[matched.road_id.isna()].device_id) == {"shared"}
+    found = matched.dropna().round(3).groupby(["from_lon", "to_lon"]).device_id.nunique()
+    assert found.to_dict() == {(lon, lon): devices for lon, devices in streets.values()}
+
+
+def test_stretches_without_a_road_stay_in_their_trip(spark, root):
+    points = [row for device in "ab" for row in northwards(device, 107.8, [*range(8), *range(24, 32)])]
+    points += northwards("farther", 107.8, range(24, 40))
+    matched = frame(roads.build_road_network(spark.createDataFrame(points, POINT_SCHEMA), root))
+    trips = matched.sort_values("entered_at").groupby("device_id")
+    stretches = trips.road_id.agg(lambda ids: [has_road for has_road, _ in groupby(ids.notna())])
+    assert stretches.tolist() == [[True, False, True]] * 2 + [[True, False]]
+    assert trips.metres.sum().tolist() == pytest.approx([7930, 7930, 3840], rel=0.07)
+
+
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"])
-def test_every_stored_trip_is_matched_or_marked(spark, request, tables):
+def test_every_stored_trip_is_matched_or_marked(spark, request, tables, monkeypatch):
+    def route_in_small_tiles(steps):
+        fullest = road_graph.steps_by_tile(steps).groupBy(*road_graph.TILE).count().groupBy().max("count").first()[0]
+        assert tables == "awkward" or fullest < steps.count() / 4
+        return road_graph.route_steps(steps)
+
+    monkeypatch.setattr(roads, "route_steps", route_in_small_tiles)
     data_dir = request.getfixturevalue(tables)
     trips = query("-- uses: trips\nSELECT device_id, start_time, distance_km FROM trips", data_dir)
     matched = frame(roads.infer_road_network(spark, data_dir)).sort_values("entered_at")
-    by_trip = matched.groupby(["device_id", "trip_start"])
-    matched_km = (by_trip.metres.sum() / 1000).to_dict()
-    assert set(matched_km) == {trip[:2] for trip in trips}
+    assert set(zip(matched.device_id, matched.trip_start)) == {trip[:2] for trip in trips}
     if tables == "large_sample":
-        assert np.median([matched_km[trip[:2]] / trip[2] for trip in trips if trip[2] > 2]) == pytest.approx(1, abs=0.1)
+        by_trip = matched.dropna(subset="road_id").groupby(["device_id", "trip_start"])
+        road_km = (by_trip.metres.sum() / 1000).to_dict()
+        shares = [road_km.get(trip[:2], 0) / trip[2] for trip in trips if trip[2] > 2]
+        assert np.median(shares) == pytest.approx(1, abs=0.1)
         came_from = by_trip.to_node.shift().dropna()
         assert (came_from == matched.from_node[came_from.index]).mean() > 0.95
