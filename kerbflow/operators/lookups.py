@@ -26,6 +26,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
+def with_hot_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_is_hot`: whether the row's key has too many rows for a task. `rows` are read once more."""
+    flagged = rows.join(F.broadcast(_hot_keys(rows, keys)), F.struct(*keys) == F.col("_hot_key"), "left")
+    return flagged.select(*rows.columns, F.isnotnull("_salts").alias("_is_hot"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():

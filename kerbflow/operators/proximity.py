@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import micros, micros_between, shifted, time_slot
+from kerbflow.functions.expressions import all_of
 from kerbflow.functions.geo import METRES_PER_DEGREE, distance_km
 from kerbflow.operators.lookups import look_up
 from kerbflow.storage.scratch import materialize
@@ -17,6 +18,8 @@ from kerbflow.storage.scratch import materialize
 BOX = ["band", "sector", "slot"]
 # A box with more targets than this is searched in parts.
 CROWD = 2000
+# If a typical target has more than this in its box, finer boxes save more comparisons than they cost in probes.
+DENSE = 200
 
 # Search areas are a hair wider than the radius, so that rounding can't lose a pair right on it.
 _MARGIN = 1.000001
@@ -101,29 +104,39 @@ def pairs_in_reach(
     look_back: bool = True,
     crowd: int = CROWD,
     differing: str | None = None,
+    same: Sequence[str] = (),
+    dense: int = DENSE,
 ) -> DataFrame:
     """Every probe and target that are in reach of each other, once, as structs `probe` and `target`.
 
     Without `look_back`, only targets at or after the probe's time count. `differing` names a column in which
-    the two must differ. Probes are repeated for about four boxes, so they should be the smaller side; targets
-    are read at least twice.
+    the two must differ, and `same` those in which they must agree. Probes are repeated for about four boxes, or
+    for up to 27 finer ones where targets are `dense`, so they should be the smaller side. Targets are read at
+    least twice.
 
     A box with more than `crowd` targets is split into parts of about that size. Skew handling by
     adaptive execution would miss it, since such a box costs comparisons rather than bytes.
     """
-    searching = _search_grid(reach).with_boxes_in_reach(probes, reach, look_back)
-    searching = searching.select(_box_number().alias("box"), F.struct(*probes.columns).alias("probe"))
-    placed = _placed(targets, reach)
-    crowded = materialize(placed.groupBy("box").count().where(F.col("count") > crowd), "crowded-boxes")
-    if crowded.isEmpty():
+    grid = _search_grid(reach)
+    typical, fullest = _occupancy(_placed(targets, grid, same))
+    if typical > dense:
+        grid = Grid(reach.metres, reach.time)
+        _, fullest = _occupancy(_placed(targets, grid, same))
+
+    searching = grid.with_boxes_in_reach(probes, reach, look_back)
+    searching = searching.select(_box_number(same).alias("box"), F.struct(*probes.columns).alias("probe"))
+    placed = _placed(targets, grid, same)
+    if fullest <= crowd:
         candidates = searching.join(placed, "box")
     else:
+        crowded = materialize(placed.groupBy("box").count().where(F.col("count") > crowd), "crowded-boxes")
         candidates = _join_in_parts(searching, placed, crowded, crowd, differing)
 
     probe, target = F.col("probe"), F.col("target")
     in_order = F.lit(True) if look_back else target["timestamp"] >= probe["timestamp"]
     differ = F.lit(True) if differing is None else probe[differing] != target[differing]
-    return candidates.where(in_order & differ & reach.holds(probe, target)).select(probe, target)
+    agree = all_of(probe[name].eqNullSafe(target[name]) for name in same)
+    return candidates.where(in_order & differ & agree & reach.holds(probe, target)).select(probe, target)
 
 
 def _join_in_parts(
@@ -185,9 +198,7 @@ def nearest_in_reach(
 
 def _radius_holding(count: int, targets: DataFrame, reach: Reach) -> int:
     """The whole metres within which a typical target has `count` others."""
-    size = F.col("count").cast("double")
-    boxes = _placed(targets, reach).groupBy("box").count()
-    per_box = boxes.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
+    per_box, _ = _occupancy(_placed(targets, _search_grid(reach)))
     radius = math.ceil(_search_grid(reach).metres * math.sqrt(count / per_box / math.pi))
     # A crowd may fill only a corner of its box, which a finer grid reveals.
     return _radius_holding(count, targets, replace(reach, metres=radius)) if 2 * radius < reach.metres else radius
@@ -197,12 +208,19 @@ def _search_grid(reach: Reach) -> Grid:
     return Grid(4 * reach.metres, 2 * reach.time)
 
 
-def _placed(targets: DataFrame, reach: Reach) -> DataFrame:
-    boxed = _search_grid(reach).with_home_box(targets)
-    return boxed.select(_box_number().alias("box"), F.struct(*targets.columns).alias("target"))
+def _placed(targets: DataFrame, grid: Grid, same: Sequence[str] = ()) -> DataFrame:
+    boxed = grid.with_home_box(targets)
+    return boxed.select(_box_number(same).alias("box"), F.struct(*targets.columns).alias("target"))
+
+
+def _occupancy(placed: DataFrame) -> tuple[float, float]:
+    """How many targets are in the box of a typical one, and in the fullest box."""
+    size = F.col("count").cast("double")
+    return placed.groupBy("box").count().agg(F.sum(size * size) / F.sum(size), F.max(size)).fillna(1.0).first()
 
 
-def _box_number() -> Column:
-    """The BOX columns in one number, which sorts much faster. Boxes that share one are far apart."""
+def _box_number(same: Sequence[str]) -> Column:
+    """The BOX and `same` columns in one number, which sorts much faster. Boxes that share one only add comparisons."""
     band, sector, slot = (F.pmod(name, 1 << _BITS_PER_AXIS) for name in BOX)
-    return F.shiftleft(F.shiftleft(slot, _BITS_PER_AXIS) + band, _BITS_PER_AXIS) + sector
+    number = F.shiftleft(F.shiftleft(slot, _BITS_PER_AXIS) + band, _BITS_PER_AXIS) + sector
+    return F.xxhash64(number, *same) if same else number

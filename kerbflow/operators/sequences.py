@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import time_slot
 from kerbflow.functions.expressions import present
-from kerbflow.sizing import block_width
+from kerbflow.operators.lookups import with_hot_flag
+from kerbflow.sizing import block_width, ordinary_block_width
+
+
+def with_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_block`, which rises with time along each key. On a large cluster only hot keys get narrow blocks."""
+    narrow, wide = block_width(rows.sparkSession), ordinary_block_width(rows.sparkSession)
+    if narrow == wide:
+        return rows.withColumn("_block", time_slot("timestamp", wide))
+    block = F.when(F.col("_is_hot"), time_slot("timestamp", narrow)).otherwise(time_slot("timestamp", wide))
+    return with_hot_flag(rows, keys).withColumn("_block", block).drop("_is_hot")
 
 
 def with_neighbours(
@@ -24,8 +34,9 @@ def with_neighbours(
     """
     point = F.struct("timestamp", *columns)
     order = ("timestamp", *tiebreak)
-    in_block = Window.partitionBy(*keys, time_slot("timestamp", block_width(rows.sparkSession))).orderBy(*order)
-    linked = rows.withColumns({"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)})
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    neighbours = {"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)}
+    linked = with_block(rows, keys).withColumns(neighbours).drop("_block")
 
     # Among the first and last rows of all blocks, a missing neighbour is again the adjacent row.
     on_edge = F.isnull("previous") | F.isnull("next")
@@ -69,9 +80,10 @@ def _runs_within_blocks(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], continues: Callable[[Column, Column], Column]
 ) -> DataFrame:
     point, position = F.col("point"), F.col("piece")
-    block = time_slot("timestamp", block_width(rows.sparkSession))
     in_block = Window.partitionBy(*keys, "block").orderBy("timestamp")
-    linked = rows.select(*keys, block.alias("block"), "timestamp", F.struct("timestamp", *columns).alias("point"))
+    linked = with_block(rows, keys).select(
+        *keys, F.col("_block").alias("block"), "timestamp", F.struct("timestamp", *columns).alias("point")
+    )
     linked = linked.withColumns(
         {
             "previous": F.lag(point).over(in_block),

@@ -49,9 +49,10 @@ def pairs_by_brute_force(points):
 
 
 @pytest.mark.parametrize("look_back, crowd", [(True, 1000), (True, 3), (False, 3)])
-def test_every_pair_in_reach_is_found_once(spark, points, look_back, crowd):
+@pytest.mark.parametrize("dense", [0, 10_000], ids=["fine-boxes", "coarse-boxes"])
+def test_every_pair_in_reach_is_found_once(spark, points, look_back, crowd, dense):
     rows = spark.createDataFrame(points, POINT_SCHEMA)
-    found = pairs_in_reach(rows, rows, REACH, look_back, crowd).select("probe.name", "target.name")
+    found = pairs_in_reach(rows, rows, REACH, look_back, crowd, dense=dense).select("probe.name", "target.name")
     expected = [(one[0], other[0]) for one, other in pairs_by_brute_force(points) if look_back or other[1] >= one[1]]
     assert_same_rows(found, expected)
 

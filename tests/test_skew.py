@@ -3,15 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow import sizing
 from kerbflow.catalog import jobs
 from kerbflow.feeds import VEHICLE, WEATHER
 from kerbflow.models.calibration import apply_calibration, learn_calibration
 from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.lookups import look_up
+from kerbflow.operators.positions import track_points
+from kerbflow.operators.sequences import with_block, with_neighbours
 from kerbflow.plans.tracks import fill_positions, find_convoys
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
 from kerbflow.sources.tables import read_history
+from kerbflow.storage.scratch import materialize
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
 
 # Nothing is broadcast, and every shuffle keeps its partitions, so that their sizes can be counted.
@@ -69,6 +73,18 @@ def test_copies_of_one_record_are_positioned_in_many_tasks(spark, sample):
         assert busiest_share(fill_positions(copies, vehicles)) < 0.3
 
 
+def test_on_a_large_cluster_only_a_hot_device_gets_narrow_blocks(spark, sample, monkeypatch):
+    points = materialize(track_points(read_history(spark, sample, VEHICLE)))
+    expected = with_neighbours(points, ["device_id"])
+    monkeypatch.setattr(sizing, "shuffle_partitions", lambda _: 2000)
+    with default_settings(spark, {TASK_ROWS_SETTING: "400"}):
+        blocks = with_block(points, ["device_id"]).groupBy("device_id", "_block").count()
+        assert with_neighbours(points, ["device_id"]).exceptAll(expected).isEmpty()
+    on_edge = F.sum(F.least("count", F.lit(2))) / F.sum("count")
+    shares = dict(blocks.groupBy(F.col("device_id") == "veh-00000000").agg(on_edge).collect())
+    assert shares[False] < 1 / 3 < 2 / 3 < shares[True]
+
+
 def test_a_device_that_floods_one_spot_is_not_compared_with_itself(spark):
     def parked(device, count, micros_apart):
         time = F.timestamp_micros(F.col("id") * micros_apart)
