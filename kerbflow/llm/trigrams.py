@@ -5,7 +5,7 @@ Every text that an expression matches satisfies its query, so the index can rule
 """
 
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as syntax
@@ -19,6 +19,7 @@ from kerbflow.llm.corpus import texts_by_id
 
 # A part of an expression that can be spelt in more ways than this is treated as unknown text.
 _MOST_SPELLINGS = 16
+_REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def _spelt(spellings: set[str]) -> tuple[set[str] | None, Query]:
 def _analyse(items: Iterable[tuple]) -> tuple[set[str] | None, Query]:
     """All strings that a sequence of items can match, if they are few, and the query that it implies."""
     required, stretch = [], {""}
-    for item in items:
+    for item in _unrolled(items):
         spellings, query = _analyse_item(*item)
         if spellings and len(stretch) * len(spellings) <= _MOST_SPELLINGS:
             stretch = {head + tail for head in stretch for tail in spellings}
@@ -114,6 +115,16 @@ def _analyse(items: Iterable[tuple]) -> tuple[set[str] | None, Query]:
     return (None, _all_of([*required, _spelt(stretch)[1]])) if required else _spelt(stretch)
 
 
+def _unrolled(items: Iterable[tuple]) -> Iterator[tuple]:
+    """The items with each mandatory repeat spelt out as how it must begin, unknown text, and how it must end."""
+    for kind, argument in items:
+        if kind in _REPEATS and argument[0]:
+            certain = list(_unrolled(argument[-1])) * min(argument[0], 3)
+            yield from [*certain, (syntax.ANY, None), *certain]
+        else:
+            yield kind, argument
+
+
 def _analyse_item(kind, argument) -> tuple[set[str] | None, Query]:
     match kind:
         case syntax.LITERAL:
@@ -127,11 +138,8 @@ def _analyse_item(kind, argument) -> tuple[set[str] | None, Query]:
         case syntax.BRANCH:
             spellings, queries = zip(*map(_analyse, argument[-1]))
             return (_spelt(set().union(*spellings))[0] if all(spellings) else None), _any_of(queries)
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
-            least, most, items = argument
-            if (least, most) == (0, 1) and (spellings := _analyse(items)[0]):
-                return _spelt(spellings | {""})
-            return None, _analyse(list(items) * min(least, 3))[1]
+        case _ if kind in _REPEATS and argument[1] == 1 and (optional := _analyse(argument[-1])[0]):
+            return _spelt(optional | {""})
     return None, ANY_TEXT
 
 
