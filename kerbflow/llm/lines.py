@@ -34,8 +34,9 @@ def deduplicate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """All rows with their own columns, and the texts of `deduplicate_lines`."""
-    return unboxed_with_text(_with_dropped(docs, min_documents, min_length), _reassembled())
+    """The rows with their own columns and the texts of `deduplicate_lines`, but for those that this leaves blank."""
+    rows = _with_dropped(docs, min_documents, min_length).withColumn("left", evaluate_once(_reassembled()))
+    return unboxed_with_text(rows.where(F.isnull("dropped") | (stripped(F.col("left")) != "")), F.col("left"))
 
 
 def _with_dropped(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:

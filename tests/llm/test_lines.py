@@ -30,10 +30,10 @@ def test_lines_equal_brute_force_with_one_line_nearly_everywhere(spark, as_if_la
     assert_rows(deduplicate_lines(documents(spark, rows)), list(brute_force(rows)))
 
 
-def test_the_largest_id_keeps_all_its_copies_and_documents_are_counted_once(spark):
+def test_the_largest_id_keeps_its_copies_and_a_document_of_only_boilerplate_goes(spark):
     twice = "only two documents have this"
     rows = [(1, FOOTER), (2, f"a\n{FOOTER}\n{twice}\n{twice}"), (3, f"{FOOTER}\n{twice}\n{FOOTER}"), (3, twice)]
-    cleaned = [(1, ""), (2, f"a\n{twice}\n{twice}"), *rows[2:]]
+    cleaned = [(2, f"a\n{twice}\n{twice}"), *rows[2:]]
     assert_documents(drop_repeated_lines(documents(spark, rows + odd_rows())), cleaned + odd_rows())
 
 
