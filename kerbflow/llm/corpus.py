@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sources.tables import table_path
+from kerbflow.storage.files import Folder
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents. A lone file may be a single row group, so it is dealt out over the cores."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if len(docs.inputFiles()) == 1 else docs
+    path = table_path(data_dir, "documents")
+    docs = spark.read.parquet(path)
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if Folder(spark, path).is_file() else docs
 
 
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

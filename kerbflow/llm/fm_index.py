@@ -61,7 +61,8 @@ class FMIndex:
         matched = np.zeros(len(at), np.int64)
         rows = self._enclosing[:, matched].astype(np.int64)
         while (alive := at >= first).any():
-            first, at, at_least, matched, rows = first[alive], at[alive], at_least[alive], matched[alive], rows[:, alive]
+            first, at, at_least = first[alive], at[alive], at_least[alive]
+            matched, rows = matched[alive], rows[:, alive]
             narrowed = self._transform.sorted_places(symbols[at] + 1, rows)
             extends = narrowed[1] - narrowed[0] >= at_least
             settled = extends | (matched == 0)

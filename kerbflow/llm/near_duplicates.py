@@ -73,7 +73,7 @@ def _near_groups(texts: DataFrame, similarity: Similarity, block_texts: int) ->
     # The numbers are arbitrary, and fixed by being written before anything reads them.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _family_members(nodes, similarity)
+    members = _family_members(nodes, similarity, block_texts)
     linked = _components(texts, nodes.drop("lists"), members, similarity, block_texts)
     keepers = materialize(linked.groupBy("component").agg(first_key().alias("keeper")))
     verdicts = materialize(look_up(linked, keepers, ["component"]).select("content", "keeper"))
@@ -81,18 +81,19 @@ def _near_groups(texts: DataFrame, similarity: Similarity, block_texts: int) ->
     return judged.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
 
 
-def _family_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _family_members(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """One row per `family` and `node`, with the `room` that the node takes and the `family_room` of all."""
     postings = nodes.select("node", F.explode("lists").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("family"))
     shared = look_up(postings, materialize(lists.where(F.col("length") > 1)), ["list"], "inner")
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "family")))["family"]
-    posted = shared.groupBy("node").agg(shortest_first.alias("families")).join(nodes.select("node", "n_shingles"), "node")
+    posted = shared.groupBy("node").agg(shortest_first.alias("families"))
+    posted = posted.join(nodes.select("node", "n_shingles"), "node")
 
     # Of the lists that two similar sketches share, both stay on the shortest.
     staying = F.greatest(F.size("families") - _lists_in_common(F.col("n_shingles"), similarity) + 1, F.lit(0))
     family = F.explode(F.array_distinct(F.slice("families", 1, staying)))
-    room = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    room = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
     members = materialize(posted.select(family.alias("family"), "node", room.alias("room")))
 
     families = members.groupBy("family").agg(F.count("*").alias("size"), F.sum("room").alias("family_room"))
@@ -118,8 +119,8 @@ def _components(
     named = nodes.withColumn("node", F.col("node").cast("string"))
 
     def links_within(blocks: DataFrame) -> DataFrame:
-        dealt = blocks.join(node_texts, "node").withColumn("block", F.explode("blocks"))
-        grouped = dealt.select("block", "component", "text").repartition(shuffle_partitions(texts.sparkSession), "block")
+        dealt = blocks.join(node_texts, "node").select(F.explode("blocks").alias("block"), "component", "text")
+        grouped = dealt.repartition(shuffle_partitions(texts.sparkSession), "block")
         return grouped.sortWithinPartitions("block").mapInArrow(
             partial(_link_blocks, similarity=similarity), "one string, other string"
         )

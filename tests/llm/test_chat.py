@@ -82,7 +82,8 @@ def test_a_template_that_strips_old_reasoning_is_detected_and_each_turn_is_train
 def test_odd_rows_and_a_conversation_with_most_of_the_turns(spark):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(-5, 3000)]
     rows += [(2, None, "assistant", "last"), (2, 0, None, None), (2, 1, "user", "b"), (2, 1, "user", "a")]
-    rows += [(3, 0, "assistant", "again")] * 150 + [(None, 0, "user", "[/INST]"), (4, 9, "assistant", "long " * 500_000)]
+    rows += [(3, 0, "assistant", "again")] * 150
+    rows += [(None, 0, "user", "[/INST]"), (4, 9, "assistant", "long " * 500_000)]
     examples = format_conversations(table(spark, rows))
     assert examples.selectExpr("max(size(turns))", "count_if(conv_id = 1)").first() == (64, 48)
     assert_rows(audit_examples(examples).drop("formatted_chars"), list(brute_force(rows)))

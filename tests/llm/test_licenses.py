@@ -41,7 +41,7 @@ def test_names_are_found_at_every_place_and_never_across_documents(spark):
 
 def test_each_notice_matches_its_own_template_alone(spark):
     texts = [f"{prose(1, 30)}\n# {notice.wording}\n{prose(2, 30)}" for notice in NOTICES]
-    found = [[(match["template"], match["score"]) for match in matches] for matches in matches_of(spark, texts, NOTICES)]
+    found = [[(match["template"], match["score"]) for match in some] for some in matches_of(spark, texts, NOTICES)]
     assert found == [[(notice.name, 1.0)] for notice in NOTICES]
 
 

@@ -30,7 +30,8 @@ def assert_equals_brute_force(spark, rows, window, **options):
 @pytest.mark.parametrize("seed", range(20))
 def test_matching_statistics_equal_brute_force(seed):
     draw = random.Random(seed)
-    indexed, streamed = (["".join(draw.choices(letters, k=draw.randrange(40))) for _ in range(6)] for letters in ("001", "0012"))
+    indexed = ["".join(draw.choices("001", k=draw.randrange(40))) for _ in range(6)]
+    streamed = ["".join(draw.choices("0012", k=draw.randrange(40))) for _ in range(6)]
     streamed[0], longest, at_least = indexed[0], draw.randint(1, 9), [draw.randint(1, 3) for _ in streamed]
 
     def flat(texts):
