@@ -26,7 +26,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that three or more documents have in only one of them."""
+    """Leave each line that three or more documents have in only one of them; a document left blank goes."""
     return drop_repeated_lines(docs)
 
 
@@ -43,7 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_BPE_FILE)).withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    placed = place_pieces(pieces)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
