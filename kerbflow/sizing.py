@@ -29,6 +29,12 @@ def block_width(spark: SparkSession) -> timedelta:
     return timedelta(seconds=_positive_setting(spark, BLOCK_SETTING, usual.total_seconds()))
 
 
+def ordinary_block_width(spark: SparkSession) -> timedelta:
+    """The same for keys that are not hot, which on a large cluster would otherwise have a block for every tick."""
+    is_chosen = spark.conf.get(BLOCK_SETTING, None) is not None
+    return block_width(spark) if is_chosen or 3 * block_width(spark) > WIDEST_BLOCK else WIDEST_BLOCK
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark reckons it from its files, is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
