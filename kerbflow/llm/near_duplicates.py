@@ -8,8 +8,10 @@
    family's sketches, estimates similarities from the sketches of the unions, tests the likely pairs on their
    full sets, and emits only as many links as it takes to connect them.
 4. A family too large for one task is dealt into overlapping blocks, which connects near copies with linear
-   work. Whatever is then still outside the family's largest component is held against all the rest, block
-   by block, so no link is lost. Only this last step grows faster than the family.
+   work. If it is then still in parts, members with too many shingles that no other has are set aside, which
+   disposes of texts that merely share a long passage.
+5. What is left outside the family's largest component is held against all the rest, block by block, so no
+   link is lost. Only this last step grows faster than the family.
 """
 
 from collections.abc import Iterator
@@ -82,10 +84,9 @@ def _near_groups(texts: DataFrame, similarity: Similarity, block_texts: int) ->
 
 
 def _family_members(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """One row per `family` and `node`, with the `room` that the node takes and the `family_room` of all."""
-    postings = nodes.select("node", F.explode("lists").alias("list"))
-    lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("family"))
-    shared = look_up(postings, materialize(lists.where(F.col("length") > 1)), ["list"], "inner")
+    """One row per `family` and `node`, with its `n_shingles`, the `room` that it takes and the `family_room`."""
+    postings = _postings(nodes)
+    shared = look_up(postings, materialize(_list_lengths(postings).where(F.col("length") > 1)), ["list"], "inner")
     shortest_first = F.sort_array(F.collect_list(F.struct("length", "list", "family")))["family"]
     posted = shared.groupBy("node").agg(shortest_first.alias("families"))
     posted = posted.join(nodes.select("node", "n_shingles"), "node")
@@ -94,13 +95,22 @@ def _family_members(nodes: DataFrame, similarity: Similarity, block_texts: int)
     staying = F.greatest(F.size("families") - _lists_in_common(F.col("n_shingles"), similarity) + 1, F.lit(0))
     family = F.explode(F.array_distinct(F.slice("families", 1, staying)))
     room = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
-    members = materialize(posted.select(family.alias("family"), "node", room.alias("room")))
+    members = materialize(posted.select(family.alias("family"), "node", "n_shingles", room.alias("room")))
 
     families = members.groupBy("family").agg(F.count("*").alias("size"), F.sum("room").alias("family_room"))
     families = materialize(families.where(F.col("size") > 1).drop("size"))
     return materialize(look_up(members, families, ["family"], "inner"))
 
 
+def _postings(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("lists").alias("list"))
+
+
+def _list_lengths(postings: DataFrame) -> DataFrame:
+    """Each `list` with its `length` and its first node, which names its `family`."""
+    return postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("family"))
+
+
 def _lists_in_common(n_shingles: Column, similarity: Similarity) -> Column:
     """On how many lists a set meets any similar one. That is certain if their union must fit a sketch."""
     unspoilt_percent = 100 - similarity.key_values * (100 - similarity.percent)
@@ -130,10 +140,10 @@ def _components(
     linked = materialize(with_component(named, links_within(_overlapping_blocks(unconnected, small_block))))
 
     so_far = linked.select(F.col("node").cast("long"), "component")
-    divided = materialize(members.where(F.col("family_room") > small_block).join(so_far, "node"))
-    undecided = materialize(_covering_blocks(divided, block_texts))
-    if undecided.isEmpty():
+    divided = materialize(_still_divided(members.where(F.col("family_room") > small_block).join(so_far, "node")))
+    if divided.isEmpty():
         return linked
+    undecided = _covering_blocks(_still_divided(_not_too_peculiar(divided, node_texts, similarity)), block_texts)
     return materialize(with_component(linked.withColumn("node", F.col("component")), links_within(undecided)))
 
 
@@ -144,12 +154,30 @@ def _overlapping_blocks(members: DataFrame, size: int) -> DataFrame:
     return members.withColumn("blocks", F.array_distinct(F.array(*(F.xxhash64("family", draw) for draw in draws))))
 
 
-def _covering_blocks(members: DataFrame, size: int) -> DataFrame:
-    """`blocks` in which each member outside its family's largest component meets every other member."""
+def _still_divided(members: DataFrame) -> DataFrame:
+    """The members of families that have several components, with the `family_room` and the largest, the `core`."""
+    members = materialize(members.select("family", "node", "n_shingles", "room", "component"))
     components = members.groupBy("family", "component").agg(F.sum("room").alias("room"))
-    largest = materialize(components.groupBy("family").agg(F.max(F.struct("room", "component")).alias("core")))
-    open_families = look_up(members, largest, ["family"]).where(F.col("core.room") < F.col("family_room"))
+    core = F.max(F.struct("room", "component")).alias("core")
+    families = components.groupBy("family").agg(F.sum("room").alias("family_room"), core)
+    return look_up(members, materialize(families.where("core.room < family_room")), ["family"], "inner")
+
+
+def _not_too_peculiar(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still reach the threshold, given that `private` shingles count only towards a union."""
+    texts = node_texts.join(members.select("node").distinct(), "node", "left_semi")
+    whole_sets = texts.mapInArrow(partial(_whole_sets, width=similarity.shingle_words), "node long, lists array<long>")
+    lone = _list_lengths(_postings(whole_sets)).where(F.col("length") == 1)
+    private = lone.groupBy(F.col("family").alias("node")).agg(F.count("*").alias("private"))
 
+    members = materialize(members.join(private, "node", "left").fillna({"private": 0}))
+    plainest = materialize(members.groupBy("family").agg(F.min("private").alias("least_private")))
+    most_common, least_union = F.col("n_shingles") - F.col("private"), F.col("n_shingles") + F.col("least_private")
+    return look_up(members, plainest, ["family"]).where(100 * most_common >= similarity.percent * least_union)
+
+
+def _covering_blocks(members: DataFrame, size: int) -> DataFrame:
+    """`blocks` in which each member outside its family's core meets every other member."""
     # The parts of a family are numbered with those of the outsiders first.
     outer_parts = F.ceil((F.col("family_room") - F.col("core.room")) / size)
     core_parts = F.ceil(F.col("core.room") / size)
@@ -157,7 +185,7 @@ def _covering_blocks(members: DataFrame, size: int) -> DataFrame:
     own = F.when(in_core, outer_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, outer_parts))
     partners = F.sequence(F.lit(0), F.when(in_core, outer_parts).otherwise(outer_parts + core_parts) - 1)
     blocks = F.transform(partners, lambda other: F.xxhash64("family", F.least(own, other), F.greatest(own, other)))
-    return open_families.select("node", "component", blocks.alias("blocks"))
+    return members.select("node", "component", blocks.alias("blocks"))
 
 
 def _sketch(rows: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -168,6 +196,12 @@ def _sketch(rows: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[
         yield pa.record_batch({"key": batch["key"], "content": batch["content"], "n_shingles": sizes, "lists": lists})
 
 
+def _whole_sets(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches.slices(rows):
+        sets = [values.view(np.int64) for values in Shingles(batch["text"], width).hashed()]
+        yield pa.record_batch({"node": batch["node"], "lists": pa.array(sets, pa.list_(pa.int64()))})
+
+
 def _link_blocks(rows: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """The links between components that the similar texts of each block make."""
     least_estimate = (similarity.sure_agreements(1) - 0.5) / similarity.sketch_size

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbflow.llm import queries
+from kerbflow.llm import near_duplicates, queries
 from kerbflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbflow.llm.sketches import Shingles, Similarity, estimate_similarities
 from tests.llm.support import assert_documents, assert_rows, documents, lower, odd_rows, prose, words
@@ -62,6 +62,19 @@ def test_a_family_larger_than_a_block_loses_no_link(spark, as_if_large):
     assert_equals_brute_force(spark, list(enumerate(texts + [original] * 100)), Similarity(2), block_texts=16)
 
 
+def test_texts_that_only_share_a_long_passage_are_not_held_against_each_other(spark, monkeypatch):
+    undecided, covering_blocks = [], near_duplicates._covering_blocks
+
+    def counting(members, size):
+        undecided.append(members.select("node").distinct().count())
+        return covering_blocks(members, size)
+
+    monkeypatch.setattr(near_duplicates, "_covering_blocks", counting)
+    texts = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 200)]
+    assert_equals_brute_force(spark, list(enumerate([*texts, f"{texts[0]} x", f"{texts[1]} x"])), Similarity())
+    assert undecided[0] <= 4
+
+
 def test_the_union_sketch_estimates_similarity_and_is_exact_for_small_sets():
     draw, long, short = random.Random(1), prose(1, 3000), prose(2, 60)
     texts = [long, edited(long, draw, 100), edited(long, draw, 600), long[:6000], short, edited(short, draw, 5)]
