@@ -9,6 +9,7 @@ from kerbflow.functions.domains import in_range, plausible, tidy
 from kerbflow.functions.expressions import evaluate_once, present
 from kerbflow.functions.geo import CELL, grid_cell
 from kerbflow.operators.decoding import decode
+from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import fixes
 from kerbflow.operators.sequences import runs, with_running
 from kerbflow.sources.tables import read_history, read_messages
@@ -18,6 +19,7 @@ from kerbflow.storage.versioned import VersionedTable
 _MODEL_LEVELS = ["fuel_type", "make", "model"]
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _DEVICE_SKETCH_BITS = 14
+_MOST_NAMED_DAYS = 1000
 
 
 class DailyRollup:
@@ -65,8 +67,12 @@ class DailyRollup:
 
 
 def _on_days_of(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    days = [row.day for row in rows.select("day").distinct().collect()]
-    return table.read().where(F.col("day").isin(days))
+    """A few days are named, so that all others are skipped unread. Wrong clocks can make too many for that."""
+    days = rows.select("day").distinct()
+    named = [row.day for row in days.take(_MOST_NAMED_DAYS + 1)]
+    if len(named) > _MOST_NAMED_DAYS:
+        return look_up(table.read(), days, ["day"], "left_semi")
+    return table.read().where(F.col("day").isin(named))
 
 
 def roll_up_usage(vehicles: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from kerbflow.sizing import fits_broadcast
 from kerbflow.storage.files import Folder
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CHOOSING_FOLDER = Lock()
 _THIS_RUN = f"run-{uuid4().hex[:12]}-"
 
 _temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
@@ -26,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
+    with _CHOOSING_FOLDER:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -76,8 +76,8 @@ def northwards(device, lon, steps=range(12)):
 
 def test_quiet_streets_survive_beside_a_busy_one_and_jumps_between_them_are_no_roads(spark, root):
     streets = {"busy": (107.80, 3000), "quiet": (107.83, 5), "lone": (107.86, 1)}
-    drivers = {f"{name}{number}": lon for name, (lon, devices) in streets.items() for number in range(devices)}
-    points = [row for device, lon in drivers.items() for row in northwards(device, lon)]
+    street_of = {f"{name}{number}": lon for name, (lon, devices) in streets.items() for number in range(devices)}
+    points = [row for device, lon in street_of.items() for row in northwards(device, lon)]
     points += northwards("shared", 107.80, range(0, 12, 2)) + northwards("shared", 107.83, range(1, 12, 2))
     matched = frame(roads.build_road_network(spark.createDataFrame(points, POINT_SCHEMA), root, min_devices=1))
 
