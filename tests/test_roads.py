@@ -24,7 +24,7 @@ def test_roads_follow_the_driven_streets_in_their_direction(spark, root):
     points += [("alone", at(step), 15.6, 107.7 + 0.002 * step) for step in range(9)]
     matched = frame(roads.build_road_network(spark.createDataFrame(points, POINT_SCHEMA), root))
 
-    assert matched[matched.road_id.isna()].device_id.tolist() == ["alone"]
+    assert (matched.road_id.isna() == (matched.device_id == "alone")).all()
     assert matched.device_id.nunique() == 25
     for device, route in matched.dropna().sort_values("entered_at").groupby("device_id"):
         along, aside, street = ("lat", "lon", 107.82) if int(device) % 2 else ("lon", "lat", 15.52)
