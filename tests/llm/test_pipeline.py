@@ -2,12 +2,18 @@ import struct
 from collections import defaultdict
 from pathlib import Path
 
+import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kerbflow.llm import queries
+from kerbflow.llm.exact_duplicates import drop_exact_duplicates
+from kerbflow.llm.lines import drop_repeated_lines
+from kerbflow.llm.quality import keep_good_documents
+from kerbflow.llm.secrets import redact_secrets
 from kerbflow.storage.scratch import materialize, shared_folder
-from tests.llm.support import assert_documents, documents, odd_rows, prose
+from tests.llm.support import assert_documents, assert_rows, documents, odd_rows, prose
 from tests.support import rows_of
 
 
@@ -51,3 +57,16 @@ def test_odd_rows_pass_through_all_stages_with_their_columns(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("operator", [keep_good_documents, redact_secrets, drop_repeated_lines, drop_exact_duplicates])
+def test_native_operators_send_no_python_to_the_executors(spark, operator, monkeypatch):
+    docs = documents(spark, [(1, prose(1, 60))])
+    monkeypatch.delattr(CloudPickleSerializer, "dumps")
+    assert_documents(operator(docs), [(1, prose(1, 60))])
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[1:], ids=lambda stage: stage[0])
+def test_later_stages_answer_for_rows_that_the_first_would_have_dropped(spark, stage):
+    result = stage[1](spark, documents(spark, [(1, None), (2, ""), (None, "\n")]), "")
+    assert_rows(result.select("doc_id"), [(1,), (2,), (None,)])
