@@ -4,9 +4,10 @@
 2. Sketches go on inverted lists by their retained values. Similar sketches share many lists, so each can
    leave its longest ones and still meet its partners on a shorter one. That disposes of stock phrases.
    Shingles of under five words recur by chance, so their lists are also keyed by the values just before.
-3. Lists with the same first node are worked on together, as one *family*. A task counts the overlaps of the
-   family's sketches, estimates similarities from the sketches of the unions, tests the likely pairs on their
-   full sets, and emits only as many links as it takes to connect them.
+3. Lists with the same first node form a *family*, which joins the first family that this node is in, so that
+   a text travels to few tasks. A task counts the overlaps of a family's sketches, estimates similarities from
+   the sketches of the unions, tests the likely pairs on their full sets, and emits only as many links as it
+   takes to connect them.
 4. A family too large for one task is dealt into overlapping blocks, which connects near copies with linear
    work. If it is then still in parts, members with too many shingles that no other has are set aside, which
    disposes of texts that merely share a long passage.
@@ -71,14 +72,16 @@ def _near_groups(texts: DataFrame, similarity: Similarity, block_texts: int) ->
         )
     )
     distinct = rows.where(F.col("n_shingles") > 0).groupBy("content", "n_shingles")
-    distinct = distinct.agg(first_key().alias("key"), F.first("lists").alias("lists"))
+    distinct = distinct.agg(first_key().alias("key"), F.count("*").alias("copies"), F.first("lists").alias("lists"))
     # The numbers are arbitrary, and fixed by being written before anything reads them.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = _family_members(nodes, similarity, block_texts)
-    linked = _components(texts, nodes.drop("lists"), members, similarity, block_texts)
+    linked = _components(texts, nodes.select("node", "key", "content"), members, similarity, block_texts)
     keepers = materialize(linked.groupBy("component").agg(first_key().alias("keeper")))
-    verdicts = materialize(look_up(linked, keepers, ["component"]).select("content", "keeper"))
+    among_similar = look_up(linked, keepers, ["component"]).select("content", F.col("keeper").alias("key"))
+    among_copies = nodes.where(F.col("copies") > 1).select("content", "key")
+    verdicts = materialize(among_similar.unionByName(among_copies).groupBy("content").agg(first_key().alias("keeper")))
     judged = look_up(rows.drop("lists"), verdicts, ["content"])
     return judged.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
 
@@ -92,10 +95,15 @@ def _family_members(nodes: DataFrame, similarity: Similarity, block_texts: int)
     posted = posted.join(nodes.select("node", "n_shingles"), "node")
 
     # Of the lists that two similar sketches share, both stay on the shortest.
-    staying = F.greatest(F.size("families") - _lists_in_common(F.col("n_shingles"), similarity) + 1, F.lit(0))
-    family = F.explode(F.array_distinct(F.slice("families", 1, staying)))
-    room = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
-    members = materialize(posted.select(family.alias("family"), "node", "n_shingles", room.alias("room")))
+    staying = F.size("families") - _lists_in_common(F.col("n_shingles"), similarity) + 1
+    posted = posted.where(staying > 0).withColumn("families", F.array_distinct(F.slice("families", 1, staying)))
+    posted = materialize(posted)
+
+    joins = posted.select(F.col("node").alias("family"), F.array_min("families").alias("joined"))
+    moved = look_up(posted.select(F.explode("families").alias("family"), "node", "n_shingles"), joins, ["family"])
+    room = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts)).alias("room")
+    family = F.coalesce("joined", "family").alias("family")
+    members = materialize(moved.select(family, "node", "n_shingles", room).distinct())
 
     families = members.groupBy("family").agg(F.count("*").alias("size"), F.sum("room").alias("family_room"))
     families = materialize(families.where(F.col("size") > 1).drop("size"))
@@ -123,10 +131,10 @@ def _lists_in_common(n_shingles: Column, similarity: Similarity) -> Column:
 def _components(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
-    """The nodes with their `component`."""
-    involved = materialize(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
+    """The nodes that are in any family, with their `component`."""
+    involved = materialize(nodes.join(members.select("node").distinct(), "node"))
     node_texts = materialize(with_facts(texts, involved, "inner").dropDuplicates(["key"]).select("node", "text"))
-    named = nodes.withColumn("node", F.col("node").cast("string"))
+    named = involved.withColumn("node", F.col("node").cast("string"))
 
     def links_within(blocks: DataFrame) -> DataFrame:
         dealt = blocks.join(node_texts, "node").select(F.explode("blocks").alias("block"), "component", "text")

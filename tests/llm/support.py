@@ -54,7 +54,7 @@ def odd_rows() -> list[tuple]:
         (-7, prose(-107, 60)),
         (-8, prose(-108, 60)),
         (-8, prose(-109, 60)),
-        (2**63 - 1, "﻿İ ẞ K 😀 a\0b \xa0  x \x85   漢字 " + prose(-110, 60)),
+        (2**63 - 1, "\ufeffİ ẞ \u212a 😀 a\0b \xa0 \u2003x \x85 \u2028 漢字 " + prose(-110, 60)),
         (-(2**63), "\n\n" + prose(-111, 60) + "\r\n"),
         (-12, prose(-112, 40_000)),
         (-13, "x" * 30_000),

@@ -43,7 +43,7 @@ def assert_equals_brute_force(spark, rows, similarity, **options):
 
 @pytest.mark.parametrize("width", [2, 5])
 def test_pairs_at_and_just_under_the_threshold_and_odd_rows(spark, width):
-    texts = ["Word", "two words", "TWO\nwords", "two words two", "É", "é"]
+    texts = ["Word", "two words", "TWO\nwords", "two words two", "É", "é", "same twice", "same twice"]
     for seed, fifth in enumerate([1, 2, 5, 20, 25, 26, 40, 100, 400] * 3):
         whole = prose(seed, 5 * fifth + width - 1).split()
         texts += [" ".join(whole), " ".join(whole[fifth:]), " ".join(whole[: -fifth - 1])]

@@ -46,8 +46,8 @@ def assert_best_fit(placed, size):
 @pytest.mark.parametrize("file", [queries.BYTE_BPE_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, file):
     draw = random.Random(0)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "it", "'s", "'", "12", "é", "я", "—"]
-    parts += ["漢", "😀", "!", "<|endoftext|>"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "it", "'s", "'", "12"]
+    parts += ["é", "я", "—", "漢", "😀", "!", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(500)]
     rows = odd_rows() + list(enumerate(texts + [" the" * length for length in (14, 15, 16, 31, 32)]))
     path = queries.tokenizer_file(file)

@@ -85,8 +85,8 @@ def test_only_the_candidates_of_a_stored_index_are_verified(spark):
 
 def test_redaction_masks_overlapping_spans_once(spark, as_if_large):
     hexadecimal = EXAMPLES["hex"]
-    rows = [(1, f'﻿😀 token = "{hexadecimal}"﻿ and {hexadecimal}﻿.'), (None, hexadecimal)]
-    masked = [(1, '﻿😀 [SECRET]"﻿ and [SECRET]﻿.'), (None, "[SECRET]")]
+    rows = [(1, f'\ufeff😀 token = "{hexadecimal}"\ufeff and {hexadecimal}\ufeff.'), (None, hexadecimal)]
+    masked = [(1, '\ufeff😀 [SECRET]"\ufeff and [SECRET]\ufeff.'), (None, "[SECRET]")]
     assert_documents(redact_secrets(documents(spark, rows + odd_rows())), masked + odd_rows())
     assert_documents(redact_secrets(documents(spark, [])), [])
 

@@ -20,7 +20,7 @@ def hard_rows(library):
     """Vocabulary pieces run together, runs of one character, and characters that the model lacks."""
     draw = random.Random(0)
     parts = [library.id_to_piece(draw.randrange(259, len(library))).replace("▁", " ") for _ in range(3000)]
-    parts += [" ", "  ", "\n", "-", "=", "aa", "𠜎", "͸", "<s>", "<0x41>"] * 100
+    parts += [" ", "  ", "\n", "-", "=", "aa", "𠜎", "\u0378", "<s>", "<0x41>"] * 100
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(500)]
     texts += [character * length for character in " -.a" for length in range(1, 70)]
     return list(enumerate(texts))
@@ -68,7 +68,7 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, model_path, tmp_pat
 def test_decoding_takes_any_ids(spark, model_path):
     rows = [(1, None), (2, []), (None, [1, 272, None, 2]), (4, [272, 258]), (5, [272, -1, 32_000])]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model_path)
-    assert_rows(decoded, [(1, ""), (2, ""), (None, "the"), (4, "the�"), (5, "the ⁇  ⁇ ")])
+    assert_rows(decoded, [(1, ""), (2, ""), (None, "the"), (4, "the\ufffd"), (5, "the ⁇  ⁇ ")])
 
 
 def test_an_empty_table_and_an_unsupported_model(spark, model_path):
