@@ -74,7 +74,8 @@ def _parse(messages: DataFrame, fields: Sequence[StructField]) -> DataFrame:
 
     # Of a repeated name Spark keeps the last value that fits, not the last one. The few payloads with
     # a fault are therefore read again, to see what their numeric fields really end on.
-    parsed = parsed.withColumn("_recheck", F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), numbers)))
+    recheck = F.when(record[FAULT].isNotNull(), tagged_fields(F.col("value"), numbers))
+    parsed = parsed.withColumn("_recheck", evaluate_once(recheck))
     # Spark also keeps the other fields if the syntax breaks inside one that it was asked for.
     parsed = parsed.withColumn("_record", F.when(F.col("_recheck")[FAULT].isNull(), record))
     for name in times:

@@ -26,7 +26,9 @@ def plan(spark, capsys):
 def test_filters_on_decoded_fields_do_not_parse_again(spark, sample, plan):
     records = decode(read_messages(spark, sample), VEHICLE, ["id", "device_id", "timestamp"])
     text = plan(records.where(F.isnotnull("id") & F.isnotnull("device_id") & F.isnotnull("timestamp")))
-    assert text.count("from_json") == 1
+    # One parse of every payload, and a second that only the faulty ones reach.
+    assert text.count("from_json") == plan(records).count("from_json") == 2
+    assert len(re.findall(r"WHEN isnotnull\(\S+_fault\) THEN (?:cast\()?from_json", text)) == 1
     assert "Exchange" not in text
     assert "EqualTo(topic,vehicle_data)" in text
     assert "ReadSchema: struct<topic:string,value:binary>" in text
