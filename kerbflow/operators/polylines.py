@@ -3,15 +3,20 @@
 Splitting a segment at its farthest point leaves two independent problems. A segment with too many
 points for one task is therefore split by a Spark aggregation, again and again, and only segments of
 bounded size are finished in memory. The result is that of the plain recursion over the whole trip.
+
+One aggregation measures many levels of splits at once. They are guessed from the trip's outline, the
+outermost points of each block of time, and only what follows from a wrong guess is left for the next.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbflow.functions.clock import time_slot
 from kerbflow.functions.expressions import clamp
@@ -21,7 +26,9 @@ from kerbflow.storage.scratch import materialize
 
 _TRIP = ["device_id", "trip_start"]
 _POINT = ["timestamp", "lat", "lon"]
+_FLAGS = ["is_measured", "is_bent"]
 _ROWS_PER_CHUNK = 100_000
+_OUTLINE_DIRECTIONS = 16
 
 
 def simplify(points: DataFrame, tolerance: float, task_points: int | None = None) -> DataFrame:
@@ -52,33 +59,71 @@ def simplify(points: DataFrame, tolerance: float, task_points: int | None = None
 
 def _split_until_small(points: DataFrame, segments: DataFrame, tolerance: float, task_points: int) -> DataFrame:
     """The points that may still be kept, with the `segment_start` of their small segment, ends included."""
-    is_bent = F.col("farthest.distance") > tolerance
-    must_split = is_bent & (F.col("size") > task_points)
-    halves = F.array(
-        F.struct("start", F.col("farthest.point").alias("end")), F.struct(F.col("farthest.point").alias("start"), "end")
-    )
+    schema = segments.withColumns(dict.fromkeys(_FLAGS, F.lit(False))).schema.toNullable()
+
+    def plan_trip(measured: pa.Table, outline: pa.Table) -> pa.Table:
+        return _plan_splits(measured, outline, tolerance, task_points).cast(to_arrow_schema(schema))
 
-    levels, remaining, remaining_size = [], points, points.count()
-    segments = materialize(segments, "segments")
+    outlines = materialize(_outlines(points), "outlines").groupBy(*_TRIP)
+    measured = materialize(_measure(points, segments), "segments")
     while True:
-        level = materialize(_measure(remaining, segments), "segments")
-        levels.append(level)
-        unsettled = level.where(must_split).agg(F.sum("size")).first()[0]
-        if not unsettled:
+        settled = materialize(measured.groupBy(*_TRIP).cogroup(outlines).applyInArrow(plan_trip, schema), "segments")
+        guessed = settled.where(~F.col("is_measured"))
+        if guessed.isEmpty():
             break
-        segments = level.where(must_split).select(*_TRIP, F.inline(halves))
-        # Splits are uneven, so the last levels concern few points and shouldn't have to read them all.
-        if unsettled < remaining_size / 2:
-            still_needed = _points_after_start(remaining, segments).select(*points.columns)
-            remaining, remaining_size = materialize(still_needed, "long-trip-points"), unsettled
+        measured = materialize(measured.unionByName(_measure(points, guessed)), "segments")
 
-    settled = materialize(reduce(DataFrame.unionByName, levels).where(~must_split), "segments")
     segment_start = F.col("start.timestamp").alias("segment_start")
-    inner = _points_after_start(points, settled.where(is_bent)).where(F.col("timestamp") < F.col("end.timestamp"))
+    inner = _points_after_start(points, settled.where("is_bent")).where(F.col("timestamp") < F.col("end.timestamp"))
     ends = settled.select(*_TRIP, segment_start, F.inline(F.array("start", "end")))
     return inner.select(*_TRIP, segment_start, *_POINT).unionByName(ends)
 
 
+def _outlines(points: DataFrame) -> DataFrame:
+    """Per block of a trip, its outermost `point` in each direction, and how many points that `stands_for`."""
+    angles = [2 * math.pi * turn / _OUTLINE_DIRECTIONS for turn in range(_OUTLINE_DIRECTIONS)]
+    reaches = [F.col("lat") * math.cos(angle) + F.col("lon") * math.sin(angle) for angle in angles]
+    outermost = [F.max_by(F.struct(*_POINT), F.struct(reach, -F.unix_micros("timestamp"))) for reach in reaches]
+    blocks = points.groupBy(*_TRIP, time_slot("timestamp", block_width(points.sparkSession))).agg(
+        F.array(*outermost).alias("outline"), (F.count("*") / _OUTLINE_DIRECTIONS).alias("stands_for")
+    )
+    return blocks.select(*_TRIP, F.explode("outline").alias("point"), "stands_for")
+
+
+def _plan_splits(measured: pa.Table, outline: pa.Table, tolerance: float, task_points: int) -> pa.Table:
+    """Follow one trip's splits as far as they are measured, and guess on from there.
+
+    Returns the segments that are still to be measured, and the measured ones that need no further split.
+    """
+    farthest = measured["farthest"].combine_chunks()
+    columns = [measured["start"], measured["end"], pa.chunked_array([farthest.field("point")]), outline["point"]]
+    listed = pa.concat_arrays([column.combine_chunks() for column in columns])
+    _, first, numbers = np.unique(listed.field("timestamp").to_numpy(), return_index=True, return_inverse=True)
+    known = listed.take(first)
+    lat, lon = known.field("lat").to_numpy(), known.field("lon").to_numpy()
+    starts, ends, splits, outermost = np.split(numbers, len(measured) * np.arange(1, 4))
+    findings = zip(splits, farthest.field("distance").to_numpy(), measured["size"].to_numpy())
+    facts = dict(zip(zip(starts, ends), findings))
+    points_so_far = np.cumsum(np.bincount(outermost, outline["stands_for"].to_numpy(), len(known)))
+
+    def guess(start: int, end: int) -> tuple[int, float, float]:
+        distances = _distances(lat, lon, np.arange(start, end), start, end)
+        return start + distances.argmax(), distances.max(), points_so_far[end] - points_so_far[start]
+
+    planned, pending = [], [(0, len(known) - 1)]
+    while pending:
+        start, end = segment = pending.pop()
+        split, distance, size = facts.get(segment) or guess(start, end)
+        if must_split := distance > tolerance and size > task_points:
+            pending += [(start, split), (split, end)]
+        if segment not in facts or not must_split:
+            planned.append((start, end, segment in facts, distance > tolerance))
+
+    starts, ends, *flags = map(np.array, zip(*planned))
+    trip = measured.select(_TRIP).take(np.zeros(len(planned), int)).columns
+    return pa.table([*trip, known.take(starts), known.take(ends), *flags], [*_TRIP, "start", "end", *_FLAGS])
+
+
 def _measure(points: DataFrame, segments: DataFrame) -> DataFrame:
     """Each segment with its `size` and its `farthest` point, the earliest on a tie."""
     candidate = F.struct(
