@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import CELL
+from kerbflow.sizing import shuffle_partitions
 from kerbflow.storage.scratch import leaves_only_result, materialize
 
 EDGE = ["from_lat", "from_lon", "to_lat", "to_lon"]
@@ -112,12 +113,16 @@ def _settle(offers: DataFrame, edges: DataFrame, problem: _Problem, negligible:
         own = np.array([part.as_py() for part in key])
         return _advance_tile(own, held, links, problem, tile) if held["is_offer"].to_numpy().any() else held
 
-    tiled = materialize(edges_by_tile(edges, tile), "cell-edges").groupBy(*TILE_KEY)
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # Tiles cost far more time than bytes, so adaptive execution must not merge their tasks.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *TILE_KEY).groupBy(*TILE_KEY)
+
+    tiled = by_tile(materialize(edges_by_tile(edges, tile), "cell-edges"))
     home = [_tile_of(F.col(axis), tile).alias(name) for axis, name in zip(CELL, TILE_KEY)]
     state = offers.select(*home, *CELL, "amount", F.lit(True).alias("is_offer"))
     while True:
         for _ in range(_PASSES_PER_JOB):
-            state = state.groupBy(*TILE_KEY).cogroup(tiled).applyInArrow(one_pass, _STATE)
+            state = by_tile(state).cogroup(tiled).applyInArrow(one_pass, _STATE)
         state = materialize(state, "cell-values")
         if state.where(F.col("is_offer") & (F.col("amount") > negligible)).isEmpty():
             return state.select(*CELL, "amount")
