@@ -25,6 +25,8 @@ from kerbflow.storage.scratch import materialize
 # This many of a box's points are usually enough to find its links.
 SCOUTS = 32
 
+# Once contraction has left no more edges than fill an Arrow batch, one pass in one task finishes them.
+_ONE_BATCH = 10_000
 _SPOT = ["timestamp", "lat", "lon"]
 
 
@@ -35,8 +37,9 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _without_loops(edges)
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
+    while count := edges.count():
+        dealt = edges.coalesce(1) if count <= _ONE_BATCH else edges.repartitionByRange("one", "other")
+        leaders = materialize(_choose_leaders(dealt, seed=len(merges)), "leaders")
         merges.append(leaders)
         edges = _without_loops(_follow(_follow(edges, "one", leaders), "other", leaders))
 
@@ -132,7 +135,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    neighbourly = edges.repartitionByRange("one", "other").sortWithinPartitions("one", "other")
+    neighbourly = edges.sortWithinPartitions("one", "other")
     drawn = neighbourly.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("one", "other")})
     proposals = drawn.mapInPandas(_propose_leaders, "node string, leader string, lot bigint")
     return proposals.groupBy("node").agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
