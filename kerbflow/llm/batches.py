@@ -123,7 +123,7 @@ class WordwiseEncoder:
         self,
         word_starts: Callable[[np.ndarray], np.ndarray],
         encode_words: Callable[[pa.Array], pa.ListArray],
-        memory: int = 1_000_000,
+        memory: int = 500_000,
     ):
         self._word_starts, self._encode_words, self._memory = word_starts, encode_words, memory
         self._forget()
@@ -138,15 +138,13 @@ class WordwiseEncoder:
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._memory:
+        if len(self._places) > self._memory:
             self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, distinct.take(new)])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(distinct.take(new).cast(pa.large_string()))])
+        known = self._places
+        places = np.array([known.setdefault(word, len(known)) for word in distinct.to_numpy(False)], np.int64)
+        new = pa.record_batch({"text": distinct.filter(places >= len(self._ids)).cast(pa.large_string())})
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_words(some["text"]) for some in slices([new]))])
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._places, self._ids = {}, pa.array([], pa.list_(pa.int32()))

@@ -1,6 +1,7 @@
 """Tokenizing documents with a `tokenizers` file and cutting them into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -66,15 +67,22 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
+        return False
     adds_words = not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return splits_words and tokenizer.normalizer is None and not adds_words
+    return splitter.use_regex and not splitter.add_prefix_space and not adds_words
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces right before something that is not white space. Byte-level splitting always cuts there."""
-    solid = np.frombuffer(data.tobytes().translate(bytes(byte not in _MAY_BE_SPACE for byte in range(256))), bool)
-    return (data == ord(" ")) & np.append(solid, False)[1:]
+    """Where byte-level splitting always cuts: before the last white space of a run and after a word's letters."""
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+    starts = np.zeros(len(data), bool)
+    starts[:-1] = is_among(b" \n")[:-1] & ~is_among(_MAY_BE_SPACE)[1:]
+    starts[1:] |= is_among(string.ascii_letters.encode())[:-1] & is_among(string.punctuation.encode())[1:]
+    return starts
 
 
 def _cut(rows: Iterator[pa.RecordBatch], definition: Broadcast, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
