@@ -5,6 +5,7 @@ is the sequence length whatever the corpus. The plan lists slots for each length
 that has its rank among the pieces of its length.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from kerbflow.llm.tokens import SEQUENCE_TOKENS
 from kerbflow.storage.scratch import materialize
 
-# The pieces of one length are ranked in this many independent parts, since most may have the full length.
-_LANES = 4096
+# A lane costs one slim row, whereas its pieces may carry their ids, so there are more lanes than pieces in one.
+_LANES_PER_ROOT = 8
 
 
 class Slots(NamedTuple):
@@ -47,7 +48,7 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     layout = pa.schema(dict.fromkeys(Slots._fields, pa.int64()))
     plan = pa.Table.from_pylist([slots._asdict() for slots in plan_slots(histogram, size)], layout)
     planned = F.broadcast(pieces.sparkSession.createDataFrame(plan))
-    placed = _ranked(stored).join(planned, "length").where("first_rank <= rank AND rank < end_rank")
+    placed = _ranked(stored, histogram, size).join(planned, "length").where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -90,12 +91,17 @@ def plan_slots(histogram: Mapping[int, int], size: int) -> list[Slots]:
     return plan
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Each piece as `row`, with its `length` and its `rank`, from 0, among the pieces of that length."""
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LANES)).alias("lane")
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int], size: int) -> DataFrame:
+    """Each piece as `row`, with its `length` and its `rank`, from 0, among the pieces of that length.
+
+    Most pieces may have the full length, so n pieces of one length are ranked in a few times √n lanes.
+    """
+    root_of_count = F.lit([math.isqrt(histogram.get(length, 1)) for length in range(size + 1)])[F.col("length")]
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), _LANES_PER_ROOT * root_of_count).alias("lane")
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = pieces.groupBy("length", lane).count().select("length", "lane", earlier_lanes.alias("ranks_before"))
 
-    rows = pieces.select(F.struct("*").alias("row"), "length", lane).join(lanes.hint("shuffle_hash"), ["length", "lane"])
+    rows = pieces.select(F.struct("*").alias("row"), "length", lane)
+    rows = rows.join(lanes.hint("shuffle_hash"), ["length", "lane"])
     within_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1
     return rows.select("row", "length", (F.col("ranks_before") + within_lane).alias("rank"))
