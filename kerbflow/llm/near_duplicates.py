@@ -156,8 +156,8 @@ def _components(
 
 
 def _overlapping_blocks(members: DataFrame, size: int) -> DataFrame:
-    """A small family is one block. In a large one every member is in two `blocks`, which ties them together."""
-    n_blocks = F.ceil(F.col("family_room") / size)
+    """A small family is one block. In a large one every member is in two `blocks` of half the size, tying them."""
+    n_blocks = F.when(F.col("family_room") > size, F.ceil(4 * F.col("family_room") / size)).otherwise(1)
     draws = [F.pmod(F.xxhash64(F.lit(draw), "family", "node"), n_blocks) for draw in range(2)]
     return members.withColumn("blocks", F.array_distinct(F.array(*(F.xxhash64("family", draw) for draw in draws))))
 
