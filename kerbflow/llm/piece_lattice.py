@@ -9,9 +9,11 @@ neighbouring pieces are what merging their joint text gives, since exactly that
 text gives (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
-from collections.abc import Callable, Mapping
-from functools import lru_cache
+from collections.abc import Mapping
+from functools import cache, lru_cache
 from itertools import pairwise
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,9 +23,20 @@ from kerbflow.llm.suffixes import occurrence_ranges, suffix_array
 
 # What SentencePiece takes off the lowest score to score a character that is not in the vocabulary.
 _UNKNOWN_PENALTY = 10
+# A lone surrogate is part of no piece, so it can stand for any unknown character.
+_STRANGER = "\ud800"
 _REMEMBERED_PAIRS = 2**18
+# Further into a stretch than this, too few edges are left per position to be worth an array operation.
+_SIDE_BY_SIDE = 128
 
-Relaxation = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+class _Edges(NamedTuple):
+    """Edges in the order of `depth`, which is how far into its stretch an edge ends."""
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    depth: np.ndarray
 
 
 def code_points(text: str) -> np.ndarray:
@@ -35,31 +48,29 @@ class PieceLattice:
 
     def __init__(self, scores: Mapping[str, float], is_bpe: bool):
         self.unknown = len(scores)
-        self._score_of, self._pieces, self._is_bpe = scores, list(scores), is_bpe
-        self._lengths = np.array([*map(len, scores), 1], np.int32)
-        self._scores = np.array([*scores.values(), min(scores.values()) - _UNKNOWN_PENALTY])
+        self._score_of, self._pieces = scores, [*scores, _STRANGER]
+        self._lengths = np.array([*map(len, self._pieces)], np.int32)
+        self._scores = [*scores.values(), min(scores.values()) - _UNKNOWN_PENALTY]
         self._spellings = code_points("".join(scores))
+        self._relax = self._relax_by_merges if is_bpe else self._relax_by_scores
+        self._history = cache(self._merge_alone)
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merge_apart)
 
     def segment(self, text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of the code points `text` and where each starts. No piece crosses one of the `bounds`."""
         start, end, piece = self._edges(text, bounds)
-        # A position that no edge spans is on every way, so the stretches between them are relaxed side by side.
+        # A position that no edge spans is on every way, so the stretches between them are independent.
         reach = np.zeros(len(text) + 1, np.int32)
         np.maximum.at(reach, start + 1, end)
         positions = np.arange(len(text) + 1, dtype=np.int32)
         is_cut = np.maximum.accumulate(reach) <= positions
-        offset = end - np.maximum.accumulate(positions * is_cut)[start]
-        by_position = np.argsort(offset.astype(np.min_scalar_type(offset.max())), kind="stable")
+        depth = end - np.maximum.accumulate(positions * is_cut)[start]
+        by_position = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
 
         # All stretches set out from position 0, where no piece ends.
         source = positions * ~is_cut
         last = np.full(len(text) + 1, self.unknown, np.int32)
-        relax = self._by_merges(last) if self._is_bpe else self._by_scores(len(text))
-        for first, stop in pairwise(np.cumsum(np.bincount(offset))):
-            edges = by_position[first:stop]
-            best = edges[relax(source[start[edges]], end[edges], piece[edges])]
-            last[end[best]] = piece[best]
+        self._relax(_Edges(*(column[by_position] for column in (source[start], end, piece, depth))), last)
 
         on_way, at = is_cut.copy(), np.flatnonzero(is_cut)[1:]
         while len(at):
@@ -83,34 +94,54 @@ class PieceLattice:
         inside = end <= np.repeat(bounds[1:].astype(np.int32), np.diff(bounds))[start]
         return start[inside], end[inside], piece[inside]
 
-    def _by_scores(self, size: int) -> Relaxation:
-        best, longest = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int32)
-        best[0] = 0
-
-        def relax(start: np.ndarray, end: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    def _relax_by_scores(self, edges: _Edges, last: np.ndarray) -> None:
+        """Of two ways with the same score, the one with the longer last piece wins."""
+        best, lengths, chosen = [0.0] + [-inf] * len(last), self._lengths.data, last.data
+        for start, end, piece in zip(edges.start.data, edges.end.data, edges.piece.data):
             score = best[start] + self._scores[piece]
-            np.maximum.at(best, end, score)
-            length_if_best = self._lengths[piece] * (score == best[end])
-            np.maximum.at(longest, end, length_if_best)
-            return length_if_best == longest[end]
+            if score > best[end] or (score == best[end] and lengths[piece] > lengths[chosen[end]]):
+                best[end], chosen[end] = score, piece
 
-        return relax
-
-    def _by_merges(self, last: np.ndarray) -> Relaxation:
-        def relax(start: np.ndarray, _end: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    def _relax_by_merges(self, edges: _Edges, last: np.ndarray) -> None:
+        fronts = np.searchsorted(edges.depth, np.arange(1, _SIDE_BY_SIDE, dtype=np.int32))
+        for first, stop in pairwise(np.unique(fronts)):
+            start, end, piece, _ = (column[first:stop] for column in edges)
             numbers, pairs = pd.factorize(last[start].astype(np.int64) << 32 | piece)
-            return np.fromiter(map(self._may_follow, pairs.tolist()), bool, len(pairs))[numbers]
-
-        return relax
-
-    def _merge_apart(self, pair: int) -> bool:
-        """Whether BPE, best score and then leftmost first, turns the joint text of two pieces into just these."""
-        pieces = [self._pieces[number] for number in divmod(pair, 2**32) if number != self.unknown]
-        symbols = list("".join(pieces))
-        while len(symbols) > 1:
-            scores = [self._score_of.get(left + right, -np.inf) for left, right in pairwise(symbols)]
-            if (best := max(scores)) == -np.inf:
-                break
+            fits = np.fromiter(map(self._may_follow, pairs.tolist()), bool, len(pairs))[numbers]
+            last[end[fits]] = piece[fits]
+
+        chosen = last.data
+        for start, end, piece, _ in zip(*(column[fronts[-1] :].data for column in edges)):
+            if self._may_follow(chosen[start] << 32 | piece):
+                chosen[end] = piece
+
+    def _merge_alone(self, piece: int) -> list[tuple[str, str, float]]:
+        """Each step of BPE on a piece's own text: the first and the last symbol, and the score of the next merge."""
+        symbols, steps = list(self._pieces[piece]), []
+        while True:
+            scores = [self._score_of.get(left + right, -inf) for left, right in pairwise(symbols)]
+            best = max(scores, default=-inf)
+            steps.append((symbols[0], symbols[-1], best))
+            if best == -inf:
+                return steps
             at = scores.index(best)
             symbols[at] += symbols.pop(at + 1)
-        return symbols == pieces
+
+    def _merge_apart(self, pair: int) -> bool:
+        """Whether BPE, best score and then leftmost first, turns the joint text of two pieces into just these.
+
+        Each side merges as it would alone, unless the two symbols at the seam ever make the best merge.
+        """
+        left, right = divmod(pair, 2**32)
+        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
+        (_, tail, left_score), (head, _, right_score) = next(left_steps), next(right_steps)
+        while True:
+            seam = self._score_of.get(tail + head, -inf)
+            if seam > left_score and seam >= right_score:
+                return False
+            if right_score > left_score:
+                head, _, right_score = next(right_steps)
+            elif left_score > -inf:
+                _, tail, left_score = next(left_steps)
+            else:
+                return head == self._pieces[right]

@@ -6,8 +6,9 @@ task has met before are left out of that batch. The SentencePiece library only n
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -67,8 +68,9 @@ class PieceCodec:
         self._surfaces = pa.array([_surface(piece, settings.unk_surface) for piece in model.pieces], pa.large_binary())
         self._added_space = " " if model.normalizer_spec.add_dummy_prefix else ""
         self._normalise = SentencePieceProcessor(model_proto=serialized).normalize
-        spans_words = any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in scores)
-        self._encode = batches.WordwiseEncoder(_no_starts if spans_words else _word_starts, self._encode_words)
+        self._spans_words = any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in scores)
+        self._is_seam = _seams(scores, settings.byte_fallback)
+        self._encode = batches.WordwiseEncoder(self._sure_cuts, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode(pa.array(map(self._normalise, texts.to_pylist()), pa.large_string()))
@@ -81,6 +83,12 @@ class PieceCodec:
         texts = (text.decode(errors="replace").removeprefix(self._added_space) for text in joined.to_pylist())
         return pa.array(texts, pa.string())
 
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """The bytes at which a new piece begins whatever the text around them."""
+        cuts = np.zeros(len(data), bool) if self._spans_words else _word_starts(data)
+        cuts[1:] |= self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cuts
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         text = code_points(batches.text_bytes(words)[0].tobytes().decode())
         bounds = batches.bounds_of(pc.utf8_length(words).to_numpy())
@@ -112,8 +120,16 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return marks[3:] & ~marks[:-3]
 
 
-def _no_starts(data: np.ndarray) -> np.ndarray:
-    return np.zeros(len(data), bool)
+def _seams(pieces: Collection[str], byte_fallback: bool) -> np.ndarray:
+    """For any byte and an ASCII character after it, whether no piece has the two side by side.
+
+    Without `byte_fallback` unknown characters run together, so there is no seam before them.
+    """
+    is_seam = np.zeros((256, 256), bool)
+    is_seam[:, :128] = [byte_fallback or chr(byte) in pieces for byte in range(128)]
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam
 
 
 def _shipped(rows: DataFrame, model_path: str | os.PathLike) -> Broadcast:

@@ -1,11 +1,14 @@
 import random
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from kerbflow.llm import queries
 from kerbflow.llm.batches import bounds_of
+from kerbflow.llm.piece_lattice import PieceLattice, code_points
 from kerbflow.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 from kerbflow.llm.suffixes import occurrence_ranges, suffix_array
 from tests.llm.support import assert_rows, documents, odd_rows, sha256, stored_rows
@@ -26,6 +29,14 @@ def hard_rows(library):
     return list(enumerate(texts))
 
 
+def merged_by_brute_force(text, scores):
+    symbols = list(text)
+    while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        _, at = min(merges)
+        symbols[at] += symbols.pop(at + 1)
+    return symbols
+
+
 def test_ranges_of_the_suffix_array_hold_every_occurrence():
     draw = random.Random(0)
     text = "".join(draw.choices("001", k=300)) + "0" * 100
@@ -38,6 +49,23 @@ def test_ranges_of_the_suffix_array_hold_every_occurrence():
         assert sorted(order[low:high]) == [at for at in range(len(text)) if text.startswith(pattern, at)]
 
 
+def test_relaxing_equals_merging_for_any_vocabulary_with_ties_and_unreachable_pieces():
+    draw = random.Random(1)
+    spellings = ["".join(letters) for length in range(2, 6) for letters in product("ab", repeat=length)]
+    for _ in range(300):
+        scores = {piece: -draw.randrange(5) for piece in ["a", "b", *draw.sample(spellings, 35)]}
+        text, names = "".join(draw.choices("aaaabbb?", k=50) + draw.choices("aab", k=250)), [*scores, "?"]
+        pieces, _ = PieceLattice(scores, is_bpe=True).segment(code_points(text), np.array([0, 50, 50, 300]))
+        expected = merged_by_brute_force(text[:50], scores) + merged_by_brute_force(text[50:], scores)
+        assert [names[piece] for piece in pieces] == expected
+
+
+def test_words_of_hundreds_of_thousands_of_characters(model_path):
+    texts = ["a" * 300_001, "-" * 100_003, "abc" * 100_000]
+    ids = PieceCodec(model_path.read_bytes()).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(model_path)).encode(texts)
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, model_path):
     library = SentencePieceProcessor(model_file=str(model_path))
     rows = odd_rows() + hard_rows(library)
