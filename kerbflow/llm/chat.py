@@ -9,7 +9,7 @@ reasoning. Those turns are then emitted as they stood, so each is trained in the
 import hashlib
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
 
@@ -34,6 +34,7 @@ _EXAMPLES = pa.schema(
         "text": pa.string(),
         "turns": pa.list_(_SPAN),
         "rewritten": pa.bool_(),
+        "whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -46,6 +47,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_EXAMPLES_OR_DIGESTS = _EXAMPLES.append(pa.field("digests", pa.struct(_DIGESTS)))
 _ROWS_PER_BATCH = 500
 
 
@@ -65,6 +67,7 @@ def format_conversations(
     A conversation is usually one example. A long one starts afresh every `max_turns` turn numbers, and these
     sections are rendered by different tasks. An example also ends, marked `rewritten`, where the template
     would alter it. Within a conversation, examples follow each other by `section`, null last, and `example`.
+    An example of section 0 is marked `whole` if its conversation has no other.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -72,6 +75,10 @@ def format_conversations(
         "turn",
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in Turn._fields),
     )
+    # A row without a turn or role, which sorts first, tells section 0 that there are other sections.
+    divided = rows.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
+    notices = divided.withColumns({"section": F.lit(0), "text": F.lit("")})
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     render = partial(_format_sections, template=template, loss_roles=loss_roles, max_turns=max_turns)
     return ordered.mapInArrow(render, from_arrow_schema(_EXAMPLES))
@@ -82,9 +89,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     Per `conv_id`: `n_turns` and `turns_sha256`, over role, line feed, text and line feed of each turn that the
     text parses into; `loss_chars` and `loss_sha256`, over the unescaped text under the mask; and
-    `formatted_chars`. SHA-256 can't be merged from parts, so a conversation streams through one task.
+    `formatted_chars`. A `whole` example is digested where it is. Only the others are shuffled with their
+    texts: SHA-256 can't be merged from parts, so each such conversation streams through one task.
     """
-    in_order = examples.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "example")
+    shrunk = examples.select(*_EXAMPLES.names).mapInArrow(_digest_whole, from_arrow_schema(_EXAMPLES_OR_DIGESTS))
+    in_order = shrunk.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "example")
     return in_order.mapInArrow(_audit, from_arrow_schema(_DIGESTS))
 
 
@@ -119,24 +128,41 @@ def _common_length(one: str, other: str, likely: int) -> int:
 def _format_sections(
     rows: Iterator[pa.RecordBatch], template: Template, loss_roles: Collection[str], max_turns: int
 ) -> Iterator[pa.RecordBatch]:
+    def rendered(turns: Iterator[Turn]) -> Iterator[dict]:
+        while some := list(islice(turns, max_turns)):
+            yield from render_with_spans(some, template, loss_roles)
+
     def examples_of(section: Iterator[dict]) -> Iterator[dict]:
-        while turns := [Turn(row["role"], row["text"]) for row in islice(section, max_turns)]:
-            yield from render_with_spans(turns, template, loss_roles)
+        first = next(section)
+        is_notice = first["role"] is None
+        turns = (Turn(row["role"], row["text"]) for row in chain([] if is_notice else [first], section))
+        examples = rendered(turns)
+        opening = list(islice(examples, 2))
+        whole = first["section"] == 0 and not is_notice and len(opening) == 1
+        for count, example in enumerate(chain(opening, examples)):
+            yield example | {"conv_id": first["conv_id"], "section": first["section"], "example": count, "whole": whole}
+
+    sections = groupby(_records(rows), itemgetter("conv_id", "section"))
+    return _batched((example for _, section in sections for example in examples_of(section)), _EXAMPLES)
 
-    examples = (
-        {"conv_id": conv_id, "section": number, "example": count} | example
-        for (conv_id, number), section in groupby(_records(rows), itemgetter("conv_id", "section"))
-        for count, example in enumerate(examples_of(section))
-    )
-    return _batched(examples, _EXAMPLES)
+
+def _digest_whole(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digested(example: dict) -> dict:
+        return {"conv_id": example["conv_id"], "text": "", "digests": _digests(example["conv_id"], [example])}
+
+    return _batched((digested(row) if row["whole"] else row for row in _records(rows)), _EXAMPLES_OR_DIGESTS)
 
 
 def _audit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests_of(examples: Iterator[dict]) -> dict:
+        first = next(examples)
+        return first["digests"] or _digests(first["conv_id"], chain([first], examples))
+
     conversations = groupby(_records(rows), itemgetter("conv_id"))
-    return _batched(({"conv_id": conv_id} | _digests(examples) for conv_id, examples in conversations), _DIGESTS)
+    return _batched((digests_of(examples) for _, examples in conversations), _DIGESTS)
 
 
-def _digests(examples: Iterable[dict]) -> dict:
+def _digests(conv_id: int | None, examples: Iterable[dict]) -> dict:
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     for example in examples:
@@ -147,7 +173,7 @@ def _digests(examples: Iterable[dict]) -> dict:
         totals["n_turns"] += len(turns)
         totals["loss_chars"] += len(masked)
         totals["formatted_chars"] += len(text)
-    return totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+    return totals | {"conv_id": conv_id, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
 
 
 def _records(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:

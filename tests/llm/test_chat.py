@@ -56,7 +56,7 @@ def test_an_example_has_the_text_and_the_span_of_each_turn(spark):
         {"role": "assistant", "loss": True, "start": 20, "text_start": 28, "text_end": 34, "end": 38},
     ]
     text = "<s>[INST] hi [/INST][REPLY] 😀<\\/s></s>"
-    assert_rows(format_conversations(table(spark, rows)), [(1, 0, 0, text, turns, False)])
+    assert_rows(format_conversations(table(spark, rows)), [(1, 0, 0, text, turns, False, True)])
 
 
 def test_a_template_that_numbers_turns_and_ends_in_a_footer_rewrites_nothing():
@@ -79,6 +79,14 @@ def test_a_template_that_strips_old_reasoning_is_detected_and_each_turn_is_train
     assert (second["rewritten"], texts_of(second), second["text"]) == (False, ["", "(so) a"], template(CHAT))
 
 
+def test_only_the_sole_example_of_a_conversation_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, None], 4: [-1, 0], 5: [0, 0, 0], 6: [7], None: [1]}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    examples = format_conversations(table(spark, rows), max_turns=2)
+    assert_rows(examples.where("whole").select("conv_id"), [(1,), (None,)])
+    assert_rows(audit_examples(examples.repartition(5)).drop("formatted_chars"), list(brute_force(rows)))
+
+
 def test_odd_rows_and_a_conversation_with_most_of_the_turns(spark):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(-5, 3000)]
     rows += [(2, None, "assistant", "last"), (2, 0, None, None), (2, 1, "user", "b"), (2, 1, "user", "a")]
