@@ -7,8 +7,8 @@ overlap in time are then taken for the same vehicle, so there are as few twins a
 """
 
 from datetime import timedelta
+from heapq import heappop, heappush
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from kerbflow.operators.components import with_component
 from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import with_position
 from kerbflow.operators.proximity import Reach, pairs_in_reach
-from kerbflow.operators.sequences import with_neighbours
+from kerbflow.operators.sequences import with_busy_period, with_neighbours
 from kerbflow.operators.trips import implied_kmh
 from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import leaves_only_result, materialize
@@ -82,10 +82,13 @@ def _twin_numbers(points: DataFrame) -> DataFrame:
     named = points.withColumn("node", F.to_json(F.struct(*_KIND, F.unix_micros("timestamp"), "lat", "lon")))
     chained = materialize(with_component(named, _likeliest_legs(named)), "chains")
     chains = chained.groupBy(*_KIND, "component").agg(
-        F.unix_micros(F.min("timestamp")).alias("start"), F.unix_micros(F.max("timestamp")).alias("end")
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end")
     )
-    lasting = chains.where(F.col("start") < F.col("end")).groupBy(*_KIND)
-    twins = materialize(lasting.applyInPandas(_first_free_twins, "component string, twin int"), "twins")
+    lasting = materialize(chains.where(F.col("start") < F.col("end")), "chains")
+    # All twins are free again when a busy period ends, so periods are numbered apart.
+    in_micros = {end: F.unix_micros(end) for end in ("start", "end")}
+    periods = with_busy_period(lasting, _KIND).withColumns(in_micros).groupBy(*_KIND, "period")
+    twins = materialize(periods.applyInPandas(_first_free_twins, "component string, twin int"), "twins")
     return look_up(chained, twins, ["component"], "inner").select(*_KIND, *_SPOT, "twin")
 
 
@@ -104,12 +107,12 @@ def _likeliest_legs(points: DataFrame) -> DataFrame:
 
 def _first_free_twins(chains: pd.DataFrame) -> pd.DataFrame:
     chains = chains.sort_values(["start", "end", "component"])
-    busy_until, twins = np.array([-np.inf]), []
+    busy, free, twins = [], [], []
     for start, end in zip(chains["start"], chains["end"]):
-        twins.append(int(np.argmax(busy_until < start)))
-        busy_until[twins[-1]] = end
-        if twins[-1] == len(busy_until) - 1:
-            busy_until = np.append(busy_until, -np.inf)
+        while busy and busy[0][0] < start:
+            heappush(free, heappop(busy)[1])
+        twins.append(heappop(free) if free else len(busy))
+        heappush(busy, (end, twins[-1]))
     return chains[["component"]].assign(twin=twins)
 
 

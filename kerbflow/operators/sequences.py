@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import time_slot
 from kerbflow.functions.expressions import present
-from kerbflow.operators.lookups import with_hot_flag
+from kerbflow.operators.lookups import look_up, with_hot_flag
 from kerbflow.sizing import block_width, ordinary_block_width
+from kerbflow.storage.scratch import materialize
 
 
 def with_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,3 +134,15 @@ def with_running(
     in_block = _so_far(Window.partitionBy(*keys, "_block").orderBy(direction(time)), inclusive)
     seeded = blocked.unionByName(carried, allowMissingColumns=True)
     return seeded.select(*rows.columns, combine("_value").over(in_block).alias(name)).where(F.isnotnull(time))
+
+
+def with_busy_period(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `period`: when the stretch began that a key's intervals from `start` to `end` cover without a break.
+
+    Intervals that touch are in one period. Keys and times must not be null. Rows are read more than once.
+    """
+    starts = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"))
+    covered = with_running(starts, "busy_until", F.max, F.col("end"), keys, "start", inclusive=False)
+    opening = F.when(F.isnull("busy_until") | (F.col("busy_until") < F.col("start")), F.col("start"))
+    periods = with_running(covered, "period", F.max, opening, keys, "start").select(*keys, "start", "period")
+    return look_up(intervals, materialize(periods, "periods"), [*keys, "start"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.asof import with_latest
 from kerbflow.operators.percentiles import exact_percentiles
-from kerbflow.operators.sequences import runs, with_neighbours, with_running
+from kerbflow.operators.sequences import runs, with_busy_period, with_neighbours, with_running
 from kerbflow.plans.journeys import trip_summaries
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
@@ -44,6 +44,15 @@ def test_neighbours_reach_across_any_number_of_blocks(rows, timelines):
     assert_same_rows(linked.select("device_id", "previous.timestamp", "timestamp", "next.timestamp"), expected)
 
 
+def test_a_busy_period_lasts_until_every_interval_has_ended(spark, any_block_width):
+    # Device, start, end and the expected period, in minutes.
+    minutes = [("a", 0, 90, 0), ("a", 0, 1, 0), ("a", 30, 31, 0), ("a", 90, 95, 0), ("a", 96, 99, 96)]
+    minutes += [("a", 96, 99, 96), ("a", 9000, 9000, 9000), ("b", 30, 40, 30), ("b", 50, 60, 50)]
+    expected = [(device, *map(at, times)) for device, *times in minutes]
+    intervals = spark.createDataFrame([row[:3] for row in expected], "device_id string, start timestamp, end timestamp")
+    assert_same_rows(with_busy_period(intervals, ["device_id"]), expected)
+
+
 def test_runs_are_joined_across_blocks(rows, timelines):
     expected = []
     for device, line in timelines.items():
