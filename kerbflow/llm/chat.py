@@ -7,21 +7,25 @@ reasoning. Those turns are then emitted as they stood, so each is trained in the
 """
 
 import hashlib
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbflow.llm import batches
 from kerbflow.llm.chat_templates import Template, Turn, parse_instructions, render_instructions, unescape
+from kerbflow.operators.lookups import look_up
+from kerbflow.sizing import shuffle_partitions
+from kerbflow.storage.scratch import materialize
 
-MAX_TURNS = 64
+# Rendering all prefixes takes quadratic time, so tasks share the turns of a conversation that has more.
+TURNS_PER_TASK = 1000
 
 _SPAN = pa.struct(
     {"role": pa.string(), "loss": pa.bool_()} | dict.fromkeys(["start", "text_start", "text_end", "end"], pa.int64())
@@ -29,7 +33,6 @@ _SPAN = pa.struct(
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
-        "section": pa.int64(),
         "example": pa.int64(),
         "text": pa.string(),
         "turns": pa.list_(_SPAN),
@@ -48,14 +51,17 @@ _DIGESTS = pa.schema(
     }
 )
 _EXAMPLES_OR_DIGESTS = _EXAMPLES.append(pa.field("digests", pa.struct(_DIGESTS)))
+_PIECES = _EXAMPLES.append(pa.field("part", pa.int64()))
 _ROWS_PER_BATCH = 500
 
+_Render = Callable[..., Iterator[dict]]
+
 
 def format_conversations(
     turns: DataFrame,
     template: Template = render_instructions,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = MAX_TURNS,
+    turns_per_task: int = TURNS_PER_TASK,
 ) -> DataFrame:
     """Training examples from rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
@@ -64,24 +70,25 @@ def format_conversations(
     repeated one, is a turn of exactly one example. Null roles and texts are empty, and null ids form one
     conversation. Turns are ordered by number, null last, then by role and text.
 
-    A conversation is usually one example. A long one starts afresh every `max_turns` turn numbers, and these
-    sections are rendered by different tasks. An example also ends, marked `rewritten`, where the template
-    would alter it. Within a conversation, examples follow each other by `section`, null last, and `example`.
-    An example of section 0 is marked `whole` if its conversation has no other.
+    A conversation is one example, however long it is, unless the template would alter it: there an example ends,
+    marked `rewritten`, and the next `example` goes on. One is marked `whole` if its conversation has no other.
+    The template always sees a conversation from its first turn on, so each must fit a task's memory.
+    `turns_per_task` only divides the work; the result doesn't depend on it.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / max_turns).alias("section"),
         "turn",
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in Turn._fields),
     )
-    # A row without a turn or role, which sorts first, tells section 0 that there are other sections.
-    divided = rows.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
-    notices = divided.withColumns({"section": F.lit(0), "text": F.lit("")})
-    rows = rows.unionByName(notices, allowMissingColumns=True)
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    render = partial(_format_sections, template=template, loss_roles=loss_roles, max_turns=max_turns)
-    return ordered.mapInArrow(render, from_arrow_schema(_EXAMPLES))
+    render = partial(render_with_spans, template=template, loss_roles=loss_roles)
+    # Inside a struct, a null id is joined like any other.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    hot = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_task)
+    hot = materialize(hot.select(F.struct("conv_id").alias("key"), "count"), "long-conversations")
+    if hot.isEmpty():
+        return _format_at_once(rows, render)
+    ordinary = _format_at_once(look_up(keyed, hot, ["key"], "left_anti").drop("key"), render)
+    return ordinary.unionByName(_format_in_parts(look_up(keyed, hot, ["key"], "inner"), render, turns_per_task))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -93,14 +100,16 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     texts: SHA-256 can't be merged from parts, so each such conversation streams through one task.
     """
     shrunk = examples.select(*_EXAMPLES.names).mapInArrow(_digest_whole, from_arrow_schema(_EXAMPLES_OR_DIGESTS))
-    in_order = shrunk.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "example")
+    in_order = shrunk.repartition("conv_id").sortWithinPartitions("conv_id", "example")
     return in_order.mapInArrow(_audit, from_arrow_schema(_DIGESTS))
 
 
-def render_with_spans(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> Iterator[dict]:
-    """The examples of one run of turns."""
-    previous, spans = "", []
-    for count, turn in enumerate(turns, 1):
+def render_with_spans(
+    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], context: int = 0
+) -> Iterator[dict]:
+    """The examples of a conversation. Its first `context` turns are in their texts but get no spans."""
+    previous, spans = template(turns[:context]) if context else "", []
+    for count, turn in enumerate(turns[context:], context + 1):
         current = template(turns[:count])
         start = _common_length(previous, current, len(previous))
         if spans and start < spans[-1]["text_end"]:
@@ -125,25 +134,60 @@ def _common_length(one: str, other: str, likely: int) -> int:
     return known + len(commonprefix([one[known:], other[known:]]))
 
 
-def _format_sections(
-    rows: Iterator[pa.RecordBatch], template: Template, loss_roles: Collection[str], max_turns: int
-) -> Iterator[pa.RecordBatch]:
-    def rendered(turns: Iterator[Turn]) -> Iterator[dict]:
-        while some := list(islice(turns, max_turns)):
-            yield from render_with_spans(some, template, loss_roles)
+def _format_at_once(rows: DataFrame, render: _Render) -> DataFrame:
+    def format_all(ordered: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, turns in groupby(_records(ordered), itemgetter("conv_id")):
+            yield from _numbered(conv_id, render([Turn(row["role"], row["text"]) for row in turns]))
+
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), *Turn._fields)
+    return ordered.mapInArrow(lambda some: _batched(format_all(some), _EXAMPLES), from_arrow_schema(_EXAMPLES))
+
+
+def _format_in_parts(rows: DataFrame, render: _Render, turns_per_task: int) -> DataFrame:
+    """The same examples for rows that have their conversation's `count` of turns.
+
+    Each part locates its own turns, with all earlier ones as context. It begins at the last turn of the part
+    before, so that outputs are compared across the seam as anywhere else.
+    """
+
+    def format_parts(ordered: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, part), records in groupby(_records(ordered), itemgetter("conv_id", "part")):
+            turns = [Turn(row["role"], row["text"]) for row in records]
+            for count, piece in enumerate(render(turns, context=max(part * turns_per_task - 1, 0))):
+                yield piece | {"conv_id": conv_id, "part": part, "example": count}
+
+    def join_parts(ordered: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, pieces in groupby(_records(ordered), itemgetter("conv_id")):
+            yield from _numbered(conv_id, _joined(pieces))
+
+    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *Turn._fields))
+    own, last = (F.floor((F.col(name) - 1) / turns_per_task) for name in ("rank", "count"))
+    return (
+        rows.withColumn("rank", rank)
+        .select("conv_id", F.explode(F.sequence(own, last)).alias("part"), "rank", *Turn._fields)
+        .repartition(shuffle_partitions(rows.sparkSession), "conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", "rank")
+        .mapInArrow(lambda some: _batched(format_parts(some), _PIECES), from_arrow_schema(_PIECES))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part", "example")
+        .mapInArrow(lambda some: _batched(join_parts(some), _EXAMPLES), from_arrow_schema(_EXAMPLES))
+    )
+
+
+def _joined(pieces: Iterable[dict]) -> Iterator[dict]:
+    """A piece that isn't `rewritten` ended only with its part; the next takes it up at its last turn."""
+    spans = []
+    for piece in pieces:
+        spans[-1:] = piece["turns"]
+        if piece["rewritten"]:
+            yield piece | {"turns": spans}
+            spans = []
+    yield piece | {"turns": spans}
 
-    def examples_of(section: Iterator[dict]) -> Iterator[dict]:
-        first = next(section)
-        is_notice = first["role"] is None
-        turns = (Turn(row["role"], row["text"]) for row in chain([] if is_notice else [first], section))
-        examples = rendered(turns)
-        opening = list(islice(examples, 2))
-        whole = first["section"] == 0 and not is_notice and len(opening) == 1
-        for count, example in enumerate(chain(opening, examples)):
-            yield example | {"conv_id": first["conv_id"], "section": first["section"], "example": count, "whole": whole}
 
-    sections = groupby(_records(rows), itemgetter("conv_id", "section"))
-    return _batched((example for _, section in sections for example in examples_of(section)), _EXAMPLES)
+def _numbered(conv_id: int | None, examples: Iterator[dict]) -> Iterator[dict]:
+    for count, example in enumerate(examples):
+        yield example | {"conv_id": conv_id, "example": count, "whole": count == 0 and not example["rewritten"]}
 
 
 def _digest_whole(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +225,13 @@ def _records(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batched(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(records, _ROWS_PER_BATCH)):
+    """Batches are bounded by their text too, since an example is as long as its conversation."""
+    some, size = [], 0
+    for record in records:
+        some.append(record)
+        size += len(record.get("text", ""))
+        if len(some) == _ROWS_PER_BATCH or size >= batches.SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    if some:
         yield pa.RecordBatch.from_pylist(some, schema)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from kerbflow.llm.chat import audit_examples, format_conversations, render_with_spans
 from kerbflow.llm.chat_templates import Turn, escape, parse_instructions, render_instructions, unescape
@@ -24,6 +25,11 @@ def texts_of(example):
     return [example["text"][turn["text_start"] : turn["text_end"]] for turn in example["turns"]]
 
 
+def strip_old_reasoning(turns):
+    texts = [turn.text.rpartition(") ")[2] for turn in turns[:-1]] + [turns[-1].text]
+    return "".join(f"{number}<{turn.role}>{text};" for number, (turn, text) in enumerate(zip(turns, texts))) + "END"
+
+
 def brute_force(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -56,7 +62,7 @@ def test_an_example_has_the_text_and_the_span_of_each_turn(spark):
         {"role": "assistant", "loss": True, "start": 20, "text_start": 28, "text_end": 34, "end": 38},
     ]
     text = "<s>[INST] hi [/INST][REPLY] 😀<\\/s></s>"
-    assert_rows(format_conversations(table(spark, rows)), [(1, 0, 0, text, turns, False, True)])
+    assert_rows(format_conversations(table(spark, rows)), [(1, 0, text, turns, False, True)])
 
 
 def test_a_template_that_numbers_turns_and_ends_in_a_footer_rewrites_nothing():
@@ -79,13 +85,50 @@ def test_a_template_that_strips_old_reasoning_is_detected_and_each_turn_is_train
     assert (second["rewritten"], texts_of(second), second["text"]) == (False, ["", "(so) a"], template(CHAT))
 
 
+def test_a_long_or_sparsely_numbered_conversation_keeps_its_beginning(spark):
+    chat = [Turn("system", "be brief"), *(Turn(["user", "assistant"][at % 2], f"turn {at}") for at in range(130))]
+    rows = [(1, number, *turn) for number, turn in enumerate(chat)]
+    rows += [(2, 100 * number, *turn) for number, turn in enumerate(chat[:3])]
+    examples = format_conversations(table(spark, rows)).select("conv_id", "text")
+    assert_rows(examples, [(1, render_instructions(chat)), (2, render_instructions(chat[:3]))])
+
+
+def test_rewriting_is_detected_deep_in_a_conversation(spark):
+    rows = [(1, number, "assistant", "(hm) b" if number == 63 else "a") for number in range(70)]
+    examples = format_conversations(table(spark, rows), strip_old_reasoning)
+    assert_rows(examples.selectExpr("size(turns)", "rewritten"), [(64, True), (6, False)])
+
+
+@pytest.mark.parametrize("turns_per_task", [1, 3])
+def test_a_conversation_that_tasks_share_gives_the_same_examples(spark, as_if_large, turns_per_task):
+    chats = {None: CHAT * 3, 1: CHAT[:1], 2: [Turn("user", str(number)) for number in range(10)]}
+    rows = [(conv_id, 50 * number, *turn) for conv_id, chat in chats.items() for number, turn in enumerate(chat)]
+    examples = format_conversations(table(spark, rows), strip_old_reasoning, turns_per_task=turns_per_task)
+    assert examples.orderBy("conv_id", "example").toArrow().to_pylist() == [
+        example | {"conv_id": conv_id, "example": count, "whole": conv_id is not None}
+        for conv_id, chat in chats.items()
+        for count, example in enumerate(render_with_spans(chat, strip_old_reasoning, ["assistant"]))
+    ]
+
+
 def test_only_the_sole_example_of_a_conversation_is_whole(spark):
     numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, None], 4: [-1, 0], 5: [0, 0, 0], 6: [7], None: [1]}
     rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, turns in numbers.items() for turn in turns]
-    examples = format_conversations(table(spark, rows), max_turns=2)
-    assert_rows(examples.where("whole").select("conv_id"), [(1,), (None,)])
+    examples = format_conversations(table(spark, rows), turns_per_task=2)
+    assert_rows(examples.select("conv_id", "whole"), [(conv_id, True) for conv_id in numbers])
     assert_rows(audit_examples(examples.repartition(5)).drop("formatted_chars"), list(brute_force(rows)))
 
+    chat = table(spark, [(1, number, *turn) for number, turn in enumerate(CHAT)])
+    rewritten = format_conversations(chat, strip_old_reasoning)
+    assert_rows(rewritten.select("example", "whole"), [(0, False), (1, False)])
+
+
+def test_several_examples_of_a_conversation_are_read_back_in_order(spark):
+    apart = format_conversations(table(spark, [(number, 0, *turn) for number, turn in enumerate(CHAT)]))
+    examples = apart.selectExpr("1L AS conv_id", "conv_id AS example", "text", "turns", "rewritten", "false AS whole")
+    expected = brute_force([(1, number, *turn) for number, turn in enumerate(CHAT)])
+    assert_rows(audit_examples(examples.repartition(5)).drop("formatted_chars"), list(expected))
+
 
 def test_odd_rows_and_a_conversation_with_most_of_the_turns(spark):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(-5, 3000)]
@@ -93,7 +136,7 @@ def test_odd_rows_and_a_conversation_with_most_of_the_turns(spark):
     rows += [(3, 0, "assistant", "again")] * 150
     rows += [(None, 0, "user", "[/INST]"), (4, 9, "assistant", "long " * 500_000)]
     examples = format_conversations(table(spark, rows))
-    assert examples.selectExpr("max(size(turns))", "count_if(conv_id = 1)").first() == (64, 48)
+    assert examples.selectExpr("max(size(turns))", "count_if(conv_id = 1)").first() == (3005, 1)
     assert_rows(audit_examples(examples).drop("formatted_chars"), list(brute_force(rows)))
     assert_rows(audit_examples(format_conversations(table(spark, []))), [])
 
