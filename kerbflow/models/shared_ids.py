@@ -1,16 +1,17 @@
 """Separating the vehicles that send under one device id, as those left on the factory's id do.
 
 Most are told apart by how they describe themselves. *Twins*, vehicles of one id and description that drive at
-the same time, give themselves away by a track that keeps jumping to and fro. Only their readings are chained
-by motion: two readings follow each other if each is the other's most plausible neighbour. Chains that don't
-overlap in time are then taken for the same vehicle, so there are as few twins as the readings allow.
+the same time, give themselves away by a track that keeps jumping to and fro, or by sending faster than one vehicle
+ticks. Only their readings are chained by motion: two readings follow each other if each is the other's most
+plausible neighbour. Chains that don't overlap in time are then taken for the same vehicle, so there are as few
+twins as the readings allow.
 """
 
 from datetime import timedelta
 from heapq import heappop, heappush
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
@@ -33,6 +34,10 @@ FASTEST_KMH = 150
 NEXT_READING = Reach(3000, timedelta(minutes=4))
 # A bad fix strands one reading between two impossible legs. This many within an hour are no bad fixes.
 STRANDED_PER_HOUR = 4
+# One vehicle reports a new position no sooner than this after the last.
+SHORTEST_TICK = timedelta(seconds=30)
+# Now and then it gives two positions for one instant. This many such within an hour are vehicles ticking in step.
+DOUBLED_PER_HOUR = 4
 
 _KIND = ["device_id", "vehicle"]
 _SPOT = ["timestamp", "lat", "lon"]
@@ -73,8 +78,26 @@ def _kinds_with_twins(points: DataFrame) -> DataFrame:
     spot, linked = F.struct(*_SPOT), with_neighbours(points, _KIND, ["lat", "lon"], tiebreak=["lat", "lon"])
     legs = implied_kmh(F.col("previous"), spot), implied_kmh(spot, F.col("next"))
     is_stranded = present("previous", "next") & ~(F.least(*legs) <= FASTEST_KMH).eqNullSafe(True)
-    hours = linked.where(is_stranded).groupBy(*_KIND, time_slot("timestamp", HOUR)).count()
-    return materialize(hours.where(F.col("count") >= STRANDED_PER_HOUR).select(*_KIND).distinct(), "twins")
+    previous, following = F.col("previous"), F.col("next")
+    is_doubled = following["timestamp"] == spot["timestamp"]
+    # A reading that is sent again with a slightly later time is no tick of its own.
+    is_repeat = _within_tick(previous, spot) & ~_moved(previous, spot)
+    is_hurried = _within_tick(spot, following) & _moved(spot, following) & ~is_doubled & ~is_repeat.eqNullSafe(True)
+    has_twins = (
+        (F.count_if(is_stranded) >= STRANDED_PER_HOUR)
+        | (F.count_if(is_doubled) >= DOUBLED_PER_HOUR)
+        | (F.count_if(is_hurried) > 0)
+    )
+    hours = linked.groupBy(*_KIND, time_slot("timestamp", HOUR)).agg(has_twins.alias("has_twins"))
+    return materialize(hours.where("has_twins").select(*_KIND).distinct(), "twins")
+
+
+def _within_tick(earlier: Column, later: Column) -> Column:
+    return seconds_between(earlier["timestamp"], later["timestamp"]) < SHORTEST_TICK.total_seconds()
+
+
+def _moved(earlier: Column, later: Column) -> Column:
+    return (earlier["lat"] != later["lat"]) | (earlier["lon"] != later["lon"])
 
 
 def _twin_numbers(points: DataFrame) -> DataFrame:

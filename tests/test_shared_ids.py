@@ -25,6 +25,24 @@ def test_twins_on_the_road_at_once_get_a_track_each(spark):
     assert sorted(tracks.groupby("track_id").id.unique().map(list)) == [["0"], ["1"], ["2"], ["3"]]
 
 
+def northwards(device, name, times, lon=107.7):
+    """Readings of a vehicle at 30 km/h, made up for the test."""
+    alike = {"make": "Orvo", "model": "m", "year": 2020, "fuel_type": "Petrol", "speed": 30.0}
+    spots = [{"timestamp": at(seconds=time), "location": f"[{15.45 + time * 7.5e-5},{lon}]"} for time in times]
+    return [{"id": name, "device_id": device} | alike | spot for spot in spots]
+
+
+def test_twins_that_meet_briefly_or_drive_close_by_are_parted_but_a_lone_vehicle_is_not(spark):
+    ticks = range(0, 800, 40)
+    rows = northwards("brief", "a", ticks) + northwards("brief", "b", range(740, 1500, 40), 107.76)
+    rows += northwards("close", "c", ticks) + northwards("close", "d", range(20, 800, 40), 107.704)
+    rows += northwards("in step", "e", ticks) + northwards("in step", "f", ticks, 107.704)
+    lone = northwards("lone", "g", range(0, 600, 30))
+    rows += [*lone, lone[3] | {"timestamp": at(seconds=92)}, *northwards("lone", "g", [300], 107.703)]
+    tracks = frame(split_tracks(records(spark, VEHICLE, rows)))
+    assert sorted(tracks.groupby("track_id").id.unique().map(list)) == [[name] for name in "abcdefg"]
+
+
 def test_stored_devices_that_are_merged_come_apart_again(spark, sample):
     vehicles = read_history(spark, sample, VEHICLE).where(F.col("device_id").rlike("^veh-(?!00000000)[0-9a-f]+$"))
     tracks = frame(split_tracks(vehicles.withColumns({"id": F.col("device_id"), "device_id": F.lit("shared")})))
