@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import grid_cell
+from kerbflow.functions.geo import METRES_PER_DEGREE, grid_cell
 from kerbflow.operators.components import with_component
 from kerbflow.sizing import shuffle_partitions
 from kerbflow.storage.scratch import materialize
@@ -26,6 +26,8 @@ from kerbflow.storage.scratch import materialize
 STEP = ["from_id", "to_id"]
 SEGMENT = ["tail_id", "head_id"]
 
+LONGEST_SEGMENT_METRES = 1000
+LONGEST_STEP_METRES = 2500
 # A way may be this many times as long as the straight step that it explains.
 DETOUR = 2.0
 # Going against all traffic seen on a segment counts as this many times its length.
@@ -33,8 +35,8 @@ WRONG_WAY = 1.25
 
 TILE = ["tile_lat", "tile_lon"]
 _ROUTING_TILES_PER_DEGREE = 40
-# A tile also sees the segments this close to it, which ways from inside it may take.
-_TILE_MARGIN_DEGREES = 0.023
+# A tile sees as far as ways from inside it can stray, and at least this far, so that neighbours choose alike.
+_LEAST_MARGIN_DEGREES = 0.023
 _ROAD_BUNDLES_PER_TASK = 4
 
 _Links = dict[int, dict[int, tuple[float, float]]]
@@ -44,18 +46,36 @@ def route_steps(steps: DataFrame) -> DataFrame:
     """The way of each distinct step: a row per SEGMENT, and the `start_share` and `end_share` of the way it covers.
 
     Steps have the STEP columns, `lat` and `lon` of their start, `metres`, `traversals`, and `is_evidence` if they
-    may become a segment. Any other step that has no way is left out.
+    may become a segment. The others can be much longer, so they are routed afterwards with a wider margin, which
+    holds only the finished segments. Those that have no way are left out.
     """
+    steps = materialize(steps, "steps")
+    evidence, others = steps.where("is_evidence"), steps.where(~F.col("is_evidence"))
+    laid = materialize(_route(evidence.withColumn("is_segment", F.lit(False)), LONGEST_SEGMENT_METRES), "ways")
+    ends = F.when(F.col("is_wrong_way"), F.array(*reversed(SEGMENT))).otherwise(F.array(*SEGMENT))
+    taken = laid.select(ends[0], ends[1]).toDF(*STEP)
+    rest = evidence.join(taken, STEP, "left_semi").unionByName(others).withColumn("is_segment", F.col("is_evidence"))
+    return laid.unionByName(_route(rest, LONGEST_STEP_METRES)).drop("is_wrong_way")
+
+
+def _route(steps: DataFrame, longest_metres: float) -> DataFrame:
     ids = [f"{name} bigint" for name in (*STEP, *SEGMENT)]
-    tiles = steps_by_tile(steps).repartition(shuffle_partitions(steps.sparkSession), *TILE).groupBy(*TILE)
-    return tiles.applyInPandas(_route_tile, ", ".join([*ids, "metres double, start_share double, end_share double"]))
+    schema = ", ".join([*ids, "metres double, is_wrong_way boolean, start_share double, end_share double"])
+    tiles = steps_by_tile(steps, longest_metres).repartition(shuffle_partitions(steps.sparkSession), *TILE)
+    return tiles.groupBy(*TILE).applyInPandas(_route_tile, schema)
 
 
-def steps_by_tile(steps: DataFrame) -> DataFrame:
-    """Each step for the TILE whose own it is and, if it is evidence, for those that have it in their margin."""
+def steps_by_tile(steps: DataFrame, longest_metres: float = LONGEST_SEGMENT_METRES) -> DataFrame:
+    """Each step for the TILE whose own it is and, if it is evidence, for those that have it in their margin.
+
+    The margin holds every way that a step of `longest_metres` may take from inside the tile.
+    """
+    reach = longest_metres * (1 + DETOUR) / 2 / METRES_PER_DEGREE
+    sine = math.sin(math.radians(reach)) / F.cos(F.radians("lat"))
+    degrees = {"lat": F.lit(reach), "lon": F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)}
 
     def tiles_seeing(axis: str) -> Column:
-        margin = F.when(F.col("is_evidence"), _TILE_MARGIN_DEGREES).otherwise(0.0)
+        margin = F.when(F.col("is_evidence"), F.greatest(degrees[axis], F.lit(_LEAST_MARGIN_DEGREES))).otherwise(0.0)
         first, last = (F.floor((F.col(axis) + side * margin) * _ROUTING_TILES_PER_DEGREE) for side in (-1, 1))
         return F.explode(F.sequence(first, last))
 
@@ -73,15 +93,16 @@ def _route_tile(steps: pd.DataFrame) -> pd.DataFrame:
     doubt = steps["metres"] ** 2 / steps["traversals"]
     ranked = steps.assign(doubt=doubt.where(steps["is_evidence"], math.inf)).sort_values(["doubt", *STEP])
     for step in ranked.itertuples():
-        way = _shortest_way(links, step.from_id, step.to_id, DETOUR * step.metres)
+        way = [] if step.is_segment else _shortest_way(links, step.from_id, step.to_id, DETOUR * step.metres)
         if step.is_evidence and len(way) <= 2:
             way = [step.from_id, step.to_id]
             links[step.from_id][step.to_id] = (step.metres, 1.0)
             links[step.to_id].setdefault(step.from_id, (step.metres, WRONG_WAY))
-        if step.is_own:
-            rows += [(step.from_id, step.to_id, tail, head, links[tail][head][0]) for tail, head in pairwise(way)]
+        if step.is_own and not step.is_segment:
+            rows += [(step.from_id, step.to_id, tail, head, *links[tail][head]) for tail, head in pairwise(way)]
 
-    ways = pd.DataFrame(rows, columns=[*STEP, *SEGMENT, "metres"]).astype({"metres": float})
+    ways = pd.DataFrame(rows, columns=[*STEP, *SEGMENT, "metres", "factor"]).astype({"metres": float})
+    ways["is_wrong_way"] = ways.pop("factor") == WRONG_WAY
     lengths = ways.groupby(STEP)["metres"]
     so_far, whole = lengths.cumsum(), lengths.transform("sum")
     return ways.assign(start_share=(so_far - ways["metres"]) / whole, end_share=so_far / whole)

@@ -20,7 +20,15 @@ from kerbflow.feeds import VEHICLE
 from kerbflow.functions.clock import seconds_between, time_between
 from kerbflow.functions.expressions import clamp, evaluate_once, present
 from kerbflow.functions.geo import CELL, distance_km, grid_cell, offset_metres
-from kerbflow.models.road_graph import SEGMENT, STEP, chain_segments, outline_roads, route_steps
+from kerbflow.models.road_graph import (
+    LONGEST_SEGMENT_METRES,
+    LONGEST_STEP_METRES,
+    SEGMENT,
+    STEP,
+    chain_segments,
+    outline_roads,
+    route_steps,
+)
 from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import spread_to_cells_within, track_points
 from kerbflow.operators.sequences import runs, with_neighbours
@@ -38,8 +46,6 @@ STEADY_LEG_METRES = 80
 NODE_SPACING_METRES = 150
 PASSING_METRES = 55
 OVERHANG_METRES = 90
-LONGEST_SEGMENT_METRES = 1000
-LONGEST_STEP_METRES = 2500
 # Trips begin and end between nodes. Only a longer way to the first or from the last one is an unmatched stretch.
 LOOSE_END_METRES = 500
 

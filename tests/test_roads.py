@@ -7,6 +7,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
+from kerbflow.functions.geo import METRES_PER_DEGREE
 from kerbflow.models import road_graph, roads
 from tests.support import at, frame, query
 
@@ -96,6 +97,23 @@ def test_stretches_without_a_road_stay_in_their_trip(spark, root):
     assert trips.metres.sum().tolist() == pytest.approx([7930, 7930, 3840], rel=0.07)
 
 
+@pytest.mark.parametrize("lat, heading", [(15.5249, 1j), (15.5249, 1), (60.0249, 1)], ids=["north", "east", "subpolar"])
+def test_a_long_step_from_the_edge_of_a_tile_finds_a_way_that_overshoots_its_end(spark, lat, heading):
+    """Nodes are complex numbers, in metres east and north of the start."""
+    nodes = [heading * metres for metres in (0, 900, 1800, 2700, 3500, 3000 + 200j, 2400 + 200j)]
+
+    def step(tail, head, is_evidence):
+        offset = nodes[tail] / METRES_PER_DEGREE
+        position = lat + offset.imag, 107.8249 + offset.real / math.cos(math.radians(lat))
+        return tail, head, *position, float(abs(nodes[head] - nodes[tail])), 1, is_evidence
+
+    segments = list(pairwise(range(len(nodes))))
+    schema = "from_id long, to_id long, lat double, lon double, metres double, traversals long, is_evidence boolean"
+    steps = spark.createDataFrame([*(step(*ends, True) for ends in segments), step(0, 6, False)], schema)
+    way = road_graph.route_steps(steps).where("from_id = 0 AND to_id = 6")
+    assert sorted(way.select(*road_graph.SEGMENT).collect()) == segments
+
+
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"])
 def test_every_stored_trip_is_matched_or_marked(spark, request, tables, monkeypatch):
     def route_in_small_tiles(steps):
