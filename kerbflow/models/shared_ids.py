@@ -8,14 +8,12 @@ twins as the readings allow.
 """
 
 from datetime import timedelta
-from heapq import heappop, heappush
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
-from kerbflow.functions.clock import HOUR, seconds_between, time_slot
+from kerbflow.functions.clock import HOUR, seconds_between, shifted, time_slot
 from kerbflow.functions.domains import plausible, tidy
 from kerbflow.functions.expressions import present
 from kerbflow.functions.geo import is_valid_position
@@ -23,7 +21,7 @@ from kerbflow.operators.components import with_component
 from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import with_position
 from kerbflow.operators.proximity import Reach, pairs_in_reach
-from kerbflow.operators.sequences import with_busy_period, with_neighbours
+from kerbflow.operators.sequences import with_busy_period, with_neighbours, with_running
 from kerbflow.operators.trips import implied_kmh
 from kerbflow.sources.tables import read_history
 from kerbflow.storage.scratch import leaves_only_result, materialize
@@ -108,13 +106,43 @@ def _twin_numbers(points: DataFrame) -> DataFrame:
         F.min("timestamp").alias("start"), F.max("timestamp").alias("end")
     )
     lasting = materialize(chains.where(F.col("start") < F.col("end")), "chains")
-    # All twins are free again when a busy period ends, so periods are numbered apart.
-    in_micros = {end: F.unix_micros(end) for end in ("start", "end")}
-    periods = with_busy_period(lasting, _KIND).withColumns(in_micros).groupBy(*_KIND, "period")
-    twins = materialize(periods.applyInPandas(_first_free_twins, "component string, twin int"), "twins")
+    twins = materialize(number_chains(lasting), "twins")
     return look_up(chained, twins, ["component"], "inner").select(*_KIND, *_SPOT, "twin")
 
 
+def number_chains(chains: DataFrame) -> DataFrame:
+    """The `twin` of each `component`, a chain of a `device_id` and `vehicle` that lasts from `start` to `end`.
+
+    A chain takes the twin that came free last, or a new one if none is free. So it follows the latest chain whose
+    end left as many `others` driving as it finds at its start. That takes only running sums and neighbours, which
+    are found per block of time however long the vehicles stay busy.
+    """
+    # All twins are free again when a busy period ends, so periods are numbered apart.
+    keys = [*_KIND, "period"]
+    # A twin is still busy at the instant of its last reading.
+    times = {1: F.col("start"), -1: shifted("end", timedelta(microseconds=1))}
+    ends = F.array(*(F.struct(time.alias("timestamp"), F.lit(by).alias("change")) for by, time in times.items()))
+    events = with_busy_period(chains, _KIND).select(*keys, F.col("component").alias("node"), F.inline(ends))
+    instants = events.groupBy(*keys, "timestamp").agg(
+        F.sort_array(F.collect_list(F.struct("change", "node"))).alias("events"),
+        F.count_if(F.col("change") < 0).alias("ended"),
+    )
+    growth = F.size("events") - 2 * F.col("ended")
+    counted = with_running(materialize(instants, "chains"), "driving", F.sum, growth, keys, inclusive=False)
+
+    # Within an instant, ends come before starts.
+    place = F.col("place")
+    others = F.col("driving") + F.when(F.col("change") < 0, -1 - place).otherwise(place - 2 * F.col("ended"))
+    in_order = counted.fillna({"driving": 0}).select("*", F.posexplode("events").alias("place", "event"))
+    levels = in_order.select("*", "event.*").select(*keys, "timestamp", "change", "node", others.alias("others"))
+    linked = with_neighbours(levels, [*keys, "others"], ["node"], tiebreak=["change"]).where(F.col("change") > 0)
+    starts = materialize(linked.select("node", "others", F.col("previous.node").alias("follows")), "chains")
+
+    lines = with_component(starts, starts.select(F.col("node").alias("one"), F.col("follows").alias("other")))
+    firsts = lines.where(F.isnull("follows")).select("component", F.col("others").cast("int").alias("twin"))
+    return look_up(lines, materialize(firsts, "twins"), ["component"]).select(F.col("node").alias("component"), "twin")
+
+
 def _likeliest_legs(points: DataFrame) -> DataFrame:
     """The legs that are the best for both their ends: soon, and at about the speed that both report."""
     probe, target = F.col("probe"), F.col("target")
@@ -128,17 +156,6 @@ def _likeliest_legs(points: DataFrame) -> DataFrame:
     return best.groupBy("leg.one", "leg.other").count().where(F.col("count") == 2)
 
 
-def _first_free_twins(chains: pd.DataFrame) -> pd.DataFrame:
-    chains = chains.sort_values(["start", "end", "component"])
-    busy, free, twins = [], [], []
-    for start, end in zip(chains["start"], chains["end"]):
-        while busy and busy[0][0] < start:
-            heappush(free, heappop(busy)[1])
-        twins.append(heappop(free) if free else len(busy))
-        heappush(busy, (end, twins[-1]))
-    return chains[["component"]].assign(twin=twins)
-
-
 def split_shared_device_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle reading with the track of its own vehicle, however many share its device id."""
     return split_tracks(read_history(spark, data_dir, VEHICLE))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import VEHICLE
-from kerbflow.models.shared_ids import split_shared_device_tracks, split_tracks
+from kerbflow.models.shared_ids import number_chains, split_shared_device_tracks, split_tracks
 from kerbflow.sources.tables import read_history
 from tests.support import at, frame, records
 
@@ -43,6 +43,27 @@ def test_twins_that_meet_briefly_or_drive_close_by_are_parted_but_a_lone_vehicle
     assert sorted(tracks.groupby("track_id").id.unique().map(list)) == [[name] for name in "abcdefg"]
 
 
+def test_a_long_busy_period_is_numbered_without_gathering_it_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandas", None)
+    draw = random.Random(7)
+    starts = [draw.randrange(400) for _ in range(300)]
+    spans = {f"{number:03}": (start, start + draw.randint(1, 6)) for number, start in enumerate(starts)}
+    spans["long"] = (0, 300)
+
+    expected, free, driving = {}, [], 0
+    for _, is_end, name in sorted((span[is_end], is_end, name) for name, span in spans.items() for is_end in (0, 1)):
+        if is_end:
+            driving -= 1
+            free = [*free, expected[name]] if driving else []
+        else:
+            expected[name] = free.pop() if free else driving
+            driving += 1
+
+    rows = [("shared", "alike", name, *(at(seconds=60 * minute) for minute in span)) for name, span in spans.items()]
+    schema = "device_id string, vehicle string, component string, start timestamp, end timestamp"
+    assert sorted(number_chains(spark.createDataFrame(rows, schema)).collect()) == sorted(expected.items())
+
+
 def test_stored_devices_that_are_merged_come_apart_again(spark, sample):
     vehicles = read_history(spark, sample, VEHICLE).where(F.col("device_id").rlike("^veh-(?!00000000)[0-9a-f]+$"))
     tracks = frame(split_tracks(vehicles.withColumns({"id": F.col("device_id"), "device_id": F.lit("shared")})))
