@@ -18,6 +18,13 @@ from kerbflow.storage.versioned import VersionedTable
 from kerbflow.streaming.landing import land, read_landed
 
 
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """The distinct ids to erase, as a written table. Pass it in place of `requests` to share it between stores."""
+    if requests.columns == ["_plain_id"]:
+        return requests
+    return materialize(requests.select(_plain_id()).where(F.col("_plain_id") != "").distinct(), "erased-devices")
+
+
 def erase_from_archive(table: VersionedTable, requests: DataFrame) -> list[str]:
     """Take all records of the requested `device_id`s out of a table, rewriting only the days that hold any.
 
@@ -37,7 +44,7 @@ def erase_from_landing(root: str, feed: Feed, requests: DataFrame) -> list[str]:
 
 def _erase(store: VersionedTable | LandedFiles, requests: DataFrame) -> None:
     with temporary_tables(store.spark):
-        ids = materialize(requests.select(_plain_id()).where(F.col("_plain_id") != "").distinct(), "erased-devices")
+        ids = requested_ids(requests)
 
         def joined(records: DataFrame, how: str) -> DataFrame:
             return look_up(records.select("*", _plain_id()), ids, ["_plain_id"], how).drop("_plain_id")
@@ -55,15 +62,17 @@ def erase_device_records(spark: SparkSession, data_dir: str) -> DataFrame:
     land(spark, archived_log(data_dir), root, trigger=AVAILABLE_NOW)
 
     def archive_and_erase(feed: Feed) -> DataFrame:
-        compact(read_history(spark, data_dir, feed), f"{root}/archive", feed)
+        compact(read_history(spark, data_dir, feed), f"{root}/archive", feed, read_once=True)
         archive = compacted_table(spark, f"{root}/archive", feed)
         first_loads = archive.loads()
-        discard(spark, erase_from_archive(archive, requests) + erase_from_landing(root, feed, requests))
+        discard(spark, erase_from_archive(archive, ids) + erase_from_landing(root, feed, ids))
 
         rewritten = ~F.regexp_extract("_metadata.file_path", r".*/(load=[^/]*)", 1).isin(first_loads)
         archived = archive.read().select(F.lit("archive").alias("store"), "*", rewritten.alias("day_rewritten"))
         landed = read_landed(spark, root, feed).withColumn("store", F.lit("landing"))
         return archived.unionByName(landed, allowMissingColumns=True)
 
-    left = dict(zip((feed.name for feed in FEEDS), side_by_side(spark, archive_and_erase, FEEDS)))
+    with temporary_tables(spark):
+        ids = requested_ids(requests)
+        left = dict(zip((feed.name for feed in FEEDS), side_by_side(spark, archive_and_erase, FEEDS)))
     return stack_feeds(lambda feed: left[feed.name]).select("store", "feed", *SHARED_COLUMNS, "day_rewritten")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, Feed
@@ -46,19 +46,27 @@ def compacted_table(spark: SparkSession, root: str, feed: Feed) -> VersionedTabl
     return VersionedTable(spark, f"{root}/{feed.name}", "event_date")
 
 
-def compact(records: DataFrame, root: str, feed: Feed) -> None:
+def compact(records: DataFrame, root: str, feed: Feed, read_once: bool = False) -> None:
     """Replace the feed's table under `root` by `records`, in few files per UTC `event_date`.
 
     File size follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`; a busy date gets several files.
     The files of an earlier run become `unused_folders`; once those are removed, the table is plain Parquet again.
+
+    The new files must hold as many rows as `records`. With `read_once` those are counted on their way to the files,
+    and in a pass of their own only if the counts differ, which a task that was run twice can also cause.
     """
+    passing = Observation()
+    source = records.observe(passing, F.count("*").alias("rows")) if read_once else records
 
     def check_row_count(written: DataFrame) -> None:
-        expected, found = records.count(), written.count()
-        if found != expected:
+        found = written.count()
+        # Spark may drop the observation from a plan that has no rows.
+        if read_once and found and found == passing.get["rows"]:
+            return
+        if found != (expected := records.count()):
             raise RowCountMismatch(f"{feed.name}: wrote {found} rows, but the source has {expected}")
 
-    dated = records.withColumn("event_date", utc_date("timestamp"))
+    dated = source.withColumn("event_date", utc_date("timestamp"))
     compacted_table(records.sparkSession, root, feed).replace(dated, check=check_row_count)
 
 

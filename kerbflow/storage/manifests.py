@@ -36,12 +36,13 @@ class LandedFiles:
         Each manifest turns from its old files to their successors in one step, so readers see no row twice and
         a rerun finishes what is left. Batch ids stay, so the stream, which must be stopped, can resume.
         """
+        if not (names := self.names()):
+            return
+        hits = affected(self.read(names).select("*", "_metadata.file_name"))
+        holding = {row.file_name for row in hits.select("file_name").distinct().collect()}
         for manifest in self._manifests():
             version, entries = self._entries(manifest)
-            if not entries:
-                continue
-            hits = affected(self.read(set(entries)).select("*", "_metadata.file_name"))
-            if touched := {row.file_name for row in hits.select("file_name").distinct().collect()}:
+            if touched := holding & set(entries):
                 kept = [entry for name, entry in entries.items() if name not in touched]
                 written = [entries[min(touched)] | entry for entry in self._write(change(self.read(touched)))]
                 self._folder.update_text(f"{_LOG}/{manifest}", "\n".join([version, *map(json.dumps, kept + written)]))

@@ -4,14 +4,20 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
 
 from kerbflow.feeds import VEHICLE
-from kerbflow.plans.erasure import erase_device_records, erase_from_archive, erase_from_landing
-from kerbflow.plans.layout import compact, compacted_table
+from kerbflow.plans import erasure
+from kerbflow.plans.erasure import erase_device_records, erase_from_archive, erase_from_landing, requested_ids
+from kerbflow.plans.layout import RowCountMismatch, compact, compacted_table
 from kerbflow.session import default_settings
 from kerbflow.sinks.outputs import AVAILABLE_NOW
 from kerbflow.sources.messages import LogSource
+from kerbflow.sources.tables import read_history
 from kerbflow.storage.files import Folder
+from kerbflow.storage.manifests import LandedFiles
+from kerbflow.storage.scratch import materialize, shared_folder
+from kerbflow.storage.versioned import VersionedTable
 from kerbflow.streaming.landing import land, read_landed
 from kerbflow.streaming.reconciliation import reconcile
 from tests.support import NAN, assert_same_rows, at, records
@@ -69,6 +75,57 @@ def test_the_stores_of_the_job_keep_no_file_that_it_does_not_read(spark, awkward
     assert set(root.rglob("*.parquet")) == read
 
 
+def test_the_job_reads_the_requests_and_each_history_once(spark, awkward, monkeypatch):
+    def never_recounted(*args):
+        history = read_history(*args)
+        history.count = Mock(side_effect=AssertionError)
+        return history
+
+    scratch, prepare = Folder(spark, shared_folder(spark)), Mock(wraps=materialize)
+    before = set(scratch.children())
+    monkeypatch.setattr(erasure, "materialize", prepare)
+    monkeypatch.setattr(erasure, "read_history", never_recounted)
+    erase_device_records(spark, awkward)
+    assert prepare.call_count == 1
+    assert not [name for name in set(scratch.children()) - before if "erased-devices" in name]
+
+
+@pytest.mark.parametrize("stays", [[], [("other", at()), ("other", at()), (None, at()), (" ", None), (None, None)]])
+def test_shared_ids_spare_null_blank_and_repeated_records(spark, root, stays):
+    stored = stays + [("Gone", time) for _, time in stays]
+    landed = records(spark, VEHICLE, [{"device_id": device, "timestamp": time} for device, time in stored])
+    compact(landed, root, VEHICLE, read_once=True)
+    table = compacted_table(spark, root, VEHICLE)
+    erase_from_archive(table, requested_ids(requests(spark, "gone", "gone", " GONE ", "", " ", None)))
+    assert_same_rows(table.read().select("device_id", "timestamp"), stays)
+
+
+@pytest.mark.parametrize("surviving", [0, 1])
+def test_an_archive_that_loses_rows_in_its_one_pass_is_not_published(spark, root, monkeypatch, surviving):
+    scan = VersionedTable._scan
+    monkeypatch.setattr(VersionedTable, "_scan", lambda *args: scan(*args).limit(surviving))
+    with pytest.raises(RowCountMismatch):
+        compact(records(spark, VEHICLE, [{"id": "a"}, {"id": "b"}]), root, VEHICLE, read_once=True)
+    assert not compacted_table(spark, root, VEHICLE).exists()
+
+
+def test_rows_that_a_rerun_task_counted_twice_do_not_fail_the_archive(spark, root, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"rows": 2})
+    compact(records(spark, VEHICLE, [{"id": "a"}]), root, VEHICLE, read_once=True)
+    assert compacted_table(spark, root, VEHICLE).read().count() == 1
+
+
+def test_all_landed_batches_are_searched_in_one_pass(spark, broker, root):
+    for device in ["gone", "a", None, "gone"]:
+        broker.send(VEHICLE.topic, {"device_id": device})
+    land(spark, LogSource(broker.source.path, {"maxFilesPerTrigger": "1"}), root, [VEHICLE], trigger=AVAILABLE_NOW)
+    search = Mock(side_effect=lambda rows: rows.where("device_id = 'gone'"))
+    files = LandedFiles(spark, f"{root}/data/{VEHICLE.topic}")
+    files.rewrite(search, lambda rows: rows.where("device_id IS DISTINCT FROM 'gone'"))
+    assert search.call_count == 1
+    assert_same_rows(read_landed(spark, root, VEHICLE).select("device_id"), [("a",), (None,)])
+
+
 def test_reconciliation_lists_only_what_differs(spark, broker, root):
     broker.send(VEHICLE.topic, {"id": "a", "speed": NAN}, {"id": "a", "speed": NAN}, None, {"id": "b"})
     land(spark, broker.source, root, [VEHICLE], trigger=AVAILABLE_NOW)
