@@ -32,6 +32,11 @@ def with_hot_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.select(*rows.columns, F.isnotnull("_salts").alias("_is_hot"))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for a task, at most one per shuffle partition. `rows` are read once more."""
+    return _hot_keys(rows, keys).select("_hot_key.*")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():

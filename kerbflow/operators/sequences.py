@@ -6,19 +6,38 @@ through at most two rows each. Results are the same for any block width.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import time_slot
 from kerbflow.functions.expressions import present
-from kerbflow.operators.lookups import look_up, with_hot_flag
-from kerbflow.sizing import block_width, ordinary_block_width
+from kerbflow.operators.lookups import hot_keys, look_up, with_hot_flag
+from kerbflow.sizing import block_width, doubled_partitions, ordinary_block_width
 from kerbflow.storage.scratch import materialize
 
+# Rows that have this column keep their blocks from one operator to the next.
+SHARED_BLOCK = "_shared_block"
+
+
+def in_shared_blocks(rows: DataFrame, keys: Sequence[str], at_least: timedelta) -> DataFrame:
+    """Add `SHARED_BLOCK` and shuffle by it, so that `with_neighbours` and then `runs` find the rows in place.
+
+    The blocks are `at_least` so wide. If that is wider than usual and overfills one, `rows` are returned as they are.
+    """
+    usual = block_width(rows.sparkSession)
+    block = time_slot("timestamp", max(at_least, usual))
+    if at_least > usual and not hot_keys(rows.withColumn(SHARED_BLOCK, block), [*keys, SHARED_BLOCK]).isEmpty():
+        return rows
+    # A task holds the sorts of both operators at once, so it gets half the rows.
+    return rows.repartition(doubled_partitions(rows), *keys, block).withColumn(SHARED_BLOCK, block)
+
 
 def with_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_block`, which rises with time along each key. On a large cluster only hot keys get narrow blocks."""
+    if SHARED_BLOCK in rows.columns:
+        return rows.withColumn("_block", F.col(SHARED_BLOCK))
     narrow, wide = block_width(rows.sparkSession), ordinary_block_width(rows.sparkSession)
     if narrow == wide:
         return rows.withColumn("_block", time_slot("timestamp", wide))
@@ -31,13 +50,15 @@ def with_neighbours(
 ) -> DataFrame:
     """Add `previous` and `next`: `timestamp` and `columns` of the key's adjacent rows, however far away.
 
-    Rows must be unique in keys, timestamp and tiebreak.
+    Rows must be unique in keys, timestamp and tiebreak. With `SHARED_BLOCK` among the keys, each block stands alone.
     """
     point = F.struct("timestamp", *columns)
     order = ("timestamp", *tiebreak)
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     neighbours = {"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)}
     linked = with_block(rows, keys).withColumns(neighbours).drop("_block")
+    if SHARED_BLOCK in keys:
+        return linked
 
     # Among the first and last rows of all blocks, a missing neighbour is again the adjacent row.
     on_edge = F.isnull("previous") | F.isnull("next")
@@ -72,9 +93,12 @@ def runs(
     extends = opens_block & F.isnotnull("previous") & continues(F.col("previous"), F.col("first"))
     numbered = linked.withColumn("run", F.count_if(~extends.eqNullSafe(True)).over(_so_far(across)))
     merged = numbered.groupBy(*keys, "lane", "run").agg(
-        F.min("first").alias("first"), F.max(F.struct("last", "next")).alias("end"), F.sum("size").alias("size")
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max_by("next", "last").alias("next"),
+        F.sum("size").alias("size"),
     )
-    return merged.select(*keys, "first", "end.*", "size")
+    return merged.select(*keys, "first", "last", "next", "size")
 
 
 def _runs_within_blocks(

@@ -16,7 +16,7 @@ from kerbflow.operators.lookups import look_up
 from kerbflow.operators.polygons import index_fences, join_fences
 from kerbflow.operators.positions import fixes, track_points, with_position
 from kerbflow.operators.proximity import Reach, pairs_in_reach
-from kerbflow.operators.sequences import runs, with_neighbours, with_running
+from kerbflow.operators.sequences import SHARED_BLOCK, in_shared_blocks, runs, with_neighbours, with_running
 from kerbflow.operators.trips import TRIP_GAP, implied_kmh
 from kerbflow.sources.tables import read_geofences, read_history, stack_feeds
 from kerbflow.storage.scratch import materialize, measured
@@ -106,14 +106,18 @@ def find_visits(points: DataFrame, fences: DataFrame, max_gap: timedelta = TRIP_
     """Every unbroken stay of a device inside a fence. A point outside or a long silence ends it."""
 
     def stayed(earlier: Column, later: Column) -> Column:
-        adjacent = later["previous_time"] == earlier["timestamp"]
+        # No whole block fits between two points within `max_gap`, so a block's last meets the next one's first.
+        across_blocks = earlier["is_last"] & F.isnull(later["previous_time"])
+        adjacent = across_blocks | (later["previous_time"] == earlier["timestamp"])
         return adjacent & within(earlier["timestamp"], later["timestamp"], max_gap)
 
-    linked = with_neighbours(points, ["device_id"]).select(
-        *points.columns, F.col("previous.timestamp").alias("previous_time")
+    points = in_shared_blocks(points, ["device_id"], at_least=max_gap)
+    timeline = ["device_id", SHARED_BLOCK] if SHARED_BLOCK in points.columns else ["device_id"]
+    linked = with_neighbours(points, timeline).select(
+        *points.columns, F.col("previous.timestamp").alias("previous_time"), F.isnull("next").alias("is_last")
     )
     inside = join_fences(linked, index_fences(fences.select("fence_id", "ring"))).select("fence.*", *linked.columns)
-    return runs(inside, ["fence_id", "device_id"], ["previous_time"], stayed).select(
+    return runs(inside, ["fence_id", "device_id"], ["previous_time", "is_last"], stayed).select(
         "fence_id",
         "device_id",
         F.col("first.timestamp").alias("entered_at"),

@@ -11,6 +11,8 @@ BLOCK_SETTING = "spark.kerbflow.blockSeconds"
 
 USUAL_TASK_ROWS = 1_000_000
 WIDEST_BLOCK = timedelta(minutes=15)
+# By default, adaptive execution merges shuffle partitions that are smaller than this.
+_LEAST_PARTITION_BYTES = 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,6 +43,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def doubled_partitions(table: DataFrame) -> int:
+    """Twice the partitions that the table's shuffle would get at most, for tasks that hold two sets of rows at once.
+
+    Spark doesn't merge a given number of partitions, so a small table gets only as many as it can fill.
+    """
+    spark, size = table.sparkSession, table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    filled = max(spark.sparkContext.defaultParallelism, size // _LEAST_PARTITION_BYTES)
+    return 2 * min(shuffle_partitions(spark), filled)
+
+
 def _positive_setting(spark: SparkSession, name: str, default: float) -> float:
     value = float(spark.conf.get(name, None) or default)
     if value <= 0:

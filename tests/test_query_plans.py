@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow import sizing
 from kerbflow.feeds import VEHICLE
 from kerbflow.operators.decoding import decode
 from kerbflow.operators.encoding import fan_out
@@ -45,6 +46,15 @@ def test_tracks_read_only_the_columns_they_need(spark, sample, plan):
     assert re.findall("ReadSchema: (.*)", text) == ["struct<device_id:string,timestamp:timestamp,location:string>"]
 
 
+@pytest.mark.parametrize("partitions", [8, 2000])
+def test_visits_are_found_in_the_blocks_in_which_points_were_linked(spark, sample, plan, monkeypatch, partitions):
+    monkeypatch.setattr(sizing, "shuffle_partitions", lambda _: partitions)
+    text = plan(tracks.geofence_visits(spark, sample))
+    # One shuffle removes repeated readings, one forms the blocks, and one joins the pieces of visits.
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "Union" not in text
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -10,7 +10,8 @@ from kerbflow.models.calibration import apply_calibration, learn_calibration
 from kerbflow.operators.arrival import cut_at_arrival
 from kerbflow.operators.lookups import look_up
 from kerbflow.operators.positions import track_points
-from kerbflow.operators.sequences import with_block, with_neighbours
+from kerbflow.operators.sequences import in_shared_blocks, with_block, with_neighbours
+from kerbflow.operators.trips import TRIP_GAP
 from kerbflow.plans.tracks import fill_positions, find_convoys
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
@@ -85,6 +86,21 @@ def test_on_a_large_cluster_only_a_hot_device_gets_narrow_blocks(spark, sample,
     assert shares[False] < 1 / 3 < 2 / 3 < shares[True]
 
 
+@pytest.mark.parametrize("task_rows, fullest", [(2000, 900), (200, 44)])
+def test_shared_blocks_are_widened_only_if_none_overfills(spark, monkeypatch, task_rows, fullest):
+    points = spark.range(900).select(F.lit("shared").alias("device_id"), F.timestamp_seconds("id").alias("timestamp"))
+    monkeypatch.setattr(sizing, "shuffle_partitions", lambda _: 2000)
+    with default_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        blocks = with_block(in_shared_blocks(points, ["device_id"], TRIP_GAP), ["device_id"])
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] == fullest
+
+
+def test_doubled_partitions_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "shuffle_partitions", lambda _: 2000)
+    small, medium, large = (sizing.doubled_partitions(spark.range(rows)) for rows in (0, 10**8, 10**12))
+    assert 2 * spark.sparkContext.defaultParallelism == small < medium < large == 4000
+
+
 def test_a_device_that_floods_one_spot_is_not_compared_with_itself(spark):
     def parked(device, count, micros_apart):
         time = F.timestamp_micros(F.col("id") * micros_apart)
@@ -104,6 +120,7 @@ def test_a_device_that_floods_one_spot_is_not_compared_with_itself(spark):
         "convoy_pairs",
         "cut_tracks_at_arrival",
         "fill_gps_positions",
+        "geofence_visits",
         "incident_nearest_snapshots",
         "incident_resolution_times",
         "link_duplicate_incidents",

@@ -8,13 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.feeds import VEHICLE
 from kerbflow.operators.asof import with_latest
 from kerbflow.operators.percentiles import exact_percentiles
+from kerbflow.operators.positions import track_points
 from kerbflow.operators.sequences import runs, with_busy_period, with_neighbours, with_running
 from kerbflow.plans.journeys import trip_summaries
+from kerbflow.plans.tracks import find_visits
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
-from tests.support import assert_matches_definition, assert_same_rows, at
+from kerbflow.sources.tables import GEOFENCE_SCHEMA
+from tests.support import assert_matches_definition, assert_same_rows, at, records
 
 SCHEMA = "device_id string, timestamp timestamp, level int"
 
@@ -95,6 +99,35 @@ def test_each_row_gets_the_latest_fresh_observation(spark, any_block_width):
     assert_same_rows(found, [(*row, *latest(*row[:2])) for row in asking])
 
 
+@pytest.mark.parametrize("task_rows", [10_000, 1])
+def test_visits_cross_blocks_only_without_a_point_outside_or_a_long_gap(spark, any_block_width, task_rows):
+    inside, outside = "[0.005,0.005]", "[1,1]"
+    tracks = {
+        "stays": [(minute, inside) for minute in (1, 14, 14, 15, 30, 44, 59)],
+        "leaves before the edge": [(13, inside), (14, outside), (16, inside)],
+        "leaves after the edge": [(14, inside), (15, outside), (16, inside)],
+        "falls silent": [(0, inside), (15.01, inside)],
+        "": [(14, inside), (14, outside), (15, None), (15.5, ""), (16, inside)],
+        None: [(1, inside)],
+    }
+    readings = [
+        {"device_id": device, "timestamp": at(minute), "location": location}
+        for device, track in tracks.items()
+        for minute, location in track
+    ]
+    vehicles = records(spark, VEHICLE, [*readings, {"device_id": "stays", "location": outside}, {}])
+    square = [(0.0, 0.0), (0.0, 0.01), (0.01, 0.01), (0.01, 0.0)]
+    fences = spark.createDataFrame([(fence, None, None, None, square) for fence in (1, 2)], GEOFENCE_SCHEMA)
+    with default_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        found = find_visits(track_points(vehicles), fences)
+
+    visits = [("stays", 1, 59, 6), ("", 14, 16, 2), ("falls silent", 0, 0, 1), ("falls silent", 15.01, 15.01, 1)]
+    visits += [("leaves before the edge", minute, minute, 1) for minute in (13, 16)]
+    visits += [("leaves after the edge", minute, minute, 1) for minute in (14, 16)]
+    expected = [(fence, device, at(first), at(last), size) for fence in (1, 2) for device, first, last, size in visits]
+    assert_same_rows(found, expected)
+
+
 def test_trips_do_not_depend_on_the_block_width(spark, awkward, any_block_width):
     assert_matches_definition(spark, trip_summaries, awkward)
 
