fill_gps_positions: let records and positions meet in one shuffle

Symptom: On 46 MB of input the job wrote and read 106 MB of shuffle.
Evidence: The as-of join shuffled both tables by instant (25 MB) and by block (31 MB), and then the answers (19 MB) and the GPS records (32 MB) to join them back.
Fix: Whole records travel in the timeline, and ties are settled in the sort that carries positions forward. Devices with a crowded block, and answers that fit a broadcast, are still reduced by instant and looked up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 365 -> 404 s, shuffle 1.23 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 1144 -> 1060 s, shuffle 7.44 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.66 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 353 -> 397 s, shuffle 1.21 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.44 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import shifted, time_slot, within
 from kerbflow.functions.expressions import present
-from kerbflow.operators.lookups import look_up
-from kerbflow.sizing import block_width
+from kerbflow.operators.lookups import hot_keys, look_up
+from kerbflow.sizing import block_width, doubled_partitions, fits_broadcast
 
 # Blocks are wide enough for an observation to stay fresh in no more than this many later ones.
 _BLOCKS_PER_AGE = 4
+# A block of unreduced rows comes on top of its task's even share, so it may fill only this part of a task.
+_CROWDED_SHARE = 0.1
 
 
 def with_latest(
@@ -30,16 +32,35 @@ def with_latest(
     `on_tie` aggregates observations of one instant. Every row is kept, repeats included.
 
     The two sides are merged into one timeline instead of being paired, so the work is a sort however
-    dense a key is. The rows themselves move once, to look their answer up.
+    dense a key is. The rows travel in that timeline, which takes one shuffle. They look their answers up
+    instead where those fit a broadcast, or where a key's repeats must shrink before they reach one task.
     """
     instant = [key, "timestamp"]
-    asked = rows.select(*instant, F.lit(True).alias("asked"))
-    offered = observations.select(*instant, value.alias("observed"))
-    timeline = by_instant(asked, offered, key=key).agg(
-        F.max("asked").alias("asked"), on_tie("observed").alias("observed")
-    )
-    answers = carry_forward(timeline, max_age, key).where(F.col("asked") & F.isnotnull("observed_at"))
-    return look_up(rows, answers.select(*instant, "observed_at", "observed"), instant)
+    offered = observations.select(*instant, value.alias("observed")).where(present(*instant))
+    timeline = rows.withColumn("_asked", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+
+    def answers_in(part: DataFrame) -> DataFrame:
+        instants = by_instant(part, key=key).agg(F.max("_asked").alias("_asked"), on_tie("observed").alias("observed"))
+        answered = carry_forward(instants, max_age, key).where(F.col("_asked") & F.isnotnull("observed_at"))
+        return answered.select(*instant, "observed_at", "observed")
+
+    if fits_broadcast(answers := answers_in(timeline)):
+        return look_up(rows, answers, instant)
+
+    crowded = F.isnotnull(key) & F.col(key).isin(_crowded_keys(timeline, max_age, key))
+    carried = carry_forward(timeline.where(~crowded), max_age, key, on_tie).where("_asked").drop("_asked")
+    return carried.unionByName(look_up(rows.where(crowded), answers_in(timeline.where(crowded)), instant))
+
+
+def _crowded_keys(timeline: DataFrame, max_age: timedelta, key: str) -> list:
+    """The keys with too many rows in some block. There is at most one per shuffle partition."""
+    blocked = timeline.withColumn("_block", time_slot("timestamp", _width(timeline, max_age)))
+    crowded = hot_keys(blocked.where(present(key, "timestamp")), [key, "_block"], _CROWDED_SHARE)
+    return [row[key] for row in crowded.collect()]
+
+
+def _width(timeline: DataFrame, max_age: timedelta) -> timedelta:
+    return max(block_width(timeline.sparkSession), max_age / _BLOCKS_PER_AGE)
 
 
 def by_instant(*tables: DataFrame, key: str = "device_id") -> GroupedData:
@@ -52,22 +73,36 @@ def by_instant(*tables: DataFrame, key: str = "device_id") -> GroupedData:
     return stacked.where(present(key, "timestamp")).groupBy(key, "timestamp")
 
 
-def carry_forward(timeline: DataFrame, max_age: timedelta, key: str = "device_id") -> DataFrame:
+def carry_forward(
+    timeline: DataFrame, max_age: timedelta, key: str = "device_id", on_tie: Callable[[str], Column] | None = None
+) -> DataFrame:
     """Fill a null `observed` with the key's latest one, if no older than `max_age`, and add its `observed_at`.
 
-    Rows must be unique in key and timestamp. The timeline is cut into blocks of time, and an observation
+    Rows must be unique in key and timestamp, unless `on_tie` aggregates the observations of one instant; then
+    rows without an observation may also lack either. The timeline is cut into blocks of time, and an observation
     is copied into the later blocks that it is still fresh for.
     """
-    width = max(block_width(timeline.sparkSession), max_age / _BLOCKS_PER_AGE)
+    width = _width(timeline, max_age)
     home = time_slot("timestamp", width)
     reach = F.when(F.isnull("observed"), home).otherwise(time_slot(shifted("timestamp", max_age), width))
-    blocked = timeline.withColumn("_block", F.explode(F.sequence(home, reach)))
+    blocked = timeline.withColumn("_block", F.explode_outer(F.sequence(home, reach)))
+    if on_tie:
+        blocked = _settle_ties(blocked, key, on_tie)
 
     so_far = Window.partitionBy(key, "_block").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     observation = F.when(F.isnotnull("observed"), F.struct(F.col("timestamp").alias("observed_at"), "observed"))
     return (
         blocked.withColumn("_latest", F.last(observation, ignorenulls=True).over(so_far))
-        .where(F.col("_block") == home)
+        .where(F.isnull("observed") | (F.col("_block") == home))
         .withColumn("_latest", F.when(within("_latest.observed_at", "timestamp", max_age), F.col("_latest")))
         .select(*timeline.drop("observed").columns, "_latest.*")
     )
+
+
+def _settle_ties(blocked: DataFrame, key: str, on_tie: Callable[[str], Column]) -> DataFrame:
+    """Shuffle the rows to their blocks, and there give all rows of an instant the same `observed`."""
+    # Any block will do for rows that lack a key or time, so they stay as spread out as they came.
+    block = F.when(present(key, "timestamp"), F.col("_block")).otherwise(F.spark_partition_id())
+    # Whole rows and observations share one sort, so a task gets half as many.
+    placed = blocked.withColumn("_block", block).repartition(doubled_partitions(blocked), key, "_block")
+    return placed.withColumn("observed", on_tie("observed").over(Window.partitionBy(key, "_block", "timestamp")))

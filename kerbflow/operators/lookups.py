@@ -32,9 +32,9 @@ def with_hot_flag(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flagged.select(*rows.columns, F.isnotnull("_salts").alias("_is_hot"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have too many rows for a task, at most one per shuffle partition. `rows` are read once more."""
-    return _hot_keys(rows, keys).select("_hot_key.*")
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> DataFrame:
+    """The keys with more than `share` of a task's rows, at most one per shuffle partition. Reads `rows` once more."""
+    return _hot_keys(rows, keys, share).select("_hot_key.*")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -52,14 +52,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> DataFrame:
     """The keys with too many rows for a task, and how many `_salts` each needs. Written, so both sides agree.
 
     One per shuffle partition is enough, which bounds the broadcast: no further key can exceed an even share.
     """
     spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLED_PER_TASK / task_rows(spark))
-    salts = F.ceil(F.count("*") / (fraction * task_rows(spark)))
+    most_rows = share * task_rows(spark)
+    fraction = min(1.0, _SAMPLED_PER_TASK / most_rows)
+    salts = F.ceil(F.count("*") / (fraction * most_rows))
     sample = rows.select(F.struct(*keys).alias("_hot_key")).sample(fraction, seed=0)
     hot = sample.groupBy("_hot_key").agg(salts.alias("_salts")).where(F.col("_salts") > 1)
     return materialize(hot.orderBy(F.desc("_salts")).limit(shuffle_partitions(spark)), "hot-keys")

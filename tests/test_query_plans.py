@@ -55,6 +55,13 @@ def test_visits_are_found_in_the_blocks_in_which_points_were_linked(spark, sampl
     assert "Union" not in text
 
 
+def test_gps_records_and_positions_meet_in_one_shuffle(spark, sample, plan):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(tracks.fill_gps_positions(spark, sample))
+    assert text.count("Exchange") == text.count("Sort") == 1
+    assert text.count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [

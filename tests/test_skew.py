@@ -74,6 +74,12 @@ def test_copies_of_one_record_are_positioned_in_many_tasks(spark, sample):
         assert busiest_share(fill_positions(copies, vehicles)) < 0.3
 
 
+def test_records_without_a_device_and_time_are_positioned_in_many_tasks(spark, sample):
+    blank = spark.createDataFrame([(None, None)] * 4000, "device_id string, timestamp timestamp").repartition(40)
+    with default_settings(spark, CLUSTER_SETTINGS):
+        assert busiest_share(fill_positions(blank, read_history(spark, sample, VEHICLE))) < 0.3
+
+
 def test_on_a_large_cluster_only_a_hot_device_gets_narrow_blocks(spark, sample, monkeypatch):
     points = materialize(track_points(read_history(spark, sample, VEHICLE)))
     expected = with_neighbours(points, ["device_id"])

@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.feeds import VEHICLE
+from kerbflow.feeds import GPS, VEHICLE
 from kerbflow.operators.asof import with_latest
 from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.positions import track_points
 from kerbflow.operators.sequences import runs, with_busy_period, with_neighbours, with_running
 from kerbflow.plans.journeys import trip_summaries
-from kerbflow.plans.tracks import find_visits
+from kerbflow.plans.tracks import fill_gps_positions, fill_positions, find_visits
 from kerbflow.session import default_settings
 from kerbflow.sizing import TASK_ROWS_SETTING
 from kerbflow.sources.tables import GEOFENCE_SCHEMA
@@ -99,6 +99,29 @@ def test_each_row_gets_the_latest_fresh_observation(spark, any_block_width):
     assert_same_rows(found, [(*row, *latest(*row[:2])) for row in asking])
 
 
+@pytest.mark.parametrize("task_rows", [10_000, 200, 1], ids=["none-crowded", "one-crowded", "all-crowded"])
+def test_odd_and_repeated_records_are_positioned_without_a_broadcast(spark, any_block_width, task_rows):
+    def table(feed, rows, *columns):
+        return records(spark, feed, [dict(zip(columns, row)) for row in rows]).select(*columns)
+
+    readings, expected, unknown = [(None, at(14), "[9,9]"), (None, None, None)], [], (None, None, None)
+    for device, copies in {"hot": 20, "twice": 2, "": 1}.items():
+        track = [(at(14), "[2,1]"), (at(14), "[1,2]"), (at(15), "[99,0]"), (at(15.5), None), (None, "[3,3]")]
+        readings += [(device, *reading) for reading in track] * copies
+        expected += [("same id", device, time, 1.0, 2.0, at(14)) for time in (at(14), at(15), at(16))] * copies
+        expected += [(None, device, time, *unknown) for time in (at(14, micros=-1), at(16, micros=1), None)] * copies
+    expected += [("a", None, at(14), *unknown), ("b", "HOT", at(14), *unknown), *[(None, None, None, *unknown)] * 2]
+
+    gps = table(GPS, expected, "id", "device_id", "timestamp")
+    vehicles = table(VEHICLE, readings, "device_id", "timestamp", "location")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: task_rows}):
+        assert_same_rows(fill_positions(gps, vehicles), expected)
+
+
+def test_empty_tables_are_positioned_without_a_broadcast(spark, empty, as_if_large):
+    assert_matches_definition(spark, fill_gps_positions, empty)
+
+
 @pytest.mark.parametrize("task_rows", [10_000, 1])
 def test_visits_cross_blocks_only_without_a_point_outside_or_a_long_gap(spark, any_block_width, task_rows):
     inside, outside = "[0.005,0.005]", "[1,1]"
