@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import FEEDS, SHARED_COLUMNS, Feed
 from kerbflow.operators.lookups import look_up
 from kerbflow.plans.layout import compact, compacted_table
-from kerbflow.session import side_by_side
+from kerbflow.session import default_settings, side_by_side
 from kerbflow.sinks.outputs import AVAILABLE_NOW, StreamOutput
+from kerbflow.sizing import fits_broadcast
 from kerbflow.sources.messages import archived_log
 from kerbflow.sources.tables import read_erasure_requests, read_history, stack_feeds
 from kerbflow.storage.manifests import LandedFiles
 from kerbflow.storage.scratch import discard, materialize, new_folder, temporary_tables
-from kerbflow.storage.versioned import VersionedTable
+from kerbflow.storage.versioned import WRITE_UNSORTED, VersionedTable
 from kerbflow.streaming.landing import land, read_landed
 
 
@@ -31,25 +32,25 @@ def erase_from_archive(table: VersionedTable, requests: DataFrame) -> list[str]:
     Ids match regardless of outer spaces and the case of A to Z; blank and null ones match nothing. Returns the
     superseded folders. No reader sees them, but the erasure is complete only when they have been removed.
     """
-    _erase(table, requests)
+    with temporary_tables(table.spark):
+        ids = requested_ids(requests)
+        _erase(table, ids, rebalance=not fits_broadcast(ids))
     return table.unused_folders()
 
 
 def erase_from_landing(root: str, feed: Feed, requests: DataFrame) -> list[str]:
     """The same for a landed feed, file by file. Landing must be stopped meanwhile, and can resume afterwards."""
     files = LandedFiles(requests.sparkSession, StreamOutput(requests.sparkSession, root, feed.topic).path)
-    _erase(files, requests)
+    with temporary_tables(files.spark):
+        _erase(files, requested_ids(requests))
     return files.unused_files()
 
 
-def _erase(store: VersionedTable | LandedFiles, requests: DataFrame) -> None:
-    with temporary_tables(store.spark):
-        ids = requested_ids(requests)
-
-        def joined(records: DataFrame, how: str) -> DataFrame:
-            return look_up(records.select("*", _plain_id()), ids, ["_plain_id"], how).drop("_plain_id")
+def _erase(store: VersionedTable | LandedFiles, ids: DataFrame, **layout: bool) -> None:
+    def joined(records: DataFrame, how: str) -> DataFrame:
+        return look_up(records.select("*", _plain_id()), ids, ["_plain_id"], how).drop("_plain_id")
 
-        store.rewrite(lambda records: joined(records, "left_semi"), lambda records: joined(records, "left_anti"))
+    store.rewrite(lambda records: joined(records, "left_semi"), lambda records: joined(records, "left_anti"), **layout)
 
 
 def _plain_id() -> Column:
@@ -72,7 +73,8 @@ def erase_device_records(spark: SparkSession, data_dir: str) -> DataFrame:
         landed = read_landed(spark, root, feed).withColumn("store", F.lit("landing"))
         return archived.unionByName(landed, allowMissingColumns=True)
 
-    with temporary_tables(spark):
+    # The feeds share one session, so the setting is made here for all of them.
+    with temporary_tables(spark), default_settings(spark, WRITE_UNSORTED):
         ids = requested_ids(requests)
         left = dict(zip((feed.name for feed in FEEDS), side_by_side(spark, archive_and_erase, FEEDS)))
     return stack_feeds(lambda feed: left[feed.name]).select("store", "feed", *SHARED_COLUMNS, "day_rewritten")

@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbflow.session import default_settings
 from kerbflow.storage.files import Folder
 
 # Appended loads are merged when there are this many of a generation, until they have reached the last one.
 LOADS_PER_MERGE = 16
 _LAST_GENERATION = 2
 
+# A task keeps a file open per partition instead of sorting its rows. By default it reads at most this many files.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -118,8 +122,16 @@ class VersionedTable:
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         self._commit(base, rows.schema, kept + written, batch_id)
 
-    def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply `change`, in one step, to the rows of just those folders that hold any of the `affected` rows."""
+    def rewrite(
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
+    ) -> None:
+        """Apply `change`, in one step, to the rows of just those folders that hold any of the `affected` rows.
+
+        A `change` without a shuffle leaves the rows divided as their files were, and needs no `rebalance`.
+        """
         base = self._latest()
         schema = self.read().schema
         if not base.folders:
@@ -129,7 +141,8 @@ class VersionedTable:
         touched = [unquote(row._folder) for row in affected(stored).select("_folder").distinct().collect()]
         if touched:
             kept = [folder for folder in base.folders if folder not in touched]
-            self._commit(base, schema, kept + self._write(change(self._scan(touched, schema))), None)
+            written = self._write(change(self._scan(touched, schema)), rebalance=rebalance)
+            self._commit(base, schema, kept + written, None)
 
     def loads(self) -> list[str]:
         """The names of the loads that the latest version reads from."""
@@ -157,14 +170,15 @@ class VersionedTable:
             self._known = _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
         return self._known
 
-    def _write(self, rows: DataFrame, generation: int = _LAST_GENERATION) -> list[str]:
+    def _write(self, rows: DataFrame, generation: int = _LAST_GENERATION, rebalance: bool = True) -> list[str]:
         load = _load_prefix(generation) + uuid4().hex
         if self.partition_column is None:
             rows.write.parquet(f"{self.path}/{load}")
             return [load]
         # Rebalancing merges small partitions and splits large ones, so files are few and well sized.
-        balanced = rows.hint("rebalance", self.partition_column)
-        balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{load}")
+        balanced = rows.hint("rebalance", self.partition_column) if rebalance else rows
+        with default_settings(self.spark, {} if rebalance else WRITE_UNSORTED):
+            balanced.write.partitionBy(self.partition_column).parquet(f"{self.path}/{load}")
         prefix = f"{self.partition_column}="
         return [f"{load}/{name}" for name in self._folder.children(load) if name.startswith(prefix)]
 

@@ -4,7 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import DataFrameWriter, Observation
 
 from kerbflow.feeds import VEHICLE
 from kerbflow.plans import erasure
@@ -115,6 +115,26 @@ def test_rows_that_a_rerun_task_counted_twice_do_not_fail_the_archive(spark, roo
     assert compacted_table(spark, root, VEHICLE).read().count() == 1
 
 
+@pytest.mark.parametrize("broadcast_limit, shuffled", [("10m", False), ("-1", True)])
+def test_rewritten_days_move_only_if_the_ids_fit_no_broadcast(spark, root, monkeypatch, broadcast_limit, shuffled):
+    stays = [(device, time) for device in ["a", "a", "b", "c", "", None] for time in (at(), at(A_DAY), None)]
+    stored = stays + [("gone", time) for time in (at(), at(A_DAY), at(2 * A_DAY), None)]
+    landed = records(spark, VEHICLE, [{"device_id": device, "timestamp": time} for device, time in stored])
+    compact(landed, root, VEHICLE)
+    table, plans, write = compacted_table(spark, root, VEHICLE), [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        erase_from_archive(table, requests(spark, "gone"))
+    assert ("Exchange hashpartitioning(event_date" in plans[-1]) == shuffled
+    assert_same_rows(table.read().select("device_id", "timestamp"), stays)
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_all_landed_batches_are_searched_in_one_pass(spark, broker, root):
     for device in ["gone", "a", None, "gone"]:
         broker.send(VEHICLE.topic, {"device_id": device})
